@@ -5,7 +5,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 # Money must agree to the last bit. These are left unrounded, so their last bits may differ.
 UNROUNDED = {
@@ -27,8 +26,7 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table, in_order: bool = False) -> None:
-    found = actual.toArrow()
+def assert_same_rows(found: pa.Table, expected: pa.Table, in_order: bool = False) -> None:
     assert _columns(found) == _columns(expected)
     assert found.num_rows == expected.num_rows
     for left, right in zip(_rows(found, in_order), _rows(expected, in_order)):

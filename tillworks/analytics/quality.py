@@ -13,7 +13,7 @@ from tillworks.operators.keyed import stack
 from tillworks.plans.cleaning import clean_history
 from tillworks.schemas import COMPLETED, REVIEWS, SOCIAL, TRANSACTIONS, Feed
 from tillworks.sources.tables import message_log
-from tillworks.streaming.messages import decode, first_messages
+from tillworks.streaming.messages import accepted, live_rows
 
 TOTAL_TOLERANCE = Decimal("0.01")
 
@@ -118,4 +118,4 @@ def run_unified_category_revenue(spark: SparkSession, data_dir: str) -> DataFram
 
 def _live_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the consumer stores for the logged order messages, derived in one batch."""
-    return first_messages(decode(message_log(spark, data_dir), TRANSACTIONS), TRANSACTIONS)
+    return live_rows(accepted(message_log(spark, data_dir), [TRANSACTIONS]), TRANSACTIONS)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.money import exact, exact_sum, mean, percent, rounded
 from tillworks.functions.times import day_of
+from tillworks.operators.keyed import stack
 from tillworks.operators.percentiles import cumulated, percentile
 from tillworks.plans.cleaning import clean_history
 from tillworks.schemas import COMPLETED, LOST_STATUSES, TRANSACTIONS
@@ -44,22 +45,40 @@ def sales_cube(orders: DataFrame) -> DataFrame:
     """Orders, buyers and revenue for all 16 subsets of month, category, method and country.
 
     ``rolled_up`` has a bit for each dimension that is summed over, month first, which tells
-    those nulls from real ones.
+    those nulls from real ones. ``cube`` with a distinct count would shuffle every order 16
+    times. Here the sums are rolled up from the finest cells, and each customer's cells are
+    rolled up and de-duplicated within one partition, so only counts per cell are shuffled.
     """
+    orders = orders.withColumn("order_month", F.trunc(day_of("order_date"), "month"))
     completed = F.when(F.col("status") == COMPLETED, F.col("total_amount"))
-    cells = (
-        orders.withColumn("order_month", F.trunc(day_of("order_date"), "month"))
-        .cube(*CUBE_DIMENSIONS)
+    finest = orders.groupBy(*CUBE_DIMENSIONS).agg(
+        F.count("*").alias("total_orders"),
+        F.count_if(F.col("status").isin(*LOST_STATUSES)).alias("lost_orders"),
+        exact_sum("total_amount").alias("gross"),
+        exact_sum(completed).alias("completed"),
+    )
+    cell = ["rolled_up", *CUBE_DIMENSIONS]
+    visits = orders.select("customer_id", *CUBE_DIMENSIONS).distinct().repartition("customer_id")
+    buyers = _in_every_subset(visits).distinct().groupBy(*cell).agg(F.count("*").alias("buyers"))
+    return (
+        stack([_in_every_subset(finest), buyers])
+        .groupBy(*cell)
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("total_orders"),
-            F.count_distinct("customer_id").alias("buyers"),
-            F.count_if(F.col("status").isin(*LOST_STATUSES)).alias("lost_orders"),
-            rounded(exact_sum("total_amount")).alias("gross_revenue"),
-            F.zeroifnull(rounded(exact_sum(completed))).alias("completed_revenue"),
+            *[F.sum(name).alias(name) for name in ("total_orders", "buyers", "lost_orders")],
+            rounded(F.sum("gross")).alias("gross_revenue"),
+            F.zeroifnull(rounded(F.sum("completed"))).alias("completed_revenue"),
         )
     )
-    return cells.select("rolled_up", *cells.drop("rolled_up").columns)
+
+
+def _in_every_subset(rows: DataFrame) -> DataFrame:
+    """Each row once per ``rolled_up`` value, with the dimensions that it sums over blanked."""
+    subsets = F.explode(F.lit(list(range(2 ** len(CUBE_DIMENSIONS)))))
+    blanked = {
+        name: F.when(F.getbit("rolled_up", F.lit(bit)) == 0, F.col(name))
+        for bit, name in enumerate(reversed(CUBE_DIMENSIONS))
+    }
+    return rows.withColumn("rolled_up", subsets).withColumns(blanked)
 
 
 def delivery_times(orders: DataFrame) -> DataFrame:

@@ -1,25 +1,25 @@
 """Strict reading of one-object-per-line JSON, for uploaded files and live messages alike.
 
-Spark's JSON reader is more forgiving than the feeds allow: it reads a list as several records,
-ignores whatever follows the first value, and cannot tell a missing field from a null one or the
-number 7 from the text "7". Fields are therefore parsed as ``variant``, which keeps their JSON
-type, and converted by :func:`typed`.
+Spark's JSON reader is more forgiving than the feeds allow: it reads a list as several records
+and ignores whatever follows the first value.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
-from tillworks.functions.times import parse_time
 
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "broken",
+    "columnNameOfCorruptRecord": "flawed",
 }
 
+# How a list, object, boolean or number reads when it is parsed into a text field.
+_NOT_TEXT = r'\n(?:[\[{"]|(?:true|false|[-\d][-+.\dEe]*)\n)'
+
 
 def struct_of(fields: Mapping[str, str]) -> str:
     return "struct<" + ", ".join(f"`{name}`: {t}" for name, t in fields.items()) + ">"
@@ -28,23 +28,32 @@ def struct_of(fields: Mapping[str, str]) -> str:
 def parse_object(text: ColumnOrName, object_type: str) -> Column:
     """Text as a struct or map; null unless it is exactly one complete JSON object.
 
+    A missing or ill-typed field is null, and a text field takes any value as its JSON text. A
+    ``variant`` field keeps its JSON type and is null only if it is missing.
+
     The text is parsed inside an envelope, so anything after the first value breaks the envelope
     or lengthens its list. The result is a one-row generator, which keeps later filters and
     field accesses from repeating the parse; use it once per ``select``.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
-        f"items array<{object_type}>, closed boolean, broken string",
+        f"items array<{object_type}>, closed boolean, flawed string",
         _STRICT,
     )
 
     def only_item(parsed: Column) -> Column:
-        intact = parsed["broken"].isNull() & parsed["closed"] & (F.size(parsed["items"]) == 1)
-        return F.when(intact, parsed["items"][0])
+        # An ill-typed field is reported as a flaw too, but then the text is still valid JSON.
+        valid = parsed["flawed"].isNull() | F.json_object_keys(parsed["flawed"]).isNotNull()
+        return F.when(parsed["closed"] & (F.size(parsed["items"]) == 1) & valid, parsed["items"][0])
 
     return F.explode(F.transform(F.array(envelope), only_item))
 
 
+def may_not_be_text(values: Iterable[ColumnOrName]) -> Column:
+    """Whether any of some parsed text fields could have come from a value of another JSON type."""
+    return F.concat_ws("\n", F.lit(""), *values, F.lit("")).rlike(_NOT_TEXT)
+
+
 def json_kind(value: Column) -> Column:
     """A variant's JSON type: null, long, double, boolean, string, array or struct."""
     spark_type = F.schema_of_variant(value)
@@ -59,18 +68,14 @@ def json_kind(value: Column) -> Column:
     )
 
 
-def typed(value: Column, sql_type: str) -> Column:
-    """A variant as a column of ``sql_type``; null if it has another JSON type or does not fit."""
-    if sql_type == "timestamp_ntz":
-        return parse_time(typed(value, "string"))
-    found = F.schema_of_variant(value)
-    if sql_type == "double":
-        fits = found.startswith("DECIMAL") | found.isin("BIGINT", "DOUBLE")
-    elif sql_type.startswith("array"):
-        fits = found.startswith("ARRAY")
-    else:
-        fits = found == ("BIGINT" if sql_type == "int" else sql_type.upper())
-    return F.when(fits, value.try_cast(sql_type))
+def is_text(value: Column) -> Column:
+    """Whether a variant is a JSON string."""
+    return F.schema_of_variant(value) == "STRING"
+
+
+def text_elements(value: Column) -> Column:
+    """The JSON strings in a variant that is a list; null if it is none."""
+    return F.filter(value.try_cast("array<variant>"), is_text).cast("array<string>")
 
 
 def to_message(fields: Mapping[str, Column]) -> Column:

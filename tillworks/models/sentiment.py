@@ -1,14 +1,14 @@
 """Telling negative, neutral and positive text apart, in reviews and in social posts.
 
-Both models are naive Bayes over hashed words: one pass over the training texts, a model of
-fixed size, and no word lists, so every language is treated alike.
+Both models are naive Bayes over the words of whole texts. They need no word lists, so every
+language is treated alike, and no iterations: one pass finds the words and one counts them.
 """
 
 from datetime import datetime
 
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,25 +18,29 @@ from tillworks.functions.times import parse_time, time_literal
 from tillworks.models.training import DEFAULT_CUTOFF
 from tillworks.plans.cleaning import clean_history
 from tillworks.schemas import REVIEWS, SOCIAL
+from tillworks.sources.workspace import materialize_measured
 
 SENTIMENTS = ("negative", "neutral", "positive")
 
-_HASHED_WORDS = 2**18
-
-# Most hashed slots stay empty. Adding a whole count to each would drown a small class's words.
-_SMOOTHING = 0.1
-
 
 def classify(training: DataFrame, scoring: DataFrame, label: str) -> DataFrame:
-    """Learn a sentiment from the ``words`` column, and add it to other rows as ``predicted``."""
-    seen = sorted(row[label] for row in training.select(label).distinct().collect())
-    if len(seen) < 2:
-        return scoring.withColumn("predicted", F.lit(seen[0] if seen else "neutral"))
+    """Learn a sentiment from the ``words`` column, and add it to other rows as ``predicted``.
+
+    Without words or without two sentiments to tell apart, it is the commonest one.
+    """
+    training, measured = materialize_measured(
+        training.select(label, "words"),
+        any_words=F.bool_or(F.size("words") > 0),
+        **{name: F.count_if(F.col(label) == name) for name in SENTIMENTS},
+    )
+    seen = [name for name in SENTIMENTS if measured[name]]
+    if len(seen) < 2 or not measured["any_words"]:
+        return scoring.withColumn("predicted", F.lit(max(seen, key=measured.get, default="neutral")))
     numbered = training.withColumn("class", F.array_position(F.lit(seen), F.col(label)) - 1)
-    hashing = HashingTF(inputCol="words", outputCol="features", numFeatures=_HASHED_WORDS)
-    model = Pipeline(stages=[hashing, NaiveBayes(labelCol="class", smoothing=_SMOOTHING)]).fit(numbered)
+    stages = [CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes(labelCol="class")]
+    scored = Pipeline(stages=stages).fit(numbered).transform(scoring)
     predicted = F.lit(seen)[F.col("prediction").cast("int")]
-    return model.transform(scoring).select(*scoring.columns, predicted.alias("predicted"))
+    return scored.select(*scoring.columns, predicted.alias("predicted"))
 
 
 def review_polarity(reviews: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

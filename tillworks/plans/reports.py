@@ -50,6 +50,11 @@ def top_customers(
     )
 
 
+def top_spenders(profiles: DataFrame, size: int = REPORT_SIZE) -> DataFrame:
+    """The profiles with the highest spend; visitors without orders only fill a short list."""
+    return top_customers(profiles, size, buyers_first=True)
+
+
 def high_value_customers(profiles: DataFrame, threshold: float = HIGH_VALUE_SPEND) -> DataFrame:
     """All profiles whose spend is strictly above the threshold, highest first."""
     above = profiles.where(F.col("total_spent") > threshold).select(
@@ -111,8 +116,7 @@ def run_top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_top_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the ten profiled customers who spent most."""
-    profiles = _profiles(spark, data_dir, TRANSACTIONS, REVIEWS, SOCIAL)
-    return top_customers(profiles, buyers_first=True)
+    return top_spenders(_profiles(spark, data_dir, TRANSACTIONS, REVIEWS, SOCIAL))
 
 
 def run_high_value_customers(spark: SparkSession, data_dir: str) -> DataFrame:

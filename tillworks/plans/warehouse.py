@@ -59,6 +59,15 @@ class Warehouse:
     def read(self, table: Table) -> DataFrame:
         return self.spark.table(self._name(table)).select(*table.columns)
 
+    def sql(self, statement: str) -> DataFrame:
+        """Run a statement that names this database's tables without a prefix."""
+        before = self.spark.catalog.currentDatabase()
+        self.spark.sql(f"USE `{self.database}`")
+        try:
+            return self.spark.sql(statement)
+        finally:
+            self.spark.catalog.setCurrentDatabase(before)
+
     def load(self, table: Table, export_path: str) -> LoadResult:
         """Append an export to its table, or leave the table untouched if any row is bad."""
         rows = read_export(self.spark, export_path, export_columns(table), _MALFORMED).persist()

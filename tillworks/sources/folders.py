@@ -2,6 +2,8 @@
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -48,6 +50,16 @@ class Folder:
         if self._files.exists(target) or not self._files.rename(draft, target):
             raise FileExistsError(f"{target.toString()} was written by another job")
 
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a subfolder under a random name, and remove that again when the block ends."""
+        child = self._child(f"temporary-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
     def _child(self, name: str):
         return self._new_path(self._path, name)
 

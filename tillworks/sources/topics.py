@@ -6,7 +6,6 @@ Both transports give the same five columns, so that no job knows which one it re
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,13 +16,18 @@ from tillworks.sources.tables import MESSAGE_COLUMNS, RowCounter
 
 ARRIVAL_ORDER = ("arrived_at", "partition_no", "offset_no")
 
-# JSON compresses so well that a file of the usual size would be too much for one task to parse.
-_MESSAGES_PER_FILE = 250_000
+# Parsing dwarfs reading, so small row groups let several tasks share even a modest file.
+_ROW_GROUP_BYTES = 4 * 2**20
 
 # Spark puts the column that names the subfolders last.
 _FOLDER_COLUMNS = {n: t for n, t in MESSAGE_COLUMNS.items() if n != "topic"} | {"topic": "string"}
 
 
+def with_topic_restored(stored: DataFrame) -> DataFrame:
+    """Messages read from subfolders by topic, which turn an empty topic name into null."""
+    return stored.fillna("", ["topic"])
+
+
 @dataclass(frozen=True)
 class FolderTopics:
     """Topics kept as Parquet files, with one subfolder per topic."""
@@ -46,12 +50,12 @@ class FolderTopics:
     def deliver(self, messages: DataFrame) -> None:
         """Add recorded messages, which keep their positions and arrival times."""
         writer = messages.select(*_FOLDER_COLUMNS).write.mode("append").partitionBy("topic")
-        writer.option("maxRecordsPerFile", _MESSAGES_PER_FILE).parquet(self.path)
+        writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self.path)
 
     def read(self) -> DataFrame:
         Folder(self.spark, self.path).create()
         messages = self.spark.read.schema(ddl(_FOLDER_COLUMNS)).parquet(self.path)
-        return messages.select(*MESSAGE_COLUMNS)
+        return with_topic_restored(messages).select(*MESSAGE_COLUMNS)
 
     def stream(self, max_files: int | None = None) -> DataFrame:
         """Follow the folder, oldest files first, taking at most ``max_files`` per batch."""
@@ -59,7 +63,7 @@ class FolderTopics:
         reader = self.spark.readStream.schema(ddl(_FOLDER_COLUMNS))
         if max_files:
             reader = reader.option("maxFilesPerTrigger", max_files)
-        return reader.parquet(self.path).select(*MESSAGE_COLUMNS)
+        return with_topic_restored(reader.parquet(self.path)).select(*MESSAGE_COLUMNS)
 
 
 @dataclass(frozen=True)
@@ -77,23 +81,17 @@ class KafkaTopics:
         return counter.count
 
     def stream(self, topics: Sequence[str], max_messages: int, from_latest: bool) -> DataFrame:
-        """Follow the topics, taking at most ``max_messages`` of each per batch.
+        """Follow the topics, taking at most ``max_messages`` per batch.
 
         ``from_latest`` only matters on a first start; later ones resume from the checkpoint.
-        Each topic is a source of its own, so a plan that branches by topic fetches it once.
         """
-
-        def subscribe(topic: str) -> DataFrame:
-            options = {
-                "kafka.bootstrap.servers": self.servers,
-                "subscribe": self.prefix + topic,
-                "startingOffsets": "latest" if from_latest else "earliest",
-                "maxOffsetsPerTrigger": max_messages,
-            }
-            records = self.spark.readStream.format("kafka").options(**options).load()
-            return self.from_records(records, topic)
-
-        return reduce(DataFrame.unionByName, map(subscribe, topics))
+        options = {
+            "kafka.bootstrap.servers": self.servers,
+            "subscribe": ",".join(self.prefix + topic for topic in topics),
+            "startingOffsets": "latest" if from_latest else "earliest",
+            "maxOffsetsPerTrigger": max_messages,
+        }
+        return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
 
     def to_records(self, messages: DataFrame) -> DataFrame:
         """Messages in the shape that the Kafka sink takes."""
@@ -102,12 +100,11 @@ class KafkaTopics:
             F.col("payload").cast("binary").alias("value"),
         )
 
-    @staticmethod
-    def from_records(records: DataFrame, topic: str) -> DataFrame:
+    def from_records(self, records: DataFrame) -> DataFrame:
         """Rows of the Kafka source as messages, with arrival times in UTC."""
         since_epoch = F.unix_micros("timestamp") * F.expr("INTERVAL '0.000001' SECOND")
         return records.select(
-            F.lit(topic).alias("topic"),
+            F.substr("topic", F.lit(len(self.prefix) + 1)).alias("topic"),
             F.col("partition").cast("bigint").alias("partition_no"),
             F.col("offset").alias("offset_no"),
             (F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_epoch).alias("arrived_at"),

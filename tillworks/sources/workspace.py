@@ -5,24 +5,46 @@ import re
 import shutil
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.sources.folders import Folder
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_step_folder: ContextVar[str | None] = ContextVar("step_folder", default=None)
+
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the shared workspace that nothing has used before."""
-    return f"{_workspace(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_step_folder.get() or _workspace(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def temporary_steps(spark: SparkSession) -> Iterator[None]:
+    """Keep the working folders of a block only until it ends, as an endless stream must."""
+    with Folder(spark, _workspace(spark)).temporary_child() as folder:
+        outer = _step_folder.set(folder)
+        try:
+            yield
+        finally:
+            _step_folder.reset(outer)
+
 
+def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame:
+    """Compute rows once and go on from the stored copy, which outlives any executor.
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once and go on from the stored copy, which outlives any executor."""
-    path = new_folder(rows.sparkSession, "step")
+    ``spark`` is the session to go on in, if not the rows' own.
+    """
+    spark = spark or rows.sparkSession
+    path = new_folder(spark, "step")
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
@@ -40,7 +62,7 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
 def _workspace(spark: SparkSession) -> str:
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if shared:
-        return shared
+        return shared.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share")
     return _single_machine_workspace()

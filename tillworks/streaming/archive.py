@@ -6,6 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.times import day_of
 from tillworks.sources.tables import MESSAGE_COLUMNS, message_log, read_parquet
+from tillworks.sources.topics import with_topic_restored
 from tillworks.sources.workspace import new_folder
 from tillworks.streaming.replay import in_arrival_batches, replay_batches
 
@@ -25,10 +26,9 @@ def archive_writer(messages: DataFrame, lake_dir: str) -> DataStreamWriter:
 
 
 def read_archive(spark: SparkSession, lake_dir: str) -> DataFrame:
-    """The archived messages. A folder name cannot be empty, so an empty topic is restored."""
+    """The messages of all finished batches."""
     stored = read_parquet(spark, f"{lake_dir}/messages", {**MESSAGE_COLUMNS, "arrival_day": "date"})
-    unnamed = stored.where(F.isnull("topic")).withColumn("topic", F.lit(""))
-    return stored.where(F.isnotnull("topic")).unionByName(unnamed)
+    return with_topic_restored(stored)
 
 
 def archive_inventory(archive: DataFrame) -> DataFrame:

@@ -11,10 +11,10 @@ from tillworks.operators.ordered import running
 from tillworks.schemas import CHECKOUT_PAGE, TRANSACTIONS, WEBLOGS, Table
 from tillworks.sources.store import Change
 from tillworks.sources.workspace import materialize
-from tillworks.streaming.messages import accepted, decode
+from tillworks.streaming.messages import accepted
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
-from tillworks.streaming.state import first_arrivals, new_orders
+from tillworks.streaming.state import first_arrivals
 
 MATCH_WINDOW = timedelta(minutes=15)
 
@@ -38,17 +38,26 @@ _CHECKOUT = CHECKOUT_MATCHES.key
 
 
 def checkouts_and_orders(messages: DataFrame) -> DataFrame:
-    """Each checkout and each order once. A row has either ``checkout_at`` or ``ordered_at``."""
-    customer = F.trim("customer_id").alias("customer_id")
-    hits = accepted(decode(messages, WEBLOGS)).where(F.col("page") == CHECKOUT_PAGE)
-    checkouts = hits.select("session_id", customer, F.col("timestamp").alias("checkout_at"))
-    orders = new_orders(messages, ["customer_id", "timestamp"])
-    return stack(
-        [
-            first_arrivals(checkouts, _CHECKOUT),
-            orders.select(customer, F.col("timestamp").alias("ordered_at")),
-        ]
-    ).dropna(subset="customer_id")
+    """Each checkout and each order once. A row has either ``checkout_at`` or ``ordered_at``.
+
+    A checkout is known by its session, customer and time, and an order by its id alone.
+    """
+    is_order, time = F.isnotnull("transaction_id"), F.col("timestamp")
+    events = (
+        accepted(messages, [WEBLOGS, TRANSACTIONS])
+        .where(is_order | (F.col("page") == CHECKOUT_PAGE))
+        .withColumn("customer_id", F.trim("customer_id"))
+        .withColumns(
+            {
+                "visitor": F.when(~is_order, F.col("customer_id")),
+                "checkout_at": F.when(~is_order, time),
+                "ordered_at": F.when(is_order, time),
+            }
+        )
+    )
+    identity = ["transaction_id", "session_id", "visitor", "checkout_at"]
+    new = first_arrivals(events, identity, ["customer_id", "ordered_at"])
+    return new.dropna(subset="customer_id").select(*_CHECKOUT, "ordered_at")
 
 
 def match_orders(checkouts: DataFrame, order_times: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from tillworks.schemas import FEEDS, Table
 from tillworks.sources.store import Change
 from tillworks.sources.topics import ARRIVAL_ORDER
 from tillworks.sources.workspace import materialize
-from tillworks.streaming.messages import accepted, decode_all
+from tillworks.streaming.messages import accepted
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
 from tillworks.streaming.state import first_arrivals
@@ -35,7 +35,7 @@ REMEMBERED = Table("remembered", KEPT_MESSAGES.columns)
 
 
 def accepted_ids(messages: DataFrame) -> DataFrame:
-    return accepted(decode_all(messages, FEEDS)).select(*KEPT_MESSAGES.columns)
+    return accepted(messages, FEEDS).select(*KEPT_MESSAGES.columns)
 
 
 def keep_once_per_horizon(change: Change, messages: DataFrame) -> None:

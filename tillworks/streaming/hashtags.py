@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import distinct_lowered
-from tillworks.functions.json_records import typed
+from tillworks.functions.json_records import text_elements
 from tillworks.functions.times import day_of
 from tillworks.operators.keyed import top_per_key
 from tillworks.plans.reports import REPORT_SIZE
 from tillworks.schemas import SOCIAL, Table
 from tillworks.sources.store import Change
-from tillworks.streaming.messages import accepted, decode
+from tillworks.streaming.messages import accepted
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
 from tillworks.streaming.state import first_arrivals
@@ -36,11 +36,10 @@ TAG_RANKING = Table(
 
 def tagged_posts(messages: DataFrame) -> DataFrame:
     """Each post once, with its day and the text elements of its tag list."""
-    elements = typed(F.col("hashtags"), "array<variant>")
-    posts = accepted(decode(messages, SOCIAL, extras=["hashtags"])).withColumns(
+    posts = accepted(messages, [SOCIAL], extras=["hashtags"]).withColumns(
         {
             "post_day": day_of("timestamp"),
-            "tags": distinct_lowered(F.transform(elements, lambda tag: typed(tag, "string"))),
+            "tags": distinct_lowered(text_elements(F.col("hashtags"))),
         }
     )
     return first_arrivals(posts, ["post_id"], ["post_day", "tags"])

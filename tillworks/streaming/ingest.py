@@ -17,7 +17,7 @@ from tillworks.operators.keyed import absent_from, stack
 from tillworks.schemas import FEEDS, REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Feed, Table
 from tillworks.session import concurrently
 from tillworks.sources.store import Change, Store
-from tillworks.streaming.messages import decode_all, first_messages
+from tillworks.streaming.messages import decode, live_rows, on_topics
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
 
@@ -51,8 +51,9 @@ def store_batch(change: Change, decoded: DataFrame) -> None:
     )
     counts = {row.topic: Counter({n: row[n] for n in COUNTERS}) for row in tallies.collect()}
 
+    valid = decoded.where(F.isnull("reason"))
     additions = {
-        feed.live: absent_from(first_messages(decoded, feed), change.read(feed.live), feed.live.key)
+        feed.live: absent_from(live_rows(valid, feed), change.read(feed.live), feed.live.key)
         for feed in FEEDS
         if feed.name in counts
     }
@@ -119,12 +120,13 @@ def run_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _decode_for_storing(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Decoded messages, of which only the rejected ones still carry their payload."""
-    decoded = decode_all(messages, feeds).drop("record_id")
+    decoded = decode(on_topics(messages, feeds), feeds).drop("record_id")
     return decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
 
 
 def _rejects(messages: DataFrame) -> DataFrame:
-    return decode_all(messages, FEEDS).where(F.isnotnull("reason")).select(*QUARANTINE.columns)
+    decoded = decode(on_topics(messages, FEEDS), FEEDS)
+    return decoded.where(F.isnotnull("reason")).select(*QUARANTINE.columns)
 
 
 def _quarantine(change: Change, rejects: DataFrame) -> None:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import EXACT_SUM, exact_sum, mean, rounded
 from tillworks.schemas import FEEDS, REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Table
 from tillworks.sources.store import Change, Store
-from tillworks.streaming.messages import accepted, decode_all
+from tillworks.streaming.messages import accepted
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
 from tillworks.streaming.state import first_arrivals
@@ -38,7 +38,7 @@ _RECORD_COUNTS = {
 def new_records(messages: DataFrame) -> DataFrame:
     """Each session, order, review and post once, with what a profile needs of it."""
     values = ["customer_id", "total_amount", "rating", "timestamp"]
-    return first_arrivals(accepted(decode_all(messages, FEEDS)), ["topic", "record_id"], values)
+    return first_arrivals(accepted(messages, FEEDS), ["topic", "record_id"], values)
 
 
 def update_customers(change: Change, records: DataFrame) -> None:

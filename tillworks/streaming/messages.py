@@ -5,66 +5,102 @@ rating of 9 passes. A message is rejected only if it does not fit its live table
 works on streaming and static frames alike.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import any_of, computed_once, first_label
-from tillworks.functions.json_records import parse_object, struct_of, typed
-from tillworks.operators.keyed import first_per_key, stack
+from tillworks.functions.columns import computed_once
+from tillworks.functions.json_records import may_not_be_text, parse_object, struct_of
+from tillworks.functions.times import parse_time
+from tillworks.operators.keyed import first_per_key
 from tillworks.schemas import Feed
 from tillworks.sources.tables import MESSAGE_COLUMNS
 from tillworks.sources.topics import ARRIVAL_ORDER
 
 
-def decode(messages: DataFrame, feed: Feed, extras: Sequence[str] = ()) -> DataFrame:
-    """A topic's messages with their typed fields, and the ``reason`` for rejecting each, if any.
+def on_topics(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """The messages of the feeds' topics."""
+    return messages.where(F.col("topic").isin([feed.name for feed in feeds]))
 
-    The reason is the first that applies: ``bad_json``, ``missing_field`` (an explicit null is
-    present), ``bad_time``, ``bad_value`` (wrong JSON type, or an integer beyond 32 bits),
-    ``too_long`` and ``null_key``. ``extras`` are optional fields to pass on as variants.
+
+def decode(messages: DataFrame, feeds: Sequence[Feed], extras: Sequence[str] = ()) -> DataFrame:
+    """Add each message's typed fields, its ``record_id`` and the ``reason`` for rejecting it.
+
+    The reason is null, or the first that applies: ``bad_json``, ``missing_field`` (an explicit
+    null is present), ``bad_time``, ``bad_value`` (wrong JSON type, or an integer beyond 32
+    bits), ``too_long`` and ``null_key``. All topics are decoded in one pass, and a field is null
+    on topics that do not have it. ``extras`` are optional fields to pass on as variants.
     """
-    fields, record = feed.message_fields, F.col("record")
-    record_type = struct_of(dict.fromkeys([*fields, *extras], "variant"))
-    parsed = messages.where(F.col("topic") == feed.name).select(
-        *MESSAGE_COLUMNS, parse_object("payload", record_type).alias("record")
-    )
-    sent = {name: record[name] for name in fields}
-    values = parsed.select("*", *[typed(sent[n], t).alias(n) for n, t in fields.items()])
-    limits = feed.live.max_lengths
-    reason = first_label(
-        {
-            "bad_json": record.isNull(),
-            "missing_field": any_of(value.isNull() for value in sent.values()),
-            "bad_time": F.isnull("timestamp"),
-            "bad_value": any_of(F.isnull(n) & ~F.is_variant_null(sent[n]) for n in fields),
-            "too_long": any_of(F.length(name) > limit for name, limit in limits.items()),
-            "null_key": F.isnull(feed.id_column),
-        }
-    )
-    return values.select(
+    fields = {n: t for feed in feeds for n, t in feed.message_fields.items()}
+    record_type = struct_of({**fields, "timestamp": "string", **dict.fromkeys(extras, "variant")})
+    parsed = messages.withColumn("record", parse_object("payload", record_type)).selectExpr(
         *MESSAGE_COLUMNS,
-        F.col(feed.id_column).alias("record_id"),
-        *fields,
-        *[record[name].alias(name) for name in extras],
-        computed_once(reason).alias("reason"),
+        "record IS NULL AS unparsed",
+        *[_own_field(name, feeds) for name in fields],
+        *[f"record.`{name}`" for name in extras],
     )
 
-
-def decode_all(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Each message decoded by its own topic's schema. Fields of other topics are null."""
-    return stack(decode(messages, feed) for feed in feeds)
+    # A null may stand for a missing or ill-typed field, and the text "7" for the number 7. Only
+    # messages with such a value are parsed again, keeping each field as it was sent.
+    texts = [name for name, sql_type in fields.items() if sql_type == "string"]
+    doubtful = F.when(_by_topic(feeds, _any_null) | may_not_be_text(texts), F.col("payload"))
+    as_sent = parse_object(doubtful, struct_of(dict.fromkeys(fields, "variant")))
+    record_id = _by_topic(feeds, lambda feed: feed.id_column)
+    return (
+        parsed.withColumns({"timestamp": parse_time("timestamp"), "record_id": record_id})
+        .withColumn("sent", as_sent)
+        .withColumn("reason", computed_once(_by_topic(feeds, _reason)))
+        .drop("unparsed", "sent")
+    )
 
 
-def accepted(decoded: DataFrame) -> DataFrame:
-    """The decoded messages that can be stored, resent ones included."""
+def accepted(messages: DataFrame, feeds: Sequence[Feed], extras: Sequence[str] = ()) -> DataFrame:
+    """The feeds' messages that can be stored, decoded, with resent ones still among them."""
+    decoded = decode(on_topics(messages, feeds), feeds, extras)
     return decoded.where(F.isnull("reason")).drop("reason", "payload")
 
 
-def first_messages(decoded: DataFrame, feed: Feed) -> DataFrame:
-    """Live-table rows from a static set of decoded messages: the first accepted one per key."""
-    candidates = accepted(decoded).where(F.col("topic") == feed.name)
-    candidates = candidates.select(*feed.message_fields, *ARRIVAL_ORDER)
+def live_rows(messages: DataFrame, feed: Feed) -> DataFrame:
+    """Live-table rows from a static set of accepted messages: the first one of each key."""
+    candidates = on_topics(messages, [feed]).select(*feed.message_fields, *ARRIVAL_ORDER)
     firsts = first_per_key(candidates, feed.live.key, F.struct(*ARRIVAL_ORDER))
     return firsts.withColumnRenamed("arrived_at", "ingested_at").select(*feed.live.columns)
+
+
+def _own_field(name: str, feeds: Sequence[Feed]) -> str:
+    topics = ", ".join(f"'{feed.name}'" for feed in feeds if name in feed.message_fields)
+    return f"IF(topic IN ({topics}), record.`{name}`, NULL) AS `{name}`"
+
+
+def _by_topic(feeds: Sequence[Feed], expression: Callable[[Feed], str]) -> Column:
+    cases = " ".join(f"WHEN '{feed.name}' THEN {expression(feed)}" for feed in feeds)
+    return F.expr(f"CASE topic {cases} END")
+
+
+def _any(conditions: Iterable[str]) -> str:
+    return "(" + " OR ".join(conditions) + ")"
+
+
+def _any_null(feed: Feed) -> str:
+    return _any(f"`{name}` IS NULL" for name in feed.message_fields)
+
+
+def _reason(feed: Feed) -> str:
+    """Why a message is rejected, from its typed fields and, if present, the fields as ``sent``."""
+    fields = feed.message_fields
+    everything = ", ".join(f"sent.`{name}`" for name in fields)
+    texts = ", ".join(f"sent.`{name}`" for name, t in fields.items() if t == "string")
+    lost = ", ".join(f"nvl2(`{n}`, NULL, sent.`{n}`)" for n, t in fields.items() if t != "string")
+    too_long = _any(f"length(`{name}`) > {limit}" for name, limit in feed.live.max_lengths.items())
+    return f"""CASE
+        WHEN unparsed THEN 'bad_json'
+        WHEN sent IS NOT NULL AND exists(array({everything}), v -> v IS NULL) THEN 'missing_field'
+        WHEN `timestamp` IS NULL THEN 'bad_time'
+        WHEN sent IS NOT NULL AND (
+            exists(array({texts}), v -> schema_of_variant(v) NOT IN ('STRING', 'VOID'))
+            OR exists(array({lost}), v -> v IS NOT NULL AND NOT is_variant_null(v))
+        ) THEN 'bad_value'
+        WHEN {too_long} THEN 'too_long'
+        WHEN record_id IS NULL THEN 'null_key'
+    END"""

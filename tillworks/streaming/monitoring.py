@@ -5,14 +5,14 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import first_label
 from tillworks.functions.times import period_start, seconds_between
-from tillworks.operators.keyed import stack
 from tillworks.schemas import FEEDS, Table
 from tillworks.sources.store import Change, Store
 from tillworks.sources.tables import message_log
 from tillworks.sources.workspace import new_folder
 from tillworks.streaming.ingest import QUARANTINE
-from tillworks.streaming.messages import decode, decode_all
+from tillworks.streaming.messages import decode, on_topics
 from tillworks.streaming.replay import in_arrival_batches, replay, replay_into
 from tillworks.streaming.runner import LiveJob
 
@@ -37,16 +37,10 @@ HOURLY_INTAKE = Table(
 
 def route_counts(messages: DataFrame) -> DataFrame:
     """Running counts by topic and destination table, which is null for an unknown topic."""
-    known = [
-        decode(messages, feed).select(
-            "topic",
-            F.nvl2("reason", F.lit(QUARANTINE.name), F.lit(feed.live.name)).alias("destination"),
-            "reason",
-        )
-        for feed in FEEDS
-    ]
-    unknown = messages.where(~F.col("topic").isin([feed.name for feed in FEEDS])).select("topic")
-    return stack([*known, unknown]).groupBy(*ROUTE_COUNTS.key).agg(F.count("*").alias("messages"))
+    routes = {QUARANTINE.name: F.isnotnull("reason")}
+    routes |= {feed.live.name: F.col("topic") == feed.name for feed in FEEDS}
+    routed = decode(messages, FEEDS).withColumn("destination", first_label(routes))
+    return routed.groupBy(*ROUTE_COUNTS.key).agg(F.count("*").alias("messages"))
 
 
 def hourly_intake(messages: DataFrame) -> DataFrame:
@@ -55,7 +49,7 @@ def hourly_intake(messages: DataFrame) -> DataFrame:
     is_accepted = F.isnull("reason")
     delay = F.when(is_accepted, seconds_between("timestamp", "arrived_at"))
     return (
-        decode_all(messages, FEEDS)
+        decode(on_topics(messages, FEEDS), FEEDS)
         .withColumn("hour_start", hour)
         .groupBy(*HOURLY_INTAKE.key)
         .agg(

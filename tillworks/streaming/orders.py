@@ -18,7 +18,7 @@ from tillworks.schemas import COMPLETED, TRANSACTIONS, WEBLOGS, Table
 from tillworks.sources.store import Change, Store
 from tillworks.sources.topics import ARRIVAL_ORDER
 from tillworks.sources.workspace import materialize
-from tillworks.streaming.messages import accepted, decode
+from tillworks.streaming.messages import accepted
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
 from tillworks.streaming.state import new_orders
@@ -109,7 +109,7 @@ def hourly_revenue(store: Store) -> DataFrame:
 
 
 def status_messages(messages: DataFrame) -> DataFrame:
-    orders = accepted(decode(messages, TRANSACTIONS))
+    orders = accepted(messages, [TRANSACTIONS])
     return orders.select("transaction_id", "status", "total_amount", *ARRIVAL_ORDER)
 
 
@@ -159,10 +159,14 @@ def enrich(orders: DataFrame, profiles: DataFrame) -> DataFrame:
 
 
 def enrichment(profiles: DataFrame) -> LiveJob:
-    """The job that appends each new order, enriched from a stored table of profiles."""
+    """The job that appends each new order, enriched from the profiles as they are now.
+
+    It works on a copy, so the profile job can replace its output while the stream runs.
+    """
+    spend = materialize(profiles.select("customer_id", "total_spent", "max_order_value"))
 
     def append_enriched(change: Change, orders: DataFrame) -> None:
-        change.append(ENRICHED_ORDERS, enrich(orders, profiles))
+        change.append(ENRICHED_ORDERS, enrich(orders, spend))
 
     prepare = partial(new_orders, values=["customer_id", "total_amount"])
     return LiveJob((TRANSACTIONS,), prepare, append_enriched)
@@ -181,5 +185,4 @@ def run_stream_order_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_stream_enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream orders and enrich each with its customer's batch profile."""
     history = {feed: clean_history(spark, data_dir, feed) for feed in (WEBLOGS, TRANSACTIONS)}
-    spend = customer_profiles(history).select("customer_id", "total_spent", "max_order_value")
-    return replay(spark, data_dir, enrichment(materialize(spend))).read(ENRICHED_ORDERS)
+    return replay(spark, data_dir, enrichment(customer_profiles(history))).read(ENRICHED_ORDERS)

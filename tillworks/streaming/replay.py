@@ -14,6 +14,7 @@ from tillworks.sources.store import Store
 from tillworks.sources.tables import message_log
 from tillworks.sources.topics import FolderTopics
 from tillworks.sources.workspace import new_folder
+from tillworks.streaming.messages import on_topics
 from tillworks.streaming.runner import LiveJob, catch_up
 
 BATCH_SIZE_SETTING = "spark.tillworks.replayBatchMessages"
@@ -23,7 +24,7 @@ MIN_BATCHES = 2
 
 def recorded_messages(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
     """The logged messages of the feeds' topics."""
-    return message_log(spark, data_dir).where(F.col("topic").isin([feed.name for feed in feeds]))
+    return on_topics(message_log(spark, data_dir), feeds)
 
 
 def arrived_between(log: DataFrame, start: datetime | None, end: datetime | None) -> DataFrame:

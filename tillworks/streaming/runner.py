@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.schemas import Feed
 from tillworks.sources.store import Change, Store
-from tillworks.sources.tables import no_rows
+from tillworks.sources.workspace import materialize, temporary_steps
 
 # Keys are remembered for ever, which is more than executor memory holds.
 _STATE_DEFAULTS = {
@@ -18,6 +18,7 @@ _STATE_DEFAULTS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 _starting = threading.Lock()
@@ -40,16 +41,13 @@ class LiveJob:
 
         def on_batch(batch: DataFrame, number: int) -> None:
             query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-            rows = _in_session(store.spark, batch).persist()
-            try:
-                # Even a batch that will be skipped has to run, to bring Spark's state along.
-                size = rows.count()
-                if size and store.snapshot().notes.get("last_batch") != [query, number]:
+            with temporary_steps(store.spark):
+                # A stateful plan must run exactly once, even for a batch that is then skipped.
+                rows = materialize(batch, store.spark)
+                if store.snapshot().notes.get("last_batch") != [query, number]:
                     with store.change() as change:
                         self.apply(change, rows)
                         change.notes["last_batch"] = [query, number]
-            finally:
-                rows.unpersist()
 
         return (
             self.prepare(messages)
@@ -71,11 +69,6 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
     start(spark, writer).awaitTermination()
 
 
-def _in_session(spark: SparkSession, batch: DataFrame) -> DataFrame:
-    """The same rows in the caller's session; a stateful stream's own has no adaptive planning."""
-    return no_rows(spark, dict(batch.dtypes)).unionByName(batch)
-
-
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset options just while a stream starts, which is when it copies them."""

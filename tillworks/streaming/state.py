@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.schemas import TRANSACTIONS, WEBLOGS
 from tillworks.sources.topics import ARRIVAL_ORDER
-from tillworks.streaming.messages import accepted, decode
+from tillworks.streaming.messages import accepted
 
 
 def first_arrivals(stream: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
@@ -28,9 +28,9 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str], values: Sequence[str]
 
 def new_orders(messages: DataFrame, values: Sequence[str]) -> DataFrame:
     """Each order once, as its first accepted message told of it."""
-    return first_arrivals(accepted(decode(messages, TRANSACTIONS)), ["transaction_id"], values)
+    return first_arrivals(accepted(messages, [TRANSACTIONS]), ["transaction_id"], values)
 
 
 def new_hits(messages: DataFrame) -> DataFrame:
     """Every accepted web hit, but not one that equals an earlier one in all its fields."""
-    return first_arrivals(accepted(decode(messages, WEBLOGS)), list(WEBLOGS.message_fields))
+    return first_arrivals(accepted(messages, [WEBLOGS]), list(WEBLOGS.message_fields))

@@ -10,6 +10,7 @@ from tillworks.schemas import FEEDS, Table
 from tillworks.sources.store import Change, Store
 from tillworks.sources.topics import FolderTopics
 from tillworks.sources.workspace import new_folder
+from tillworks.streaming.messages import on_topics
 from tillworks.streaming.replay import arrived_between, recorded_messages
 from tillworks.streaming.runner import LiveJob, catch_up
 
@@ -28,8 +29,7 @@ POSITIONS = Table(
 
 
 def positions_only(messages: DataFrame) -> DataFrame:
-    subscribed = messages.where(F.col("topic").isin([feed.name for feed in FEEDS]))
-    return subscribed.select("topic", "partition_no", "offset_no")
+    return on_topics(messages, FEEDS).select("topic", "partition_no", "offset_no")
 
 
 def advance(change: Change, messages: DataFrame, consumed: bool = True) -> None:
