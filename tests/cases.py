@@ -1,7 +1,9 @@
 """Every job that runs on a data folder, with the SQL statement of its result if it has one."""
 
 from tillworks.analytics import (
+    catalog,
     customers,
+    feeds,
     households,
     journeys,
     products,
@@ -41,6 +43,7 @@ from tillworks.streaming import (
     dedup,
     hashtags,
     ingest,
+    landing,
     live_profiles,
     live_reports,
     monitoring,
@@ -116,26 +119,33 @@ STATED_IN_SQL = {
     traffic.run_stream_sessions: streaming_sql.SESSION_STRETCHES,
     checkouts.run_stream_checkout_to_order: streaming_sql.CHECKOUT_MATCHES,
     hashtags.run_stream_trending_hashtags: streaming_sql.TRENDING_HASHTAGS,
+    landing.run_stream_clean_uploads: streaming_sql.LANDED_UPLOADS,
     quality.run_order_total: analytics_sql.ORDER_TOTAL_CHECK,
     quality.run_repeated_ids: analytics_sql.REPEATED_IDS,
     quality.run_batch_live_reconciliation: analytics_sql.RECONCILIATION,
     quality.run_unified_category_revenue: analytics_sql.UNIFIED_REVENUE,
+    feeds.run_feed_column_profile: analytics_sql.COLUMN_PROFILES,
+    feeds.run_upload_drift: analytics_sql.LABEL_DRIFT,
     customers.run_customer_spend_history: analytics_sql.SPEND_HISTORY,
     customers.run_customer_feed_coverage: analytics_sql.FEED_COVERAGE,
     customers.run_customer_timeline: analytics_sql.CUSTOMER_TIMELINE,
     customers.run_rfm_scores: analytics_sql.RFM_SCORES,
     customers.run_weekly_cohort_retention: analytics_sql.COHORT_RETENTION,
+    customers.run_second_order_curve: analytics_sql.SECOND_ORDER_CURVE,
     households.run_identity_clusters: analytics_sql.IDENTITY_CLUSTERS,
     web.run_web_visits: analytics_sql.WEB_VISITS,
+    web.run_peak_concurrent_visits: analytics_sql.PEAK_CONCURRENCY,
     web.run_conversion_funnel: analytics_sql.CONVERSION_FUNNEL,
     web.run_page_transitions: analytics_sql.PAGE_TRANSITIONS,
     web.run_page_health_daily: analytics_sql.PAGE_HEALTH,
     journeys.run_abandoned_carts: analytics_sql.ABANDONED_CARTS,
     journeys.run_order_attribution: analytics_sql.ORDER_ATTRIBUTION,
+    journeys.run_multi_touch_attribution: analytics_sql.SHARED_REVENUE,
     journeys.run_review_purchase_check: analytics_sql.REVIEW_CLAIMS,
     sales.run_category_revenue_trend: analytics_sql.REVENUE_TREND,
     sales.run_sales_cube: analytics_sql.SALES_CUBE,
     sales.run_delivery_times: analytics_sql.DELIVERY_TIMES,
+    catalog.run_product_catalog: analytics_sql.PRODUCT_CATALOG,
     products.run_top_products_per_category: analytics_sql.TOP_PRODUCTS_PER_CATEGORY,
     products.run_product_revenue_concentration: analytics_sql.REVENUE_CONCENTRATION,
     products.run_products_bought_together: analytics_sql.BOUGHT_TOGETHER,

@@ -15,6 +15,9 @@ UNROUNDED = {
     "confidence",
     "lift",
     "max_delay_seconds",
+    "credited_revenue",
+    "returned_share",
+    "distance",
 }
 
 

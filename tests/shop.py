@@ -43,7 +43,9 @@ def at(**elapsed: float) -> datetime:
 
 
 def hit(time: datetime = START, **values) -> dict:
-    usual = {"timestamp": time.isoformat(), "customer_id": "C1", "session_id": "S1", "page": "/home"}
+    usual = {
+        "timestamp": time.isoformat(), "customer_id": "C1", "session_id": "S1", "page": "/home"
+    }
     return usual | {"status_code": 200, "response_time_ms": 100, "device": "mobile"} | values
 
 
@@ -184,7 +186,9 @@ class OddShop:
             "session_id": self.name("S", 25),
             "ip_address": self.pick("gateway", None, self.name("10.0.0.", 150)),
             "page": self.mostly(self.pick("/product", "/cart", "/checkout"), "/CART", "", None),
-            "status_code": self.mostly(self.pick(200, 200, 503), 399, 400, 499, 500, 599, 600, None),
+            "status_code": self.mostly(
+                self.pick(200, 200, 503), 399, 400, 499, 500, 599, 600, None
+            ),
             "response_time_ms": self.mostly(self.random.randint(1, 9), 0, -1, 2**31, None),
             "device": self.pick("mobile", "Mobile", "", 'a "b", c', None),
             "country": self.pick("NA", "DE", None),
@@ -268,10 +272,14 @@ class OddShop:
         return rows
 
     def messages(self, count: int) -> list[dict]:
-        days = [datetime(2025, 3, 30), datetime(2025, 3, 31), datetime(2025, 4, 3), datetime(2025, 4, 4)]
+        days = [
+            datetime(2025, 3, 30), datetime(2025, 3, 31), datetime(2025, 4, 3), datetime(2025, 4, 4)
+        ]
         texts = [(topic, "{}") for topic in ("heartbeats", "Weblogs", "")] + [("social", None)]
         for feed in FEEDS:
-            texts += [(feed.name, self.damaged(payload(feed, r))) for r in self.records(feed, count)]
+            texts += [
+                (feed.name, self.damaged(payload(feed, r))) for r in self.records(feed, count)
+            ]
         self.random.shuffle(texts)
         return [
             message(topic, 2**32 + 3 * number, text)

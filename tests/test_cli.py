@@ -65,6 +65,13 @@ def test_a_late_consumer_is_completed_by_a_backfill(command):
     assert "60000.5" in command("live-report category-revenue --store ~/live")
 
 
+def test_marts_can_be_built_from_files_that_were_cleaned_as_they_landed(command):
+    for _ in range(2):
+        command("land --uploads ~/uploads --clean ~/clean")
+    command("marts --clean ~/clean --output ~/out")
+    assert "60000.5" in command("report category-revenue --output ~/out")
+
+
 def test_any_job_runs_on_a_data_folder(spark, command, tmp_path):
     command("run payment_share --data ~/data --save ~/result")
     assert spark.read.parquet(f"{tmp_path}/result").collect() == [("card", 2, 60000.5, 100.0)]

@@ -9,7 +9,7 @@ import pytest
 from tests.shop import as_lines, frame, order, upload, write_upload
 from tillworks.schemas import SOCIAL, TRANSACTIONS, WEBLOGS
 from tillworks.sources.exports import merge_export, read_export, write_export
-from tillworks.sources.tables import UPLOAD_LINE_COLUMNS
+from tillworks.sources.tables import UPLOAD_LINE_COLUMNS, write_parquet
 from tillworks.sources.uploads import infer_fields, read_uploads, read_uploads_inferred, unpack
 
 AWKWARD_TEXT = [
@@ -35,7 +35,12 @@ def test_a_line_that_is_not_one_json_object_is_a_row_of_nulls(spark, tmp_path):
     broken = [
         *['{"page": "/a", "device": "cu', '{"page": "/a"} x', '{"page": "/a"}{"page": "/b"}'],
         *['{"page": "/a"}, {"page": "/b"}', '[{"page": "/a"}]', "[]", "null", "17", "{'page': 1}"],
-        *['{"page": "/a",}', '{"page": "/a", "x": NaN}', '{"page": "/a"}]', '{"page": "/a", "device": "\\q}'],
+        *[
+            '{"page": "/a",}',
+            '{"page": "/a", "x": NaN}',
+            '{"page": "/a"}]',
+            '{"page": "/a", "device": "\\q}',
+        ],
     ]
     assert filled(scan(spark, tmp_path, WEBLOGS, [*broken, "", " \t"])) == [{}] * len(broken)
 
@@ -60,7 +65,9 @@ def test_text_and_tag_lists_arrive_intact(spark, tmp_path):
 
 
 def test_ragged_csv_lines_are_read_by_position(spark, tmp_path):
-    lines = ["any header", 'T1, C1 ,"","12"" wide, red",NA,two,2d,1e-1,,,,2025-03-09,soon', " ", "T2"]
+    lines = [
+        "any header", 'T1, C1 ,"","12"" wide, red",NA,two,2d,1e-1,,,,2025-03-09,soon', " ", "T2"
+    ]
     assert filled(scan(spark, tmp_path, TRANSACTIONS, lines)) == [
         {
             "transaction_id": "T1",
@@ -95,7 +102,9 @@ def test_plain_files_are_read_with_their_names_and_any_line_ends(spark, tmp_path
 def test_inferred_csv_types_fall_back_to_text(spark, tmp_path):
     write_upload(tmp_path, TRANSACTIONS, "a.csv", [order(), order(unit_price="free")])
     types = dict(read_uploads_inferred(spark, str(tmp_path), TRANSACTIONS).dtypes)
-    assert [types[n] for n in ("quantity", "total_amount", "unit_price")] == ["int", "double", "string"]
+    assert [types[n] for n in ("quantity", "total_amount", "unit_price")] == [
+        "int", "double", "string"
+    ]
 
 
 def test_one_odd_value_decides_a_fields_type(spark):
@@ -143,3 +152,12 @@ def test_other_tools_can_read_an_export(spark, tmp_path):
 def test_merging_never_replaces_its_own_source(spark, tmp_path):
     with pytest.raises(ValueError, match="being merged"):
         merge_export(spark, f"{tmp_path}/exports/parts", f"{tmp_path}/exports")
+
+
+@pytest.mark.parametrize("write", [write_export, write_parquet])
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path, write):
+    (tmp_path / "notes.txt").write_text("not a job's output")
+    assert [write(spark.range(size), f"{tmp_path}/output") for size in (3, 2)] == [3, 2]
+    with pytest.raises(FileExistsError):
+        write(spark.range(1), str(tmp_path))
+    assert (tmp_path / "notes.txt").exists()

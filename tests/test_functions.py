@@ -25,13 +25,18 @@ def test_sums_and_means_are_exact_in_any_partitioning(spark, partitions):
     chance = random.Random(0)
     groups = [[1.005], [1.0, 1.01], [-1.0, -1.01], [0.1] * 3, [1e15, 0.005, -1e15], [0.0049999]]
     groups += [
-        [round(chance.uniform(-1, 1) * 10 ** chance.randint(0, 9), chance.randint(0, 7)) for _ in range(9)]
+        [
+            round(chance.uniform(-1, 1) * 10 ** chance.randint(0, 9), chance.randint(0, 7))
+            for _ in range(9)
+        ]
         for _ in range(200)
     ]
     rows = [{"group": n, "amount": a} for n, amounts in enumerate(groups) for a in [*amounts, None]]
     amounts = frame(spark, {"group": "int", "amount": "double"}, rows).repartition(partitions)
     total = money.exact_sum("amount")
-    found = amounts.groupBy("group").agg(total, money.rounded(total), money.mean(total, F.count("amount")))
+    found = amounts.groupBy("group").agg(
+        total, money.rounded(total), money.mean(total, F.count("amount"))
+    )
     for group, exact, rounded, mean in found.collect():
         expected = sum(map(as_printed, groups[group]))
         assert exact == expected
@@ -40,7 +45,8 @@ def test_sums_and_means_are_exact_in_any_partitioning(spark, partitions):
 
 def test_a_sum_without_finite_values_is_null(spark):
     rows = [{"amount": amount} for amount in (None, NAN, float("inf"))]
-    assert frame(spark, {"amount": "double"}, rows).agg(money.exact_sum("amount")).first()[0] is None
+    amounts = frame(spark, {"amount": "double"}, rows)
+    assert amounts.agg(money.exact_sum("amount")).first()[0] is None
 
 
 def test_a_percentage_just_short_of_a_tie_is_not_rounded_twice(spark):
@@ -48,12 +54,20 @@ def test_a_percentage_just_short_of_a_tie_is_not_rounded_twice(spark):
     cases.append((31_249_999.99, 1e9, 3.12))
     rows = [{"part": part, "whole": whole} for part, whole, _ in cases]
     part, whole = (money.exact(name).cast(money.EXACT_SUM) for name in ("part", "whole"))
-    shares = frame(spark, {"part": "double", "whole": "double"}, rows).select(money.percent(part, whole))
+    shares = frame(spark, {"part": "double", "whole": "double"}, rows).select(
+        money.percent(part, whole)
+    )
     assert [row[0] for row in shares.collect()] == [share for _, _, share in cases]
 
 
 def test_order_totals_keep_every_digit_until_they_are_rounded(spark):
-    finite = [(1, 1.005, 0.0), (1, 50.0, 0.0001), (1, 49.9999, 0.9999), (3, 2.5, 15.0), (2**31 - 1, 1e12, 0.5)]
+    finite = [
+        (1, 1.005, 0.0),
+        (1, 50.0, 0.0001),
+        (1, 49.9999, 0.9999),
+        (3, 2.5, 15.0),
+        (2**31 - 1, 1e12, 0.5),
+    ]
     unknown = [(1, None, 0.0), (1, 1.0, NAN), (1, float("inf"), 0.0)]
     columns = {"quantity": "int", "price": "double", "discount": "double"}
     orders = frame(spark, columns, [dict(zip(columns, case)) for case in finite + unknown])
@@ -63,7 +77,9 @@ def test_order_totals_keep_every_digit_until_they_are_rounded(spark):
 
 
 def test_only_iso_text_that_names_a_real_time_is_read(spark):
-    readable = ["2024-02-29", "2025-03-09T02:30:00", "2025-03-09 02:30:00.5", "1500-01-01T23:59:59.999999"]
+    readable = [
+        "2024-02-29", "2025-03-09T02:30:00", "2025-03-09 02:30:00.5", "1500-01-01T23:59:59.999999"
+    ]
     unreadable = [
         *["", "2025", "2025-3-9", "2025-02-30", "0000-01-01", " 2025-03-09", "2025-03-09\n"],
         *["2025-03-09T02:30", "2025-03-09T24:00:00", "2025-03-09T02:30:60", "2025-03-09T02:30:00Z"],

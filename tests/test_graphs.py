@@ -39,7 +39,8 @@ def test_clusters_follow_chains_of_any_length_but_not_gateways(spark):
     usage += [(f"ten{n}", "shared") for n in range(10)] * 2
     usage += [(f"eleven{n}", address) for n in range(11) for address in ("gateway", None)]
     hits = cleaned(spark, WEBLOGS, [hit(customer_id=c, ip_address=a) for c, a in usage])
-    expected = [(name, "chain000", 120) for name in chain] + [(f"ten{n}", "ten0", 10) for n in range(10)]
+    expected = [(name, "chain000", 120) for name in chain]
+    expected += [(f"ten{n}", "ten0", 10) for n in range(10)]
     expected += [(f"eleven{n}", f"eleven{n}", 1) for n in range(11)]
     assert sorted(identity_clusters(hits).collect()) == sorted(expected)
 
@@ -49,7 +50,9 @@ def test_pairs_match_brute_force_also_when_baskets_are_joined_in_blocks(spark, m
     baskets = random_baskets()
     pairs = Counter(pair for basket in baskets for pair in combinations(sorted(basket), 2))
     found = bought_together(orders_of(spark, baskets)).collect()
-    assert sorted(tuple(row[:3]) for row in found) == sorted((*p, n) for p, n in pairs.items() if n > 1)
+    assert sorted(tuple(row[:3]) for row in found) == sorted(
+        (*p, n) for p, n in pairs.items() if n > 1
+    )
 
 
 def test_page_rank_is_within_a_percent_of_the_walk(spark, any_skew):
@@ -73,7 +76,9 @@ def test_page_rank_is_within_a_percent_of_the_walk(spark, any_skew):
 def test_a_basket_with_five_billion_pairs_is_never_paired_up(spark):
     size = 100_000
     everything = F.explode(F.sequence(F.lit(1), F.lit(size)).cast("array<string>"))
-    huge = cleaned(spark, TRANSACTIONS, [order(customer_id="bulk")]).withColumn("product_id", everything)
+    huge = cleaned(spark, TRANSACTIONS, [order(customer_id="bulk")]).withColumn(
+        "product_id", everything
+    )
     orders = huge.unionByName(orders_of(spark, [{"1", "2", "extra"}]))
     assert [tuple(row[:3]) for row in bought_together(orders).collect()] == [("1", "2", 2)]
     neighbours = dict(product_rank(orders).groupBy("neighbours").count().collect())
@@ -87,7 +92,8 @@ def test_adjusted_ratings_match_the_ridge_solution(spark, medium_shop, shop):
     else:
         reviews = clean_history(spark, medium_shop, REVIEWS)
     rows = reviews.dropna(subset="product_id").collect()
-    products, customers = sorted({r.product_id for r in rows}), sorted({r.customer_id for r in rows})
+    products = sorted({row.product_id for row in rows})
+    customers = sorted({row.customer_id for row in rows})
     design = np.zeros((len(rows), len(products) + len(customers)))
     for line, row in zip(design, rows):
         line[[products.index(row.product_id), len(products) + customers.index(row.customer_id)]] = 1
@@ -99,5 +105,7 @@ def test_adjusted_ratings_match_the_ridge_solution(spark, medium_shop, shop):
     found = sorted(adjusted_ratings(reviews).collect())
     assert [row.product_id for row in found] == products
     assert [row.review_count for row in found] == list(reviewed.sum(axis=0))
-    assert [row.avg_rating for row in found] == pytest.approx(stars @ reviewed / reviewed.sum(axis=0))
+    assert [row.avg_rating for row in found] == pytest.approx(
+        stars @ reviewed / reviewed.sum(axis=0)
+    )
     assert [row.adjusted_rating for row in found] == pytest.approx(stars.mean() + offsets, abs=5e-4)

@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import functions as F
 
 from tests.shop import OddShop, frame, message, order, payload, post, write_shop
+from tillworks.functions.json_records import may_not_be_text
 from tillworks.schemas import FEEDS, SOCIAL, TRANSACTIONS
 from tillworks.sources.tables import MESSAGE_COLUMNS
 from tillworks.sources.topics import FolderTopics, KafkaTopics
@@ -41,7 +42,10 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
         "bad_value": [
             *[sent(quantity=value) for value in ("3", "", 3.0, 2**31, True, [3], {"a": 3})],
             *[sent(total_amount=value) for value in ("1.5", "NaN", "", False)],
-            *[sent(status=value, category="x" * 51) for value in (7, -1.5e300, True, [], {"a": "b"})],
+            *[
+                sent(status=value, category="x" * 51)
+                for value in (7, -1.5e300, True, [], {"a": "b"})
+            ],
         ],
         "too_long": [sent(status="x" * 21, transaction_id=None), sent(customer_id="C" + " " * 20)],
         "null_key": [sent(transaction_id=None)],
@@ -52,6 +56,13 @@ def test_each_message_gets_the_first_reason_that_applies(spark):
     assert decoded.orderBy("offset_no").select("payload", "reason").collect() == expected
 
 
+def test_addresses_and_ids_that_start_like_numbers_need_no_second_parse(spark):
+    plain = ["10.0.109.218", "1e4d-5377", "2025-03-09", "true love", ""]
+    doubtful = ["17", "-1.5E300", "0.25", "false", "[1]", '{"a":1}']
+    texts = frame(spark, {"text": "string"}, [{"text": text} for text in plain + doubtful])
+    assert [row.text for row in texts.where(may_not_be_text(["text"])).collect()] == doubtful
+
+
 def test_a_field_of_another_topic_is_just_an_extra(spark):
     text = payload(SOCIAL, post(), total_amount=5.0, quantity="many", session_id="x" * 101)
     decoded = decode(frame(spark, MESSAGE_COLUMNS, [message("social", 0, text)]), FEEDS)
@@ -70,12 +81,18 @@ def test_published_payloads_decode_to_the_raw_rows(spark, tmp_path):
         return json.dumps(fields, sort_keys=True)
 
     expected = [
-        (feed.name, row[feed.id_column], row["customer_id"], canonical(feed.name, payload(feed, row)))
+        (
+            feed.name,
+            row[feed.id_column],
+            row["customer_id"],
+            canonical(feed.name, payload(feed, row)),
+        )
         for feed in FEEDS
         for row in tables[f"raw_{feed.name}"]
     ]
     assert not any("\n" in row.payload for row in found)
-    assert Counter((*row[:3], canonical(row.topic, row.payload)) for row in found) == Counter(expected)
+    decoded = [(*row[:3], canonical(row.topic, row.payload)) for row in found]
+    assert Counter(decoded) == Counter(expected)
 
 
 def test_infinite_amounts_are_published_as_null(spark):
@@ -95,7 +112,9 @@ def test_messages_survive_the_shapes_that_kafka_uses(spark):
     assert records.first() == ("shop-social", "é😀".encode())
 
     broker_time = F.expr("TIMESTAMP '2025-03-09 02:30:00.000001Z'")
-    fetched = records.withColumns({"partition": F.lit(2), "offset": F.lit(2**40), "timestamp": broker_time})
+    fetched = records.withColumns(
+        {"partition": F.lit(2), "offset": F.lit(2**40), "timestamp": broker_time}
+    )
     arrived = datetime(2025, 3, 9, 2, 30, 0, 1)
     assert topics.from_records(fetched).first() == ("social", 2, 2**40, arrived, "é😀")
     not_utf8 = fetched.withColumn("value", F.lit(b"\xff"))

@@ -45,7 +45,8 @@ def area_under_curve(rows, label, score):
     truth = known[label].astype(bool)
     positives, negatives = truth.sum(), (~truth).sum()
     assert known[score].between(0, 1).all()
-    return (known[score].rank()[truth].sum() - positives * (positives + 1) / 2) / positives / negatives
+    pairs_in_order = known[score].rank()[truth].sum() - positives * (positives + 1) / 2
+    return pairs_in_order / positives / negatives
 
 
 def test_segments_are_tight_and_distances_are_to_their_means(shop):
@@ -90,7 +91,9 @@ def test_recommendations_beat_best_sellers_on_later_orders(shop):
 
     buyers = Counter(product for products in owned.values() for product in products)
     popular = sorted(buyers, key=lambda product: (-buyers[product], product))
-    baseline = sum(bool(new & set([p for p in popular if p not in owned[c]][:10])) for c, new in wanted.items())
+    baseline = sum(
+        bool(new & set([p for p in popular if p not in owned[c]][:10])) for c, new in wanted.items()
+    )
     hits = sum(any(row.product_id in new for row in lists[c]) for c, new in wanted.items())
     assert hits >= 1.1 * baseline
     assert recommendations.hit_rate(recommended, before, after) == (hits, len(wanted))
@@ -98,29 +101,42 @@ def test_recommendations_beat_best_sellers_on_later_orders(shop):
 
 def test_a_list_is_short_only_when_the_products_run_out(spark):
     bought = {"all": range(14), "most": range(11), "one": [0], "": [13]}
-    rows = [order(customer_id=c, product_id=f"P{p}") for c, products in bought.items() for p in products]
+    rows = [
+        order(customer_id=c, product_id=f"P{p}") for c, products in bought.items() for p in products
+    ]
     found = recommendations.recommend(cleaned(spark, TRANSACTIONS, [*rows, order(product_id=None)]))
     assert Counter(row.customer_id for row in found.collect()) == {"most": 3, "one": 10, "": 10}
 
 
 def test_propensity_ranks_returning_buyers_first(shop):
-    assert area_under_curve(propensity.repeat_propensity(shop), "bought_again", "probability") >= 0.7
+    found = propensity.repeat_propensity(shop)
+    assert area_under_curve(found, "bought_again", "probability") >= 0.7
 
 
 def test_propensity_knows_nothing_of_the_future(spark, medium_shop):
     whole = all_clean_history(spark, medium_shop)
     past = {feed: rows.where(earlier(feed)) for feed, rows in whole.items()}
     informed, blind = (sorted(propensity.repeat_propensity(s).collect()) for s in (whole, past))
-    assert [row.probability for row in blind] == pytest.approx([row.probability for row in informed])
+    assert [row.probability for row in blind] == pytest.approx(
+        [row.probability for row in informed]
+    )
 
 
 def test_propensity_counts_orders_on_the_right_side_of_each_boundary(odd_shop, spark):
     tick, fortnight = timedelta(microseconds=1), timedelta(days=14)
-    offsets = {"a": [-tick, -tick, timedelta()], "b": [-tick, fortnight - tick], "c": [-tick, fortnight]}
+    offsets = {
+        "a": [-tick, -tick, timedelta()], "b": [-tick, fortnight - tick], "c": [-tick, fortnight]
+    }
     offsets["new"] = [timedelta()]
-    rows = [order(customer_id=c, order_date=DEFAULT_CUTOFF + t) for c, ts in offsets.items() for t in ts]
-    found = propensity.repeat_propensity(odd_shop | {TRANSACTIONS: cleaned(spark, TRANSACTIONS, rows)})
-    assert sorted(row[:3] for row in found.collect()) == [("a", 2, True), ("b", 1, True), ("c", 1, False)]
+    rows = [
+        order(customer_id=c, order_date=DEFAULT_CUTOFF + t) for c, ts in offsets.items() for t in ts
+    ]
+    found = propensity.repeat_propensity(
+        odd_shop | {TRANSACTIONS: cleaned(spark, TRANSACTIONS, rows)}
+    )
+    assert sorted(row[:3] for row in found.collect()) == [
+        ("a", 2, True), ("b", 1, True), ("c", 1, False)
+    ]
 
 
 def test_loss_risk_ranks_lost_orders_first_and_is_calibrated(shop):
@@ -133,7 +149,9 @@ def test_loss_risk_ranks_lost_orders_first_and_is_calibrated(shop):
 def test_loss_risk_scores_every_odd_order_without_seeing_its_outcome(odd_shop):
     orders = odd_shop[TRANSACTIONS]
     changed = with_future_changed(orders, TRANSACTIONS, status="refunded", delivery_date=None)
-    risks, blind = (sorted(row.risk for row in loss_risk.loss_risk(o).collect()) for o in (orders, changed))
+    risks, blind = (
+        sorted(row.risk for row in loss_risk.loss_risk(o).collect()) for o in (orders, changed)
+    )
     assert len(risks) == orders.where(~earlier(TRANSACTIONS)).count()
     assert all(0 <= risk <= 1 for risk in risks) and blind == pytest.approx(risks)
 
@@ -148,7 +166,9 @@ def test_review_polarity_beats_the_commonest_label_and_finds_every_class(shop):
 def test_review_polarity_reads_whole_texts_in_any_case_and_ignores_later_ratings(spark):
     taught = [review(rating=1, review_text="flimsy"), review(rating=5, review_text="sturdy")] * 5
     texts = {"upper": "FLIMSY!", "long": "well " * 20_000 + "flimsy", "good": "Sturdy", "empty": ""}
-    asked = [review(review_id=n, review_text=t, rating=3, review_date=LATER) for n, t in texts.items()]
+    asked = [
+        review(review_id=n, review_text=t, rating=3, review_date=LATER) for n, t in texts.items()
+    ]
     reviews = cleaned(spark, REVIEWS, [*taught, *asked, review(review_date="n/a")])
     found = {row.review_id: row.predicted for row in sentiment.review_polarity(reviews).collect()}
     assert found.pop("empty") in ("negative", "positive")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests.shop import at, frame
 from tillworks.operators.ordered import asof_join, running
 from tillworks.operators.sessions import as_spans, condense, stretches
-from tillworks.operators.skew import find_hot_keys, salted_join
+from tillworks.operators.skew import find_hot_keys, repeated_join, salted_join
 from tillworks.operators.thinning import thin
 
 COLUMNS = {"id": "int", "key": "string", "time": "timestamp_ntz", "value": "int", "page": "string"}
@@ -51,7 +51,9 @@ def test_running_measures(spark, any_skew, keys):
         for row in reversed(group):
             before = seen[-1] if seen else None
             seen += [row["value"]] * (row["value"] is not None)
-            expected[row["id"]] = (sum(seen) if seen else None, sum(values) if values else None, before)
+            expected[row["id"]] = (
+                sum(seen) if seen else None, sum(values) if values else None, before
+            )
     measures = {name: {name: "value"} for name in ("so_far", "overall", "previous")}
     found = running(frame(spark, COLUMNS, rows), keys, [F.desc("id")], **measures).collect()
     assert {row.id: (row.so_far, row.overall, row.previous) for row in found} == expected
@@ -66,7 +68,9 @@ def test_asof_join(spark, any_skew):
         known = probe["key"] is not None and probe["time"] is not None
         same_key = [e for e in events if known and e["key"] == probe["key"] and e["time"]]
         earlier = [e for e in same_key if e["time"] <= probe["time"]]
-        ranks = [(probe["time"] - e["time"], e["value"] is None, e["value"], e["id"]) for e in earlier]
+        ranks = [
+            (probe["time"] - e["time"], e["value"] is None, e["value"], e["id"]) for e in earlier
+        ]
         expected[probe["id"]] = (min(ranks)[-1] if ranks else None, len(earlier))
     sides = [frame(spark, COLUMNS, rows) for rows in (probes, events)]
     found = asof_join(*sides, ["key"], "time", "time", prefer=["value", "id"], count_as="seen")
@@ -106,6 +110,12 @@ def test_thinning_follows_long_chains(spark, any_skew):
     assert sorted(row.id for row in found.collect()) == sorted(expected)
 
 
+def test_thinning_keeps_the_first_of_simultaneous_events(spark, any_skew):
+    rows = [{"id": n, "key": "hot", "time": at(hours=n % 3)} for n in reversed(range(12))]
+    found = thin(frame(spark, COLUMNS, rows * 2), ["key"], "time", timedelta(hours=1), ties=["id"])
+    assert sorted(row.id for row in found.collect()) == [0, 2]
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_does_not_change_a_join(spark, any_skew, how):
     facts = frame(spark, COLUMNS, random_rows(6) * 2)
@@ -115,6 +125,14 @@ def test_salting_does_not_change_a_join(spark, any_skew, how):
     assert Counter(found.collect()) == Counter(facts.join(lookup, "key", how).collect())
 
 
+def test_a_repeated_join_is_a_plain_join_each_time(spark, any_skew):
+    facts = frame(spark, COLUMNS, random_rows(7) * 2)
+    with repeated_join(facts, ["key"]) as join:
+        for keys in (["hot", "k1", None], ["k2", "hot", "hot"]):
+            lookup = frame(spark, {"key": "string"}, [{"key": key} for key in keys])
+            assert Counter(join(lookup).collect()) == Counter(facts.join(lookup, "key").collect())
+
+
 def test_a_million_copies_of_one_row_are_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

@@ -22,7 +22,9 @@ def test_a_profile_combines_the_feeds_without_multiplying_them(spark):
     profiles = profiles_of(
         spark,
         hits=[hit(), hit(page="/cart", response_time_ms=201), hit(session_id=None, device=None)],
-        orders=[order(total_amount=1.0), order(total_amount=1.01, status="refunded", category=None)],
+        orders=[
+            order(total_amount=1.0), order(total_amount=1.01, status="refunded", category=None)
+        ],
         reviews=[review(rating=5), review(rating=4), review(rating=4)],
         posts=[post(likes=2**40), post(likes=1, platform="blog")],
     )
@@ -64,7 +66,9 @@ def test_engagement_counts_null_as_zero_but_reports_it_as_null(spark):
         reviews=[review(customer_id="B")],
         posts=[post(customer_id="C")] * 2,
     )
-    found = reports.engaged_customers(profiles).select("customer_id", "total_reviews", "total_posts")
+    found = reports.engaged_customers(profiles).select(
+        "customer_id", "total_reviews", "total_posts"
+    )
     assert found.collect() == [("C", None, 2), ("B", 1, None), ("A", None, None)]
 
 

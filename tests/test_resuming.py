@@ -56,7 +56,9 @@ def test_a_refresh_resumes_at_the_stage_that_died_half_way(spark, tmp_path, uplo
 
 
 def test_a_file_is_applied_once_across_a_failure_and_a_rerun(store, tmp_path, uploads):
-    data = write_shop(tmp_path / "data", raw_transactions=[order(total_amount=0.003, category=None)])
+    data = write_shop(
+        tmp_path / "data", raw_transactions=[order(total_amount=0.003, category=None)]
+    )
     for name in ("a[1].csv", "b.csv"):
         write_upload(uploads, TRANSACTIONS, name, [order(total_amount=0.001, category=None)])
     merges = []

@@ -29,7 +29,9 @@ def test_visitor_estimates_are_within_five_percent(hits):
     for day, country, count, *estimates in found:
         assert count == len(visitors[day, country])
         for days, estimate in zip((1, 7), estimates):
-            true = len({c for back in range(days) for c in visitors[day - timedelta(back), country]})
+            true = len(
+                {c for back in range(days) for c in visitors[day - timedelta(back), country]}
+            )
             assert estimate >= 1 and abs(estimate - true) <= max(2, 0.05 * true)
 
 
@@ -50,7 +52,10 @@ def test_latency_percentiles_are_observed_values_of_nearly_the_right_rank(hits):
 
 @pytest.mark.parametrize("order", ["id", "-id", "hash(id)"])
 def test_a_member_right_at_the_threshold_is_found_in_any_order(spark, order):
-    member = F.expr("CASE WHEN id < 500 THEN 'heavy' WHEN id < 899 THEN 'light' ELSE string(id) END")
-    rows = spark.range(100_000).repartitionByRange(5, F.expr(order)).sortWithinPartitions(F.expr(order))
+    member = F.expr(
+        "CASE WHEN id < 500 THEN 'heavy' WHEN id < 899 THEN 'light' ELSE string(id) END"
+    )
+    place = F.expr(order)
+    rows = spark.range(100_000).repartitionByRange(5, place).sortWithinPartitions(place)
     found = sketches.heavy_hitters(rows.select(member.alias("name")), "name")
     assert found.collect() == [("name", "heavy", 500, 100_000)]

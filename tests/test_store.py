@@ -74,6 +74,17 @@ def test_merging_folders_keeps_tables_small_and_their_content_the_same(store, mo
     assert len(store.snapshot().locations(LOG)) == len(store.snapshot().locations(TOTALS)) == 2
 
 
+def test_only_folders_that_no_commit_needs_are_listed_as_unused(store):
+    assert store.unused_folders() == []
+    with store.change() as change:
+        change.append(LOG, rows(store, ("replaced", 1)))
+    (replaced,) = store.snapshot().locations(LOG).values()
+    with store.change() as change:
+        change.replace(LOG, rows(store, ("current", 2)))
+        assert store.unused_folders() == []
+    assert store.unused_folders() == [f"file:{replaced}"]
+
+
 def test_one_day_of_a_partitioned_table_is_read_alone(store):
     daily = Table("daily", {**LOG.columns, "day": "date"}, partition_by=("day",))
     for day in (date(2025, 3, 1), None):

@@ -1,5 +1,6 @@
 """Live jobs under failures, restarts, redelivery and late messages."""
 
+import os
 import time
 from contextlib import contextmanager
 from datetime import timedelta
@@ -7,13 +8,16 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.shop import START, at, frame, hit, message, order, payload, post
+from tests.shop import START, at, frame, hit, message, order, payload, post, write_upload
+from tillworks.plans.cleaning import read_clean
 from tillworks.schemas import SOCIAL, TRANSACTIONS, WEBLOGS
 from tillworks.sources.store import Store
 from tillworks.sources.tables import MESSAGE_COLUMNS
 from tillworks.sources.topics import FolderTopics
 from tillworks.streaming import archive, checkouts, dedup, hashtags, ingest, orders, traffic
+from tillworks.streaming.landing import cleaning_writer
 from tillworks.streaming.live_reports import live_category_revenue
+from tillworks.streaming.replay import BATCH_SIZE_SETTING, replay_log
 from tillworks.streaming.runner import catch_up, start
 from tillworks.streaming.subscription import skip_backlog
 
@@ -94,7 +98,9 @@ def test_sparks_state_and_the_store_stay_in_step_across_a_death(broker, store, m
     run_with_a_death(broker, orders.HOURLY_REVENUE, store, moment)
     broker.send(TRANSACTIONS, order(), order(transaction_id="late"), arrived=at(hours=2, seconds=1))
     broker.run(orders.HOURLY_REVENUE, store)
-    assert orders.hourly_revenue(store).collect() == [(START.replace(minute=0), "Games", 1, 1, 10.0)]
+    assert orders.hourly_revenue(store).collect() == [
+        (START.replace(minute=0), "Games", 1, 1, 10.0)
+    ]
     assert content(store, orders.LATE_ORDERS, "transaction_id") == [("late",)]
 
 
@@ -166,7 +172,9 @@ def test_checkouts_match_orders_that_arrive_before_or_after_them(broker, store):
     def placed(name, **elapsed):
         return order(transaction_id=name, customer_id=" C1", order_date=at(**elapsed))
 
-    broker.send(TRANSACTIONS, placed("last moment", minutes=22), placed("too late", minutes=22, seconds=1))
+    broker.send(
+        TRANSACTIONS, placed("last moment", minutes=22), placed("too late", minutes=22, seconds=1)
+    )
     broker.run(checkouts.CHECKOUT_MATCHING, store)
     broker.send(WEBLOGS, hit(at(minutes=7), page="/checkout"))
     broker.run(checkouts.CHECKOUT_MATCHING, store)
@@ -199,3 +207,29 @@ def test_the_archive_hides_files_of_unfinished_batches(spark, broker, tmp_path):
     catch_up(spark, writer)
     inventory = archive.archive_inventory(archive.read_archive(spark, f"{tmp_path}/lake"))
     assert inventory.collect() == [("social", START.date(), 0, 2, 1, 0, 1, 2)]
+
+
+def test_a_replay_delivers_every_message_once_in_batches_that_follow_arrival(spark, tmp_path):
+    session, batches = spark.newSession(), []
+    session.conf.set(BATCH_SIZE_SETTING, "10")
+    log = [message("", n, None, at(minutes=n // 2)) for n in reversed(range(40))]
+
+    def record(batch, _):
+        batches.append(sorted(row.offset_no for row in batch.collect()))
+
+    def consumer(stream):
+        return stream.writeStream.foreachBatch(record).option("checkpointLocation", str(tmp_path))
+
+    replay_log(frame(session, MESSAGE_COLUMNS, log), consumer)
+    assert len(batches) == 4 and max(map(len, batches)) <= 12
+    assert [offset for batch in batches for offset in batch] == list(range(40))
+
+
+def test_each_landed_file_is_cleaned_once_however_old_it_is(spark, tmp_path):
+    uploads, clean_dir = tmp_path / "uploads", f"{tmp_path}/clean"
+    for name, written_at in (("fresh", time.time()), ("restored", 0)):
+        write_upload(uploads, TRANSACTIONS, name, [order(transaction_id=name), order(quantity=0)])
+        os.utime(uploads / "transactions" / name, (written_at, written_at))
+        catch_up(spark, cleaning_writer(spark, str(uploads), clean_dir, TRANSACTIONS))
+    stored = read_clean(spark, clean_dir, TRANSACTIONS)
+    assert sorted(row.transaction_id for row in stored.collect()) == ["fresh", "restored"]

@@ -40,7 +40,14 @@ def test_all_files_load_by_position_and_survive_creating_the_tables_again(wareho
 def test_one_bad_row_refuses_the_whole_load_and_names_its_cause(warehouse, tmp_path):
     load(warehouse, tmp_path, ["taken,1,1.0"])
     # Made-up lines that break one rule each.
-    bad = [",1,1.0", "x" * 21 + ",1,1.0", "big,2147483648,1.0", "taken,2,2.0", "fine,3,3.0", "odd,two,1"]
+    bad = [
+        ",1,1.0",
+        "x" * 21 + ",1,1.0",
+        "big,2147483648,1.0",
+        "taken,2,2.0",
+        "fine,3,3.0",
+        "odd,two,1",
+    ]
     result = load(warehouse, tmp_path, ["fine,1,1.0", *bad])
     assert (result.offered_rows, result.bad_rows, result.loaded) == (7, 6, False)
     assert result.causes == {

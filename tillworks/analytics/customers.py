@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.money import exact_sum, percent, rounded
 from tillworks.functions.times import day_of, seconds_between
 from tillworks.operators.cleaning import timed
-from tillworks.operators.keyed import stack
+from tillworks.operators.keyed import stack, top_per_key
 from tillworks.operators.ordered import running
 from tillworks.operators.percentiles import cumulated, percentile
 from tillworks.plans.cleaning import all_clean_history, clean_history
@@ -160,6 +160,35 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
 
 
+def second_order_curve(orders: DataFrame) -> DataFrame:
+    """The share of new buyers who have ordered on a second day, by days since the first.
+
+    There is a Kaplan-Meier curve for each category that buyers started in, the smallest if
+    several. Those who have not come back by the last day of the data are ``waiting``: they count
+    among the ``watched`` up to their present age, instead of being taken for lost.
+    """
+    days = (
+        orders.dropna(subset="order_date")
+        .groupBy("customer_id", F.unix_date(day_of("order_date")).alias("day"))
+        .agg(F.min("category").alias("category"))
+    )
+    first_two = top_per_key(days, ["customer_id"], ["day"], 2).groupBy("customer_id")
+    buyers = first_two.agg(
+        F.min_by("category", "day").alias("first_category"),
+        F.min("day").alias("first_day"),
+        F.nullif(F.max("day"), F.min("day")).alias("second_day"),
+    )
+    last_day = orders.agg(F.unix_date(day_of(F.max("order_date")))).scalar()
+    ages = buyers.withColumn("days", F.coalesce("second_day", last_day) - F.col("first_day"))
+    steps = ages.groupBy("first_category", "days").agg(
+        F.count("second_day").alias("returned"), F.count_if(F.isnull("second_day")).alias("waiting")
+    )
+    curve = Window.partitionBy("first_category")
+    watched = F.sum(F.col("returned") + F.col("waiting")).over(curve.orderBy(F.desc("days")))
+    still_away = F.product(1 - F.col("returned") / F.col("watched")).over(curve.orderBy("days"))
+    return steps.withColumn("watched", watched).withColumn("returned_share", 1 - still_away)
+
+
 def run_customer_spend_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store dated versions of each customer's spend profile."""
     versions = spend_history(clean_history(spark, data_dir, TRANSACTIONS))
@@ -184,3 +213,8 @@ def run_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_weekly_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how many of each week's new buyers come back in later weeks."""
     return cohort_retention(clean_history(spark, data_dir, TRANSACTIONS))
+
+
+def run_second_order_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how soon new buyers order again, to time win-back offers by their first category."""
+    return second_order_curve(clean_history(spark, data_dir, TRANSACTIONS))

@@ -1,17 +1,20 @@
 """Relating orders in time to the hits before them and the reviews after them.
 
-All three are as-of joins, so the guest account's orders are never paired with all its hits.
+Each customer's records are merged and scanned in time order, so the guest account's orders are
+never paired with all its hits.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import first_label
+from tillworks.functions.money import exact, exact_sum
 from tillworks.functions.times import parse_time
 from tillworks.operators.cleaning import timed
-from tillworks.operators.ordered import asof_join
+from tillworks.operators.keyed import stack
+from tillworks.operators.ordered import asof_join, running
 from tillworks.plans.cleaning import all_clean_history
 from tillworks.schemas import CART_PAGE, REVIEWS, TRANSACTIONS, WEBLOGS
 from tillworks.sources.workspace import materialize
@@ -21,7 +24,10 @@ ATTRIBUTION_WINDOW = timedelta(hours=24)
 
 
 def abandoned_carts(hits: DataFrame, orders: DataFrame, grace: timedelta = CART_GRACE) -> DataFrame:
-    """The carts whose customer ordered nothing from its first use until ``grace`` after its last."""
+    """Each cart whose customer ordered nothing between its first use and ``grace`` after.
+
+    A cart is a session's hits on the cart page, and the grace runs from the last of them.
+    """
     cart_hits = timed(hits.where(F.col("page") == CART_PAGE).dropna(subset="session_id"), WEBLOGS)
     carts = materialize(
         cart_hits.groupBy("customer_id", "session_id").agg(
@@ -41,7 +47,9 @@ def attribute_orders(
 ) -> DataFrame:
     """Each order with its customer's last hit within ``window`` before it, if there is one."""
     details = ["session_id", "device", "page"]
-    hits = timed(hits, WEBLOGS).select("customer_id", F.col("event_time").alias("hit_time"), *details)
+    hits = timed(hits, WEBLOGS).select(
+        "customer_id", F.col("event_time").alias("hit_time"), *details
+    )
     orders = orders.select("transaction_id", "customer_id", "order_date", "total_amount")
     matched = asof_join(orders, hits, ["customer_id"], "order_date", "hit_time", prefer=details)
     recent = F.col("match.hit_time") >= F.col("order_date") - F.lit(window)
@@ -49,6 +57,54 @@ def attribute_orders(
     return matched.select(*orders.columns, "match.*")
 
 
+def share_revenue(
+    hits: DataFrame, orders: DataFrame, window: timedelta = ATTRIBUTION_WINDOW
+) -> DataFrame:
+    """Revenue per device and page, each purchase being shared evenly by the hits that led to it.
+
+    Those are its customer's hits from ``window`` before it up to its own time. A first scan
+    counts them, as the hits so far when the window closes less those when it opens. A second
+    adds a purchase's share when its window opens and takes it off when it closes, so the running
+    sum at a hit is all that the hit has earned. Purchases without such hits are credited to none.
+    """
+    purchase = ["customer_id", "order_date"]
+    touches = timed(hits, WEBLOGS).selectExpr(
+        "customer_id", "event_time AS at", "0 AS edge", "device", "page"
+    )
+    purchases = materialize(
+        orders.dropna(subset="order_date")
+        .groupBy(*purchase)
+        .agg(exact_sum("total_amount").cast("double").alias("amount"))
+    )
+    edge, closing = F.col("edge"), F.col("order_date")
+    edges = F.array(
+        F.struct((closing - F.lit(window)).alias("at"), F.lit(-1).alias("edge")),
+        F.struct(closing.alias("at"), F.lit(1).alias("edge")),
+    )
+
+    def scan(windows: DataFrame, **so_far: Column) -> DataFrame:
+        merged = stack([touches, windows.select("*", F.inline(edges))])
+        return running(merged, ["customer_id"], ["at", "edge"], so_far=so_far)
+
+    shares = materialize(
+        scan(purchases, seen=(edge == 0).cast("bigint"))
+        .where(edge != 0)
+        .groupBy(*purchase)
+        .agg(exact(F.try_divide(F.max("amount"), F.sum(edge * F.col("seen")))).alias("share"))
+        .dropna()
+    )
+    return (
+        scan(shares, earned=F.expr("IF(edge < 0, share, -share)"), open_windows=-edge)
+        .where(edge == 0)
+        .groupBy("device", "page")
+        .agg(
+            F.count("*").alias("hits"),
+            F.count_if(F.col("open_windows") > 0).alias("assisting_hits"),
+            F.zeroifnull(F.sum(F.col("earned").cast("double"))).alias("credited_revenue"),
+        )
+    )
+
+
 def check_review_claims(reviews: DataFrame, orders: DataFrame) -> DataFrame:
     """Each review with its author's earlier orders of the product, and a verdict on its claim."""
     keys = ["customer_id", "product_id"]
@@ -84,6 +140,12 @@ def run_order_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribute_orders(clean[WEBLOGS], clean[TRANSACTIONS])
 
 
+def run_multi_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share revenue among all hits of the day before a purchase, so that browsing gets credit."""
+    clean = all_clean_history(spark, data_dir)
+    return share_revenue(clean[WEBLOGS], clean[TRANSACTIONS])
+
+
 def run_review_purchase_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Check each review's verified-purchase claim against its author's orders."""
     clean = all_clean_history(spark, data_dir)

@@ -22,7 +22,8 @@ def check_order_totals(orders: DataFrame) -> DataFrame:
     """Each order's amount beside the one that its quantity, price and discount give."""
     expected = F.col("expected")
     agrees = F.abs(exact("total_amount") - exact(expected)) <= F.lit(TOTAL_TOLERANCE)
-    return orders.withColumn("expected", order_total("quantity", "unit_price", "discount_pct")).select(
+    priced = orders.withColumn("expected", order_total("quantity", "unit_price", "discount_pct"))
+    return priced.select(
         "transaction_id",
         "total_amount",
         expected.cast("double").alias("expected_total"),

@@ -4,14 +4,18 @@ The statements take the direct route, with the joins and windows that the jobs a
 of scale. The tests run them beside the jobs and compare the rows.
 """
 
+from tillworks.analytics.feeds import WATCHED_LABELS
 from tillworks.functions.sql import cents, decimal, double, money, quotient, time
 from tillworks.plans.sql import (
+    CLEAN_FEEDS,
     CLEAN_REVIEWS,
     CLEAN_SOCIAL,
     CLEAN_TRANSACTIONS,
     CLEAN_WEBLOGS,
     PRODUCT_RATINGS,
+    over_uploads,
 )
+from tillworks.schemas import FEEDS, Feed
 from tillworks.streaming.sql import LIVE_TRANSACTIONS
 
 _DATED_ORDERS = f"SELECT * FROM ({CLEAN_TRANSACTIONS}) WHERE order_date IS NOT NULL"
@@ -86,7 +90,8 @@ WITH orders AS (
 )
 SELECT cohort_week, ((order_week - cohort_week) // 7)::INTEGER AS week_no, cohort_size,
     count(DISTINCT customer_id) AS active_customers,
-    {quotient("active_customers", "cohort_size", factor=100)} AS retention_pct, {_REVENUE} AS revenue
+    {quotient("active_customers", "cohort_size", factor=100)} AS retention_pct,
+    {_REVENUE} AS revenue
 FROM orders JOIN cohorts USING (cohort_week) GROUP BY cohort_week, week_no, cohort_size
 """
 
@@ -238,7 +243,7 @@ GROUP BY CUBE (order_month, category, payment_method, shipping_country) HAVING c
 DELIVERY_TIMES = f"""
 WITH orders AS (
     SELECT *,
-        CASE WHEN delivery_date >= order_date THEN delivery_date::DATE - order_date::DATE END AS took,
+        if(delivery_date >= order_date, delivery_date::DATE - order_date::DATE, NULL) AS took,
         count(took) OVER (place ORDER BY took) AS at_or_below, count(took) OVER place AS population
     FROM ({CLEAN_TRANSACTIONS}) WINDOW place AS (PARTITION BY shipping_country, shipping_city)
 )
@@ -309,7 +314,7 @@ REPEATED_IDS = "UNION ALL".join(
     f"""
     SELECT '{feed}' AS feed, {id_column} AS record_id, count(*) AS row_count,
         count(DISTINCT clean) AS versions, count(DISTINCT customer_id) AS customers,
-        CASE WHEN versions = 1 THEN 'copy' WHEN customers > 1 THEN 'collision' ELSE 'edit' END AS kind
+        if(versions = 1, 'copy', if(customers > 1, 'collision', 'edit')) AS kind
     FROM ({rows}) AS clean GROUP BY {id_column} HAVING count(*) > 1
     """
     for feed, id_column, rows in [
@@ -368,3 +373,119 @@ SELECT dimension, member, count(*) AS estimated_rows,
 FROM members WHERE member IS NOT NULL GROUP BY dimension, member
 QUALIFY estimated_rows * 200 >= total_rows
 """
+
+PRODUCT_CATALOG = f"""
+WITH orders AS (
+    SELECT *, count(product_name) OVER (PARTITION BY product_id, product_name) AS name_orders,
+        count(category) OVER (PARTITION BY product_id, category) AS category_orders
+    FROM ({CLEAN_TRANSACTIONS}) WHERE product_id IS NOT NULL
+)
+SELECT product_id, sum(quantity)::BIGINT AS units_sold,
+    min(order_date) AS first_sold, max(order_date) AS last_sold,
+    first(product_name ORDER BY name_orders DESC, product_name) AS product_name,
+    count(DISTINCT product_name) AS product_name_variants,
+    first(category ORDER BY category_orders DESC, category) AS category,
+    count(DISTINCT category) AS category_variants,
+    quantile_disc(unit_price, 0.5) FILTER (isfinite(unit_price)) AS median_price
+FROM orders GROUP BY product_id
+"""
+
+SHARED_REVENUE = f"""
+WITH hits AS MATERIALIZED (SELECT *, row_number() OVER () AS hit_no FROM ({_TIMED_HITS})),
+orders AS (SELECT *, row_number() OVER () AS order_no FROM ({_DATED_ORDERS})),
+credits AS (
+    SELECT hit_no, total_amount / count(*) OVER (PARTITION BY order_no) AS credit
+    FROM orders JOIN hits USING (customer_id)
+    WHERE hit_time BETWEEN order_date - INTERVAL 24 HOUR AND order_date
+)
+SELECT device, page, count(DISTINCT hit_no) AS hits,
+    count(DISTINCT hit_no) FILTER (credit IS NOT NULL) AS assisting_hits,
+    coalesce(sum(credit), 0) AS credited_revenue
+FROM hits LEFT JOIN credits USING (hit_no) GROUP BY device, page
+"""
+
+PEAK_CONCURRENCY = f"""
+WITH stays AS (
+    SELECT *, unnest(
+        generate_series(date_trunc('hour', visit_start), visit_end, INTERVAL 1 HOUR)
+    ) AS hour_start
+    FROM ({WEB_VISITS})
+), moments AS (SELECT DISTINCT hour_start, greatest(visit_start, hour_start) AS moment FROM stays),
+crowds AS (
+    SELECT hour_start, moment, count(*) AS visits,
+        count(*) FILTER (moment BETWEEN visit_start AND visit_end) AS under_way
+    FROM moments JOIN stays USING (hour_start) GROUP BY ALL
+)
+SELECT hour_start, visits, max(under_way) AS peak_visits,
+    first(moment ORDER BY under_way DESC, moment) AS peak_at
+FROM crowds GROUP BY hour_start, visits
+"""
+
+SECOND_ORDER_CURVE = f"""
+WITH orders AS (
+    SELECT *, order_date::DATE AS order_day, max(order_day) OVER () AS last_day,
+        min(order_day) OVER (PARTITION BY customer_id) AS first_day
+    FROM ({_DATED_ORDERS})
+), buyers AS (
+    SELECT min(category) FILTER (order_day = first_day) AS first_category,
+        min(order_day) FILTER (order_day > first_day) AS second_day,
+        (coalesce(second_day, last_day) - first_day)::INTEGER AS days
+    FROM orders GROUP BY customer_id, first_day, last_day
+), steps AS (
+    SELECT first_category, days, count(second_day) AS returned, count(*) - returned AS waiting,
+        (sum(count(*)) OVER (PARTITION BY first_category ORDER BY days DESC))::BIGINT AS watched
+    FROM buyers GROUP BY first_category, days
+)
+SELECT *, 1 - product(1 - returned / watched) OVER curve AS returned_share
+FROM steps WINDOW curve AS (PARTITION BY first_category ORDER BY days)
+"""
+
+
+def _column_profile(feed: Feed, name: str) -> str:
+    value = f'"{name}"'
+    number = (f"if(isnan({value}::DOUBLE), NULL, {value})", f"isnan({value}::DOUBLE)")
+    size, blank = {
+        "string": (f"length({value})", f"trim({value}, ' ') = ''"),
+        "array<string>": (f"length({value})", f"length({value}) = 0"),
+        **dict.fromkeys(["int", "bigint", "double"], number),
+    }.get(feed.columns[name], ("NULL", "false"))
+    return f"""
+SELECT '{feed.name}' AS feed, '{name}' AS column_name, count(*) AS row_count,
+    count(*) - count({value}) AS null_rows, count(*) FILTER ({blank}) AS blank_rows,
+    min({size}::DOUBLE) AS lowest, max({size}::DOUBLE) AS highest
+FROM raw_{feed.name}
+"""
+
+
+COLUMN_PROFILES = "UNION ALL".join(
+    _column_profile(feed, name) for feed in FEEDS for name in feed.columns
+)
+
+_LABEL_VALUES = "UNION ALL".join(
+    f"""
+    SELECT '{feed.name}' AS feed, unnest({list(names)}) AS column_name,
+        unnest([{", ".join(f"{name}::VARCHAR" for name in names)}]) AS label
+    FROM ({CLEAN_FEEDS[feed]})
+    """
+    for feed, names in WATCHED_LABELS.items()
+)
+
+LABEL_DRIFT = f"""
+WITH counts AS (
+    SELECT feed, column_name, label,
+        count(*) FILTER (NOT is_new) AS old_rows, count(*) FILTER (is_new) AS new_rows,
+        sum(old_rows) OVER whole AS history, sum(new_rows) OVER whole AS uploaded
+    FROM (
+        SELECT *, false AS is_new FROM ({_LABEL_VALUES})
+        UNION ALL SELECT *, true FROM ({over_uploads(_LABEL_VALUES)})
+    )
+    GROUP BY feed, column_name, label WINDOW whole AS (PARTITION BY feed, column_name)
+)
+SELECT feed, column_name, history::BIGINT AS history_rows, uploaded::BIGINT AS uploaded_rows,
+    count(*) FILTER (old_rows = 0) AS new_values,
+    sum(abs(new_rows * history - old_rows * uploaded)) / nullif(2 * history * uploaded, 0)
+        AS distance,
+    first(label ORDER BY abs(new_rows * history - old_rows * uploaded) DESC, label NULLS FIRST)
+        AS most_shifted
+FROM counts GROUP BY feed, column_name, history, uploaded
+"""

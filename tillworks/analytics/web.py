@@ -1,11 +1,13 @@
 """How visitors move through the shop, and how well its pages respond."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import nulls_last
 from tillworks.functions.money import percent
-from tillworks.functions.times import day_of, seconds_between
+from tillworks.functions.times import day_of, period_start, seconds_between
 from tillworks.operators.cleaning import timed
 from tillworks.operators.keyed import stack
 from tillworks.operators.ordered import running
@@ -25,6 +27,29 @@ def visits(hits: DataFrame) -> DataFrame:
     )
 
 
+def peak_concurrency(all_visits: DataFrame) -> DataFrame:
+    """Per clock hour: the visits under way in it, the most at one instant, and when that began.
+
+    A visit is under way from its first hit to its last, both included. It is entered in each
+    hour that it touches, so the hours are swept independently of each other.
+    """
+    hour = timedelta(hours=1)
+    stays = all_visits.withColumn("first_hour", period_start("visit_start", hour)).withColumn(
+        "hour_start", F.explode(F.sequence("first_hour", "visit_end", F.lit(hour)))
+    )
+    edges = F.array(
+        F.struct(F.greatest("visit_start", "hour_start").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("visit_end").alias("at"), F.lit(-1).alias("change")),
+    )
+    changes = materialize(stays.select("hour_start", F.inline(edges)))
+    swept = running(changes, ["hour_start"], ["at", F.desc("change")], so_far={"open": "change"})
+    return swept.groupBy("hour_start").agg(
+        F.count_if(F.col("change") > 0).alias("visits"),
+        F.max("open").alias("peak_visits"),
+        F.min_by("at", F.struct(-F.col("open"), "at")).alias("peak_at"),
+    )
+
+
 def conversion_funnel(hits: DataFrame) -> DataFrame:
     """Sessions per device of their first hit that saw a product, then the cart, then checkout.
 
@@ -133,6 +158,11 @@ def run_web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return visits(clean_history(spark, data_dir, WEBLOGS))
 
 
+def run_peak_concurrent_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the most visits under way at once in each hour, which is what the shop is sized for."""
+    return peak_concurrency(visits(clean_history(spark, data_dir, WEBLOGS)))
+
+
 def run_conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, per device, the sessions that go from a product to the cart and on to checkout."""
     return conversion_funnel(clean_history(spark, data_dir, WEBLOGS))

@@ -27,7 +27,7 @@ from tillworks.plans.weblog_lake import GROWING_LAKE
 from tillworks.session import build_session
 from tillworks.sources.exports import merge_export
 from tillworks.sources.store import Store
-from tillworks.sources.tables import raw_feed, write_parquet
+from tillworks.sources.tables import raw_feed
 from tillworks.sources.topics import FolderTopics, KafkaTopics
 from tillworks.streaming import (
     checkouts,
@@ -42,6 +42,7 @@ from tillworks.streaming import (
     traffic,
 )
 from tillworks.streaming.archive import archive_writer
+from tillworks.streaming.landing import cleaning_writer
 from tillworks.streaming.publish import publish_job
 from tillworks.streaming.runner import start
 
@@ -102,6 +103,13 @@ def clean(spark: SparkSession, args: Arguments) -> None:
     cleaning_job(spark, args.uploads, args.clean)
 
 
+def land(spark: SparkSession, args: Arguments) -> None:
+    """Append the uploaded files that are new to the clean tables."""
+    folders = (args.uploads, args.clean)
+    writers = [cleaning_writer(spark, *folders, feed, args.max_files) for feed in schemas.FEEDS]
+    _follow(spark, writers, args.every)
+
+
 def profiles(spark: SparkSession, args: Arguments) -> None:
     """Build and export the customer profiles from the clean tables."""
     profile_job(spark, args.clean, args.output)
@@ -162,7 +170,7 @@ def consume(spark: SparkSession, args: Arguments) -> None:
     if args.from_latest and args.topics:
         subscription.skip_backlog(FolderTopics(spark, args.topics), store)
     messages = _messages(spark, args, schemas.FEEDS, args.from_latest)
-    _follow(spark, ingest.consumer().writer(messages, store), args.every)
+    _follow(spark, [ingest.consumer().writer(messages, store)], args.every)
     ingest.ingest_totals(store).show()
 
 
@@ -170,19 +178,20 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     """Keep one of the derived live results current."""
     job = LIVE_JOBS[args.name]
     writer = job.writer(_messages(spark, args, job.feeds), Store(spark, args.store))
-    _follow(spark, writer, args.every)
+    _follow(spark, [writer], args.every)
 
 
 def enrich(spark: SparkSession, args: Arguments) -> None:
     """Enrich live orders with the stored customer profiles."""
     job = orders.enrichment(read_profiles(spark, args.output))
     writer = job.writer(_messages(spark, args, job.feeds), Store(spark, args.store))
-    _follow(spark, writer, args.every)
+    _follow(spark, [writer], args.every)
 
 
 def archive(spark: SparkSession, args: Arguments) -> None:
     """Land every raw message in the lake, by topic and day."""
-    _follow(spark, archive_writer(_messages(spark, args, schemas.FEEDS), args.store), args.every)
+    writer = archive_writer(_messages(spark, args, schemas.FEEDS), args.store)
+    _follow(spark, [writer], args.every)
 
 
 def backfill(spark: SparkSession, args: Arguments) -> None:
@@ -196,6 +205,12 @@ def live_report(spark: SparkSession, args: Arguments) -> None:
     _deliver(answer(Store(spark, args.store).read(table)), args)
 
 
+def unused(spark: SparkSession, args: Arguments) -> None:
+    """List the folders that a job's store no longer needs, for a retention job to remove."""
+    for folder in Store(spark, args.store).unused_folders():
+        print(folder)
+
+
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run any job, analysis or model from start to finish on a folder of raw tables."""
     _deliver(data_folder_jobs()[args.name](spark, args.data), args)
@@ -235,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
 
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    result.add_argument("--save", metavar="DIR", help="write all rows there as Parquet instead")
+    result.add_argument("--save", metavar="DIR", help="write all rows to a new Parquet folder")
 
     warehouse = argparse.ArgumentParser(add_help=False)
     warehouse.add_argument("--database", default="shop", help="name in Spark's catalog")
@@ -247,12 +262,15 @@ def _parser() -> argparse.ArgumentParser:
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     transport.add_argument("--topic-prefix", default="", help="what Kafka topic names start with")
 
-    live = argparse.ArgumentParser(add_help=False, parents=[transport])
-    live.add_argument("--every", help='go on at an interval such as "10 seconds" until stopped')
-    live.add_argument("--max-files", type=int, default=1_000, help="per batch, from a folder")
+    pace = argparse.ArgumentParser(add_help=False)
+    pace.add_argument("--every", help='go on at an interval such as "10 seconds" until stopped')
+    pace.add_argument("--max-files", type=int, default=1_000, help="per batch, from a folder")
+
+    live = argparse.ArgumentParser(add_help=False, parents=[transport, pace])
     live.add_argument("--max-messages", type=int, default=10**7, help="per batch and Kafka topic")
 
     add(clean, "uploads", "clean")
+    add(land, "uploads", "clean", parents=[pace])
     add(profiles, "clean", "output")
     add(marts, "clean", "output")
     add(refresh, "data", "uploads", "output").add_argument("--stop-after", choices=STAGES)
@@ -275,6 +293,7 @@ def _parser() -> argparse.ArgumentParser:
     add(archive, "store", parents=[live])
     add(backfill, "clean", "store")
     add(live_report, "store", names=list(LIVE_REPORTS), parents=[result])
+    add(unused, "store")
     add(run, "data", names=sorted(data_folder_jobs()), parents=[result])
     return parser
 
@@ -294,20 +313,23 @@ def _messages(
     return topics.stream([feed.name for feed in feeds], args.max_messages, from_latest)
 
 
-def _follow(spark: SparkSession, writer: DataStreamWriter, every: str | None) -> None:
-    """Run a stream until it has caught up or, with an interval, until it is told to stop."""
+def _follow(spark: SparkSession, writers: Sequence[DataStreamWriter], every: str | None) -> None:
+    """Run streams until they have caught up or, with an interval, until they are told to stop."""
     stopping = threading.Event()
     if every:
         for stop_signal in (signal.SIGINT, signal.SIGTERM):
             signal.signal(stop_signal, lambda *_: stopping.set())
-    running = start(spark, writer, every)
-    while not running.awaitTermination(1):
-        if stopping.is_set():
+    streams = [start(spark, writer, every) for writer in writers]
+    try:
+        while streams and not stopping.is_set():
+            streams = [running for running in streams if not running.awaitTermination(1)]
+    finally:
+        for running in streams:
             running.stop()
 
 
 def _deliver(rows: DataFrame, args: Arguments) -> None:
     if args.save:
-        log.info("%d rows written", write_parquet(rows, args.save))
+        rows.write.parquet(args.save)
     else:
         rows.show(args.rows, truncate=False)

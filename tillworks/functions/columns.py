@@ -4,7 +4,7 @@ import operator
 from collections.abc import Iterable, Mapping
 from functools import reduce
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
@@ -22,6 +22,11 @@ def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions)
 
 
+def finite(number: ColumnOrName) -> Column:
+    """A number, or null if it is NaN or infinite."""
+    return F.when(F.abs(number) < float("inf"), column(number))
+
+
 def first_label(conditions: Mapping[str, Column], otherwise: str | None = None) -> Column:
     """The label of the first condition that holds."""
     labels = [F.when(condition, label) for label, condition in conditions.items()]
@@ -33,13 +38,13 @@ def nulls_last(*values: ColumnOrName) -> Column:
     return F.struct(*[part for value in values for part in (F.isnull(value), column(value))])
 
 
-def computed_once(expression: Column) -> Column:
-    """The same value, evaluated once per row even if a later filter tests it.
+def with_column_once(rows: DataFrame, name: str, expression: Column) -> DataFrame:
+    """``withColumn`` for a costly value, evaluated once per row even if a later filter tests it.
 
     Catalyst pushes a filter below a projection by copying the projected expression into it.
-    It cannot do that with a generator, so a costly parse is wrapped in a one-element one.
+    It cannot push one below a generator, so the value is passed through a one-element one.
     """
-    return F.explode(F.array(expression))
+    return rows.withColumn(name, expression).withColumn(name, F.explode(F.array(name)))
 
 
 def distinct_lowered(texts: ColumnOrName) -> Column:

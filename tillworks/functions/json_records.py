@@ -6,7 +6,7 @@ and ignores whatever follows the first value.
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName
@@ -18,35 +18,51 @@ _STRICT = {
 }
 
 # How a list, object, boolean or number reads when it is parsed into a text field.
-_NOT_TEXT = r'\n(?:[\[{"]|(?:true|false|[-\d][-+.\dEe]*)\n)'
+_NOT_TEXT = r'\n(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?(?:[Ee][-+]?\d++)?)\n)'
+
+# The JSON type behind each Spark type that a variant can have.
+_JSON_KINDS = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "BIGINT": "long",
+    "DECIMAL": "double",
+    "DOUBLE": "double",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "struct",
+}
 
 
 def struct_of(fields: Mapping[str, str]) -> str:
+    """The SQL type of a struct with the given field types."""
     return "struct<" + ", ".join(f"`{name}`: {t}" for name, t in fields.items()) + ">"
 
 
-def parse_object(text: ColumnOrName, object_type: str) -> Column:
-    """Text as a struct or map; null unless it is exactly one complete JSON object.
+def with_object(
+    rows: DataFrame, name: str, text: str, object_type: str, only_if: Column | None = None
+) -> DataFrame:
+    """Add a text column's content as a struct or map; null unless it is exactly one JSON object.
 
     A missing or ill-typed field is null, and a text field takes any value as its JSON text. A
-    ``variant`` field keeps its JSON type and is null only if it is missing.
+    ``variant`` field keeps its JSON type and is null only if it is missing. Rows that fail
+    ``only_if`` are not parsed.
 
     The text is parsed inside an envelope, so anything after the first value breaks the envelope
-    or lengthens its list. The result is a one-row generator, which keeps later filters and
-    field accesses from repeating the parse; use it once per ``select``.
+    or lengthens its list. Exploding that list also keeps Catalyst from copying the parse into
+    later filters and field accesses.
     """
     envelope = F.from_json(
         F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}')),
         f"items array<{object_type}>, closed boolean, flawed string",
         _STRICT,
     )
-
-    def only_item(parsed: Column) -> Column:
-        # An ill-typed field is reported as a flaw too, but then the text is still valid JSON.
-        valid = parsed["flawed"].isNull() | F.json_object_keys(parsed["flawed"]).isNotNull()
-        return F.when(parsed["closed"] & (F.size(parsed["items"]) == 1) & valid, parsed["items"][0])
-
-    return F.explode(F.transform(F.array(envelope), only_item))
+    if only_if is not None:
+        envelope = F.when(only_if, envelope)
+    # An ill-typed field is reported as a flaw too, but then the text is still valid JSON.
+    valid = f"{name}.flawed IS NULL OR json_object_keys({name}.flawed) IS NOT NULL"
+    complete = F.expr(f"{name}.closed AND size({name}.items) = 1 AND ({valid})")
+    only_item = F.explode_outer(F.when(complete, F.col(f"{name}.items")))
+    return rows.withColumn(name, envelope).withColumn(name, only_item)
 
 
 def may_not_be_text(values: Iterable[ColumnOrName]) -> Column:
@@ -54,18 +70,10 @@ def may_not_be_text(values: Iterable[ColumnOrName]) -> Column:
     return F.concat_ws("\n", F.lit(""), *values, F.lit("")).rlike(_NOT_TEXT)
 
 
-def json_kind(value: Column) -> Column:
-    """A variant's JSON type: null, long, double, boolean, string, array or struct."""
-    spark_type = F.schema_of_variant(value)
-    return (
-        F.when(spark_type == "STRING", "string")
-        .when(spark_type == "BIGINT", "long")
-        .when(spark_type.startswith("DECIMAL") | (spark_type == "DOUBLE"), "double")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(spark_type.startswith("ARRAY"), "array")
-        .when(spark_type.startswith("OBJECT"), "struct")
-        .otherwise("null")
-    )
+def json_kind(spark_type: Column) -> Column:
+    """The JSON type behind a result of ``schema_of_variant``, such as ``DECIMAL(3,2)``."""
+    kinds = [F.when(spark_type.startswith(name), kind) for name, kind in _JSON_KINDS.items()]
+    return F.coalesce(*kinds)
 
 
 def is_text(value: Column) -> Column:

@@ -19,7 +19,9 @@ HORIZON_DAYS = 14
 LOOK_BACK_DAYS = (7, 28)
 
 
-def repeat_propensity(clean: Mapping[Feed, DataFrame], cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
+def repeat_propensity(
+    clean: Mapping[Feed, DataFrame], cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Score everybody who bought before the cut-off's day, beside what they then did.
 
     The model learns from the same question asked one horizon earlier, whose answers were all

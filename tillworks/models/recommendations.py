@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.times import time_literal
 from tillworks.models.training import DEFAULT_CUTOFF
-from tillworks.operators.communities import communities
+from tillworks.operators.communities import member_communities
 from tillworks.operators.keyed import stack, top_per_key
 from tillworks.operators.ordered import running
 from tillworks.operators.skew import salted_join
@@ -40,7 +40,7 @@ def recommend(orders: DataFrame, size: int = LIST_SIZE) -> DataFrame:
     """
     bought, count = materialize_counted(orders.select(*_PURCHASE).dropna().distinct())
     links = bought.toDF("member", "item").withColumn("all_links", F.lit(count))
-    buyers = communities(links, COMMUNITY_PASSES).withColumnRenamed("member", "customer_id")
+    buyers = member_communities(links, COMMUNITY_PASSES).withColumnRenamed("member", "customer_id")
     numbered = running(bought, ["customer_id"], ["product_id"], so_far={"number": F.lit(1)})
     purchases = materialize(salted_join(numbered, buyers, ["customer_id"]))
 
@@ -63,7 +63,8 @@ def recommend(orders: DataFrame, size: int = LIST_SIZE) -> DataFrame:
         for scores, group in ((in_community, ["community"]), (in_shop, []))
     )
     scored = candidates.groupBy(*_PURCHASE).agg(F.max("score").alias("score"))
-    best = top_per_key(scored.join(bought, _PURCHASE, "left_anti"), ["customer_id"], best_first, size)
+    unbought = scored.join(bought, _PURCHASE, "left_anti")
+    best = top_per_key(unbought, ["customer_id"], best_first, size)
     return best.select("customer_id", "place", "product_id", "score")
 
 

@@ -35,7 +35,8 @@ def classify(training: DataFrame, scoring: DataFrame, label: str) -> DataFrame:
     )
     seen = [name for name in SENTIMENTS if measured[name]]
     if len(seen) < 2 or not measured["any_words"]:
-        return scoring.withColumn("predicted", F.lit(max(seen, key=measured.get, default="neutral")))
+        commonest = max(seen, key=measured.get, default="neutral")
+        return scoring.withColumn("predicted", F.lit(commonest))
     numbered = training.withColumn("class", F.array_position(F.lit(seen), F.col(label)) - 1)
     stages = [CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes(labelCol="class")]
     scored = Pipeline(stages=stages).fit(numbered).transform(scoring)
@@ -57,7 +58,7 @@ def review_polarity(reviews: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Da
 
 
 def post_sentiment(posts: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
-    """Predict the sentiment of all posts but the older labelled ones, and fill in missing labels."""
+    """Learn from the older labelled posts, predict all others, and fill in missing labels."""
     label = F.when(F.col("sentiment").isin(*SENTIMENTS), F.col("sentiment"))
     tags = F.coalesce(distinct_lowered("hashtags"), F.array())
     teaches = label.isNotNull() & (parse_time("posted_at") < time_literal(cutoff))

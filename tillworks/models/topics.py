@@ -1,16 +1,17 @@
 """What reviews are about, and which subjects go with low ratings for each product.
 
-Reviews and their words are clustered together, each language on its own. No stop-word lists are
-needed, because a word that is used everywhere favours no cluster, and ratings play no part
-until the subjects have been found.
+Words are clustered by the reviews in which they occur together, each language on its own. No
+stop-word lists are needed, because a word that is used everywhere favours no cluster, and
+ratings play no part until the subjects have been found.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import distinct_words
-from tillworks.operators.communities import communities
+from tillworks.operators.communities import item_communities
 from tillworks.operators.keyed import join_null_safe, top_per_key
+from tillworks.operators.ordered import running
 from tillworks.operators.skew import salted_join
 from tillworks.plans.cleaning import clean_history
 from tillworks.schemas import REVIEWS
@@ -20,17 +21,22 @@ CLUSTER_PASSES = 4
 WORDS_PER_TOPIC = 8
 LOW_RATING = 2
 
-# A cluster is a subject if it has this many reviews, and this share of those in its language.
+# A word marks its cluster if this share of its uses lies there beyond what chance would give.
+MIN_WORD_SURPLUS = 0.25
+
+# A cluster is a subject if this many reviews mention it, and this share of those in its language.
 MIN_TOPIC_REVIEWS = 5
 MIN_TOPIC_SHARE = 0.02
 
 
 def review_topics(reviews: DataFrame) -> DataFrame:
-    """One row per language, topic and product; every review is counted in exactly one.
+    """One row per language, topic and product, over the reviews that use a word of the topic.
 
-    ``topic`` numbers a language's subjects from the largest, and ``topic_words`` are the words
-    that set one apart; both are null for reviews on no common subject. ``rating_gap`` is the
-    row's mean rating less the product's, so a negative one marks a subject that drags it down.
+    ``topic`` numbers a language's subjects from the most mentioned, and ``topic_words`` are the
+    words that set one apart; both are null for reviews on no common subject. A review counts for
+    every subject that it mentions, so a complaint about delivery is not lost to a cluster of
+    complaining words. ``rating_gap`` is the row's mean rating less that of all the product's
+    reviews, so a negative one marks a subject that drags the product down.
     """
     texts = materialize(
         reviews.select(
@@ -42,20 +48,19 @@ def review_topics(reviews: DataFrame) -> DataFrame:
             distinct_words("review_text").alias("words"),
         )
     )
-    uses = texts.select("member", "language_id", F.explode("words").alias("word"))
     languages = texts.groupBy("language_id").agg(
         F.count("*").alias("all_reviews"), F.sum(F.size("words")).alias("all_links")
     )
+    uses = texts.select("member", "language_id", F.explode("words").alias("word"))
     links = materialize(
-        salted_join(uses, languages.drop("all_reviews"), ["language_id"]).withColumn(
+        salted_join(uses, languages, ["language_id"]).withColumn(
             "item", F.xxhash64("language_id", "word")
         )
     )
-    clustered = materialize(
-        texts.drop("words").join(communities(links, CLUSTER_PASSES), "member", "left")
-    )
-    subjects = materialize(_subjects(clustered, languages).join(_topic_words(links, clustered), "community"))
-    return _ratings_by_product(salted_join(clustered, subjects, ["community"], "left"))
+    mentions = materialize(salted_join(links, _marker_words(links), ["item"]))
+    mentioned = mentions.select("member", "community")
+    labels = salted_join(mentioned, _subjects(mentions), ["community"]).distinct()
+    return _ratings_by_product(texts, labels)
 
 
 def run_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,48 +68,41 @@ def run_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return review_topics(clean_history(spark, data_dir, REVIEWS))
 
 
-def _subjects(clustered: DataFrame, languages: DataFrame) -> DataFrame:
-    """``community, topic`` for the clusters that are large enough to be a subject."""
-    sizes = clustered.dropna(subset="community").groupBy("language_id", "community").count()
+def _marker_words(links: DataFrame) -> DataFrame:
+    """``item, community, place`` for the words that mark each cluster most clearly."""
+    words = item_communities(links, CLUSTER_PASSES)
+    markers = words.where(F.col("gain") >= MIN_WORD_SURPLUS * F.col("links"))
+    clearest = top_per_key(markers, ["community"], [F.desc("gain"), "item"], WORDS_PER_TOPIC)
+    return clearest.select("item", "community", "place")
+
+
+def _subjects(mentions: DataFrame) -> DataFrame:
+    """``community, topic, topic_words`` for the clusters that are mentioned often enough."""
+    # At most WORDS_PER_TOPIC distinct values are gathered per cluster.
+    words = F.array_sort(F.collect_set(F.struct("place", "word")))["word"]
+    names = mentions.groupBy("community").agg(F.array_join(words, " ").alias("topic_words"))
     needed = F.greatest(F.col("all_reviews") * MIN_TOPIC_SHARE, F.lit(MIN_TOPIC_REVIEWS))
-    large = sizes.join(languages, "language_id").where(F.col("count") >= needed)
-    most_possible = int(1 / MIN_TOPIC_SHARE)
-    ranked = top_per_key(large, ["language_id"], [F.desc("count"), "community"], most_possible)
-    return ranked.select("community", F.col("place").alias("topic"))
-
-
-def _topic_words(links: DataFrame, clustered: DataFrame) -> DataFrame:
-    """Each cluster's words that it uses most often beyond what chance would give."""
-    counts = materialize(
-        links.join(clustered.select("member", "community"), "member")
-        .groupBy("community", "item", "word", "all_links")
-        .count()
+    common = materialize(
+        mentions.groupBy("language_id", "all_reviews", "community")
+        .agg(F.count_distinct("member").alias("reviews"))
+        .where(F.col("reviews") >= needed)
+        .join(names, "community")
     )
-    weighed = counts
-    for key in ("community", "item"):
-        totals = counts.groupBy(key).agg(F.sum("count").alias(f"{key}_links"))
-        weighed = salted_join(weighed, totals, [key])
-    surplus = F.expr("count - community_links / all_links * item_links")
-    telling = top_per_key(weighed, ["community"], [surplus.desc(), "word"], WORDS_PER_TOPIC)
-    in_order = F.array_sort(F.collect_list(F.struct("place", "word")))["word"]
-    return telling.groupBy("community").agg(F.array_join(in_order, " ").alias("topic_words"))
-
-
-def _ratings_by_product(labelled: DataFrame) -> DataFrame:
-    cell = ["language", "topic", "topic_words", "product_id"]
-    cells = materialize(
-        labelled.groupBy(*cell).agg(
+    order = [F.desc("reviews"), "topic_words"]
+    numbered = running(common, ["language_id"], order, so_far={"topic": F.lit(1)})
+    return numbered.select("community", F.col("topic").cast("int"), "topic_words")
+
+
+def _ratings_by_product(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    cells = (
+        texts.join(labels, "member", "left")
+        .groupBy("language", "topic", "topic_words", "product_id")
+        .agg(
             F.count("*").alias("reviews"),
             F.count_if(F.col("rating") <= LOW_RATING).alias("low_ratings"),
-            F.sum("rating").alias("stars"),
+            F.avg("rating").alias("avg_rating"),
         )
     )
-    products = cells.groupBy("product_id").agg((F.sum("stars") / F.sum("reviews")).alias("usual"))
-    avg_rating = F.col("stars") / F.col("reviews")
-    return join_null_safe(cells, products, ["product_id"], "inner").select(
-        *cell,
-        "reviews",
-        "low_ratings",
-        avg_rating.alias("avg_rating"),
-        (avg_rating - F.col("usual")).alias("rating_gap"),
-    )
+    products = texts.groupBy("product_id").agg(F.avg("rating").alias("usual"))
+    compared = join_null_safe(cells, products, ["product_id"], "inner")
+    return compared.withColumn("rating_gap", F.col("avg_rating") - F.col("usual")).drop("usual")

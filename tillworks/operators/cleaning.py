@@ -8,7 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import all_of, computed_once, first_label
+from tillworks.functions.columns import all_of, first_label, with_column_once
 from tillworks.functions.times import parse_time
 from tillworks.schemas import REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Feed
 
@@ -92,4 +92,4 @@ def timed(rows: DataFrame, feed: Feed) -> DataFrame:
     time = F.col(feed.time_column)
     if clean_columns(feed)[feed.time_column] == "string":
         time = parse_time(time)
-    return rows.withColumn("event_time", computed_once(time)).where("event_time IS NOT NULL")
+    return with_column_once(rows, "event_time", time).where("event_time IS NOT NULL")

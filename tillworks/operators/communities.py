@@ -1,4 +1,13 @@
-"""Finding groups of members that link to the same items, such as buyers with one taste."""
+"""Finding groups of members that link to the same items, such as buyers with one taste.
+
+Every item starts as a community. Members and items then take turns to join the community to
+which they have the most links beyond what chance would give (Barber and Clark, "Detecting network
+communities by propagating labels under constraints"). A turn costs one row per link, and the
+number of communities is not fixed.
+
+The input is a stored table of distinct ``member, item`` links. Each also carries ``all_links``,
+the number of links in its network, so that separate networks can be handled at once.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,40 +16,87 @@ from tillworks.operators.skew import find_hot_keys, join_spread, salted_join
 from tillworks.sources.workspace import materialize
 
 
-def communities(links: DataFrame, passes: int) -> DataFrame:
-    """``member, community`` from a stored table of distinct ``member, item`` links.
+def member_communities(links: DataFrame, passes: int) -> DataFrame:
+    """``member, community`` after the items have had ``passes`` turns."""
+    members, _ = _Network(links).propagate(passes)
+    return members.select("member", "community")
+
+
+def item_communities(links: DataFrame, passes: int) -> DataFrame:
+    """``item, community`` after ``passes`` turns, with the item's ``links`` and their ``gain``.
 
-    Each link also carries ``all_links``, the number of links in its network, so that separate
-    networks can be handled at once. Every item starts as a community. Members and items then
-    take turns to join the community to which they have the most links beyond what chance would
-    give (Barber and Clark, "Detecting network communities by propagating labels under
-    constraints"). A turn costs one row per link, and the number of communities is not fixed.
+    The gain is how many of them lead to its community beyond chance. Single moves cannot mend a
+    community that has come out in two halves, so before the last turn each is united with the
+    one that it is most tied to, if that is beyond chance too (Liu and Murata, "An efficient
+    algorithm for optimizing bipartite modularity in bipartite networks").
     """
-    is_hot = {side: find_hot_keys(links, [side]) for side in ("member", "item")}
-    weighted = links.select("member", "item", "all_links")
-    for side in is_hot:
-        degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
-        weighted = join_spread(weighted, degrees, [side], is_hot[side])
-    weighted = materialize(weighted)
-
-    def choose(offers: DataFrame, side: str) -> DataFrame:
-        """Each node's best community, from links that show their other end's and its share."""
-        degree = F.col(f"{side}_links")
-        votes = offers.groupBy(side, "community").agg(
-            (F.count("*") - F.max(degree * F.col("volume") / F.col("all_links"))).alias("gain"),
-            F.max(degree).alias("links"),
+    network = _Network(links)
+    members = network.unite_halves(*network.propagate(passes - 1))
+    return _choose(network.offers(members, "member"), "item")
+
+
+class _Network:
+    """Stored links that know how many links each of their two ends has."""
+
+    def __init__(self, links: DataFrame):
+        self._is_hot = {side: find_hot_keys(links, [side]) for side in ("member", "item")}
+        weighted = links.select("member", "item", "all_links")
+        for side, is_hot in self._is_hot.items():
+            degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
+            weighted = join_spread(weighted, degrees, [side], is_hot)
+        self._links = materialize(weighted)
+
+    def propagate(self, passes: int) -> tuple[DataFrame, DataFrame]:
+        """The members' last choices, and the offers that they chose from."""
+        alone = {"community": F.col("item"), "volume": F.col("item_links").cast("double")}
+        offers = self._links.withColumns(alone)
+        members = _choose(offers, "member")
+        for _ in range(passes):
+            offers = self.offers(_choose(self.offers(members, "member"), "item"), "item")
+            members = _choose(offers, "member")
+        return members, offers
+
+    def offers(self, chosen: DataFrame, side: str) -> DataFrame:
+        """The links, each with the community that its end on one side has chosen."""
+        return join_spread(self._links, _with_volumes(chosen, side), [side], self._is_hot[side])
+
+    def unite_halves(self, members: DataFrame, offers: DataFrame) -> DataFrame:
+        """Give two communities that are tied to each other beyond chance the smaller name."""
+        own = _with_volumes(members, "member").selectExpr(
+            "member", "community AS own", "volume AS own_volume"
         )
-        best = F.max_by("community", F.struct("gain", F.xxhash64(side, "community")))
-        return materialize(votes.groupBy(side).agg(best.alias("community"), F.max("links").alias("links")))
-
-    def offer(chosen: DataFrame, side: str) -> DataFrame:
-        volumes = chosen.groupBy("community").agg(F.sum("links").cast("double").alias("volume"))
-        sized = salted_join(chosen.drop("links"), volumes, ["community"])
-        return join_spread(weighted, sized, [side], is_hot[side])
-
-    alone = {"community": F.col("item"), "volume": F.col("item_links").cast("double")}
-    members = choose(weighted.withColumns(alone), "member")
-    for _ in range(passes):
-        items = choose(offer(members, "member"), "item")
-        members = choose(offer(items, "item"), "member")
-    return members.select("member", "community")
+        kindred = (
+            join_spread(offers, own, ["member"], self._is_hot["member"])
+            .where("community != own")
+            .groupBy("community", "own")
+            .agg(F.expr("count(*) - max(volume * own_volume / all_links) AS gain"))
+            .selectExpr("stack(2, community, own, own, community) AS (community, other)", "gain")
+            .groupBy("community", "other")
+            .agg(F.sum("gain").alias("gain"))
+            .where("gain > 0")
+            .groupBy("community")
+            .agg(F.expr("max_by(other, struct(gain, other)) AS other"))
+        )
+        paired = salted_join(members, kindred, ["community"], "left")
+        return materialize(paired.withColumn("community", F.least("community", "other")))
+
+
+def _with_volumes(chosen: DataFrame, side: str) -> DataFrame:
+    """Each node's community, with the ``volume`` of links that all its nodes have."""
+    volumes = chosen.groupBy("community").agg(F.sum("links").cast("double").alias("volume"))
+    return salted_join(chosen.select(side, "community"), volumes, ["community"])
+
+
+def _choose(offers: DataFrame, side: str) -> DataFrame:
+    """Each node's best community, from links that show their other end's. A hash breaks ties."""
+    votes = offers.groupBy(side, "community").agg(
+        F.expr(f"count(*) - max({side}_links * volume / all_links) AS gain"),
+        F.expr(f"max({side}_links) AS links"),
+    )
+    return materialize(
+        votes.groupBy(side).agg(
+            F.expr(f"max_by(community, struct(gain, xxhash64({side}, community))) AS community"),
+            F.expr("max(gain) AS gain"),
+            F.expr("max(links) AS links"),
+        )
+    )

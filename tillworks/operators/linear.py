@@ -1,9 +1,11 @@
 """Solving the sparse linear systems that arise when items are tied together through groups."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import find_hot_keys, join_spread
+from tillworks.operators.skew import repeated_join
 from tillworks.sources.workspace import materialize_measured
 
 MAX_STEPS = 500
@@ -16,31 +18,36 @@ def solve(items: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     stored table of the entries of M: ``item``, ``group`` and ``weight``. Values travel from
     items to groups and back, so a step costs one row per link and the item pairs of ``M M'``
     are never formed. No residual of the result exceeds ``tolerance``.
+    """
+    links = links.select("item", "group", "weight")
+    weighted = F.expr("sum(weight * value) AS value")
+    with repeated_join(links, ["item"]) as to_groups, repeated_join(links, ["group"]) as to_items:
+
+        def with_response(state: DataFrame) -> DataFrame:
+            sent = to_groups(state.selectExpr("item", "residual / diagonal AS value"))
+            returned = to_items(sent.groupBy("group").agg(weighted)).groupBy("item").agg(weighted)
+            response = F.expr("residual - zeroifnull(value) AS response")
+            return state.join(returned, "item", "left").select(*state.columns, response)
+
+        return _conjugate_gradients(items, with_response, tolerance)
+
+
+def _conjugate_gradients(
+    items: DataFrame, with_response: Callable[[DataFrame], DataFrame], tolerance: float
+) -> DataFrame:
+    """The conjugate gradient method, scaled by the diagonal, in the form of Chronopoulos and Gear.
 
-    This is the conjugate gradient method, scaled by the diagonal, in the form of Chronopoulos
-    and Gear, whose inner products can all be taken while a step's vector is written.
+    ``with_response`` adds the system's matrix times the scaled residual. In this form all inner
+    products of a step can be taken while its vectors are written, so a step is a single action.
     """
-    hot_item, hot_group = find_hot_keys(links, ["item"]), find_hot_keys(links, ["group"])
-    residual = F.col("residual")
-    scaled = residual / F.col("diagonal")
-
-    def with_response(state: DataFrame) -> DataFrame:
-        """Add the system's matrix times the scaled residual."""
-        weighted = F.sum(F.col("weight") * F.col("value")).alias("value")
-        sent = join_spread(links, state.select("item", scaled.alias("value")), ["item"], hot_item)
-        back = join_spread(links, sent.groupBy("group").agg(weighted), ["group"], hot_group)
-        received = state.join(back.groupBy("item").agg(weighted), "item", "left")
-        return received.withColumn("response", residual - F.zeroifnull("value")).drop("value")
-
-    zero = F.lit(0.0)
-    state = items.withColumns({"x": zero, "residual": F.col("target"), "way": zero, "effect": zero})
-    step_size = last_norm = None
+    start = ["0d AS x", "target AS residual", "0d AS direction", "0d AS effect"]
+    state, step_size, last_norm = items.selectExpr("*", *start), None, None
     for _ in range(MAX_STEPS):
         state, measured = materialize_measured(
             with_response(state),
-            worst=F.zeroifnull(F.max(F.abs(residual))),
-            norm=F.sum(residual * scaled),
-            energy=F.sum(F.col("response") * scaled),
+            worst=F.expr("zeroifnull(max(abs(residual)))"),
+            norm=F.expr("sum(residual * residual / diagonal)"),
+            energy=F.expr("sum(response * residual / diagonal)"),
         )
         if measured["worst"] <= tolerance:
             return state.select(*items.columns, "x")
@@ -48,14 +55,16 @@ def solve(items: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
         momentum = norm / last_norm if last_norm else 0.0
         step_size = norm / (energy - momentum * norm / step_size) if last_norm else norm / energy
         last_norm = norm
-        way = scaled + momentum * F.col("way")
-        effect = F.col("response") + momentum * F.col("effect")
-        state = state.withColumns(
+        state = state.selectExpr(
+            *items.columns,
+            f"residual / diagonal + {momentum}d * direction AS direction",
+            f"response + {momentum}d * effect AS effect",
+            "x",
+            "residual",
+        ).withColumns(
             {
-                "x": F.col("x") + step_size * way,
-                "residual": residual - step_size * effect,
-                "way": way,
-                "effect": effect,
+                "x": F.expr(f"x + {step_size}d * direction"),
+                "residual": F.expr(f"residual - {step_size}d * effect"),
             }
         )
     raise ArithmeticError(f"The system did not settle within {MAX_STEPS} steps")

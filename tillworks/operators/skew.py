@@ -3,7 +3,9 @@
 Whether a key counts as hot only decides how its rows are spread, never what is computed.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,7 +44,10 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 def salted_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Inner or left join of facts, which may pile up on a key, to a few rows per key."""
+    """Inner or left join of facts, which may pile up on a key, to a few rows per key.
+
+    A hot key's facts are scattered by a salt, and its lookup rows repeated for every salt.
+    """
     return join_spread(facts, lookup, keys, find_hot_keys(facts, keys), how)
 
 
@@ -53,19 +58,50 @@ def join_spread(
     is_hot: Column | None,
     how: str = "inner",
 ) -> DataFrame:
-    """:func:`salted_join` for hot keys that are already known, as within a loop.
+    """:func:`salted_join` for hot keys that are already known."""
+    if is_hot is None:
+        return facts.join(lookup, list(keys), how)
+    return _join_every_salt(_with_one_salt(facts, is_hot), lookup, keys, is_hot, how)
 
-    A hot key's facts are scattered by a salt, and its lookup rows repeated for every salt. The
-    salt separates copies too, but does not depend on row order, so a retried task repeats it.
+
+@contextmanager
+def repeated_join(
+    facts: DataFrame, keys: Sequence[str]
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """An inner :func:`salted_join` for a loop, as a function from lookup rows to joined rows.
+
+    The facts are shuffled and sorted once and cached until the block ends, so each step moves
+    only its lookup rows. A partition lost with its executor is rebuilt from ``facts``.
     """
+    is_hot = find_hot_keys(facts, keys)
     if is_hot is None:
-        return facts.join(lookup, list(keys), how)
-    partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
-    one_salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), salts)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return (
-        facts.withColumn("_salt", F.when(is_hot, one_salt).otherwise(0))
-        .join(lookup.withColumn("_salt", F.explode(every_salt)), [*keys, "_salt"], how)
-        .drop("_salt")
-    )
+        placed = facts.repartition(*keys).sortWithinPartitions(*keys)
+        join = partial(placed.join, on=list(keys))
+    else:
+        salted = _with_one_salt(facts, is_hot).repartition(*keys, "_salt")
+        placed = salted.sortWithinPartitions(*keys, "_salt")
+        join = partial(_join_every_salt, placed, keys=keys, is_hot=is_hot, how="inner")
+    placed.persist()
+    try:
+        yield join
+    finally:
+        placed.unpersist()
+
+
+def _salts(rows: DataFrame) -> int:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+
+
+def _with_one_salt(facts: DataFrame, is_hot: Column) -> DataFrame:
+    """The salt parts copies too, but does not depend on row order, so a retried task repeats it."""
+    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), _salts(facts))
+    return facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+
+
+def _join_every_salt(
+    salted: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column, how: str
+) -> DataFrame:
+    salts = F.sequence(F.lit(0), F.when(is_hot, _salts(salted) - 1).otherwise(0))
+    repeated = lookup.withColumn("_salt", F.explode(salts))
+    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -3,30 +3,68 @@
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.keyed import first_per_key
 from tillworks.operators.ordered import running
-from tillworks.sources.workspace import materialize_counted
+from tillworks.operators.skew import find_hot_keys, salted_join
+from tillworks.sources.workspace import materialize, materialize_counted
 
 
-def thin(events: DataFrame, keys: Sequence[str], time: str, horizon: timedelta) -> DataFrame:
+def thin(
+    events: DataFrame, keys: Sequence[str], time: str, horizon: timedelta, ties: Sequence[str] = ()
+) -> DataFrame:
     """Keep each key's first event, then the first more than ``horizon`` after it, and so on.
 
-    A key must not have two events at one time. Each choice depends on the one before, yet no
-    key is walked in a single task: every event is linked to the one that would follow it, and
-    links are doubled in length until none is left. That takes one join per doubling of the
-    longest chain, and none if the events span less than the horizon.
+    Among events of one time, the smallest by the ``ties`` columns is the first. The input is
+    read more than once, so store it first if it is costly to compute.
     """
+    order = [time, *ties]
+    is_hot = find_hot_keys(events, keys)
+    if is_hot is None:
+        return _walk(events, keys, order, horizon)
+    ordinary = _walk(events.where(~is_hot), keys, order, horizon)
+    return ordinary.unionByName(_leap(events.where(is_hot), keys, order, horizon))
+
+
+def _walk(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], horizon: timedelta
+) -> DataFrame:
+    """Thin keys that are not hot, and so fit in a task, by going through their sorted events."""
+    time, rest = order[0], [name for name in events.columns if name not in (*keys, *order)]
+
+    def step(kept: Column, event: Column) -> Column:
+        due = event[time] > F.element_at(kept, -1)[time] + F.lit(horizon)
+        return F.when(due, F.concat(kept, F.array(event))).otherwise(kept)
+
+    return (
+        events.groupBy(*keys)
+        .agg(F.sort_array(F.collect_list(F.struct(*order, *rest))).alias("_events"))
+        .withColumn("_kept", F.aggregate("_events", F.slice("_events", 1, 1), step))
+        .select(*keys, F.inline_outer("_kept"))
+        .select(*events.columns)
+    )
+
+
+def _leap(
+    events: DataFrame, keys: Sequence[str], order: Sequence[str], horizon: timedelta
+) -> DataFrame:
+    """Thin keys of any size, although each choice depends on the one before.
+
+    Every event is linked to the one that would follow it, and links are doubled in length until
+    none is left. That takes one join per doubling of the longest chain, and none if the events
+    span less than the horizon.
+    """
+    time = order[0]
     point = [*keys, time]
+    events = materialize(first_per_key(events, point, F.struct(*order)))
     kept = events.groupBy(*keys).agg(F.min(time).alias(time))
     links, count = materialize_counted(_followers(events.select(*point), keys, time, horizon))
     while count:
         reached = F.explode(F.array_compact(F.array(time, "_next"))).alias(time)
         kept = kept.join(links, point, "left").select(*keys, reached)
-        onward = links.withColumnsRenamed({"_next": "_further"}).withColumnRenamed(time, "_next")
-        doubled = links.join(onward, [*keys, "_next"])
-        links, count = materialize_counted(doubled.select(*point, F.col("_further").alias("_next")))
+        links, count = materialize_counted(_doubled(links, keys, time))
     return events.join(kept, point, "left_semi")
 
 
@@ -43,3 +81,10 @@ def _followers(points: DataFrame, keys: Sequence[str], time: str, horizon: timed
         previous={"_next": F.when(F.col("_is_event"), F.col(time))},
     )
     return scanned.where("NOT _is_event AND _next IS NOT NULL").select(*keys, time, "_next")
+
+
+def _doubled(links: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
+    """Links that reach twice as far. All events of a burst point to one, so the join is salted."""
+    onward = links.select(*keys, F.col(time).alias("_next"), F.col("_next").alias("_further"))
+    joined = salted_join(links, onward, [*keys, "_next"])
+    return joined.select(*keys, time, F.col("_further").alias("_next"))

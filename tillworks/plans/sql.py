@@ -48,7 +48,7 @@ WHERE post_id IS NOT NULL AND customer_id IS NOT NULL AND platform IS NOT NULL
   AND content IS NOT NULL
 """
 
-_CLEAN = {
+CLEAN_FEEDS = {
     WEBLOGS: CLEAN_WEBLOGS,
     TRANSACTIONS: CLEAN_TRANSACTIONS,
     REVIEWS: CLEAN_REVIEWS,
@@ -130,7 +130,7 @@ SELECT file_name, {", ".join(_CSV_CELLS)}
 FROM (
     SELECT file_name, list_transform(
         regexp_extract_all(',' || line_text, ',(?:"(?:[^"]|"")*"|[^,]*)'),
-        lambda cell: CASE WHEN cell LIKE ',"%"' THEN replace(cell[3:-2], '""', '"') ELSE cell[2:] END
+        lambda cell: if(cell LIKE ',"%"', replace(cell[3:-2], '""', '"'), cell[2:])
     ) AS cells
     FROM upload_lines WHERE feed = 'transactions'
     QUALIFY line_no > min(line_no) OVER (PARTITION BY file_name) AND regexp_matches(line_text, '\S')
@@ -145,7 +145,7 @@ _UPLOADED = {
 }
 
 
-def _over_uploads(statement: str, with_history: bool = False) -> str:
+def over_uploads(statement: str, with_history: bool = False) -> str:
     """A statement with its raw tables swapped for the uploaded records, or for both together."""
     sources = []
     for feed, uploaded in _UPLOADED.items():
@@ -158,14 +158,14 @@ def _over_uploads(statement: str, with_history: bool = False) -> str:
     return f"WITH {', '.join(sources)} SELECT * FROM ({statement})"
 
 
-UPLOAD_CLEANING_COUNTS = _over_uploads(
+UPLOAD_CLEANING_COUNTS = over_uploads(
     _UNION.join(
         f"""
         SELECT '{feed.name}' AS feed, (SELECT count(*) FROM raw_{feed.name}) AS raw_rows,
             count(*) AS clean_rows, count(DISTINCT customer_id) AS customers
         FROM ({clean})
         """
-        for feed, clean in _CLEAN.items()
+        for feed, clean in CLEAN_FEEDS.items()
     )
 )
 
@@ -225,7 +225,7 @@ LEFT JOIN ({REVIEW_ACTIVITY}) USING (customer_id)
 LEFT JOIN ({SOCIAL_ACTIVITY}) USING (customer_id)
 """
 
-PROFILES_WITH_UPLOADS = _over_uploads(CUSTOMER_PROFILES, with_history=True)
+PROFILES_WITH_UPLOADS = over_uploads(CUSTOMER_PROFILES, with_history=True)
 
 _MEAN_DISCOUNT = quotient(f"sum({decimal('discount_pct')})", "count(discount_pct)", places=4)
 
@@ -264,7 +264,9 @@ FROM ({CLEAN_WEBLOGS}) GROUP BY device
 # Each mart's statement, its warehouse table, and the columns that hold its counts and money.
 _MARTS = {
     "customer_360": (CUSTOMER_PROFILES, DIM_CUSTOMERS, None, "total_spent"),
-    "sales_by_category": (SALES_BY_CATEGORY, FACT_SALES_BY_CATEGORY, "total_orders", "total_revenue"),
+    "sales_by_category": (
+        SALES_BY_CATEGORY, FACT_SALES_BY_CATEGORY, "total_orders", "total_revenue"
+    ),
     "product_performance": (
         PRODUCT_PERFORMANCE,
         FACT_PRODUCT_PERFORMANCE,
@@ -287,12 +289,13 @@ MART_CONTROL_TOTALS = _UNION.join(
 
 _OUTPUTS = {
     f"clean_{feed.name}": (rows, "total_amount" if feed is TRANSACTIONS else "NULL")
-    for feed, rows in _CLEAN.items()
+    for feed, rows in CLEAN_FEEDS.items()
 } | {name: (rows, amount) for name, (rows, _, _, amount) in _MARTS.items()}
 
-REFRESHED_OUTPUTS = _over_uploads(
+REFRESHED_OUTPUTS = over_uploads(
     _UNION.join(
-        f"SELECT '{name}' AS dataset, count(*) AS row_count, {money(amount)} AS amount FROM ({rows})"
+        f"SELECT '{name}' AS dataset, count(*) AS row_count, {money(amount)} AS amount"
+        f" FROM ({rows})"
         for name, (rows, amount) in _OUTPUTS.items()
     ),
     with_history=True,
@@ -329,13 +332,14 @@ def _violations(dataset: str, rows: str, table: Table) -> str:
 
 CONSTRAINT_VIOLATIONS = _UNION.join(
     [_violations(name, rows, table) for name, (rows, table, _, _) in _MARTS.items()]
-    + [_violations(f"clean_{feed.name}", rows, feed.live) for feed, rows in _CLEAN.items()]
+    + [_violations(f"clean_{feed.name}", rows, feed.live) for feed, rows in CLEAN_FEEDS.items()]
 )
 
 WAREHOUSE_LOADS = _UNION.join(
     f"""
     SELECT '{table.name}' AS table_name, count(*) AS offered_rows,
-        count(*) FILTER ({" OR ".join(broken for _, _, broken in _broken_rules(table))}) AS bad_rows,
+        count(*) FILTER ({" OR ".join(broken for _, _, broken in _broken_rules(table))})
+            AS bad_rows,
         bad_rows = 0 AS loaded, CASE WHEN loaded THEN offered_rows ELSE 0 END AS stored_rows
     FROM ({_numbered_by_key(rows, table)})
     """
@@ -401,7 +405,7 @@ QUALIFY row_number() OVER (
 def _history_and_uploads(clean: str) -> str:
     return f"""
     SELECT *, false AS uploaded FROM ({clean})
-    UNION ALL BY NAME SELECT *, true AS uploaded FROM ({_over_uploads(clean)})
+    UNION ALL BY NAME SELECT *, true AS uploaded FROM ({over_uploads(clean)})
     """
 
 

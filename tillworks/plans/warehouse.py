@@ -113,7 +113,9 @@ class Warehouse:
 def check_load(offered: DataFrame, stored: DataFrame, table: Table) -> LoadResult:
     """Count the offered rows that are malformed, break a limit, or have a key that is taken."""
     (key,) = table.key
-    flaws = {f"{name} {rule}": broken for (name, rule), broken in row_checks(offered, table).items()}
+    flaws = {
+        f"{name} {rule}": broken for (name, rule), broken in row_checks(offered, table).items()
+    }
     flaws["malformed line"] = F.isnotnull(_MALFORMED)
     per_key = offered.groupBy(key).agg(
         F.count("*").alias("offered"),

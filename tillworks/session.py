@@ -4,28 +4,39 @@ from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import SparkConf, SparkContext, inheritable_thread_target
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-DEFAULTS = {
+# Fixed when the session starts. Noting each column's call site triples the time to build a plan.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session. ``settings`` and ``spark-submit`` options both win over the defaults."""
-    SparkContext._ensure_initialized(conf=SparkConf().setAll(list((settings or {}).items())))
-    conf = SparkConf().setAppName(app_name)
-    for name, value in DEFAULTS.items():
-        conf.setIfMissing(name, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start a session. ``settings`` win over everything, and ``spark-submit`` over DEFAULTS."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    set_if_unset(spark, DEFAULTS)
+    return spark
+
+
+def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    """Apply those settings that nobody has chosen a value for, and return their names."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset
 
 
 def concurrently(

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from tillworks.schemas import Table, ddl
 from tillworks.sources.folders import Folder
-from tillworks.sources.tables import RowCounter
+from tillworks.sources.tables import RowCounter, replacing_writer
 
 # Fields may hold line breaks, so a reader cannot split a file; this keeps each one task-sized.
 ROWS_PER_FILE = 1_000_000
@@ -35,7 +35,7 @@ def export_columns(table: Table) -> dict[str, str]:
 def write_export(rows: DataFrame, path: str, rows_per_file: int = ROWS_PER_FILE) -> int:
     """Replace an export and return its number of data rows. Zero rows per file is no limit."""
     counter = RowCounter(rows)
-    writer = counter.rows.write.mode("overwrite")
+    writer = replacing_writer(counter.rows, path)
     writer.options(maxRecordsPerFile=rows_per_file, **_DIALECT).csv(path)
     return counter.count
 

@@ -32,6 +32,16 @@ class Folder:
         """Whether any entry matches a name or glob pattern."""
         return bool(self._files.globStatus(self._child(pattern)))
 
+    def find(self, pattern: str) -> list[str]:
+        """The full paths of the entries that match a glob pattern."""
+        entries = self._files.globStatus(self._child(pattern)) or []
+        return [entry.getPath().toString() for entry in entries]
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, which may lie in a subfolder."""
+        if not self._files.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"Could not move {name} to {new_name} in {self.uri}")
+
     def read_json(self, name: str) -> Any:
         stream = self._files.open(self._child(name))
         try:

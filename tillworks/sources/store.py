@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.keyed import matching, stack
 from tillworks.schemas import Table, ddl
-from tillworks.sources.folders import Journal
+from tillworks.sources.folders import Folder, Journal
 from tillworks.sources.tables import RowCounter, no_rows
 
 # This many folders of one generation are merged into one of the next, so an endless stream
@@ -160,6 +160,18 @@ class Store:
         """The committed rows of a table. Safe to call while a job is writing."""
         return self.snapshot().read(table)
 
+    def unused_folders(self) -> list[str]:
+        """The folders that were merged, replaced or left by failed attempts.
+
+        A store removes nothing itself. These can go once no reader of an earlier snapshot is
+        still running; those of a change that is under way are not among them.
+        """
+        number, record = self._journal.newest()
+        used = {part["version"] for parts in record.get("tables", {}).values() for part in parts}
+        folders = Folder(self.spark, self.root).find(f"*/{VERSION_COLUMN}=*")
+        versions = {path: path.rpartition("=")[2] for path in folders}
+        return [p for p, v in versions.items() if v not in used and int(v.split("-")[0]) <= number]
+
     @contextmanager
     def change(self) -> Iterator[Change]:
         """Commit everything written inside the block at once, or nothing if it fails."""

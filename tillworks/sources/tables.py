@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.schemas import TRANSACTIONS, Feed, ddl
+from tillworks.sources.folders import Folder
 
 UPLOAD_LINE_COLUMNS = {
     "file_name": "string",
@@ -65,14 +66,22 @@ class RowCounter:
         return self._observation.get["rows"]
 
 
+def replacing_writer(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output, but refuses a folder that no Spark job wrote."""
+    folder = Folder(rows.sparkSession, path)
+    if folder.has("*") and not folder.has("{_SUCCESS,_temporary,part-*}"):
+        raise FileExistsError(f"{path} holds other files than a job's output, so it is kept")
+    return rows.write.mode("overwrite")
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> int:
     """Replace the content of a Parquet folder and return the number of rows written."""
     counter = RowCounter(rows)
-    counter.rows.write.mode("overwrite").partitionBy(*partition_by).parquet(path)
+    replacing_writer(counter.rows, path).partitionBy(*partition_by).parquet(path)
     return counter.count
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Replace the content of a Parquet folder and return the rows as stored."""
-    rows.write.mode("overwrite").parquet(path)
+    replacing_writer(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -47,14 +47,17 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame, dict]:
+def materialize_measured(
+    rows: DataFrame, spark: SparkSession | None = None, /, **measures: Column
+) -> tuple[DataFrame, dict]:
     """Like :func:`materialize`, also returning aggregates taken while the rows are written."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    return materialize(rows.observe(observation, *named)), observation.get
+    return materialize(rows.observe(observation, *named), spark), observation.get
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like :func:`materialize`, also returning the number of rows."""
     stored, measured = materialize_measured(rows, count=F.count("*"))
     return stored, measured["count"]
 

@@ -8,7 +8,7 @@ from tillworks.functions.times import day_of
 from tillworks.sources.tables import MESSAGE_COLUMNS, message_log, read_parquet
 from tillworks.sources.topics import with_topic_restored
 from tillworks.sources.workspace import new_folder
-from tillworks.streaming.replay import in_arrival_batches, replay_batches
+from tillworks.streaming.replay import replay_log
 
 
 def archive_writer(messages: DataFrame, lake_dir: str) -> DataStreamWriter:
@@ -45,6 +45,5 @@ def archive_inventory(archive: DataFrame) -> DataFrame:
 def run_stream_archive_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the messages of every topic into the archive, and take its inventory."""
     lake_dir = new_folder(spark, "archive")
-    batches = in_arrival_batches(message_log(spark, data_dir))
-    replay_batches(batches, f"{lake_dir}/inbox", lambda stream: archive_writer(stream, lake_dir))
+    replay_log(message_log(spark, data_dir), lambda stream: archive_writer(stream, lake_dir))
     return archive_inventory(read_archive(spark, lake_dir))

@@ -5,12 +5,11 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.operators.keyed import first_per_key, stack
+from tillworks.operators.keyed import stack
 from tillworks.operators.thinning import thin
 from tillworks.schemas import FEEDS, Table
 from tillworks.sources.store import Change
 from tillworks.sources.topics import ARRIVAL_ORDER
-from tillworks.sources.workspace import materialize
 from tillworks.streaming.messages import accepted
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
@@ -46,10 +45,10 @@ def keep_once_per_horizon(change: Change, messages: DataFrame) -> None:
     but forgets keys only between batches, so its result would depend on where they end.
     """
     remembered = change.read(REMEMBERED)
-    both = stack([remembered.withColumn("is_old", F.lit(True)), messages])
-    events = materialize(first_per_key(both, [*_RECORD, "arrived_at"], F.struct(*ARRIVAL_ORDER)))
-    survivors = thin(events, _RECORD, "arrived_at", HORIZON)
-    kept = change.append(KEPT_MESSAGES, survivors.where(F.isnull("is_old")))
+    events = stack([remembered, messages.withColumn("is_new", F.lit(True))])
+    old_first = ["is_new", "partition_no", "offset_no"]
+    survivors = thin(events, _RECORD, "arrived_at", HORIZON, ties=old_first)
+    kept = change.append(KEPT_MESSAGES, survivors.where("is_new"))
 
     clocks = events.groupBy("topic").agg(F.max("arrived_at").alias("now"))
     known = remembered.unionByName(kept).join(clocks, "topic")

@@ -7,10 +7,10 @@ bad message costs only itself: it is set aside with its reason, and the stream g
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.keyed import absent_from, stack
@@ -34,38 +34,36 @@ QUARANTINE = Table(
     },
 )
 
-COUNTERS = ("received", "accepted", "rejected")
-
 
 def consumer(feeds: Sequence[Feed] = FEEDS) -> LiveJob:
     """The job that fills the live tables of the given feeds."""
-    return LiveJob(tuple(feeds), partial(_decode_for_storing, feeds=feeds), store_batch)
-
-
-def store_batch(change: Change, decoded: DataFrame) -> None:
-    """Route a micro-batch to the live tables and the quarantine, and update the counters."""
-    tallies = decoded.groupBy("topic").agg(
-        F.count("*").alias("received"),
-        F.count_if(F.isnull("reason")).alias("accepted"),
-        F.count("reason").alias("rejected"),
-    )
-    counts = {row.topic: Counter({n: row[n] for n in COUNTERS}) for row in tallies.collect()}
-
-    valid = decoded.where(F.isnull("reason"))
-    additions = {
-        feed.live: absent_from(live_rows(valid, feed), change.read(feed.live), feed.live.key)
-        for feed in FEEDS
-        if feed.name in counts
-    }
-    if any(count["rejected"] for count in counts.values()):
-        additions[QUARANTINE] = decoded.where(F.isnotnull("reason")).hint("rebalance")
-    concurrently(change.spark, lambda addition: change.append(*addition), additions.items())
-
-    totals = change.notes.setdefault("counts", {})
-    for topic, count in counts.items():
-        count.update(totals.get(topic, {}))
-        totals[topic] = dict(count)
-    log.info("running counts: %s", totals)
+
+    def per_topic(condition: str) -> Column:
+        counts = [f"'{f.name}', count_if(topic = '{f.name}' AND {condition})" for f in feeds]
+        return F.expr(f"map({', '.join(counts)})")
+
+    counts = {"accepted": per_topic("reason IS NULL"), "rejected": per_topic("reason IS NOT NULL")}
+    return LiveJob(tuple(feeds), partial(_decode_for_storing, feeds=feeds), store_batch, counts)
+
+
+def store_batch(
+    change: Change, decoded: DataFrame, accepted: Mapping[str, int], rejected: Mapping[str, int]
+) -> None:
+    """Route a micro-batch to the live tables and the quarantine, and add its counts per topic."""
+
+    def store(table: Table) -> None:
+        if table is QUARANTINE:
+            change.append(table, decoded.where(F.isnotnull("reason")).hint("rebalance"))
+        else:
+            firsts = live_rows(decoded.where(F.isnull("reason")), feeds[table])
+            change.append(table, absent_from(firsts, change.read(table), table.key))
+
+    feeds = {feed.live: feed for feed in FEEDS if accepted.get(feed.name)}
+    concurrently(change.spark, store, [*feeds, QUARANTINE] if any(rejected.values()) else feeds)
+
+    for name, counts in (("accepted", accepted), ("rejected", rejected)):
+        change.notes[name] = dict(Counter(change.notes.get(name)) + Counter(counts))
+        log.info("%s so far: %s", name, change.notes[name])
 
 
 def ingest_totals(store: Store) -> DataFrame:
@@ -73,10 +71,15 @@ def ingest_totals(store: Store) -> DataFrame:
     snapshot = store.snapshot()
 
     def totals(feed: Feed) -> DataFrame:
-        counts = snapshot.notes.get("counts", {}).get(feed.name, {})
+        accepted, rejected = (
+            F.lit(snapshot.notes.get(name, {}).get(feed.name, 0)).cast("bigint")
+            for name in ("accepted", "rejected")
+        )
         return snapshot.read(feed.live).agg(
             F.lit(feed.name).alias("topic"),
-            *[F.lit(counts.get(name, 0)).cast("bigint").alias(name) for name in COUNTERS],
+            (accepted + rejected).alias("received"),
+            accepted.alias("accepted"),
+            rejected.alias("rejected"),
             F.count("*").alias("stored_rows"),
         )
 

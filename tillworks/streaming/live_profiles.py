@@ -43,8 +43,8 @@ def new_records(messages: DataFrame) -> DataFrame:
 
 def update_customers(change: Change, records: DataFrame) -> None:
     """Upsert the customers who have new records."""
-    customers = records.withColumn("customer_id", F.trim("customer_id")).dropna(subset="customer_id")
-    activity = customers.groupBy("customer_id").agg(
+    identified = records.dropna(subset="customer_id")
+    activity = identified.groupBy(F.trim("customer_id").alias("customer_id")).agg(
         *[F.count_if(F.col("topic") == f.name).alias(n) for n, f in _RECORD_COUNTS.items()],
         exact_sum("total_amount").alias("spent"),
         F.count("rating").alias("ratings"),

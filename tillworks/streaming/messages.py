@@ -10,8 +10,8 @@ from collections.abc import Callable, Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import computed_once
-from tillworks.functions.json_records import may_not_be_text, parse_object, struct_of
+from tillworks.functions.columns import with_column_once
+from tillworks.functions.json_records import may_not_be_text, struct_of, with_object
 from tillworks.functions.times import parse_time
 from tillworks.operators.keyed import first_per_key
 from tillworks.schemas import Feed
@@ -34,7 +34,7 @@ def decode(messages: DataFrame, feeds: Sequence[Feed], extras: Sequence[str] = (
     """
     fields = {n: t for feed in feeds for n, t in feed.message_fields.items()}
     record_type = struct_of({**fields, "timestamp": "string", **dict.fromkeys(extras, "variant")})
-    parsed = messages.withColumn("record", parse_object("payload", record_type)).selectExpr(
+    parsed = with_object(messages, "record", "payload", record_type).selectExpr(
         *MESSAGE_COLUMNS,
         "record IS NULL AS unparsed",
         *[_own_field(name, feeds) for name in fields],
@@ -44,15 +44,13 @@ def decode(messages: DataFrame, feeds: Sequence[Feed], extras: Sequence[str] = (
     # A null may stand for a missing or ill-typed field, and the text "7" for the number 7. Only
     # messages with such a value are parsed again, keeping each field as it was sent.
     texts = [name for name, sql_type in fields.items() if sql_type == "string"]
-    doubtful = F.when(_by_topic(feeds, _any_null) | may_not_be_text(texts), F.col("payload"))
-    as_sent = parse_object(doubtful, struct_of(dict.fromkeys(fields, "variant")))
+    doubtful = _by_topic(feeds, _any_null) | may_not_be_text(texts)
+    sent_type = struct_of(dict.fromkeys(fields, "variant"))
     record_id = _by_topic(feeds, lambda feed: feed.id_column)
-    return (
-        parsed.withColumns({"timestamp": parse_time("timestamp"), "record_id": record_id})
-        .withColumn("sent", as_sent)
-        .withColumn("reason", computed_once(_by_topic(feeds, _reason)))
-        .drop("unparsed", "sent")
+    typed = with_object(parsed, "sent", "payload", sent_type, only_if=doubtful).withColumns(
+        {"timestamp": parse_time("timestamp"), "record_id": record_id}
     )
+    return with_column_once(typed, "reason", _by_topic(feeds, _reason)).drop("unparsed", "sent")
 
 
 def accepted(messages: DataFrame, feeds: Sequence[Feed], extras: Sequence[str] = ()) -> DataFrame:

@@ -8,12 +8,11 @@ from pyspark.sql import functions as F
 from tillworks.functions.columns import first_label
 from tillworks.functions.times import period_start, seconds_between
 from tillworks.schemas import FEEDS, Table
-from tillworks.sources.store import Change, Store
+from tillworks.sources.store import Change
 from tillworks.sources.tables import message_log
-from tillworks.sources.workspace import new_folder
 from tillworks.streaming.ingest import QUARANTINE
 from tillworks.streaming.messages import decode, on_topics
-from tillworks.streaming.replay import in_arrival_batches, replay, replay_into
+from tillworks.streaming.replay import replay, replay_job
 from tillworks.streaming.runner import LiveJob
 
 ROUTE_COUNTS = Table(
@@ -74,9 +73,7 @@ INTAKE = LiveJob(FEEDS, hourly_intake, store_intake)
 
 def run_route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the whole log and count where each topic's messages go, and why."""
-    store = Store(spark, new_folder(spark, "routes"))
-    batches = in_arrival_batches(message_log(spark, data_dir))
-    return replay_into(store, ROUTING, batches).read(ROUTE_COUNTS)
+    return replay_job(message_log(spark, data_dir), ROUTING).read(ROUTE_COUNTS)
 
 
 def run_ingest_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import finite
 from tillworks.functions.json_records import to_message
 from tillworks.functions.times import iso_text
 from tillworks.operators.keyed import stack
@@ -24,7 +25,7 @@ def encode(rows: DataFrame, feed: Feed) -> DataFrame:
     fields["timestamp"] = time if feed.columns[feed.time_column] == "string" else iso_text(time)
     for name, sql_type in feed.message_fields.items():
         if sql_type == "double":
-            fields[name] = F.when(F.abs(name) < float("inf"), F.col(name))
+            fields[name] = finite(name)
     if "hashtags" in feed.columns:
         fields["hashtags"] = F.col("hashtags")
     return rows.select(F.lit(feed.name).alias("topic"), to_message(fields).alias("payload"))

@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.times import time_literal
-from tillworks.schemas import Feed
+from tillworks.schemas import Feed, ddl
+from tillworks.sources.folders import Folder
 from tillworks.sources.store import Store
-from tillworks.sources.tables import message_log
-from tillworks.sources.topics import FolderTopics
+from tillworks.sources.tables import MESSAGE_COLUMNS, message_log
 from tillworks.sources.workspace import new_folder
 from tillworks.streaming.messages import on_topics
 from tillworks.streaming.runner import LiveJob, catch_up
@@ -21,6 +21,8 @@ BATCH_SIZE_SETTING = "spark.tillworks.replayBatchMessages"
 DEFAULT_BATCH_MESSAGES = 500_000_000
 MIN_BATCHES = 2
 
+_MIN_MESSAGES_PER_FILE = 5_000
+
 
 def recorded_messages(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
     """The logged messages of the feeds' topics."""
@@ -36,38 +38,54 @@ def arrived_between(log: DataFrame, start: datetime | None, end: datetime | None
     return log
 
 
-def in_arrival_batches(log: DataFrame) -> list[DataFrame]:
-    """Cut a log by arrival time into consecutive batches of about equal, limited size."""
-    limit = int(log.sparkSession.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_MESSAGES)))
-    batches = max(MIN_BATCHES, math.ceil(log.count() / limit))
-    fractions = [step / batches for step in range(1, batches)]
-    cuts = log.agg(F.percentile_approx("arrived_at", fractions)).first()[0] or []
-    bounds = [None, *sorted(set(cuts)), None]
-    return [arrived_between(log, start, end) for start, end in zip(bounds, bounds[1:])]
-
-
-def replay_batches(
-    batches: Sequence[DataFrame], inbox: str, consumer: Callable[[DataFrame], DataStreamWriter]
-) -> None:
-    """Deliver batches to a topic folder in turn, letting a consumer catch up after each.
+def replay_log(log: DataFrame, consumer: Callable[[DataFrame], DataStreamWriter]) -> None:
+    """Stream a log to a consumer in arrival order, in micro-batches of about equal, limited size.
 
-    A file stream has no order within a delivery, and could see one that is half written. So the
-    consumer stops after every batch and resumes from its checkpoint for the next.
+    A file stream has no order among the files that it finds at once. So one pass lays the log
+    out as a folder per batch, and these are moved into the stream's view in turn. The consumer
+    stops after each and resumes from its checkpoint, and so never sees a batch in part.
     """
-    topics = FolderTopics(batches[0].sparkSession, inbox)
-    writer = consumer(topics.stream())
-    for batch in batches:
-        topics.deliver(batch)
-        catch_up(topics.spark, writer)
-
-
-def replay_into(store: Store, job: LiveJob, batches: Sequence[DataFrame]) -> Store:
-    """Run a job over batches of recorded messages, going on from what the store holds."""
-    replay_batches(batches, f"{store.root}/inbox", lambda stream: job.writer(stream, store))
+    spark, path = log.sparkSession, new_folder(log.sparkSession, "replay")
+    batches = _write_batches(log, f"{path}/waiting")
+    Folder(spark, f"{path}/arrived").create()
+    reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("recursiveFileLookup", True)
+    writer, folder = consumer(reader.parquet(f"{path}/arrived")), Folder(spark, path)
+    for number in range(batches):
+        if folder.has(f"waiting/batch={number}"):
+            folder.move(f"waiting/batch={number}", f"arrived/{number}")
+        catch_up(spark, writer)
+
+
+def replay_job(log: DataFrame, job: LiveJob) -> Store:
+    """Run a job over recorded messages, into a new store."""
+    store = Store(log.sparkSession, new_folder(log.sparkSession, "live"))
+    replay_log(log, lambda stream: job.writer(stream, store))
     return store
 
 
 def replay(spark: SparkSession, data_dir: str, job: LiveJob) -> Store:
-    """Run a job over a data folder's whole message log in arrival order, into a new store."""
-    batches = in_arrival_batches(recorded_messages(spark, data_dir, job.feeds))
-    return replay_into(Store(spark, new_folder(spark, "live")), job, batches)
+    """Run a job over all messages of its topics in a data folder, into a new store."""
+    return replay_job(recorded_messages(spark, data_dir, job.feeds), job)
+
+
+def _write_batches(log: DataFrame, path: str) -> int:
+    """Write consecutive stretches of arrival time to numbered folders, and count the stretches."""
+    spark = log.sparkSession
+    limit = int(spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_MESSAGES)))
+    messages, cuts = _size_and_cuts(log, MIN_BATCHES)
+    if messages > MIN_BATCHES * limit:
+        _, cuts = _size_and_cuts(log, math.ceil(messages / limit))
+    batches = len(cuts) + 1
+    passed = F.filter(F.array(*map(time_literal, cuts)), lambda cut: cut <= F.col("arrived_at"))
+    # Parsing dwarfs reading, so even a batch of few bytes gets a file for each core.
+    per_file = math.ceil(messages / batches / spark.sparkContext.defaultParallelism)
+    writer = log.withColumn("batch", F.size(passed)).write.partitionBy("batch")
+    writer.option("maxRecordsPerFile", max(per_file, _MIN_MESSAGES_PER_FILE)).parquet(path)
+    return batches
+
+
+def _size_and_cuts(log: DataFrame, parts: int) -> tuple[int, list[datetime]]:
+    """The number of messages, and the arrival times that cut them into about equal parts."""
+    quantiles = F.percentile_approx("arrived_at", [step / parts for step in range(1, parts)])
+    messages, cuts = log.agg(F.count("*"), quantiles).first()
+    return messages, sorted(set(cuts or []))

@@ -1,16 +1,18 @@
 """Running a live job so that each micro-batch changes its tables exactly once."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.schemas import Feed
-from tillworks.sources.store import Change, Store
-from tillworks.sources.workspace import materialize, temporary_steps
+from tillworks.session import set_if_unset
+from tillworks.sources.store import Store
+from tillworks.sources.workspace import materialize_measured, temporary_steps
 
 # Keys are remembered for ever, which is more than executor memory holds.
 _STATE_DEFAULTS = {
@@ -28,26 +30,33 @@ _starting = threading.Lock()
 class LiveJob:
     """A streaming plan over some topics, and what each micro-batch of it does to a store.
 
+    ``prepare`` turns the stream of messages into a stream of rows, and ``apply(change, rows)``
+    folds a batch of those into the store. ``measures`` are aggregates that are taken for free
+    while the batch is read; ``apply`` gets their values as keyword arguments.
+
     The batch's number is committed together with its changes. After a failure Spark delivers
     the last batch again: if it was committed it is skipped, and if not it left no trace.
     """
 
     feeds: tuple[Feed, ...]
     prepare: Callable[[DataFrame], DataFrame]
-    apply: Callable[[Change, DataFrame], None]
+    apply: Callable[..., None]
+    measures: Mapping[str, Column] = field(default_factory=dict)
 
     def writer(self, messages: DataFrame, store: Store) -> DataStreamWriter:
         """The job bound to a stream and a store, ready for :func:`start`."""
 
         def on_batch(batch: DataFrame, number: int) -> None:
-            query = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+            batch_id = [store.spark.sparkContext.getLocalProperty("sql.streaming.queryId"), number]
             with temporary_steps(store.spark):
                 # A stateful plan must run exactly once, even for a batch that is then skipped.
-                rows = materialize(batch, store.spark)
-                if store.snapshot().notes.get("last_batch") != [query, number]:
+                rows, measured = materialize_measured(
+                    batch, store.spark, size=F.count("*"), **self.measures
+                )
+                if measured.pop("size") and store.snapshot().notes.get("last_batch") != batch_id:
                     with store.change() as change:
-                        self.apply(change, rows)
-                        change.notes["last_batch"] = [query, number]
+                        self.apply(change, rows, **measured)
+                        change.notes["last_batch"] = batch_id
 
         return (
             self.prepare(messages)
@@ -57,7 +66,9 @@ class LiveJob:
         )
 
 
-def start(spark: SparkSession, writer: DataStreamWriter, every: str | None = None) -> StreamingQuery:
+def start(
+    spark: SparkSession, writer: DataStreamWriter, every: str | None = None
+) -> StreamingQuery:
     """Start or resume a stream, at an interval such as ``"10 seconds"`` or until caught up."""
     trigger = {"processingTime": every} if every else {"availableNow": True}
     with _starting, _session_defaults(spark, _STATE_DEFAULTS):
@@ -72,9 +83,7 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset options just while a stream starts, which is when it copies them."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    unset = set_if_unset(spark, defaults)
     try:
         yield
     finally:

@@ -4,7 +4,7 @@ The statements know nothing of batches or state. The tests compare the jobs' tab
 """
 
 from tillworks.functions.sql import json_field, json_object, money, quotient
-from tillworks.plans.sql import CUSTOMER_PROFILES
+from tillworks.plans.sql import CUSTOMER_PROFILES, UPLOAD_CLEANING_COUNTS
 from tillworks.schemas import FEEDS, REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Feed
 
 _ARRIVAL = "arrived_at, partition_no, offset_no"
@@ -226,8 +226,11 @@ QUALIFY place <= 10
 LIVE_PROFILES = f"""
 SELECT trim(customer_id, ' ') AS customer_id, count(session_id) AS sessions,
     count(transaction_id) AS total_orders, {money("total_amount")} AS total_spent,
-    count(review_id) AS total_reviews, {quotient("sum(rating)", "count(rating)")} AS avg_rating_given,
+    count(review_id) AS total_reviews,
+    {quotient("sum(rating)", "count(rating)")} AS avg_rating_given,
     count(post_id) AS total_posts, max("timestamp") AS last_seen
 FROM ({" UNION ALL BY NAME ".join(_live(feed) for feed in FEEDS)})
 WHERE customer_id IS NOT NULL GROUP BY 1
 """
+
+LANDED_UPLOADS = f"SELECT feed, clean_rows, customers FROM ({UPLOAD_CLEANING_COUNTS})"

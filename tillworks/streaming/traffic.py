@@ -112,7 +112,9 @@ def update_alerts(change: Change, hits: DataFrame) -> None:
 
 def _in_periods(steps: DataFrame) -> DataFrame:
     """Repeat each step's row for the sliding periods that cover it."""
-    starts = [F.col("step") - F.lit(back * ALERT_STEP) for back in range(ALERT_PERIOD // ALERT_STEP)]
+    starts = [
+        F.col("step") - F.lit(back * ALERT_STEP) for back in range(ALERT_PERIOD // ALERT_STEP)
+    ]
     return steps.withColumn("period_start", F.explode(F.array(*starts))).drop("step")
 
 
