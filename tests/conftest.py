@@ -9,23 +9,27 @@ from tillworks.session import build_session
 
 pytest.register_assert_rewrite("tests.comparing")
 
-JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=768m -XX:+UseParallelGC"
+# Without Hadoop's native library, the default manager starts processes for every rename.
+CHECKPOINT_MANAGER = (
+    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+)
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     """A session in a zone with daylight saving time, which no result may depend on.
 
-    Failed tasks are retried once, as on a cluster. The JVM is tuned for many tiny jobs.
+    Failed tasks are retried once, as on a cluster. The rest is tuning for many tiny jobs.
     """
     session = build_session(
         "tillworks tests",
         {
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": JVM_OPTIONS,
+            "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
             "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "5000",
+            "spark.sql.codegen.cache.maxEntries": "1000",
+            "spark.sql.streaming.checkpointFileManagerClass": CHECKPOINT_MANAGER,
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.shuffle.partitions": "8",

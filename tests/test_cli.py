@@ -1,6 +1,8 @@
 """The commands, chained as an operator would chain them."""
 
+import re
 import shlex
+from pathlib import Path
 
 import pytest
 
@@ -40,6 +42,7 @@ def test_from_uploaded_files_to_reports_and_sql(command, tmp_path):
     warehouse = "--database from_files --location ~/tables"
     command(f"load --output ~/out {warehouse}")
     command(f"load --output ~/out {warehouse}", status=1)
+    command(f"load --output ~/out {warehouse} --replace")
     assert "60000.5" in command(f"query 'SELECT sum(total_spent) FROM dim_customers' {warehouse}")
     command("merge-csv ~/out/exports/dim_customers ~/merged")
     assert len(list((tmp_path / "merged").glob("*.csv"))) == 1
@@ -72,6 +75,16 @@ def test_marts_can_be_built_from_files_that_were_cleaned_as_they_landed(command)
     assert "60000.5" in command("report category-revenue --output ~/out")
 
 
-def test_any_job_runs_on_a_data_folder(spark, command, tmp_path):
+def test_any_job_runs_on_a_data_folder_and_leaves_only_its_result(spark, command, tmp_path):
+    workspace = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(workspace.iterdir())
     command("run payment_share --data ~/data --save ~/result")
+    assert set(workspace.iterdir()) == before
     assert spark.read.parquet(f"{tmp_path}/result").collect() == [("card", 2, 60000.5, 100.0)]
+
+
+def test_the_guide_lists_every_job_under_its_module():
+    guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    listed = re.findall(r"^\| `(\w+)` \| `([\w.]+)` \|", guide, re.MULTILINE)
+    jobs = cli.data_folder_jobs().items()
+    assert dict(listed) == {name: job.__module__.removeprefix("tillworks.") for name, job in jobs}

@@ -3,6 +3,7 @@
 import json
 from collections import Counter
 from datetime import datetime
+from unittest.mock import MagicMock
 
 from pyspark.sql import functions as F
 
@@ -119,3 +120,16 @@ def test_messages_survive_the_shapes_that_kafka_uses(spark):
     assert topics.from_records(fetched).first() == ("social", 2, 2**40, arrived, "é😀")
     not_utf8 = fetched.withColumn("value", F.lit(b"\xff"))
     assert topics.from_records(not_utf8).first().payload is None
+
+
+def test_a_kafka_subscription_names_its_topics_start_and_security(spark):
+    session = MagicMock(spec=spark)
+    topics = KafkaTopics(session, "broker", "shop-", {"kafka.security.protocol": "SSL"})
+    topics.stream(["social", "reviews"], max_messages=20, from_latest=True)
+    assert session.readStream.format("kafka").options.call_args.kwargs == {
+        "kafka.bootstrap.servers": "broker",
+        "kafka.security.protocol": "SSL",
+        "subscribe": "shop-social,shop-reviews",
+        "startingOffsets": "latest",
+        "maxOffsetsPerTrigger": 20,
+    }

@@ -125,6 +125,11 @@ def test_salting_does_not_change_a_join(spark, any_skew, how):
     assert Counter(found.collect()) == Counter(facts.join(lookup, "key", how).collect())
 
 
+def test_keys_of_different_types_are_refused_even_while_none_is_hot(spark):
+    with pytest.raises(TypeError, match="same types"):
+        salted_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
+
+
 def test_a_repeated_join_is_a_plain_join_each_time(spark, any_skew):
     facts = frame(spark, COLUMNS, random_rows(7) * 2)
     with repeated_join(facts, ["key"]) as join:

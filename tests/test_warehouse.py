@@ -17,12 +17,12 @@ def warehouse(spark, tmp_path):
     return created
 
 
-def load(warehouse, tmp_path, *files):
+def load(warehouse, tmp_path, *files, replace=False):
     folder = tmp_path / uuid.uuid4().hex
     folder.mkdir()
     for number, lines in enumerate(files):
         (folder / f"{number}.csv").write_text("\n".join(["a,b,c", *lines]) + "\n", encoding="utf-8")
-    return warehouse.load(DIM_TRAFFIC_BY_DEVICE, str(folder))
+    return warehouse.load(DIM_TRAFFIC_BY_DEVICE, str(folder), replace)
 
 
 def stored(warehouse):
@@ -67,6 +67,14 @@ def test_loading_again_stores_nothing_more_but_new_keys_are_appended(warehouse,
     assert stored(warehouse) == [("a", 1, 1.0), ("b", 2, 2.0)]
 
 
+def test_only_a_valid_export_takes_the_place_of_the_stored_rows(warehouse, tmp_path):
+    load(warehouse, tmp_path, ["a,1,1", "b,2,2"])
+    assert not load(warehouse, tmp_path, ["a,3,3", "a,4,4"], replace=True).loaded
+    assert stored(warehouse) == [("a", 1, 1.0), ("b", 2, 2.0)]
+    assert load(warehouse, tmp_path, ["a,3,3"], replace=True).loaded
+    assert stored(warehouse) == [("a", 3, 3.0)]
+
+
 def test_sql_sees_the_committed_live_rows_also_after_folders_are_merged(
     spark, warehouse, tmp_path, monkeypatch
 ):

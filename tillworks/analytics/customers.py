@@ -1,6 +1,7 @@
 """Customers over time and across feeds. Repeated records and orders of every status count."""
 
 from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -58,6 +59,12 @@ def spend_history(orders: DataFrame) -> DataFrame:
     ).withColumn("high_value", F.col("total_spent") > HIGH_VALUE_SPEND)
 
 
+def spend_as_of(history: DataFrame, day: date) -> DataFrame:
+    """The version of each customer's :func:`spend_history` that held at the end of a day."""
+    superseded = F.coalesce(F.col("valid_to") <= F.lit(day), F.lit(False))
+    return history.where((F.col("valid_from") <= F.lit(day)) & ~superseded)
+
+
 def feed_coverage(clean: Mapping[Feed, DataFrame]) -> DataFrame:
     """Customers and their spend by the combination of feeds in which they are known."""
     sightings = stack(

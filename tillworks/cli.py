@@ -29,6 +29,7 @@ from tillworks.sources.exports import merge_export
 from tillworks.sources.store import Store
 from tillworks.sources.tables import raw_feed
 from tillworks.sources.topics import FolderTopics, KafkaTopics
+from tillworks.sources.workspace import temporary_steps
 from tillworks.streaming import (
     checkouts,
     dedup,
@@ -134,7 +135,7 @@ def update(spark: SparkSession, args: Arguments) -> None:
 
 def load(spark: SparkSession, args: Arguments) -> int:
     """Load the exports into the warehouse. Exits with 1 if any of them is refused."""
-    results = load_job(Warehouse(spark, args.database, args.location), args.output)
+    results = load_job(Warehouse(spark, args.database, args.location), args.output, args.replace)
     return int(not all(result.loaded for result in results))
 
 
@@ -228,10 +229,13 @@ def data_folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run one command, remove the working folders that it made, and return its exit status."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(tillworks.__name__).setLevel(logging.INFO)
-    return args.command(spark or build_session(f"tillworks {args.command.__name__}"), args) or 0
+    spark = spark or build_session(f"tillworks {args.command.__name__}")
+    with temporary_steps(spark):
+        return args.command(spark, args) or 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -261,13 +265,16 @@ def _parser() -> argparse.ArgumentParser:
     broker.add_argument("--topics", metavar="DIR", help="folder that stands in for a broker")
     broker.add_argument("--kafka", metavar="SERVERS", help="Kafka bootstrap servers")
     transport.add_argument("--topic-prefix", default="", help="what Kafka topic names start with")
+    transport.add_argument(
+        "--kafka-option", nargs=2, action="append", default=[], metavar=("NAME", "VALUE")
+    )
 
     pace = argparse.ArgumentParser(add_help=False)
     pace.add_argument("--every", help='go on at an interval such as "10 seconds" until stopped')
     pace.add_argument("--max-files", type=int, default=1_000, help="per batch, from a folder")
 
     live = argparse.ArgumentParser(add_help=False, parents=[transport, pace])
-    live.add_argument("--max-messages", type=int, default=10**7, help="per batch and Kafka topic")
+    live.add_argument("--max-messages", type=int, default=10**7, help="per batch, from Kafka")
 
     add(clean, "uploads", "clean")
     add(land, "uploads", "clean", parents=[pace])
@@ -275,7 +282,9 @@ def _parser() -> argparse.ArgumentParser:
     add(marts, "clean", "output")
     add(refresh, "data", "uploads", "output").add_argument("--stop-after", choices=STAGES)
     add(update, "data", "uploads", "store", names=list(INCREMENTAL_JOBS))
-    add(load, "output", parents=[warehouse])
+    add(load, "output", parents=[warehouse]).add_argument(
+        "--replace", action="store_true", help="let each export take the place of the stored rows"
+    )
     querying = add(query, parents=[warehouse, result])
     querying.add_argument("statement")
     querying.add_argument("--store", metavar="DIR", help="the consumer's folder, for live tables")
@@ -301,7 +310,7 @@ def _parser() -> argparse.ArgumentParser:
 def _topics(spark: SparkSession, args: Arguments) -> FolderTopics | KafkaTopics:
     if args.topics:
         return FolderTopics(spark, args.topics)
-    return KafkaTopics(spark, args.kafka, args.topic_prefix)
+    return KafkaTopics(spark, args.kafka, args.topic_prefix, dict(args.kafka_option))
 
 
 def _messages(

@@ -28,6 +28,7 @@ class Baskets(NamedTuple):
 
 
 def find_baskets(orders: DataFrame) -> Baskets:
+    """Group the orders that have a product and a time into baskets; repeats do not matter."""
     purchase = ["customer_id", "order_date"]
     lines = materialize(orders.select(*purchase, "product_id").dropna().distinct())
     basket = F.struct(F.col("count").alias("size"), F.monotonically_increasing_id().alias("id"))

@@ -14,6 +14,7 @@ from tillworks.schemas import REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Feed
 
 
 def present(value: Column) -> Column:
+    """Not null. Empty text is present."""
     return value.isNotNull()
 
 
@@ -23,6 +24,7 @@ def positive(value: Column) -> Column:
 
 
 def star_rating(value: Column) -> Column:
+    """From one to five stars."""
     return value.isNotNull() & value.between(1, 5)
 
 

@@ -59,9 +59,7 @@ def join_spread(
     how: str = "inner",
 ) -> DataFrame:
     """:func:`salted_join` for hot keys that are already known."""
-    if is_hot is None:
-        return facts.join(lookup, list(keys), how)
-    return _join_every_salt(_with_one_salt(facts, is_hot), lookup, keys, is_hot, how)
+    return _join_salted(_salted(facts, is_hot), lookup, keys, is_hot, how)
 
 
 @contextmanager
@@ -74,16 +72,10 @@ def repeated_join(
     only its lookup rows. A partition lost with its executor is rebuilt from ``facts``.
     """
     is_hot = find_hot_keys(facts, keys)
-    if is_hot is None:
-        placed = facts.repartition(*keys).sortWithinPartitions(*keys)
-        join = partial(placed.join, on=list(keys))
-    else:
-        salted = _with_one_salt(facts, is_hot).repartition(*keys, "_salt")
-        placed = salted.sortWithinPartitions(*keys, "_salt")
-        join = partial(_join_every_salt, placed, keys=keys, is_hot=is_hot, how="inner")
-    placed.persist()
+    spread = keys if is_hot is None else [*keys, "_salt"]
+    placed = _salted(facts, is_hot).repartition(*spread).sortWithinPartitions(*spread).persist()
     try:
-        yield join
+        yield partial(_join_salted, placed, keys=keys, is_hot=is_hot, how="inner")
     finally:
         placed.unpersist()
 
@@ -93,15 +85,22 @@ def _salts(rows: DataFrame) -> int:
     return min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
 
 
-def _with_one_salt(facts: DataFrame, is_hot: Column) -> DataFrame:
+def _salted(facts: DataFrame, is_hot: Column | None) -> DataFrame:
     """The salt parts copies too, but does not depend on row order, so a retried task repeats it."""
+    if is_hot is None:
+        return facts
     salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), _salts(facts))
     return facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
 
 
-def _join_every_salt(
-    salted: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column, how: str
+def _join_salted(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str
 ) -> DataFrame:
-    salts = F.sequence(F.lit(0), F.when(is_hot, _salts(salted) - 1).otherwise(0))
+    # Equal values of different types hash apart, so the sides would disagree on what is hot.
+    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
+        raise TypeError(f"Both sides of a salted join need the same types for {list(keys)}")
+    if is_hot is None:
+        return facts.join(lookup, list(keys), how)
+    salts = F.sequence(F.lit(0), F.when(is_hot, _salts(facts) - 1).otherwise(0))
     repeated = lookup.withColumn("_salt", F.explode(salts))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return facts.join(repeated, [*keys, "_salt"], how).drop("_salt")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.keyed import first_per_key
 from tillworks.operators.ordered import running
-from tillworks.operators.skew import find_hot_keys, salted_join
+from tillworks.operators.skew import find_hot_keys
 from tillworks.sources.workspace import materialize, materialize_counted
 
 
@@ -84,7 +84,11 @@ def _followers(points: DataFrame, keys: Sequence[str], time: str, horizon: timed
 
 
 def _doubled(links: DataFrame, keys: Sequence[str], time: str) -> DataFrame:
-    """Links that reach twice as far. All events of a burst point to one, so the join is salted."""
+    """Links that reach twice as far.
+
+    All events of a burst may point to the same one. The join is followed only by a write, so
+    adaptive execution is free to split such a partition.
+    """
     onward = links.select(*keys, F.col(time).alias("_next"), F.col("_next").alias("_further"))
-    joined = salted_join(links, onward, [*keys, "_next"])
+    joined = links.join(onward, [*keys, "_next"])
     return joined.select(*keys, time, F.col("_further").alias("_next"))

@@ -19,6 +19,8 @@ log = logging.getLogger(__name__)
 
 
 class FeedCounts(NamedTuple):
+    """How many rows of a feed were read, and how many of them were kept."""
+
     raw_rows: int
     clean_rows: int
 
@@ -58,6 +60,7 @@ def clean_history(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
 
 
 def all_clean_history(spark: SparkSession, data_dir: str) -> dict[Feed, DataFrame]:
+    """:func:`clean_history` of all four feeds."""
     return {feed: clean_history(spark, data_dir, feed) for feed in FEEDS}
 
 

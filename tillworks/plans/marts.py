@@ -102,9 +102,11 @@ class Mart:
         return self.build.__name__
 
     def rows(self, read: Callable[[Feed], DataFrame]) -> DataFrame:
+        """The mart built from clean feeds, wherever ``read`` finds them."""
         return self.build(*map(read, self.feeds))
 
     def in_order(self, rows: DataFrame) -> DataFrame:
+        """The mart's rows in the order of its export, if that has one."""
         if self.descending_by is None:
             return rows
         return rows.orderBy(F.desc(self.descending_by), *self.table.key)

@@ -18,6 +18,7 @@ from tillworks.session import concurrently
 from tillworks.sources.exports import export_columns, read_export, write_export
 from tillworks.sources.folders import Folder
 from tillworks.sources.store import VERSION_COLUMN, Store
+from tillworks.sources.tables import no_rows
 from tillworks.sources.workspace import new_folder
 
 log = logging.getLogger(__name__)
@@ -57,6 +58,7 @@ class Warehouse:
             self._create(feed.live, f"PARTITIONED BY ({VERSION_COLUMN} string)")
 
     def read(self, table: Table) -> DataFrame:
+        """The stored rows of a table."""
         return self.spark.table(self._name(table)).select(*table.columns)
 
     def sql(self, statement: str) -> DataFrame:
@@ -68,14 +70,18 @@ class Warehouse:
         finally:
             self.spark.catalog.setCurrentDatabase(before)
 
-    def load(self, table: Table, export_path: str) -> LoadResult:
-        """Append an export to its table, or leave the table untouched if any row is bad."""
+    def load(self, table: Table, export_path: str, replace: bool = False) -> LoadResult:
+        """Append an export to its table, or leave the table untouched if any row is bad.
+
+        With ``replace`` a valid export takes the place of the stored rows, as after a refresh.
+        """
         rows = read_export(self.spark, export_path, export_columns(table), _MALFORMED).persist()
         try:
-            result = check_load(rows, self.read(table), table)
+            staying = no_rows(self.spark, table.types) if replace else self.read(table)
+            result = check_load(rows, staying, table)
             if result.loaded:
                 typed = [F.col(name).cast(sql_type) for name, sql_type in table.types.items()]
-                rows.select(*typed).write.insertInto(self._name(table))
+                rows.select(*typed).write.insertInto(self._name(table), overwrite=replace)
                 log.info("%s: %d rows loaded", table.name, result.offered_rows)
             else:
                 log.warning("%s: load refused, %s", table.name, result.causes)
@@ -134,12 +140,12 @@ def check_load(offered: DataFrame, stored: DataFrame, table: Table) -> LoadResul
     return LoadResult(table.name, offered_rows or 0, bad_rows or 0, found)
 
 
-def load_job(warehouse: Warehouse, output_dir: str) -> list[LoadResult]:
+def load_job(warehouse: Warehouse, output_dir: str, replace: bool = False) -> list[LoadResult]:
     """Load the five exports in ``output_dir/exports``. A refused one does not stop the others."""
     warehouse.create_tables()
 
     def load(table: Table) -> LoadResult:
-        return warehouse.load(table, f"{output_dir}/exports/{table.name}")
+        return warehouse.load(table, f"{output_dir}/exports/{table.name}", replace)
 
     return concurrently(warehouse.spark, load, MART_TABLES)
 

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -44,8 +45,12 @@ def concurrently(
 ) -> list[Result]:
     """Call ``work`` on all items at once, so that their Spark jobs share the cluster.
 
-    Results come back in the order of the items. All calls end before a failure is raised.
+    Each call inherits the caller's job properties and context variables. Results come back in
+    the order of the items, and all calls end before a failure is raised.
     """
     with ThreadPoolExecutor(max_workers=8) as pool:
-        calls = [pool.submit(inheritable_thread_target(spark)(work), item) for item in items]
+        calls = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(work), item)
+            for item in items
+        ]
     return [call.result() for call in calls]

@@ -96,6 +96,7 @@ class Journal:
         return number, self._folder.read_json(self._file_name(number)) if number else {}
 
     def add(self, number: int, record: dict) -> None:
+        """Write the record that follows the newest; fails if another writer was faster."""
         self._folder.publish_json(self._file_name(number), record)
 
     @staticmethod

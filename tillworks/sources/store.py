@@ -36,6 +36,7 @@ class Snapshot:
         self._tables: dict[str, list[dict]] = record.get("tables", {})
 
     def read(self, table: Table) -> DataFrame:
+        """The rows of a table, without those that an upsert has superseded."""
         return self._current(table, self._folders(table))
 
     def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
@@ -106,6 +107,7 @@ class Change(Snapshot):
         return self.append(table, rows)
 
     def record(self) -> dict:
+        """The journal record that commits this change."""
         return {"notes": self.notes, "tables": self._tables}
 
     def _add(self, table: Table, rows: DataFrame, supersedes: bool) -> DataFrame:
@@ -154,6 +156,7 @@ class Store:
         self._journal = Journal(spark, f"{root}/journal")
 
     def snapshot(self) -> Snapshot:
+        """All tables as of the last commit."""
         return Snapshot(self.spark, self.root, self._journal.newest()[1])
 
     def read(self, table: Table) -> DataFrame:

@@ -25,6 +25,7 @@ MESSAGE_COLUMNS = {
 
 
 def read_parquet(spark: SparkSession, path: str, columns: Mapping[str, str]) -> DataFrame:
+    """A Parquet table with declared columns, which saves the job that would infer them."""
     return spark.read.schema(ddl(columns)).parquet(path)
 
 

@@ -4,8 +4,8 @@ Both transports give the same five columns, so that no job knows which one it re
 ``topic``, ``partition_no``, ``offset_no``, ``arrived_at`` and ``payload``.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,6 +53,7 @@ class FolderTopics:
         writer.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(self.path)
 
     def read(self) -> DataFrame:
+        """All messages that the folder holds by now."""
         Folder(self.spark, self.path).create()
         messages = self.spark.read.schema(ddl(_FOLDER_COLUMNS)).parquet(self.path)
         return with_topic_restored(messages).select(*MESSAGE_COLUMNS)
@@ -68,16 +69,21 @@ class FolderTopics:
 
 @dataclass(frozen=True)
 class KafkaTopics:
-    """Kafka topics named ``<prefix><feed>``. Needs the ``spark-sql-kafka`` package."""
+    """Kafka topics named ``<prefix><feed>``. Needs the ``spark-sql-kafka`` package.
+
+    ``options`` go to Spark's Kafka source and sink, as in ``{"kafka.security.protocol": "SSL"}``.
+    """
 
     spark: SparkSession
     servers: str
     prefix: str = ""
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def send(self, records: DataFrame) -> int:
         """Publish ``(topic, payload)`` rows as unkeyed UTF-8 messages, and count them."""
         counter = RowCounter(self.to_records(records))
-        counter.rows.write.format("kafka").option("kafka.bootstrap.servers", self.servers).save()
+        options = {"kafka.bootstrap.servers": self.servers, **self.options}
+        counter.rows.write.format("kafka").options(**options).save()
         return counter.count
 
     def stream(self, topics: Sequence[str], max_messages: int, from_latest: bool) -> DataFrame:
@@ -90,6 +96,7 @@ class KafkaTopics:
             "subscribe": ",".join(self.prefix + topic for topic in topics),
             "startingOffsets": "latest" if from_latest else "earliest",
             "maxOffsetsPerTrigger": max_messages,
+            **self.options,
         }
         return self.from_records(self.spark.readStream.format("kafka").options(**options).load())
 

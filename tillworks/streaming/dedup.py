@@ -34,6 +34,7 @@ REMEMBERED = Table("remembered", KEPT_MESSAGES.columns)
 
 
 def accepted_ids(messages: DataFrame) -> DataFrame:
+    """The position, arrival time and record id of each accepted message."""
     return accepted(messages, FEEDS).select(*KEPT_MESSAGES.columns)
 
 
@@ -56,10 +57,12 @@ def keep_once_per_horizon(change: Change, messages: DataFrame) -> None:
 
 
 def first_ids(messages: DataFrame) -> DataFrame:
+    """The first accepted message of each topic and record id."""
     return first_arrivals(accepted_ids(messages), _RECORD, ARRIVAL_ORDER)
 
 
 def keep_all(change: Change, messages: DataFrame) -> None:
+    """Append a batch that the stream has already de-duplicated."""
     change.append(KEPT_MESSAGES, messages.hint("rebalance"))
 
 

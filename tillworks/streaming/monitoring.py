@@ -60,10 +60,12 @@ def hourly_intake(messages: DataFrame) -> DataFrame:
 
 
 def store_routes(change: Change, counts: DataFrame) -> None:
+    """Upsert the route counts that a batch changed."""
     change.upsert(ROUTE_COUNTS, counts.hint("rebalance"))
 
 
 def store_intake(change: Change, counts: DataFrame) -> None:
+    """Upsert the hours that a batch changed."""
     change.upsert(HOURLY_INTAKE, counts.hint("rebalance"))
 
 

@@ -79,6 +79,7 @@ ENRICHED_ORDERS = Table(
 
 
 def completed_orders(messages: DataFrame) -> DataFrame:
+    """Each order once, if its first accepted message says that it is completed."""
     orders = new_orders(messages, ["category", "total_amount", "status", "timestamp", "arrived_at"])
     return orders.where(F.col("status") == COMPLETED)
 
@@ -109,6 +110,7 @@ def hourly_revenue(store: Store) -> DataFrame:
 
 
 def status_messages(messages: DataFrame) -> DataFrame:
+    """The status and amount in every accepted order message, later ones included."""
     orders = accepted(messages, [TRANSACTIONS])
     return orders.select("transaction_id", "status", "total_amount", *ARRIVAL_ORDER)
 

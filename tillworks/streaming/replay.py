@@ -76,10 +76,11 @@ def _write_batches(log: DataFrame, path: str) -> int:
     if messages > MIN_BATCHES * limit:
         _, cuts = _size_and_cuts(log, math.ceil(messages / limit))
     batches = len(cuts) + 1
-    passed = F.filter(F.array(*map(time_literal, cuts)), lambda cut: cut <= F.col("arrived_at"))
+    before = [F.when(F.col("arrived_at") < time_literal(cut), n) for n, cut in enumerate(cuts)]
+    numbered = log.withColumn("batch", F.coalesce(*before, F.lit(len(cuts))))
     # Parsing dwarfs reading, so even a batch of few bytes gets a file for each core.
     per_file = math.ceil(messages / batches / spark.sparkContext.defaultParallelism)
-    writer = log.withColumn("batch", F.size(passed)).write.partitionBy("batch")
+    writer = numbered.write.partitionBy("batch")
     writer.option("maxRecordsPerFile", max(per_file, _MIN_MESSAGES_PER_FILE)).parquet(path)
     return batches
 

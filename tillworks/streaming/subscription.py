@@ -29,6 +29,7 @@ POSITIONS = Table(
 
 
 def positions_only(messages: DataFrame) -> DataFrame:
+    """Where each message of the four topics lies; payloads are not read."""
     return on_topics(messages, FEEDS).select("topic", "partition_no", "offset_no")
 
 
