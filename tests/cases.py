@@ -49,6 +49,8 @@ from tillworks.streaming import (
     monitoring,
     orders,
     publish,
+    screening,
+    stateful_ingest,
     subscription,
     traffic,
 )
@@ -101,7 +103,8 @@ STATED_IN_SQL = {
     ingest.run_ingest_weblogs: streaming_sql.LIVE_WEBLOGS,
     ingest.run_ingest_reviews: streaming_sql.LIVE_REVIEWS,
     ingest.run_ingest_social: streaming_sql.LIVE_SOCIAL,
-    ingest.run_rejected_events: streaming_sql.REJECTED_MESSAGES,
+    stateful_ingest.run_ingest_with_state: streaming_sql.LIVE_TABLE_SUMMARY,
+    screening.run_rejected_events: streaming_sql.REJECTED_MESSAGES,
     live_reports.run_live_transaction_feed: streaming_sql.LIVE_TRANSACTION_FEED,
     live_reports.run_live_category_revenue: streaming_sql.LIVE_CATEGORY_REVENUE,
     live_reports.run_live_sentiment_share: streaming_sql.LIVE_SENTIMENT_SHARE,

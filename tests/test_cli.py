@@ -83,6 +83,12 @@ def test_any_job_runs_on_a_data_folder_and_leaves_only_its_result(spark, command
     assert spark.read.parquet(f"{tmp_path}/result").collect() == [("card", 2, 60000.5, 100.0)]
 
 
+def test_only_models_take_a_cut_off(command):
+    assert "2025-03-10" in command("run category_demand_forecast --data ~/data --cutoff 2025-03-10")
+    with pytest.raises(SystemExit, match="no cut-off"):
+        command("run payment_share --data ~/data --cutoff 2025-03-10")
+
+
 def test_the_guide_lists_every_job_under_its_module():
     guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
     listed = re.findall(r"^\| `(\w+)` \| `([\w.]+)` \|", guide, re.MULTILINE)

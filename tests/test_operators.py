@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import at, frame
+from tillworks.operators import skew
 from tillworks.operators.ordered import asof_join, running
 from tillworks.operators.sessions import as_spans, condense, stretches
 from tillworks.operators.skew import find_hot_keys, repeated_join, salted_join
@@ -130,7 +131,8 @@ def test_keys_of_different_types_are_refused_even_while_none_is_hot(spark):
         salted_join(spark.range(3), spark.range(3).selectExpr("int(id) AS id"), ["id"])
 
 
-def test_a_repeated_join_is_a_plain_join_each_time(spark, any_skew):
+def test_a_join_to_cached_facts_is_a_plain_join_each_time(spark, any_skew, monkeypatch):
+    monkeypatch.setattr(skew, "_WORTH_CACHING_BYTES", 0)
     facts = frame(spark, COLUMNS, random_rows(7) * 2)
     with repeated_join(facts, ["key"]) as join:
         for keys in (["hot", "k1", None], ["k2", "hot", "hot"]):

@@ -8,17 +8,19 @@ from datetime import timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.shop import START, at, frame, hit, message, order, payload, post, write_upload
+from tests.comparing import assert_same_rows
+from tests.shop import START, OddShop, at, frame, hit, message, order, payload, post, write_upload
 from tillworks.plans.cleaning import read_clean
-from tillworks.schemas import SOCIAL, TRANSACTIONS, WEBLOGS
+from tillworks.schemas import FEEDS, SOCIAL, TRANSACTIONS, WEBLOGS
 from tillworks.sources.store import Store
 from tillworks.sources.tables import MESSAGE_COLUMNS
 from tillworks.sources.topics import FolderTopics
 from tillworks.streaming import archive, checkouts, dedup, hashtags, ingest, orders, traffic
 from tillworks.streaming.landing import cleaning_writer
 from tillworks.streaming.live_reports import live_category_revenue
-from tillworks.streaming.replay import BATCH_SIZE_SETTING, replay_log
+from tillworks.streaming.replay import BATCH_SIZE_SETTING, replay_job, replay_log
 from tillworks.streaming.runner import catch_up, start
+from tillworks.streaming.stateful_ingest import STATEFUL_CONSUMER
 from tillworks.streaming.subscription import skip_backlog
 
 
@@ -104,6 +106,19 @@ def test_sparks_state_and_the_store_stay_in_step_across_a_death(broker, store, m
     assert content(store, orders.LATE_ORDERS, "transaction_id") == [("late",)]
 
 
+def test_both_consumers_store_the_same_rows(spark):
+    log = frame(spark, MESSAGE_COLUMNS, OddShop(seed=4).messages(100))
+    searched, stateful = (replay_job(log, job) for job in (ingest.consumer(), STATEFUL_CONSUMER))
+    for feed in FEEDS:
+        assert_same_rows(stateful.read(feed.live).toArrow(), searched.read(feed.live).toArrow())
+
+
+def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, broker, store):
+    before = spark.conf.getAll
+    catch_up(spark, STATEFUL_CONSUMER.writer(broker.topics.stream(), store), partitions=1)
+    assert spark.conf.getAll == before
+
+
 def test_reports_follow_a_consumer_that_keeps_running(spark, broker, store):
     writer = ingest.consumer([TRANSACTIONS]).writer(broker.topics.stream(max_files=1), store)
     query = start(spark, writer, every="100 milliseconds")

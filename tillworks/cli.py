@@ -8,6 +8,7 @@ import pkgutil
 import signal
 import threading
 from collections.abc import Callable, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -39,6 +40,7 @@ from tillworks.streaming import (
     live_reports,
     monitoring,
     orders,
+    stateful_ingest,
     subscription,
     traffic,
 )
@@ -46,6 +48,7 @@ from tillworks.streaming.archive import archive_writer
 from tillworks.streaming.landing import cleaning_writer
 from tillworks.streaming.publish import publish_job
 from tillworks.streaming.runner import start
+from tillworks.streaming.screening import quarantine_writer
 
 log = logging.getLogger(__name__)
 
@@ -73,7 +76,7 @@ INCREMENTAL_JOBS = {
 }
 
 LIVE_JOBS = {
-    "quarantine": ingest.SCREENING,
+    "live-tables": stateful_ingest.STATEFUL_CONSUMER,
     "positions": subscription.TRACKING,
     "routes": monitoring.ROUTING,
     "intake": monitoring.INTAKE,
@@ -195,6 +198,12 @@ def archive(spark: SparkSession, args: Arguments) -> None:
     _follow(spark, [writer], args.every)
 
 
+def screen(spark: SparkSession, args: Arguments) -> None:
+    """Quarantine the messages that cannot be stored, and keep nothing else."""
+    writer = quarantine_writer(_messages(spark, args, schemas.FEEDS), args.store)
+    _follow(spark, [writer], args.every)
+
+
 def backfill(spark: SparkSession, args: Arguments) -> None:
     """Add the clean orders that the live table lacks. Stop the consumer first."""
     backfill_orders(Store(spark, args.store), read_clean(spark, args.clean, schemas.TRANSACTIONS))
@@ -214,7 +223,10 @@ def unused(spark: SparkSession, args: Arguments) -> None:
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run any job, analysis or model from start to finish on a folder of raw tables."""
-    _deliver(data_folder_jobs()[args.name](spark, args.data), args)
+    job, options = data_folder_jobs()[args.name], {"cutoff": args.cutoff} if args.cutoff else {}
+    if not options.keys() <= inspect.signature(job).parameters.keys():
+        raise SystemExit(f"{args.name} takes no cut-off")
+    _deliver(job(spark, args.data, **options), args)
 
 
 def data_folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
@@ -300,10 +312,13 @@ def _parser() -> argparse.ArgumentParser:
     add(stream, "store", names=list(LIVE_JOBS), parents=[live])
     add(enrich, "output", "store", parents=[live])
     add(archive, "store", parents=[live])
+    add(screen, "store", parents=[live])
     add(backfill, "clean", "store")
     add(live_report, "store", names=list(LIVE_REPORTS), parents=[result])
     add(unused, "store")
-    add(run, "data", names=sorted(data_folder_jobs()), parents=[result])
+    add(run, "data", names=sorted(data_folder_jobs()), parents=[result]).add_argument(
+        "--cutoff", type=datetime.fromisoformat, metavar="DAY", help="first day a model predicts"
+    )
     return parser
 
 

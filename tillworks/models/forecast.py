@@ -57,9 +57,11 @@ def demand_forecast(orders: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> Dat
     )
 
 
-def run_category_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_category_demand_forecast(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Forecast each category's daily orders for two weeks, beside what came."""
-    return demand_forecast(clean_history(spark, data_dir, TRANSACTIONS))
+    return demand_forecast(clean_history(spark, data_dir, TRANSACTIONS), cutoff)
 
 
 def _weekly_pattern(past: DataFrame) -> list[float]:

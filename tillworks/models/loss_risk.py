@@ -39,9 +39,11 @@ def loss_risk(orders: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame
     return scored.select("transaction_id", "lost", "risk")
 
 
-def run_order_loss_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_order_loss_risk(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Predict which of the newer orders will be cancelled or refunded."""
-    return loss_risk(clean_history(spark, data_dir, TRANSACTIONS))
+    return loss_risk(clean_history(spark, data_dir, TRANSACTIONS), cutoff)
 
 
 def _clipped(name: str, low: float, high: float) -> Column:

@@ -43,9 +43,11 @@ def repeat_propensity(
     return scored.select(*outcome, "probability")
 
 
-def run_repeat_purchase_propensity(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_repeat_purchase_propensity(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Predict which buyers will order again, so that those likely to lapse can be won back."""
-    return repeat_propensity(all_clean_history(spark, data_dir))
+    return repeat_propensity(all_clean_history(spark, data_dir), cutoff)
 
 
 def _buyers(days: DataFrame, days_earlier: int) -> DataFrame:

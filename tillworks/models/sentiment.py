@@ -73,11 +73,15 @@ def post_sentiment(posts: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataF
     return predicted.select("post_id", "label", "predicted", final)
 
 
-def run_review_polarity_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_review_polarity_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Learn review polarity from star ratings, and predict it for the newer reviews."""
-    return review_polarity(clean_history(spark, data_dir, REVIEWS))
+    return review_polarity(clean_history(spark, data_dir, REVIEWS), cutoff)
 
 
-def run_post_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_post_sentiment_model(
+    spark: SparkSession, data_dir: str, cutoff: datetime = DEFAULT_CUTOFF
+) -> DataFrame:
     """Learn sentiment from labelled posts, and supply it where the label is unusable."""
-    return post_sentiment(clean_history(spark, data_dir, SOCIAL))
+    return post_sentiment(clean_history(spark, data_dir, SOCIAL), cutoff)

@@ -4,7 +4,7 @@ Whether a key counts as hot only decides how its rows are spread, never what is
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -20,13 +20,22 @@ _PROBES_PER_HOT_KEY = 50
 _SALTS_PER_PARTITION = 4
 _MAX_SALTS = 4_096
 
+# Even well compressed, a stored row takes about this many bytes.
+_MIN_ROW_BYTES = 4
+
+# A smaller table is cheaper to read again than to partition and cache.
+_WORTH_CACHING_BYTES = 128 * 2**20
+
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds for the rows of hot keys, or None if there are none.
 
-    Key sizes are estimated from a thin sample, so next to nothing is shuffled.
+    Key sizes are estimated from a thin sample, so next to nothing is shuffled. A table that is
+    too small to hold a hot key is not read at all.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
+    if _estimated_bytes(rows) < threshold * _MIN_ROW_BYTES:
+        return None
     fraction = min(1.0, _PROBES_PER_HOT_KEY / threshold)
     fingerprint = F.xxhash64(*keys)
     largest = (
@@ -68,16 +77,22 @@ def repeated_join(
 ) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """An inner :func:`salted_join` for a loop, as a function from lookup rows to joined rows.
 
-    The facts are shuffled and sorted once and cached until the block ends, so each step moves
+    Large facts are shuffled and sorted once and cached until the block ends, so each step moves
     only its lookup rows. A partition lost with its executor is rebuilt from ``facts``.
     """
     is_hot = find_hot_keys(facts, keys)
-    spread = keys if is_hot is None else [*keys, "_salt"]
-    placed = _salted(facts, is_hot).repartition(*spread).sortWithinPartitions(*spread).persist()
-    try:
+    placed = _salted(facts, is_hot)
+    with ExitStack() as cleanup:
+        if _estimated_bytes(facts) > _WORTH_CACHING_BYTES:
+            spread = keys if is_hot is None else [*keys, "_salt"]
+            placed = placed.repartition(*spread).sortWithinPartitions(*spread).persist()
+            cleanup.callback(placed.unpersist)
         yield partial(_join_salted, placed, keys=keys, is_hot=is_hot, how="inner")
-    finally:
-        placed.unpersist()
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, as ``explain("cost")`` shows it. It takes no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def _salts(rows: DataFrame) -> int:

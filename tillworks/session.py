@@ -28,18 +28,11 @@ def build_session(app_name: str, settings: Mapping[str, str] | None = None) -> S
     """Start a session. ``settings`` win over everything, and ``spark-submit`` over DEFAULTS."""
     builder = SparkSession.builder.appName(app_name)
     spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
-    set_if_unset(spark, DEFAULTS)
+    for name, value in DEFAULTS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
-def set_if_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
-    """Apply those settings that nobody has chosen a value for, and return their names."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
-    return unset
-
-
 def concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Iterable[Item]
 ) -> list[Result]:

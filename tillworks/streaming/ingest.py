@@ -116,25 +116,7 @@ def run_ingest_social(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_live_table(spark, data_dir, SOCIAL)
 
 
-def run_rejected_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream all topics and quarantine the messages that cannot be stored, with the reason."""
-    return replay(spark, data_dir, SCREENING).read(QUARANTINE)
-
-
 def _decode_for_storing(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
     """Decoded messages, of which only the rejected ones still carry their payload."""
     decoded = decode(on_topics(messages, feeds), feeds).drop("record_id")
     return decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
-
-
-def _rejects(messages: DataFrame) -> DataFrame:
-    decoded = decode(on_topics(messages, FEEDS), FEEDS)
-    return decoded.where(F.isnotnull("reason")).select(*QUARANTINE.columns)
-
-
-def _quarantine(change: Change, rejects: DataFrame) -> None:
-    change.append(QUARANTINE, rejects.hint("rebalance"))
-
-
-# Keeps only the quarantine, for watching what producers send without storing it.
-SCREENING = LiveJob(FEEDS, _rejects, _quarantine)

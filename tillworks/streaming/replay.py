@@ -21,7 +21,9 @@ BATCH_SIZE_SETTING = "spark.tillworks.replayBatchMessages"
 DEFAULT_BATCH_MESSAGES = 500_000_000
 MIN_BATCHES = 2
 
-_MIN_MESSAGES_PER_FILE = 5_000
+# A task is worth starting for this many messages, and should not get more than that many.
+_MIN_TASK_MESSAGES = 5_000
+_MAX_TASK_MESSAGES = 2_000_000
 
 
 def recorded_messages(spark: SparkSession, data_dir: str, feeds: Sequence[Feed]) -> DataFrame:
@@ -46,14 +48,18 @@ def replay_log(log: DataFrame, consumer: Callable[[DataFrame], DataStreamWriter]
     stops after each and resumes from its checkpoint, and so never sees a batch in part.
     """
     spark, path = log.sparkSession, new_folder(log.sparkSession, "replay")
-    batches = _write_batches(log, f"{path}/waiting")
+    messages, cuts = _plan_batches(log)
+    _write_batches(log, messages, cuts, f"{path}/waiting")
+    # Spark cannot merge state partitions that turn out small, so a short log starts with few.
+    partitions = min(_tasks(spark, messages), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
     Folder(spark, f"{path}/arrived").create()
     reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("recursiveFileLookup", True)
     writer, folder = consumer(reader.parquet(f"{path}/arrived")), Folder(spark, path)
-    for number in range(batches):
+    for number in range(len(cuts) + 1):
         if folder.has(f"waiting/batch={number}"):
             folder.move(f"waiting/batch={number}", f"arrived/{number}")
-        catch_up(spark, writer)
+        catch_up(spark, writer, partitions)
 
 
 def replay_job(log: DataFrame, job: LiveJob) -> Store:
@@ -68,25 +74,30 @@ def replay(spark: SparkSession, data_dir: str, job: LiveJob) -> Store:
     return replay_job(recorded_messages(spark, data_dir, job.feeds), job)
 
 
-def _write_batches(log: DataFrame, path: str) -> int:
-    """Write consecutive stretches of arrival time to numbered folders, and count the stretches."""
-    spark = log.sparkSession
-    limit = int(spark.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_MESSAGES)))
-    messages, cuts = _size_and_cuts(log, MIN_BATCHES)
-    if messages > MIN_BATCHES * limit:
-        _, cuts = _size_and_cuts(log, math.ceil(messages / limit))
-    batches = len(cuts) + 1
+def _plan_batches(log: DataFrame) -> tuple[int, list[datetime]]:
+    """The number of messages, and the arrival times that cut them into batches."""
+
+    def measure(parts: int) -> tuple[int, list[datetime]]:
+        quantiles = F.percentile_approx("arrived_at", [step / parts for step in range(1, parts)])
+        count, times = log.agg(F.count("*"), quantiles).first()
+        return count, sorted(set(times or []))
+
+    limit = int(log.sparkSession.conf.get(BATCH_SIZE_SETTING, str(DEFAULT_BATCH_MESSAGES)))
+    messages, cuts = measure(MIN_BATCHES)
+    needed = math.ceil(messages / limit)
+    return measure(needed) if needed > MIN_BATCHES else (messages, cuts)
+
+
+def _write_batches(log: DataFrame, messages: int, cuts: Sequence[datetime], path: str) -> None:
+    """Write the messages between each two cuts to a numbered folder, in a file per task."""
     before = [F.when(F.col("arrived_at") < time_literal(cut), n) for n, cut in enumerate(cuts)]
     numbered = log.withColumn("batch", F.coalesce(*before, F.lit(len(cuts))))
-    # Parsing dwarfs reading, so even a batch of few bytes gets a file for each core.
-    per_file = math.ceil(messages / batches / spark.sparkContext.defaultParallelism)
-    writer = numbered.write.partitionBy("batch")
-    writer.option("maxRecordsPerFile", max(per_file, _MIN_MESSAGES_PER_FILE)).parquet(path)
-    return batches
-
-
-def _size_and_cuts(log: DataFrame, parts: int) -> tuple[int, list[datetime]]:
-    """The number of messages, and the arrival times that cut them into about equal parts."""
-    quantiles = F.percentile_approx("arrived_at", [step / parts for step in range(1, parts)])
-    messages, cuts = log.agg(F.count("*"), quantiles).first()
-    return messages, sorted(set(cuts or []))
+    per_batch = math.ceil(messages / (len(cuts) + 1))
+    per_file = max(per_batch // _tasks(log.sparkSession, per_batch) + 1, _MIN_TASK_MESSAGES)
+    numbered.write.partitionBy("batch").option("maxRecordsPerFile", per_file).parquet(path)
+
+
+def _tasks(spark: SparkSession, messages: int) -> int:
+    """Parsing dwarfs reading, so messages are shared among the cores by number, not by bytes."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, messages // _MIN_TASK_MESSAGES + 1)
+    return max(worthwhile, math.ceil(messages / _MAX_TASK_MESSAGES))

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.schemas import Feed
-from tillworks.session import set_if_unset
 from tillworks.sources.store import Store
 from tillworks.sources.workspace import materialize_measured, temporary_steps
 
@@ -67,25 +66,39 @@ class LiveJob:
 
 
 def start(
-    spark: SparkSession, writer: DataStreamWriter, every: str | None = None
+    spark: SparkSession,
+    writer: DataStreamWriter,
+    every: str | None = None,
+    partitions: int | None = None,
 ) -> StreamingQuery:
-    """Start or resume a stream, at an interval such as ``"10 seconds"`` or until caught up."""
+    """Start or resume a stream, at an interval such as ``"10 seconds"`` or until caught up.
+
+    ``partitions`` is the number of its shuffle and state partitions, if not the session's.
+    """
+    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    if partitions:
+        settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _starting, _session_defaults(spark, _STATE_DEFAULTS):
+    with _starting, _settings_applied(spark, settings):
         return writer.trigger(**trigger).start()
 
 
-def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+def catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
     """Resume a stream, process all that has arrived, and stop."""
-    start(spark, writer).awaitTermination()
+    start(spark, writer, partitions=partitions).awaitTermination()
 
 
 @contextmanager
-def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
-    """Fill in unset options just while a stream starts, which is when it copies them."""
-    unset = set_if_unset(spark, defaults)
+def _settings_applied(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change the session's settings just while a stream starts, which is when it copies them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -69,6 +69,15 @@ FROM (SELECT unnest([{_TOPICS}]) AS topic) LEFT JOIN ({_MESSAGES}) USING (topic)
 GROUP BY topic
 """
 
+LIVE_TABLE_SUMMARY = "UNION ALL".join(
+    f"""
+    SELECT '{feed.name}' AS topic, count(*) AS stored_rows,
+        count(DISTINCT customer_id) AS customers, max(ingested_at) AS last_ingested_at
+    FROM ({_live(feed)})
+    """
+    for feed in FEEDS
+)
+
 ROUTE_COUNTS = f"""
 SELECT topic, CASE WHEN reason IS NULL THEN 'live_' || topic ELSE 'quarantine' END AS destination,
     reason, count(*) AS messages

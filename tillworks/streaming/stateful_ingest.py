@@ -1,0 +1,52 @@
+"""A consumer for live tables that have grown too large to be searched in every micro-batch.
+
+It stores the same rows as the one in :mod:`tillworks.streaming.ingest`, but looks keys up in
+Spark's state store, so a batch costs the same however long the stream has run. The price is that
+only its checkpoint knows which keys are taken: it must start on empty tables, which must not be
+backfilled. Bad messages are passed over; the screening job quarantines them.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tillworks.operators.keyed import stack
+from tillworks.schemas import FEEDS, Feed
+from tillworks.session import concurrently
+from tillworks.sources.store import Change
+from tillworks.streaming.messages import accepted, on_topics
+from tillworks.streaming.replay import replay
+from tillworks.streaming.runner import LiveJob
+from tillworks.streaming.state import first_arrivals
+
+
+def first_messages(messages: DataFrame) -> DataFrame:
+    """The first accepted message of each topic and key, with the fields of all live tables."""
+    fields = sorted({name for feed in FEEDS for name in feed.message_fields})
+    valid = accepted(messages, FEEDS).withColumn("ingested_at", F.col("arrived_at"))
+    return first_arrivals(valid, ["topic", "record_id"], [*fields, "ingested_at"])
+
+
+def append_to_live_tables(change: Change, firsts: DataFrame) -> None:
+    """Append each topic's new rows to its table, without reading what that holds."""
+
+    def append(feed: Feed) -> None:
+        change.append(feed.live, on_topics(firsts, [feed]).hint("rebalance"))
+
+    concurrently(change.spark, append, FEEDS)
+
+
+STATEFUL_CONSUMER = LiveJob(FEEDS, first_messages, append_to_live_tables)
+
+
+def run_ingest_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the four live tables without ever searching them, and describe what each holds."""
+    tables = replay(spark, data_dir, STATEFUL_CONSUMER).snapshot()
+    return stack(
+        tables.read(feed.live).agg(
+            F.lit(feed.name).alias("topic"),
+            F.count("*").alias("stored_rows"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        for feed in FEEDS
+    )
