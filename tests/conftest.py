@@ -27,8 +27,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:ReservedCodeCacheSize=768m",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "1000",
             "spark.sql.streaming.checkpointFileManagerClass": CHECKPOINT_MANAGER,
             "spark.sql.ui.explainMode": "simple",
             "spark.ui.showConsoleProgress": "false",

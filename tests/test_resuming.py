@@ -1,6 +1,7 @@
 """Batch jobs that are stopped, restarted and offered the same input twice."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
@@ -54,6 +55,12 @@ def test_a_refresh_resumes_at_the_stage_that_died_half_way(spark, tmp_path, uplo
     assert set((output / "clean").rglob("*.parquet")).isdisjoint(clean_files)
     assert refresh.describe_outputs(spark, str(output)).collect() == resumed
 
+    monkeypatch.setattr(refresh, "store_clean_feeds", Mock(side_effect=InterruptedError))
+    with pytest.raises(InterruptedError):
+        refresh.refresh_job(spark, data, str(uploads), str(output))
+    with pytest.raises(RuntimeError, match="not finished"):
+        refresh.describe_outputs(spark, str(output))
+
 
 def test_a_file_is_applied_once_across_a_failure_and_a_rerun(store, tmp_path, uploads):
     data = write_shop(

@@ -74,6 +74,16 @@ def test_merging_folders_keeps_tables_small_and_their_content_the_same(store, mo
     assert len(store.snapshot().locations(LOG)) == len(store.snapshot().locations(TOTALS)) == 2
 
 
+def test_an_upsert_right_after_a_merge_still_wins(store, monkeypatch):
+    monkeypatch.setattr(store_module, "FOLDERS_PER_MERGE", 2)
+    falling = (SimpleNamespace(hex=str(number)) for number in range(99, 9, -1))
+    monkeypatch.setattr(store_module, "uuid", SimpleNamespace(uuid4=lambda: next(falling)))
+    with store.change() as change:
+        for value in (1, 2, 3):
+            change.upsert(TOTALS, rows(store, ("a", value)))
+    assert content(store, TOTALS) == [("a", 3)]
+
+
 def test_only_folders_that_no_commit_needs_are_listed_as_unused(store):
     assert store.unused_folders() == []
     with store.change() as change:

@@ -54,7 +54,9 @@ def refresh_job(
     journal = Journal(spark, f"{output_dir}/journal")
     number, finished = journal.newest()
     if STAGES[-1] in finished:
-        finished = {}
+        # The earlier outputs stop counting as finished before the first of them is overwritten.
+        number, finished = number + 1, {}
+        journal.add(number, finished)
     for stage in STAGES:
         if stage not in finished:
             finished[stage] = work[stage]()

@@ -11,9 +11,16 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Fixed when the session starts. Noting each column's call site triples the time to build a plan.
+# Otherwise each start of a stream gets its own class loader, and compiles all its code afresh.
+SHARED_CODE = {"spark.sql.artifact.isolation.enabled": "false"}
+
+# These cannot be changed once the session runs.
 STARTUP_SETTINGS = {
+    **SHARED_CODE,
     "spark.ui.enabled": "false",
+    # A micro-batch can generate more than the 100 classes that Spark would keep for the next.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # Noting the call site of every column takes longer than building it.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

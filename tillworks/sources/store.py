@@ -7,6 +7,7 @@ work; a job that dies before the record is written simply does the step again. A
 writer at a time, and nothing in it is ever modified or removed.
 """
 
+import itertools
 import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -82,6 +83,7 @@ class Change(Snapshot):
         super().__init__(spark, root, record)
         self.number = number
         self.rows_written: dict[str, int] = {}
+        self._writes = itertools.count()
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows and return them as stored."""
@@ -138,8 +140,7 @@ class Change(Snapshot):
         self, table: Table, rows: DataFrame, supersedes: bool, generation: int
     ) -> tuple[dict, int]:
         # Versions sort in the order of writing; the random end keeps failed attempts apart.
-        written = self.rows_written.get(table.name, 0)
-        version = f"{self.number:010d}-{written:015d}-{uuid.uuid4().hex[:8]}"
+        version = f"{self.number:010d}-{next(self._writes):06d}-{uuid.uuid4().hex[:8]}"
         declared = [f"CAST(`{name}` AS {t}) AS `{name}`" for name, t in table.types.items()]
         counter = RowCounter(rows.selectExpr(*declared))
         counter.rows.write.partitionBy(*table.partition_by).parquet(self._path(table, version))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillworks.schemas import Feed
+from tillworks.session import SHARED_CODE
 from tillworks.sources.store import Store
 from tillworks.sources.workspace import materialize_measured, temporary_steps
 
@@ -69,23 +70,25 @@ def start(
     spark: SparkSession,
     writer: DataStreamWriter,
     every: str | None = None,
-    partitions: int | None = None,
+    settings: Mapping[str, str] | None = None,
 ) -> StreamingQuery:
     """Start or resume a stream, at an interval such as ``"10 seconds"`` or until caught up.
 
-    ``partitions`` is the number of its shuffle and state partitions, if not the session's.
+    ``settings`` hold for this stream alone.
     """
-    settings = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
-    if partitions:
-        settings["spark.sql.shuffle.partitions"] = str(partitions)
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with _starting, _settings_applied(spark, settings):
+    state = {name: spark.conf.get(name, value) for name, value in _STATE_DEFAULTS.items()}
+    with _starting, _settings_applied(spark, {**state, **(settings or {})}):
         return writer.trigger(**trigger).start()
 
 
 def catch_up(spark: SparkSession, writer: DataStreamWriter, partitions: int | None = None) -> None:
-    """Resume a stream, process all that has arrived, and stop."""
-    start(spark, writer, partitions=partitions).awaitTermination()
+    """Resume a stream, process all that has arrived, and stop.
+
+    ``partitions`` is the number of its state partitions, if not the session's.
+    """
+    settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+    start(spark, writer, settings=settings | SHARED_CODE).awaitTermination()
 
 
 @contextmanager
