@@ -56,13 +56,12 @@ def with_object(
         f"items array<{object_type}>, closed boolean, flawed string",
         _STRICT,
     )
-    if only_if is not None:
-        envelope = F.when(only_if, envelope)
+    wanted = ~_closes_envelope(text) if only_if is None else only_if & ~_closes_envelope(text)
     # An ill-typed field is reported as a flaw too, but then the text is still valid JSON.
     valid = f"{name}.flawed IS NULL OR json_object_keys({name}.flawed) IS NOT NULL"
     complete = F.expr(f"{name}.closed AND size({name}.items) = 1 AND ({valid})")
     only_item = F.explode_outer(F.when(complete, F.col(f"{name}.items")))
-    return rows.withColumn(name, envelope).withColumn(name, only_item)
+    return rows.withColumn(name, F.when(wanted, envelope)).withColumn(name, only_item)
 
 
 def may_not_be_text(values: Iterable[ColumnOrName]) -> Column:
@@ -90,3 +89,9 @@ def to_message(fields: Mapping[str, Column]) -> Column:
     """One-line JSON holding every field, null ones included."""
     record = F.struct(*[value.alias(name) for name, value in fields.items()])
     return F.to_json(record, {"ignoreNullFields": "false"})
+
+
+def _closes_envelope(text: str) -> Column:
+    """Whether a stray bracket after an object would end the envelope's list, hiding the rest."""
+    suspect = F.col(text).contains("]") & F.col(text).rlike(r"\}\s*\]")
+    return suspect & F.json_object_keys(F.concat(F.lit('{"item":'), text, F.lit("}"))).isNull()

@@ -51,8 +51,9 @@ def keep_once_per_horizon(change: Change, messages: DataFrame) -> None:
     survivors = thin(events, _RECORD, "arrived_at", HORIZON, ties=old_first)
     kept = change.append(KEPT_MESSAGES, survivors.where("is_new"))
 
+    # One row for each of the four topics.
     clocks = events.groupBy("topic").agg(F.max("arrived_at").alias("now"))
-    known = remembered.unionByName(kept).join(clocks, "topic")
+    known = remembered.unionByName(kept).join(F.broadcast(clocks), "topic")
     change.replace(REMEMBERED, known.where(F.col("arrived_at") + F.lit(HORIZON) >= F.col("now")))
 
 

@@ -85,17 +85,21 @@ def _any_null(feed: Feed) -> str:
 
 
 def _reason(feed: Feed) -> str:
-    """Why a message is rejected, from its typed fields and, if present, the fields as ``sent``."""
+    """Why a message is rejected, from its typed fields and, if present, the fields as ``sent``.
+
+    A field is null in ``sent`` if it is missing, or if it holds an object that repeats a name.
+    """
     fields = feed.message_fields
-    everything = ", ".join(f"sent.`{name}`" for name in fields)
+    unread = "sent IS NOT NULL AND " + _any(f"sent.`{name}` IS NULL" for name in fields)
+    absent = f"array_except(array({', '.join(map(repr, fields))}), json_object_keys(payload))"
     texts = ", ".join(f"sent.`{name}`" for name, t in fields.items() if t == "string")
     lost = ", ".join(f"nvl2(`{n}`, NULL, sent.`{n}`)" for n, t in fields.items() if t != "string")
     too_long = _any(f"length(`{name}`) > {limit}" for name, limit in feed.live.max_lengths.items())
     return f"""CASE
         WHEN unparsed THEN 'bad_json'
-        WHEN sent IS NOT NULL AND exists(array({everything}), v -> v IS NULL) THEN 'missing_field'
+        WHEN {unread} AND size({absent}) > 0 THEN 'missing_field'
         WHEN `timestamp` IS NULL THEN 'bad_time'
-        WHEN sent IS NOT NULL AND (
+        WHEN {unread} OR sent IS NOT NULL AND (
             exists(array({texts}), v -> schema_of_variant(v) NOT IN ('STRING', 'VOID'))
             OR exists(array({lost}), v -> v IS NOT NULL AND NOT is_variant_null(v))
         ) THEN 'bad_value'
