@@ -11,9 +11,9 @@ import pytest
 from tests.cases import JUDGED_OTHERWISE, STATED_IN_SQL
 from tests.comparing import assert_same_rows, run_sql
 from tests.shop import OddShop, write_shop
-from tillworks.cli import data_folder_jobs
 from tillworks.operators.skew import HOT_KEY_SETTING
 from tillworks.plans import reports
+from tillworks.registry import data_folder_jobs
 from tillworks.streaming import live_reports
 from tillworks.streaming.replay import BATCH_SIZE_SETTING
 

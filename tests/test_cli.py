@@ -7,8 +7,10 @@ from pathlib import Path
 import pytest
 
 from tests.shop import hit, order, post, review, write_shop, write_upload
-from tillworks import cli
+from tillworks import cli, registry
 from tillworks.schemas import REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS
+from tillworks.streaming.archive import read_archive
+from tillworks.streaming.screening import read_quarantine
 
 RECORDS = {
     WEBLOGS: [hit()],
@@ -36,7 +38,7 @@ def test_from_uploaded_files_to_reports_and_sql(command, tmp_path):
     command("clean --uploads ~/uploads --clean ~/clean")
     assert "C1" in command("profiles --clean ~/clean --output ~/out")
     command("marts --clean ~/clean --output ~/out")
-    for name in cli.MART_REPORTS:
+    for name in registry.MART_REPORTS:
         assert command(f"report {name} --output ~/out").count("\n|") == 2
 
     warehouse = "--database from_files --location ~/tables"
@@ -51,7 +53,7 @@ def test_from_uploaded_files_to_reports_and_sql(command, tmp_path):
 def test_from_publishing_to_live_reports_and_sql(command):
     command("publish --data ~/data --topics ~/topics")
     assert "stored_rows" in command("consume --topics ~/topics --store ~/live")
-    shown = {name: command(f"live-report {name} --store ~/live") for name in cli.LIVE_REPORTS}
+    shown = {name: command(f"live-report {name} --store ~/live") for name in registry.LIVE_REPORTS}
     assert "T2" in shown["transaction-feed"]
     assert "60000.5" in shown["category-revenue"]
     assert "100.0" in shown["sentiment-share"]
@@ -59,6 +61,26 @@ def test_from_publishing_to_live_reports_and_sql(command):
     assert "S1" in command(f"query 'SELECT session_id FROM live_weblogs' {warehouse}")
 
 
+def test_the_other_live_commands_follow_the_same_topics(spark, command, tmp_path):
+    command("refresh --data ~/data --uploads ~/uploads --output ~/out --stop-after profiles")
+    command("publish --data ~/data --topics ~/topics")
+    for job in ("archive", "screen", "stream dedup", "enrich --output ~/out"):
+        command(f"{job} --topics ~/topics --store ~/{job.split()[0]}")
+    assert read_archive(spark, f"{tmp_path}/archive").count() == 5
+    assert read_quarantine(spark, f"{tmp_path}/screen").isEmpty()
+    assert command("show dedup --store ~/stream").count("\n|") == 1 + 5
+    command("show enriched-orders --store ~/enrich --save ~/enriched")
+    assert spark.read.parquet(f"{tmp_path}/enriched").where("high_value").count() == 2
+    assert command("unused --store ~/stream") == ""
+
+
+def test_an_update_applies_the_history_and_each_upload_once(spark, command, tmp_path):
+    for _ in range(2):
+        command("update daily-sales --data ~/data --uploads ~/uploads --store ~/sales")
+    command("show daily-sales --store ~/sales --save ~/result")
+    assert spark.read.parquet(f"{tmp_path}/result").first().total_orders == 4
+
+
 def test_a_late_consumer_is_completed_by_a_backfill(command):
     command("refresh --data ~/data --uploads ~/uploads --output ~/out --stop-after clean")
     command("publish --data ~/data --topics ~/topics")
@@ -92,5 +114,5 @@ def test_only_models_take_a_cut_off(command):
 def test_the_guide_lists_every_job_under_its_module():
     guide = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
     listed = re.findall(r"^\| `(\w+)` \| `([\w.]+)` \|", guide, re.MULTILINE)
-    jobs = cli.data_folder_jobs().items()
+    jobs = registry.data_folder_jobs().items()
     assert dict(listed) == {name: job.__module__.removeprefix("tillworks.") for name, job in jobs}

@@ -140,6 +140,15 @@ def test_a_join_to_cached_facts_is_a_plain_join_each_time(spark, any_skew, monke
             assert Counter(join(lookup).collect()) == Counter(facts.join(lookup, "key").collect())
 
 
+def test_fewer_partitions_half_way_through_a_loop_lose_no_salted_rows(spark):
+    session = spark.newSession()
+    session.conf.set(skew.HOT_KEY_SETTING, "5")
+    facts = frame(session, COLUMNS, [{"id": number, "key": "hot"} for number in range(100)])
+    with repeated_join(facts, ["key"]) as join:
+        session.conf.set("spark.sql.shuffle.partitions", "1")
+        assert join(frame(session, {"key": "string"}, [{"key": "hot"}])).count() == 100
+
+
 def test_a_million_copies_of_one_row_are_spread_over_the_tasks(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.adaptive.enabled", "false")

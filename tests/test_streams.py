@@ -106,6 +106,14 @@ def test_sparks_state_and_the_store_stay_in_step_across_a_death(broker, store, m
     assert content(store, orders.LATE_ORDERS, "transaction_id") == [("late",)]
 
 
+def test_a_batch_of_only_other_topics_is_passed_over(broker, store):
+    for feed, record in ((WEBLOGS, hit()), (SOCIAL, post())):
+        broker.send(feed, record)
+        broker.run(ingest.consumer([SOCIAL]), store)
+    assert content(store, SOCIAL.live, "post_id") == [("O1",)]
+    assert store.read(WEBLOGS.live).isEmpty()
+
+
 def test_both_consumers_store_the_same_rows(spark):
     log = frame(spark, MESSAGE_COLUMNS, OddShop(seed=4).messages(100))
     searched, stateful = (replay_job(log, job) for job in (ingest.consumer(), STATEFUL_CONSUMER))

@@ -1,10 +1,8 @@
 """Run the shop's batch jobs, live jobs and reports from the command line."""
 
 import argparse
-import importlib
 import inspect
 import logging
-import pkgutil
 import signal
 import threading
 from collections.abc import Callable, Sequence
@@ -15,35 +13,27 @@ from pyspark.sql.streaming import DataStreamWriter
 
 import tillworks
 from tillworks import schemas
-from tillworks.plans import reports
 from tillworks.plans.backfill import backfill_orders
 from tillworks.plans.cleaning import cleaning_job, read_clean
-from tillworks.plans.daily_sales import RESTATED_SALES
-from tillworks.plans.incremental_profiles import INCREMENTAL_PROFILES
 from tillworks.plans.marts import marts_job, read_mart
 from tillworks.plans.profiles import profile_job, read_profiles
 from tillworks.plans.refresh import STAGES, refresh_job
 from tillworks.plans.warehouse import Warehouse, load_job
-from tillworks.plans.weblog_lake import GROWING_LAKE
+from tillworks.registry import (
+    INCREMENTAL_JOBS,
+    LIVE_JOBS,
+    LIVE_REPORTS,
+    MART_REPORTS,
+    STORED_RESULTS,
+    data_folder_jobs,
+)
 from tillworks.session import build_session
 from tillworks.sources.exports import merge_export
 from tillworks.sources.store import Store
 from tillworks.sources.tables import raw_feed
 from tillworks.sources.topics import FolderTopics, KafkaTopics
 from tillworks.sources.workspace import temporary_steps
-from tillworks.streaming import (
-    checkouts,
-    dedup,
-    hashtags,
-    ingest,
-    live_profiles,
-    live_reports,
-    monitoring,
-    orders,
-    stateful_ingest,
-    subscription,
-    traffic,
-)
+from tillworks.streaming import ingest, orders, subscription
 from tillworks.streaming.archive import archive_writer
 from tillworks.streaming.landing import cleaning_writer
 from tillworks.streaming.publish import publish_job
@@ -52,45 +42,6 @@ from tillworks.streaming.screening import quarantine_writer
 
 log = logging.getLogger(__name__)
 
-MART_REPORTS = {
-    "top-customers": (reports.top_customers, schemas.DIM_CUSTOMERS),
-    "top-spenders": (reports.top_spenders, schemas.DIM_CUSTOMERS),
-    "high-value-customers": (reports.high_value_customers, schemas.DIM_CUSTOMERS),
-    "engaged-customers": (reports.engaged_customers, schemas.DIM_CUSTOMERS),
-    "category-revenue": (reports.category_revenue, schemas.FACT_SALES_BY_CATEGORY),
-    "top-products": (reports.top_products, schemas.FACT_PRODUCT_PERFORMANCE),
-    "payment-share": (reports.payment_share, schemas.DIM_PAYMENT_METHODS),
-    "device-share": (reports.device_share, schemas.DIM_TRAFFIC_BY_DEVICE),
-}
-
-LIVE_REPORTS = {
-    "transaction-feed": (live_reports.live_transaction_feed, schemas.TRANSACTIONS.live),
-    "category-revenue": (live_reports.live_category_revenue, schemas.TRANSACTIONS.live),
-    "sentiment-share": (live_reports.live_sentiment_share, schemas.SOCIAL.live),
-}
-
-INCREMENTAL_JOBS = {
-    "profiles": INCREMENTAL_PROFILES,
-    "daily-sales": RESTATED_SALES,
-    "weblog-lake": GROWING_LAKE,
-}
-
-LIVE_JOBS = {
-    "live-tables": stateful_ingest.STATEFUL_CONSUMER,
-    "positions": subscription.TRACKING,
-    "routes": monitoring.ROUTING,
-    "intake": monitoring.INTAKE,
-    "dedup": dedup.ONCE_FOR_EVER,
-    "dedup-hourly": dedup.ONCE_PER_HORIZON,
-    "profiles": live_profiles.LIVE_PROFILES,
-    "order-status": orders.NEWEST_STATUS,
-    "hourly-revenue": orders.HOURLY_REVENUE,
-    "sessions": traffic.LIVE_SESSIONS,
-    "error-alerts": traffic.ERROR_ALERTS,
-    "checkouts": checkouts.CHECKOUT_MATCHING,
-    "hashtags": hashtags.TRENDING_HASHTAGS,
-}
-
 _FOLDERS = {
     "data": "folder of raw Parquet tables",
     "uploads": "folder of uploaded files, with one subfolder per feed",
@@ -215,6 +166,11 @@ def live_report(spark: SparkSession, args: Arguments) -> None:
     _deliver(answer(Store(spark, args.store).read(table)), args)
 
 
+def show(spark: SparkSession, args: Arguments) -> None:
+    """Show what an incremental or live job has committed to its store, also while it runs."""
+    _deliver(STORED_RESULTS[args.name](Store(spark, args.store)), args)
+
+
 def unused(spark: SparkSession, args: Arguments) -> None:
     """List the folders that a job's store no longer needs, for a retention job to remove."""
     for folder in Store(spark, args.store).unused_folders():
@@ -229,17 +185,6 @@ def run(spark: SparkSession, args: Arguments) -> None:
     _deliver(job(spark, args.data, **options), args)
 
 
-def data_folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The library's ``run_<name>(spark, data_dir)`` functions by name."""
-    modules = pkgutil.walk_packages(tillworks.__path__, f"{tillworks.__name__}.")
-    return {
-        name.removeprefix("run_"): function
-        for module in modules
-        for name, function in inspect.getmembers(importlib.import_module(module.name))
-        if name.startswith("run_")
-    }
-
-
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Run one command, remove the working folders that it made, and return its exit status."""
     args = _parser().parse_args(argv)
@@ -315,6 +260,7 @@ def _parser() -> argparse.ArgumentParser:
     add(screen, "store", parents=[live])
     add(backfill, "clean", "store")
     add(live_report, "store", names=list(LIVE_REPORTS), parents=[result])
+    add(show, "store", names=list(STORED_RESULTS), parents=[result])
     add(unused, "store")
     add(run, "data", names=sorted(data_folder_jobs()), parents=[result]).add_argument(
         "--cutoff", type=datetime.fromisoformat, metavar="DAY", help="first day a model predicts"

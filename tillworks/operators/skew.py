@@ -5,7 +5,6 @@ Whether a key counts as hot only decides how its rows are spread, never what is
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
-from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,7 +67,7 @@ def join_spread(
     how: str = "inner",
 ) -> DataFrame:
     """:func:`salted_join` for hot keys that are already known."""
-    return _join_salted(_salted(facts, is_hot), lookup, keys, is_hot, how)
+    return _SaltedFacts(facts, keys, is_hot).join(lookup, how)
 
 
 @contextmanager
@@ -80,42 +79,42 @@ def repeated_join(
     Large facts are shuffled and sorted once and cached until the block ends, so each step moves
     only its lookup rows. A partition lost with its executor is rebuilt from ``facts``.
     """
-    is_hot = find_hot_keys(facts, keys)
-    placed = _salted(facts, is_hot)
+    salted = _SaltedFacts(facts, keys, find_hot_keys(facts, keys))
     with ExitStack() as cleanup:
         if _estimated_bytes(facts) > _WORTH_CACHING_BYTES:
-            spread = keys if is_hot is None else [*keys, "_salt"]
-            placed = placed.repartition(*spread).sortWithinPartitions(*spread).persist()
+            placed = salted.rows.repartition(*salted.on).sortWithinPartitions(*salted.on)
+            salted.rows = placed.persist()
             cleanup.callback(placed.unpersist)
-        yield partial(_join_salted, placed, keys=keys, is_hot=is_hot, how="inner")
+        yield salted.join
 
 
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, as ``explain("cost")`` shows it. It takes no job."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-
-
-def _salts(rows: DataFrame) -> int:
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+class _SaltedFacts:
+    """Facts made ready for a join, ``on`` their keys and, if any of those is hot, a salt.
 
+    The salt parts copies too, but does not depend on row order, so a retried task repeats it.
+    """
 
-def _salted(facts: DataFrame, is_hot: Column | None) -> DataFrame:
-    """The salt parts copies too, but does not depend on row order, so a retried task repeats it."""
-    if is_hot is None:
-        return facts
-    salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), _salts(facts))
-    return facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+    def __init__(self, facts: DataFrame, keys: Sequence[str], is_hot: Column | None):
+        self.rows, self.on = facts, list(keys)
+        self._keys, self._is_hot = list(keys), is_hot
+        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        self._salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
+        if is_hot is not None:
+            salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), self._salts)
+            self.rows = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+            self.on.append("_salt")
+
+    def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
+        """The facts with their lookup rows."""
+        # Equal values of different types hash apart, so the sides would disagree on what is hot.
+        if self.rows.select(*self._keys).dtypes != lookup.select(*self._keys).dtypes:
+            raise TypeError(f"Both sides of a salted join need the same types for {self._keys}")
+        if self._is_hot is not None:
+            salts = F.sequence(F.lit(0), F.when(self._is_hot, self._salts - 1).otherwise(0))
+            lookup = lookup.withColumn("_salt", F.explode(salts))
+        return self.rows.join(lookup, self.on, how).drop("_salt")
 
 
-def _join_salted(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], is_hot: Column | None, how: str
-) -> DataFrame:
-    # Equal values of different types hash apart, so the sides would disagree on what is hot.
-    if facts.select(*keys).dtypes != lookup.select(*keys).dtypes:
-        raise TypeError(f"Both sides of a salted join need the same types for {list(keys)}")
-    if is_hot is None:
-        return facts.join(lookup, list(keys), how)
-    salts = F.sequence(F.lit(0), F.when(is_hot, _salts(facts) - 1).otherwise(0))
-    repeated = lookup.withColumn("_salt", F.explode(salts))
-    return facts.join(repeated, [*keys, "_salt"], how).drop("_salt")
+def _estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, as ``explain("cost")`` shows it. It takes no job."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

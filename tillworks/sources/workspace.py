@@ -6,7 +6,7 @@ import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 from functools import cache
 
@@ -25,10 +25,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_step_folder.get() or _workspace(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """A new folder in the shared workspace, which is removed again when the block ends."""
+    return Folder(spark, _workspace(spark)).temporary_child()
+
+
 @contextmanager
 def temporary_steps(spark: SparkSession) -> Iterator[None]:
     """Keep the working folders of a block only until it ends, as an endless stream must."""
-    with Folder(spark, _workspace(spark)).temporary_child() as folder:
+    with temporary_folder(spark) as folder:
         outer = _step_folder.set(folder)
         try:
             yield

@@ -50,16 +50,15 @@ def store_batch(
     change: Change, decoded: DataFrame, accepted: Mapping[str, int], rejected: Mapping[str, int]
 ) -> None:
     """Route a micro-batch to the live tables and the quarantine, and add its counts per topic."""
-
-    def store(table: Table) -> None:
-        if table is QUARANTINE:
-            change.append(table, decoded.where(F.isnotnull("reason")).hint("rebalance"))
-        else:
-            firsts = live_rows(decoded.where(F.isnull("reason")), feeds[table])
-            change.append(table, absent_from(firsts, change.read(table), table.key))
-
-    feeds = {feed.live: feed for feed in FEEDS if accepted.get(feed.name)}
-    concurrently(change.spark, store, [*feeds, QUARANTINE] if any(rejected.values()) else feeds)
+    valid = decoded.where(F.isnull("reason"))
+    additions = {
+        feed.live: absent_from(live_rows(valid, feed), change.read(feed.live), feed.live.key)
+        for feed in FEEDS
+        if accepted.get(feed.name)
+    }
+    if any(rejected.values()):
+        additions[QUARANTINE] = decoded.where(F.isnotnull("reason")).hint("rebalance")
+    concurrently(change.spark, lambda addition: change.append(*addition), additions.items())
 
     for name, counts in (("accepted", accepted), ("rejected", rejected)):
         change.notes[name] = dict(Counter(change.notes.get(name)) + Counter(counts))

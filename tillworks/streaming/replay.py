@@ -13,7 +13,7 @@ from tillworks.schemas import Feed, ddl
 from tillworks.sources.folders import Folder
 from tillworks.sources.store import Store
 from tillworks.sources.tables import MESSAGE_COLUMNS, message_log
-from tillworks.sources.workspace import new_folder
+from tillworks.sources.workspace import new_folder, temporary_folder
 from tillworks.streaming.messages import on_topics
 from tillworks.streaming.runner import LiveJob, catch_up
 
@@ -47,19 +47,19 @@ def replay_log(log: DataFrame, consumer: Callable[[DataFrame], DataStreamWriter]
     out as a folder per batch, and these are moved into the stream's view in turn. The consumer
     stops after each and resumes from its checkpoint, and so never sees a batch in part.
     """
-    spark, path = log.sparkSession, new_folder(log.sparkSession, "replay")
+    spark = log.sparkSession
     messages, cuts = _plan_batches(log)
-    _write_batches(log, messages, cuts, f"{path}/waiting")
     # Spark cannot merge state partitions that turn out small, so a short log starts with few.
     partitions = min(_tasks(spark, messages), int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-    Folder(spark, f"{path}/arrived").create()
     reader = spark.readStream.schema(ddl(MESSAGE_COLUMNS)).option("recursiveFileLookup", True)
-    writer, folder = consumer(reader.parquet(f"{path}/arrived")), Folder(spark, path)
-    for number in range(len(cuts) + 1):
-        if folder.has(f"waiting/batch={number}"):
-            folder.move(f"waiting/batch={number}", f"arrived/{number}")
-        catch_up(spark, writer, partitions)
+    with temporary_folder(spark) as path:
+        _write_batches(log, messages, cuts, f"{path}/waiting")
+        Folder(spark, f"{path}/arrived").create()
+        writer, folder = consumer(reader.parquet(f"{path}/arrived")), Folder(spark, path)
+        for number in range(len(cuts) + 1):
+            if folder.has(f"waiting/batch={number}"):
+                folder.move(f"waiting/batch={number}", f"arrived/{number}")
+            catch_up(spark, writer, partitions)
 
 
 def replay_job(log: DataFrame, job: LiveJob) -> Store:
