@@ -8,8 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-import tillworks
-from tillworks import schemas
+from tillworks import analytics, models, plans, schemas, streaming
 from tillworks.plans import reports
 from tillworks.plans.daily_sales import RESTATED_SALES, daily_sales
 from tillworks.plans.incremental_profiles import INCREMENTAL_PROFILES, current_profiles
@@ -89,11 +88,11 @@ STORED_RESULTS: dict[str, Callable[[Store], DataFrame]] = {
 
 
 def data_folder_jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The library's ``run_<name>(spark, data_dir)`` functions by name."""
-    modules = pkgutil.walk_packages(tillworks.__path__, f"{tillworks.__name__}.")
+    """The shop's ``run_<name>(spark, data_dir)`` functions by name."""
     return {
         name.removeprefix("run_"): function
-        for module in modules
+        for package in (analytics, models, plans, streaming)
+        for module in pkgutil.iter_modules(package.__path__, f"{package.__name__}.")
         for name, function in inspect.getmembers(importlib.import_module(module.name))
         if name.startswith("run_")
     }
