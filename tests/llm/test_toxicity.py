@@ -15,7 +15,7 @@ from tillworks.llm.lexicon import Lexicon, learn_lexicon
 from tillworks.llm.toxicity import drop_toxic, score_toxicity
 
 LABELS = "doc_id bigint, toxic int"
-LEXICON = Lexicon({"nitwit": 0.95, "dunce": 0.9, "oaf": 0.8}, harmless=frozenset({"dance"}))
+LEXICON = Lexicon({"nitwit": 1_000, "dunce": 800, "oaf": 200}, spellings={"dance": 0})
 
 
 def edit_distance(left, right):
@@ -74,8 +74,8 @@ def test_terms_are_learned_but_not_their_look_alikes_nor_the_words_of_near_copie
     labels = [(i, int(i < 30 or i >= 300)) for i in range(320)] + [(None, 1), (40, None), (999, 1)]
     lexicon = learn_lexicon(numbered(spark, map(" ".join, texts)), table(spark, labels, LABELS))
     assert set(lexicon.terms) == {"blorf", "zwackel", "quux"}
-    assert "blorg" in lexicon.harmless
-    assert lexicon.strength("blorf", 1) < 0.5 < lexicon.strength("zwackel", 1)
+    asked = numbered(spark, ["blorg " * 9, " ".join(copied), "quux", "zwakel bl0rf"])
+    assert sorted(row.doc_id for row in drop_toxic(asked, lexicon).collect()) == [0, 1]
 
 
 def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, large_shop, tmp_path):
@@ -93,9 +93,9 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, large_shop, tm
 
 
 def test_odd_rows(spark):
-    docs, lexicon = odd_table(spark), Lexicon({"twice": 1.0, "istanbul": 1.0})
+    docs, lexicon = odd_table(spark), Lexicon({"twice": 999, "istanbul": 999})
     scored = score_toxicity(docs, lexicon).collect()
-    assert sorted(row.doc_id for row in scored if row.score) == [-7, 5, 5]
+    assert sorted(row.doc_id for row in scored if row.score > 0.01) == [-7, 5, 5]
     assert len(scored) == docs.count() and extras_are_intact(scored, ["score", "matches"])
     kept = drop_toxic(docs, lexicon).collect()
     assert len(kept) == len(scored) - 3 and extras_are_intact(kept)

@@ -1,12 +1,17 @@
-"""A lexicon of abusive terms, and learning one from labelled documents."""
+"""A lexicon of abusive terms, and learning one from labelled documents.
+
+An abusive text is taken to be an ordinary one with a few terms added. So a word's evidence is how
+often abuse adds it, against how often it turns up anyway in a text of that length.
+"""
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import Kernel, chunks, strings, text_function
@@ -14,31 +19,49 @@ from tillworks.llm.frames import scratch_steps
 from tillworks.llm.fuzzy import LexiconAutomaton, Words
 from tillworks.sources.workspace import materialize_counted, materialize_measured
 
-# The part of a term's strength that is left after 0, 1 and 2 edits, where labels say nothing else.
-EDIT_DISCOUNTS = (1.0, 0.7, 0.4)
+# How often a term is written with 0, 1 and 2 edits, for each time that it is spelled right.
+MISSPELLING_RATES = (1.0, 0.2, 0.05)
 
 # Forms of one word pool their evidence under their first letters.
 _STEM_LENGTHS = (4, 6)
 
 _MIN_DOCUMENTS = 3
-_MIN_STRENGTH = 0.75
 _NOMINATIONS = 3
 
+# A stem is a candidate if it is in this many times as large a share of the abusive texts.
+_MIN_LIFT = 10
+
+# A spelling that no clean example has is taken to be in this many of them.
+_UNSEEN = 0.5
+
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Lower-case terms, each with the probability that using it makes a text abusive.
+    """Lower-case terms, each with the factor by which a use raises the ``prior_odds`` of abuse.
 
-    ``misspelled`` overrides that strength for a term at a number of edits, and ``harmless`` are
-    ordinary words that merely look like a term.
+    The factors hold for texts of ``typical_length`` code points, or without one for all texts.
+    They are overridden by ``misspelled`` for a term at a number of edits, and by ``spellings``
+    for single words, such as ordinary ones that merely look like a term.
     """
 
     terms: Mapping[str, float]
     misspelled: Mapping[tuple[str, int], float] = field(default_factory=dict)
-    harmless: frozenset[str] = frozenset()
+    spellings: Mapping[str, float] = field(default_factory=dict)
+    prior_odds: float = 0.01
+    typical_length: float | None = None
+
+    def evidence(self, spelling: str, term: str, edits: int, text_length: int) -> float:
+        """What one match adds to the log odds."""
+        usual = self.misspelled.get((term, edits), self.terms[term] * MISSPELLING_RATES[edits])
+        dilution = max(text_length / self.typical_length, 1) if self.typical_length else 1
+        return math.log1p(self.spellings.get(spelling, usual) / dilution)
+
 
-    def strength(self, term: str, edits: int) -> float:
-        return self.misspelled.get((term, edits), self.terms[term] * EDIT_DISCOUNTS[edits])
+class _Sample(NamedTuple):
+    toxic: int
+    clean: int
+    typical_length: float
+    label_odds: float
 
 
 def learn_lexicon(
@@ -47,47 +70,37 @@ def learn_lexicon(
     """Learn from the ``doc_id, text`` rows that ``doc_id, toxic`` labels mark as 0 or 1.
 
     The model is fitted on at most ``rows_per_class`` labelled rows of each class, and holds at
-    most ``max_words`` terms and as many harmless words. Equal texts count once. Null ids, texts
-    and labels teach nothing, and without both classes the lexicon is empty.
+    most ``max_words`` terms and spellings. Equal texts count once. Null ids, texts and labels
+    teach nothing, and without both classes the lexicon is empty.
     """
     labels = labels.where(F.isnotnull("doc_id")).select("doc_id", "toxic")
     clean, toxic = (
         labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(rows_per_class)
         for label in (0, 1)
     )
-    sample = docs.select("doc_id", "text").dropna().join(F.broadcast(clean.union(toxic)), "doc_id")
+    drawn = docs.select("doc_id", "text").dropna().join(F.broadcast(clean.union(toxic)), "doc_id")
     with scratch_steps(docs.sparkSession):
-        examples, counted = materialize_measured(
-            sample.select("text", (F.col("toxic") == 1).alias("toxic")).distinct(),
+        examples, measured = materialize_measured(
+            drawn.select("text", (F.col("toxic") == 1).alias("toxic")).distinct(),
             toxic=F.count_if("toxic"),
-            rows=F.count("*"),
+            clean=F.count_if(~F.col("toxic")),
+            typical_length=F.avg(F.length("text")),
         )
-        if not 0 < counted["toxic"] < counted["rows"]:
+        if not (measured["toxic"] and measured["clean"]):
             return Lexicon({})
-        clean_share = 1 - counted["toxic"] / counted["rows"]
-        stems = _telling_stems(examples, clean_share, max_words)
-        lexicon = Lexicon(_nominated_terms(examples.where("toxic"), stems, max_words))
-        return _with_look_alikes(lexicon, examples, clean_share, max_words)
+        odds = labels.selectExpr("count_if(toxic = 1) / count_if(toxic = 0)").first()[0]
+        sample = _Sample(**measured, label_odds=odds)
+        stems = _telling_stems(examples, sample, max_words)
+        terms = _nominated_terms(examples.where("toxic"), stems, max_words)
+        return _weigh(_near_spellings(examples, terms, max_words), sample)
 
 
 def _stems(word: str) -> list[str]:
     return [f"{word} ", *(word[:length] for length in _STEM_LENGTHS if len(word) >= length)]
 
 
-def _strength(
-    clean: Column | float, total: Column | float, clean_share: float, prior: float
-) -> Column | float:
-    """The share of the clean documents expected among ``total`` that are missing.
-
-    The prior weighs as much as one such document.
-    """
-    return 1 - (clean + 1 - prior) / (total * clean_share + 1)
-
-
-def _telling_stems(
-    examples: DataFrame, clean_share: float, limit: int
-) -> dict[str, tuple[float, float]]:
-    """Evidence and strength of the stems that lean to abuse more than chance would allow any."""
+def _telling_stems(examples: DataFrame, sample: _Sample, limit: int) -> dict[str, float]:
+    """The stems that lean to abuse more than chance would allow any, with their evidence."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -109,49 +122,43 @@ def _telling_stems(
         .agg(F.sum(total).alias("total"), F.sum(toxic).alias("toxic"))
         .where(total >= _MIN_DOCUMENTS)
     )
+    overall_share = total / (sample.toxic + sample.clean)
     log_likelihood_ratio = sum(
-        F.zeroifnull(seen * F.log(seen / (total * share)))
-        for seen, share in ((toxic, 1 - clean_share), (total - toxic, clean_share))
+        F.zeroifnull(seen * F.log(seen / among / overall_share))
+        for seen, among in ((toxic, sample.toxic), (total - toxic, sample.clean))
+    )
+    telling = (
+        counts.where(toxic / sample.toxic >= _MIN_LIFT * (total - toxic) / sample.clean)
+        .select("stem", log_likelihood_ratio.alias("evidence"))
+        .where(F.col("evidence") >= math.log(tested + 1))
     )
-    telling = counts.select(
-        "stem",
-        log_likelihood_ratio.alias("evidence"),
-        _strength(total - toxic, total, clean_share, 0.5).alias("strength"),
-    ).where((F.col("evidence") >= math.log(tested + 1)) & (F.col("strength") >= _MIN_STRENGTH))
-    strongest = telling.orderBy(F.desc("evidence"), "stem").take(limit)
-    return {row.stem: (row.evidence, row.strength) for row in strongest}
-
-
-def _nominated_terms(
-    toxic: DataFrame, stems: Mapping[str, tuple[float, float]], limit: int
-) -> dict[str, float]:
+    return dict(telling.orderBy(F.desc("evidence"), "stem").take(limit))
+
+
+def _nominated_terms(toxic: DataFrame, stems: Mapping[str, float], limit: int) -> list[str]:
     """Let each abusive text name only the few words that explain it best.
 
     The other words of a text with many near copies lean to abuse too, but explain nothing more.
     """
 
-    def nominate(words: set[str]) -> list[tuple[str, float]]:
-        found = sorted((*stems[s], word) for word in words for s in _stems(word) if s in stems)
-        best = {word: (evidence, word, strength) for evidence, strength, word in found}
-        return [entry[1:] for entry in sorted(best.values())[-_NOMINATIONS:]]
+    def nominate(words: set[str]) -> list[str]:
+        rated = sorted((max(stems.get(stem, 0) for stem in _stems(word)), word) for word in words)
+        return [word for evidence, word in rated[-_NOMINATIONS:] if evidence]
 
     def kernel(texts: pa.Array) -> pa.Array:
-        entry = pa.struct([("term", pa.string()), ("strength", pa.float64())])
-        return pa.array(map(nominate, Words(strings(texts)).vocabularies()), pa.list_(entry))
+        return pa.array(map(nominate, Words(strings(texts)).vocabularies()), pa.list_(pa.string()))
 
-    nominations = text_function(lambda: kernel, "array<struct<term: string, strength: double>>")
-    votes = toxic.select(F.inline(nominations("text"))).groupBy("term", "strength").count()
-    return {row.term: row.strength for row in votes.orderBy(F.desc("count"), "term").take(limit)}
+    nominations = text_function(lambda: kernel, "array<string>")
+    votes = toxic.select(F.explode(nominations("text")).alias("term")).groupBy("term").count()
+    return [row.term for row in votes.orderBy(F.desc("count"), "term").take(limit)]
 
 
-def _with_look_alikes(
-    lexicon: Lexicon, examples: DataFrame, clean_share: float, limit: int
-) -> Lexicon:
-    """Learn which near spellings are ordinary words, and distrust the terms that have many."""
+def _near_spellings(examples: DataFrame, terms: Sequence[str], limit: int) -> list[Row]:
+    """``spelling, term, edits, toxic, clean``: in how many examples each matching word is."""
 
     def new_kernel() -> Kernel:
-        automaton = LexiconAutomaton(list(lexicon.terms))
-        entry = pa.struct([("spelling", pa.string()), ("term", pa.string()), ("edits", pa.int32())])
+        automaton = LexiconAutomaton(terms)
+        entry = pa.struct({"spelling": pa.string(), "term": pa.string(), "edits": pa.int32()})
 
         def kernel(texts: pa.Array) -> pa.Array:
             words = Words(strings(texts))
@@ -163,21 +170,36 @@ def _with_look_alikes(
         return kernel
 
     matches = text_function(new_kernel, "array<struct<spelling: string, term: string, edits: int>>")
-    spellings = (
+    return (
         examples.select("toxic", F.inline(matches("text")))
-        .where("edits > 0")
         .groupBy("spelling", "term", "edits")
-        .agg(F.count("*").alias("total"), F.count_if(~F.col("toxic")).alias("clean"))
-        .orderBy(F.desc("total"), "spelling")
+        .agg(F.count_if("toxic").alias("toxic"), F.count_if(~F.col("toxic")).alias("clean"))
+        .orderBy(F.desc(F.col("toxic") + F.col("clean")), "spelling")
         .take(limit)
     )
-    tolerated = (1 - _MIN_STRENGTH) * clean_share
-    harmless = {row.spelling for row in spellings if row.clean >= tolerated * row.total}
-    neighbours = defaultdict(list)
-    for spelling in spellings:
-        neighbours[spelling.term, spelling.edits].append(spelling.spelling in harmless)
-    misspelled = {
-        key: max(0.0, _strength(sum(flags), len(flags), clean_share, lexicon.strength(*key)))
-        for key, flags in neighbours.items()
-    }
-    return Lexicon(lexicon.terms, misspelled, frozenset(harmless))
+
+
+def _weigh(found: Sequence[Row], sample: _Sample) -> Lexicon:
+    def added(row: Row) -> float:
+        """Uses per abusive text beyond chance, not counting the one that drew our attention."""
+        return max((row.toxic - 1) / sample.toxic - row.clean / sample.clean, 0.0)
+
+    def factor(uses_added: float, clean_examples: int) -> float:
+        return uses_added * sample.clean / (clean_examples + _UNSEEN)
+
+    terms = {row.term: row for row in found if not row.edits and added(row)}
+    near = [row for row in found if row.edits and row.term in terms]
+
+    def misspellings(term: str, edits: int) -> float:
+        return added(terms[term]) * MISSPELLING_RATES[edits]
+
+    # Look-alikes that were seen just once tell how often a new one will turn up.
+    novel = Counter((row.term, row.edits) for row in near if (row.toxic, row.clean) == (0, 1))
+    without_terms = max(math.exp(-sum(map(added, terms.values()))), 1 / sample.toxic)
+    return Lexicon(
+        terms={term: factor(added(row), row.clean) for term, row in terms.items()},
+        misspelled={key: factor(misspellings(*key), count) for key, count in novel.items()},
+        spellings={row.spelling: factor(added(row), row.clean) for row in near if row.clean},
+        prior_odds=min(sample.label_odds * without_terms, 0.5),
+        typical_length=sample.typical_length,
+    )

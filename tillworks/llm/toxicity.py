@@ -1,14 +1,16 @@
 """Toxicity scores from lexicon matches, exact or misspelled, weighed by the words around them.
 
 A term that is quoted or talked about counts for little, and one aimed at the reader for more.
-Each distinct term of a text is an independent chance that the text is abusive.
+The two heaviest uses of each term are added to the log odds that the text is abusive.
 
-Odd input: a null or empty text scores 0. Every row is scored on its own, from its whole text and
-nothing else, so ids may be null or repeated. An empty table gives an empty result.
+Odd input: a null or empty text has no match, and so the lexicon's lowest score. Every row is scored
+on its own, from its whole text and nothing else, so ids may be null or repeated. An empty table
+gives an empty result.
 """
 
 import math
 import re
+from collections import defaultdict
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -20,6 +22,9 @@ from tillworks.llm.lexicon import Lexicon
 
 THRESHOLD = 0.5
 
+# Uses that go on alike for this many characters are one use, repeated.
+_PHRASE = 20
+
 _VERDICT = (
     "score double, matches array<struct<"
     "start: bigint, end: bigint, term: string, edits: bigint, use: string, weight: double>>"
@@ -45,27 +50,28 @@ class Context:
     characters: int = 160
     words: int = 5
     quoted: float = 0.2
-    reported: float = 0.4
+    reported: float = 0.5
+    addressed: float = 1.5
     reporting: frozenset[str] = frozenset(
         "called insult quote quoted reported said says shouted slur term word wrote".split()
     )
     addressing: frozenset[str] = frozenset("you your yours yourself yourselves".split())
 
-    def weigh(self, text: str, start: int, end: int, strength: float) -> tuple[str, float]:
+    def weigh(self, text: str, start: int, end: int, evidence: float) -> tuple[str, float]:
         """How the match at a place in a lower-case text is used, and what it then weighs."""
         left = text[max(start - self.characters, 0) : start]
         right = text[end : end + self.characters]
         opening = _OPEN_QUOTE.search(left)
         if opening and _CLOSE_QUOTE.match(right):
             attributed = self.reporting.intersection(self._last_words(left[: opening.start()]))
-            return "quoted", strength * self.quoted * (self.reported if attributed else 1)
+            return "quoted", evidence * self.quoted * (self.reported if attributed else 1)
         before = self._last_words(left)
         after = _WORD.findall(_SENTENCE_END.split(right)[0])[: self.words]
         if self.addressing.intersection(before + after):
-            return "addressed", 1 - (1 - strength) ** 2
+            return "addressed", evidence * self.addressed
         if self.reporting.intersection(before):
-            return "reported", strength * self.reported
-        return "plain", strength
+            return "reported", evidence * self.reported
+        return "plain", evidence
 
     def _last_words(self, text: str) -> list[str]:
         return _WORD.findall(_SENTENCE_END.split(text)[-1])[-self.words :]
@@ -99,14 +105,15 @@ def _judge(
     words: Words, automaton: LexiconAutomaton, lexicon: Lexicon, context: Context
 ) -> pa.Array:
     matches = [[] for _ in words.texts]
-    heaviest = [{} for _ in words.texts]
+    weights = [defaultdict(dict) for _ in words.texts]
     for text_no, start, end, term, edits in automaton.find(words):
-        text, strength = words.texts[text_no], lexicon.strength(term, edits)
-        if strength > 0 and text[start:end] not in lexicon.harmless:
-            use, weight = context.weigh(text, start, end, strength)
+        text = words.texts[text_no]
+        if evidence := lexicon.evidence(text[start:end], term, edits, len(text)):
+            use, weight = context.weigh(text, start, end, evidence)
             matches[text_no].append((start, end, term, edits, use, weight))
-            heaviest[text_no][term] = max(weight, heaviest[text_no].get(term, 0.0))
-    scores = [1.0 - math.prod(1 - weight for weight in terms.values()) for terms in heaviest]
+            weights[text_no][term][use, text[start : end + _PHRASE]] = weight
+    totals = [sum(sum(sorted(uses.values())[-2:]) for uses in terms.values()) for terms in weights]
+    scores = [lexicon.prior_odds / (lexicon.prior_odds + math.exp(-total)) for total in totals]
     whole, label = pa.int64(), pa.string()
     match = pa.struct(
         dict(start=whole, end=whole, term=label, edits=whole, use=label, weight=pa.float64())
