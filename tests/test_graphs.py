@@ -55,7 +55,8 @@ def test_pairs_match_brute_force_also_when_baskets_are_joined_in_blocks(spark, m
     )
 
 
-def test_page_rank_is_within_a_percent_of_the_walk(spark, any_skew):
+def test_page_rank_is_within_a_percent_of_the_walk(spark, any_skew, monkeypatch):
+    monkeypatch.setattr(basket_operators, "_LONG_BASKET", 5)
     baskets = random_baskets()
     products = sorted(set().union(*baskets))
     holds = np.array([[product in basket for basket in baskets] for product in products], float)
@@ -85,6 +86,21 @@ def test_a_basket_with_five_billion_pairs_is_never_paired_up(spark):
     assert neighbours == {size - 1: size - 2, size: 2, 2: 1}
 
 
+@pytest.mark.parametrize(
+    "shift, expected",
+    [(0, {99_999: 100_000}), (50_000, {99_999: 100_000, 149_999: 50_000})],
+    ids=["identical", "half overlapping"],
+)
+def test_neighbours_in_two_huge_baskets_are_counted_without_pairs(spark, shift, expected):
+    orders = spark.range(200_000).selectExpr(
+        "string(id % 2) AS customer_id",
+        "TIMESTAMP_NTZ '2025-03-01' AS order_date",
+        f"string(id div 2 + id % 2 * {shift}) AS product_id",
+    )
+    counts = basket_operators.neighbour_counts(basket_operators.find_baskets(orders).members)
+    assert dict(counts.groupBy("neighbours").count().collect()) == expected
+
+
 @pytest.mark.parametrize("shop", ["realistic", "odd"])
 def test_adjusted_ratings_match_the_ridge_solution(spark, medium_shop, shop):
     if shop == "odd":

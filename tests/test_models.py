@@ -175,6 +175,14 @@ def test_review_polarity_reads_whole_texts_in_any_case_and_ignores_later_ratings
     assert found == {"upper": "negative", "long": "negative", "good": "positive"}
 
 
+def test_a_rare_word_still_decides_among_300_000_others(spark):
+    filler = " ".join(f"w{number}" for number in range(300_000))
+    taught = [review(rating=1, review_text=f"{filler} flimsy"), review(review_text=filler)]
+    asked = review(review_text="flimsy", review_date=LATER)
+    found = sentiment.review_polarity(cleaned(spark, REVIEWS, [*taught, asked]))
+    assert found.first().predicted == "negative"
+
+
 def test_post_sentiment_beats_the_commonest_label(shop):
     found = sentiment.post_sentiment(shop[SOCIAL]).dropna().toPandas()
     commonest = found.label.value_counts(normalize=True).max()
@@ -234,3 +242,29 @@ def test_topics_recover_planted_subjects_and_the_one_that_drags_a_product_down(s
         for topic, words in enumerate(planted, 1):
             assert set(by_topic[language, topic].topic_words.split()[:5]) == set(words.split())
         assert by_topic[language, 1].rating_gap < 0 < by_topic[language, 2].rating_gap
+
+
+def test_topics_use_all_their_words_find_small_subjects_and_leave_out_moods(spark):
+    chance, rows = random.Random(1), []
+    moods = {1: "awful poor nasty grim".split(), 5: "great fine super neat".split()}
+    for subject, count in (("parcel", 1_000), ("price", 980), ("niche", 20)):
+        words = [f"{subject}{number}" for number in range(5 if count < 100 else 12)]
+        for _ in range(count):
+            rating = chance.choice([1, 5])
+            text = " ".join(["the", *chance.sample(words, 4), *chance.sample(moods[rating], 2)])
+            rows.append(review(product_id=subject, rating=rating, review_text=text))
+    rows += [review(product_id="terse", review_text=f"parcel{number}") for number in range(12)]
+    found = review_topics(cleaned(spark, REVIEWS, rows)).collect()
+    assert sorted((r.topic, r.topic_words[:5], r.product_id, r.reviews) for r in found) == [
+        (1, "parce", "parcel", 1_000),
+        (1, "parce", "terse", 12),
+        (2, "price", "price", 980),
+        (3, "niche", "niche", 20),
+    ]
+
+
+def test_the_shops_english_topics_are_its_five_subjects(shop):
+    found = review_topics(shop[REVIEWS].where("language = 'en'")).dropna(subset="topic")
+    labels = [set(row[0].split()) for row in found.select("topic_words").distinct().collect()]
+    leading = {"courier", "price", "battery", "support", "size"}
+    assert len(labels) == 5 and {word for label in labels for word in label & leading} == leading

@@ -13,6 +13,7 @@ from tillworks.operators.ordered import asof_join, running
 from tillworks.operators.sessions import as_spans, condense, stretches
 from tillworks.operators.skew import find_hot_keys, repeated_join, salted_join
 from tillworks.operators.thinning import thin
+from tillworks.sources.workspace import materialize
 
 COLUMNS = {"id": "int", "key": "string", "time": "timestamp_ntz", "value": "int", "page": "string"}
 
@@ -160,3 +161,24 @@ def test_a_million_copies_of_one_row_are_spread_over_the_tasks(spark):
     assert numbered.agg(F.count_distinct("number"), F.max("number")).first() == (10**6, 10**6)
     assert largest_partition(numbered.where("number > 0")) < 0.3
     assert largest_partition(salted_join(copies, copies.limit(1), ["key"])) < 0.3
+
+
+def test_a_hot_key_is_found_however_well_its_rows_compress(spark):
+    copies = materialize(spark.range(3_000_000).select(F.lit("guest").alias("key")))
+    assert find_hot_keys(copies, ["key"]).count == 1
+
+
+@pytest.mark.parametrize("broadcast_limit", [10**6, 0], ids=["broadcast", "too many for that"])
+def test_every_one_of_thousands_of_hot_keys_is_spread(spark, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(skew, "MAX_BROADCAST_KEYS", broadcast_limit)
+    monkeypatch.setattr(skew, "_LOOKUP_SALTS", 4)
+    session = spark.newSession()
+    session.conf.set(skew.HOT_KEY_SETTING, "5")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.range(25_003).selectExpr("id", "id div 10 AS key")
+    ordinary, hot = find_hot_keys(rows, ["key"]).split(rows)
+    assert (ordinary.count(), hot.count()) == (3, 25_000)
+
+    numbered = running(rows, ["key"], ["id"], so_far={"number": F.lit(1)})
+    assert numbered.where("number = id % 10 + 1").count() == 25_003
+    assert salted_join(rows, session.range(2_501).toDF("key"), ["key"]).count() == 25_003

@@ -1,14 +1,12 @@
 """Telling negative, neutral and positive text apart, in reviews and in social posts.
 
 Both models are naive Bayes over the words of whole texts. They need no word lists, so every
-language is treated alike, and no iterations: one pass finds the words and one counts them.
+language is treated alike, and no iterations: one pass counts the words.
 """
 
+import math
 from datetime import datetime
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,32 +14,43 @@ from tillworks.functions.columns import distinct_lowered, first_label
 from tillworks.functions.text import distinct_words
 from tillworks.functions.times import parse_time, time_literal
 from tillworks.models.training import DEFAULT_CUTOFF
+from tillworks.operators.skew import salted_join
 from tillworks.plans.cleaning import clean_history
 from tillworks.schemas import REVIEWS, SOCIAL
-from tillworks.sources.workspace import materialize_measured
+from tillworks.sources.workspace import materialize, materialize_measured
 
 SENTIMENTS = ("negative", "neutral", "positive")
 
 
 def classify(training: DataFrame, scoring: DataFrame, label: str) -> DataFrame:
-    """Learn a sentiment from the ``words`` column, and add it to other rows as ``predicted``.
+    """Learn a sentiment from the ``words`` column, and put it in their place as ``predicted``.
 
-    Without words or without two sentiments to tell apart, it is the commonest one.
+    The model is a table with a row for every word, however many there are, and texts are scored
+    by a join with it. A text without known words gets the commonest sentiment.
     """
-    training, measured = materialize_measured(
-        training.select(label, "words"),
-        any_words=F.bool_or(F.size("words") > 0),
-        **{name: F.count_if(F.col(label) == name) for name in SENTIMENTS},
+    has = {name: F.col(label) == name for name in SENTIMENTS}
+    texts = training.agg(*[F.count_if(has[name]).alias(name) for name in SENTIMENTS]).first()
+    seen = [name for name in SENTIMENTS if texts[name]] or ["neutral"]
+    counts, totals = materialize_measured(
+        training.select(label, F.explode("words").alias("word"))
+        .groupBy("word")
+        .agg(*[(F.count_if(has[name]) + 1).alias(name) for name in seen]),
+        **{name: F.coalesce(F.sum(name), F.lit(1)) for name in seen},
     )
-    seen = [name for name in SENTIMENTS if measured[name]]
-    if len(seen) < 2 or not measured["any_words"]:
-        commonest = max(seen, key=measured.get, default="neutral")
-        return scoring.withColumn("predicted", F.lit(commonest))
-    numbered = training.withColumn("class", F.array_position(F.lit(seen), F.col(label)) - 1)
-    stages = [CountVectorizer(inputCol="words", outputCol="features"), NaiveBayes(labelCol="class")]
-    scored = Pipeline(stages=stages).fit(numbered).transform(scoring)
-    predicted = F.lit(seen)[F.col("prediction").cast("int")]
-    return scored.select(*scoring.columns, predicted.alias("predicted"))
+    kept = [name for name in scoring.columns if name != "words"]
+    numbered = materialize(scoring.withColumn("text_no", F.monotonically_increasing_id()))
+    uses = numbered.select("text_no", F.explode("words").alias("word"))
+    likelihoods = (
+        salted_join(uses, counts, ["word"])
+        .groupBy("text_no")
+        .agg(*[F.sum(F.log(F.col(name) / totals[name])).alias(name) for name in seen])
+    )
+    posteriors = [
+        F.struct(F.zeroifnull(name) + math.log(texts[name] + 1), F.lit(name).alias("name"))
+        for name in seen
+    ]
+    predicted = F.array_max(F.array(*posteriors))["name"].alias("predicted")
+    return numbered.join(likelihoods, "text_no", "left").select(*kept, predicted)
 
 
 def review_polarity(reviews: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:

@@ -1,11 +1,11 @@
 """What reviews are about, and which subjects go with low ratings for each product.
 
 Words are clustered by the reviews in which they occur together, each language on its own. No
-stop-word lists are needed, because a word that is used everywhere favours no cluster, and
-ratings play no part until the subjects have been found.
+stop-word lists are needed, because a word that is used everywhere favours no cluster. Clusters
+of praising or complaining words are moods, not subjects, and are set aside.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import distinct_words
@@ -17,16 +17,16 @@ from tillworks.plans.cleaning import clean_history
 from tillworks.schemas import REVIEWS
 from tillworks.sources.workspace import materialize
 
-CLUSTER_PASSES = 4
-WORDS_PER_TOPIC = 8
+WORDS_PER_LABEL = 8
 LOW_RATING = 2
 
 # A word marks its cluster if this share of its uses lies there beyond what chance would give.
 MIN_WORD_SURPLUS = 0.25
 
-# A cluster is a subject if this many reviews mention it, and this share of those in its language.
+# Fewer reviews with the same words are more likely copies than a subject.
 MIN_TOPIC_REVIEWS = 5
-MIN_TOPIC_SHARE = 0.02
+
+MIN_MOOD_LEAN = 0.1
 
 
 def review_topics(reviews: DataFrame) -> DataFrame:
@@ -48,18 +48,21 @@ def review_topics(reviews: DataFrame) -> DataFrame:
             distinct_words("review_text").alias("words"),
         )
     )
-    languages = texts.groupBy("language_id").agg(
-        F.count("*").alias("all_reviews"), F.sum(F.size("words")).alias("all_links")
-    )
-    uses = texts.select("member", "language_id", F.explode("words").alias("word"))
-    links = materialize(
-        salted_join(uses, languages, ["language_id"]).withColumn(
-            "item", F.xxhash64("language_id", "word")
+    languages = materialize(
+        texts.groupBy("language_id").agg(
+            F.count("*").alias("all_reviews"),
+            F.sum(F.size("words")).alias("all_links"),
+            _rating_shares().alias("all_shares"),
         )
     )
+    uses = texts.select("member", "language_id", "rating", F.explode("words").alias("word"))
+    links = salted_join(uses, languages.select("language_id", "all_links"), ["language_id"])
+    links = materialize(links.withColumn("item", F.xxhash64("language_id", "word")))
     mentions = materialize(salted_join(links, _marker_words(links), ["item"]))
-    mentioned = mentions.select("member", "community")
-    labels = salted_join(mentioned, _subjects(mentions), ["community"]).distinct()
+    mentioned = mentions.select("member", "community", "language_id", "rating").distinct()
+    mentioned = materialize(mentioned)
+    subjects = _subjects(_real_clusters(mentions, mentioned, languages), mentioned)
+    labels = salted_join(mentioned.select("member", "community"), subjects, ["community"])
     return _ratings_by_product(texts, labels)
 
 
@@ -69,30 +72,70 @@ def run_review_topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _marker_words(links: DataFrame) -> DataFrame:
-    """``item, community, place`` for the words that mark each cluster most clearly."""
-    words = item_communities(links, CLUSTER_PASSES)
-    markers = words.where(F.col("gain") >= MIN_WORD_SURPLUS * F.col("links"))
-    clearest = top_per_key(markers, ["community"], [F.desc("gain"), "item"], WORDS_PER_TOPIC)
-    return clearest.select("item", "community", "place")
-
-
-def _subjects(mentions: DataFrame) -> DataFrame:
-    """``community, topic, topic_words`` for the clusters that are mentioned often enough."""
-    # At most WORDS_PER_TOPIC distinct values are gathered per cluster.
-    words = F.array_sort(F.collect_set(F.struct("place", "word")))["word"]
-    names = mentions.groupBy("community").agg(F.array_join(words, " ").alias("topic_words"))
-    needed = F.greatest(F.col("all_reviews") * MIN_TOPIC_SHARE, F.lit(MIN_TOPIC_REVIEWS))
-    common = materialize(
-        mentions.groupBy("language_id", "all_reviews", "community")
-        .agg(F.count_distinct("member").alias("reviews"))
-        .where(F.col("reviews") >= needed)
-        .join(names, "community")
+    """``item, community, gain`` for all words that clearly mark a cluster."""
+    words = item_communities(links)
+    return words.where(F.col("gain") >= MIN_WORD_SURPLUS * F.col("links")).drop("links")
+
+
+def _real_clusters(mentions: DataFrame, mentioned: DataFrame, languages: DataFrame) -> DataFrame:
+    """The clusters whose words keep together more than chance explains, with their ``lean``.
+
+    Knowing which reviews mention a cluster must shorten the list of its words' uses by more than
+    it takes to name those reviews and words. The lean is how far the ratings of those reviews
+    are from their language's, from 0 to 1.
+    """
+    words = mentions.groupBy("community", "word", "gain").agg(F.count("*").alias("uses"))
+    clusters = mentioned.groupBy("community", "language_id").agg(
+        F.count("*").alias("reviews"), _rating_shares().alias("shares")
+    )
+    clusters = materialize(clusters.where(F.col("reviews") >= MIN_TOPIC_REVIEWS))
+    gaps = F.zip_with("shares", "all_shares", lambda own, usual: F.abs(own - usual) / 2)
+    clusters = salted_join(clusters, languages, ["language_id"]).withColumn(
+        "lean", F.aggregate(gaps, F.lit(0.0), lambda total, gap: total + gap)
     )
+    words = materialize(words)
+    saved = _cost("uses", "all_reviews") - _cost("uses", "reviews") - F.log("all_links")
+    clearest = top_per_key(words, ["community"], [F.desc("gain"), "word"], WORDS_PER_LABEL)
+    label = F.array_join(F.array_sort(F.collect_list(F.struct("place", "word")))["word"], " ")
+    return materialize(
+        salted_join(words, clusters, ["community"])
+        .groupBy("community", "language_id", "reviews", "all_reviews", "lean")
+        .agg(F.sum(F.greatest(saved, F.lit(0))).alias("saved"))
+        .where(F.col("saved") > _cost("reviews", "all_reviews"))
+        .join(clearest.groupBy("community").agg(label.alias("topic_words")), "community")
+    )
+
+
+def _subjects(clusters: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """``community, topic, topic_words`` for the clusters that are not moods.
+
+    A mood goes with certain ratings, and most reviews that show it are also about something that
+    does so far less. A subject that merely annoys everybody stands alone or beside moods.
+    """
+    leans = salted_join(mentioned, clusters.select("community", "lean"), ["community"])
+    is_beside_subject = F.col("lean") > 2 * F.min("lean").over(Window.partitionBy("member"))
+    moods = (
+        leans.withColumn("accompanies", is_beside_subject.cast("int"))
+        .groupBy("community", "lean")
+        .agg(F.avg("accompanies").alias("accompanies"))
+        .where((F.col("lean") >= MIN_MOOD_LEAN) & (F.col("accompanies") > 0.5))
+    )
+    subjects = materialize(clusters.join(moods, "community", "left_anti"))
     order = [F.desc("reviews"), "topic_words"]
-    numbered = running(common, ["language_id"], order, so_far={"topic": F.lit(1)})
+    numbered = running(subjects, ["language_id"], order, so_far={"topic": F.lit(1)})
     return numbered.select("community", F.col("topic").cast("int"), "topic_words")
 
 
+def _rating_shares() -> Column:
+    return F.array(*[F.avg((F.col("rating") == stars).cast("int")) for stars in range(1, 6)])
+
+
+def _cost(chosen: str, among: str) -> Column:
+    """The information, in nats, that picks so many things out of so many."""
+    counts = (F.col(chosen), F.col(among) - F.col(chosen))
+    return -sum(F.zeroifnull(count * F.log(count / F.col(among))) for count in counts)
+
+
 def _ratings_by_product(texts: DataFrame, labels: DataFrame) -> DataFrame:
     cells = (
         texts.join(labels, "member", "left")

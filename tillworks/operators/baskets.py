@@ -10,10 +10,13 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import any_of
+from tillworks.operators.keyed import stack
 from tillworks.operators.skew import salted_join
 from tillworks.sources.workspace import materialize, materialize_counted
 
 _MEMBERS_PER_BLOCK = 1_000
+_LONG_BASKET = 100
 
 
 class Baskets(NamedTuple):
@@ -72,23 +75,57 @@ def repeated_pairs(members: DataFrame) -> DataFrame:
 def neighbour_counts(members: DataFrame) -> DataFrame:
     """How many other products each product shares a basket with.
 
-    These are the rest of its largest basket, plus those met elsewhere that are not in it.
+    These are the rest of its largest basket, plus those met elsewhere that are not in it. In
+    long baskets not products are paired but *kinds*: all products that lie in exactly the same
+    long baskets, for which one of them stands.
     """
-    met = _meetings(_outside_largest(members), members.where("basket.size > 1"))
-    elsewhere = (
-        met.where("a.largest != b.largest")
-        .selectExpr("a.product_id AS own_id", "a.largest AS basket", "b.product_id")
-        .distinct()
-        .join(members, ["basket", "product_id"], "left_anti")
-        .selectExpr("own_id AS product_id", "1 AS neighbours")
+    is_long = F.col("basket.size") > _LONG_BASKET
+    kinds = _kinds(members.where(is_long))
+    speakers = kinds.where("product_id = kind")
+    far = materialize(
+        _met_elsewhere(salted_join(members.where(is_long), speakers, ["product_id"]), members)
     )
+    per_kind = salted_join(far, speakers, ["product_id"]).groupBy(F.col("own_id").alias("kind"))
+    in_long = salted_join(kinds, per_kind.agg(F.sum("products").alias("neighbours")), ["kind"])
+
+    near = _met_elsewhere(members.where(~is_long), members)
+    if not far.isEmpty():
+        for end in far.columns:
+            kind_of = kinds.select("product_id", "kind").toDF(end, f"{end}_kind")
+            near = near.join(kind_of, end, "left")
+        kind_pair = [f"{end}_kind" for end in far.columns]
+        unmet = near.dropna(subset=kind_pair).join(far.toDF(*kind_pair), kind_pair, "left_anti")
+        near = unmet.unionByName(near.where(any_of(map(F.isnull, kind_pair))))
+    in_short = near.selectExpr("own_id AS product_id", "1 AS neighbours")
     in_largest = members.where("basket = largest").selectExpr(
         "product_id", "basket.size - 1 AS neighbours"
     )
-    counts = in_largest.unionByName(elsewhere).groupBy("product_id")
+    counts = stack([in_largest, in_long, in_short]).groupBy("product_id")
     return counts.agg(F.sum("neighbours").alias("neighbours"))
 
 
+def _kinds(members: DataFrame) -> DataFrame:
+    """``product_id, kind, products``: the first of the products with its baskets, and how many."""
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "basket.id")) for seed in (0, 1)]
+    signed = materialize(members.groupBy("product_id").agg(F.array(*hashes).alias("signature")))
+    alike = signed.groupBy("signature").agg(
+        F.min("product_id").alias("kind"), F.count("*").alias("products")
+    )
+    return materialize(salted_join(signed, alike, ["signature"]).drop("signature"))
+
+
+def _met_elsewhere(among: DataFrame, members: DataFrame) -> DataFrame:
+    """``own_id, product_id`` for two that meet, unless the first's largest basket has both."""
+    return (
+        _meetings(_outside_largest(among), among.where("basket.size > 1"))
+        .where("a.largest != b.largest")
+        .selectExpr("a.product_id AS own_id", "a.largest AS basket", "b.product_id")
+        .distinct()
+        .join(members, ["basket", "product_id"], "left_anti")
+        .select("own_id", "product_id")
+    )
+
+
 def _outside_largest(members: DataFrame) -> DataFrame:
     return members.where("basket.size > 1 AND basket != largest")
 

@@ -9,21 +9,27 @@ The input is a stored table of distinct ``member, item`` links. Each also carrie
 the number of links in its network, so that separate networks can be handled at once.
 """
 
+from collections.abc import Iterator
+from itertools import islice, pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.operators.skew import find_hot_keys, join_spread, salted_join
-from tillworks.sources.workspace import materialize
+from tillworks.sources.workspace import materialize, materialize_measured
+
+# Communities have settled when a pass adds no more than this share to the links beyond chance.
+SETTLED = 0.002
 
 
 def member_communities(links: DataFrame, passes: int) -> DataFrame:
     """``member, community`` after the items have had ``passes`` turns."""
-    members, _ = _Network(links).propagate(passes)
+    members, _, _ = next(islice(_Network(links).passes(), passes, None))
     return members.select("member", "community")
 
 
-def item_communities(links: DataFrame, passes: int) -> DataFrame:
-    """``item, community`` after ``passes`` turns, with the item's ``links`` and their ``gain``.
+def item_communities(links: DataFrame) -> DataFrame:
+    """``item, community`` once they have settled, with the item's ``links`` and their ``gain``.
 
     The gain is how many of them lead to its community beyond chance. Single moves cannot mend a
     community that has come out in two halves, so before the last turn each is united with the
@@ -31,34 +37,39 @@ def item_communities(links: DataFrame, passes: int) -> DataFrame:
     algorithm for optimizing bipartite modularity in bipartite networks").
     """
     network = _Network(links)
-    members = network.unite_halves(*network.propagate(passes - 1))
-    return _choose(network.offers(members, "member"), "item")
+    for (_, _, before), (members, offers, gain) in pairwise(network.passes()):
+        if gain - before <= SETTLED * abs(gain):
+            united = network.unite_halves(members, offers)
+            return _choose(network.offers(united, "member"), "item")[0]
 
 
 class _Network:
     """Stored links that know how many links each of their two ends has."""
 
     def __init__(self, links: DataFrame):
-        self._is_hot = {side: find_hot_keys(links, [side]) for side in ("member", "item")}
+        self._hot = {side: find_hot_keys(links, [side]) for side in ("member", "item")}
         weighted = links.select("member", "item", "all_links")
-        for side, is_hot in self._is_hot.items():
+        for side, hot in self._hot.items():
             degrees = links.groupBy(side).agg(F.count("*").alias(f"{side}_links"))
-            weighted = join_spread(weighted, degrees, [side], is_hot)
+            weighted = join_spread(weighted, degrees, [side], hot)
         self._links = materialize(weighted)
 
-    def propagate(self, passes: int) -> tuple[DataFrame, DataFrame]:
-        """The members' last choices, and the offers that they chose from."""
+    def passes(self) -> Iterator[tuple[DataFrame, DataFrame, float]]:
+        """Again and again: the members' choices, the offers that they had, and their gain.
+
+        No turn lowers the gain, and the number of links bounds it.
+        """
         alone = {"community": F.col("item"), "volume": F.col("item_links").cast("double")}
         offers = self._links.withColumns(alone)
-        members = _choose(offers, "member")
-        for _ in range(passes):
-            offers = self.offers(_choose(self.offers(members, "member"), "item"), "item")
-            members = _choose(offers, "member")
-        return members, offers
+        while True:
+            members, gain = _choose(offers, "member")
+            yield members, offers, gain
+            items, _ = _choose(self.offers(members, "member"), "item")
+            offers = self.offers(items, "item")
 
     def offers(self, chosen: DataFrame, side: str) -> DataFrame:
         """The links, each with the community that its end on one side has chosen."""
-        return join_spread(self._links, _with_volumes(chosen, side), [side], self._is_hot[side])
+        return join_spread(self._links, _with_volumes(chosen, side), [side], self._hot[side])
 
     def unite_halves(self, members: DataFrame, offers: DataFrame) -> DataFrame:
         """Give two communities that are tied to each other beyond chance the smaller name."""
@@ -66,7 +77,7 @@ class _Network:
             "member", "community AS own", "volume AS own_volume"
         )
         kindred = (
-            join_spread(offers, own, ["member"], self._is_hot["member"])
+            join_spread(offers, own, ["member"], self._hot["member"])
             .where("community != own")
             .groupBy("community", "own")
             .agg(F.expr("count(*) - max(volume * own_volume / all_links) AS gain"))
@@ -87,16 +98,21 @@ def _with_volumes(chosen: DataFrame, side: str) -> DataFrame:
     return salted_join(chosen.select(side, "community"), volumes, ["community"])
 
 
-def _choose(offers: DataFrame, side: str) -> DataFrame:
-    """Each node's best community, from links that show their other end's. A hash breaks ties."""
+def _choose(offers: DataFrame, side: str) -> tuple[DataFrame, float]:
+    """Each node's best community, from links that show their other end's, and the total gain.
+
+    A hash breaks ties.
+    """
     votes = offers.groupBy(side, "community").agg(
         F.expr(f"count(*) - max({side}_links * volume / all_links) AS gain"),
         F.expr(f"max({side}_links) AS links"),
     )
-    return materialize(
+    chosen, measured = materialize_measured(
         votes.groupBy(side).agg(
             F.expr(f"max_by(community, struct(gain, xxhash64({side}, community))) AS community"),
             F.expr("max(gain) AS gain"),
             F.expr("max(links) AS links"),
-        )
+        ),
+        gain=F.zeroifnull(F.sum("gain")),
     )
+    return chosen, measured["gain"]

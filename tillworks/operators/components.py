@@ -50,9 +50,9 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     """Replace both ends of each edge by their leaders, one end per join, turning it between."""
-    is_hub = find_hot_keys(edges, ["node"])
+    hubs = find_hot_keys(edges, ["node"])
     for _ in range(2):
-        edges = join_spread(edges, leaders, ["node"], is_hub).select(
+        edges = join_spread(edges, leaders, ["node"], hubs).select(
             F.col("neighbour").alias("node"), F.col("leader").alias("neighbour")
         )
     return edges.where("node != neighbour").distinct()

@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.columns import ColumnOrName, column
 from tillworks.operators.keyed import join_null_safe, stack
-from tillworks.operators.skew import find_hot_keys
-from tillworks.sources.workspace import materialize_counted
+from tillworks.operators.skew import HotKeys, find_hot_keys
+from tillworks.sources.workspace import materialize, materialize_counted
 
-# Bounds the table of slice summaries, and so its broadcast, whatever the size of the data:
-# this many rows, plus two per sorted partition and one per hot key.
+# The table of slice summaries has at most this many rows, plus two per sorted partition and one
+# per hot key. It is broadcast only if the hot keys are few.
 MAX_SLICES = 65_536
 
 Measures = Mapping[str, ColumnOrName]
@@ -40,16 +40,31 @@ def running(
 
     The input is read more than once, so store it first if it is costly to compute.
     """
+    hot = find_hot_keys(rows, keys) if keys else None
+    return running_spread(rows, keys, order, hot, so_far=so_far, overall=overall, previous=previous)
+
+
+def running_spread(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[ColumnOrName],
+    hot: HotKeys | None,
+    *,
+    so_far: Measures | None = None,
+    overall: Measures | None = None,
+    previous: Measures | None = None,
+) -> DataFrame:
+    """:func:`running` for hot keys that are already known."""
     measures = (so_far or {}, overall or {}, previous or {})
     rows = rows.withColumns({n: column(v) for group in measures for n, v in group.items()})
     if not keys:
         whole = rows.withColumn("_all", F.lit(True))
-        return _scan_in_slices(whole, ["_all"], order, *measures).drop("_all")
-    is_hot = find_hot_keys(rows, keys)
-    if is_hot is None:
+        return _scan_in_slices(whole, ["_all"], order, *measures, few_keys=True).drop("_all")
+    if not hot:
         return _scan(rows, keys, order, *measures)
-    ordinary = _scan(rows.where(~is_hot), keys, order, *measures)
-    return ordinary.unionByName(_scan_in_slices(rows.where(is_hot), keys, order, *measures))
+    ordinary, crowded = hot.split(rows)
+    sliced = _scan_in_slices(crowded, keys, order, *measures, few_keys=hot.are_few)
+    return _scan(ordinary, keys, order, *measures).unionByName(sliced)
 
 
 def asof_join(
@@ -82,9 +97,8 @@ def asof_join(
     is_probe = F.isnull("_event")
     best_last = [F.col("_event")[name].desc_nulls_first() for name in prefer]
     counts = {count_as: (~is_probe).cast("bigint")} if count_as else {}
-    scanned = running(
-        merged, keys, ["_at", is_probe, *best_last], so_far=counts, previous={"match": "_event"}
-    )
+    order = ["_at", is_probe, *best_last]
+    scanned = running(materialize(merged), keys, order, so_far=counts, previous={"match": "_event"})
     return scanned.where(is_probe).select(*probes.columns, "match", *counts)
 
 
@@ -115,6 +129,7 @@ def _scan_in_slices(
     so_far: Measures,
     overall: Measures,
     previous: Measures,
+    few_keys: bool,
 ) -> DataFrame:
     sliced = _slices(rows, keys, order)
     slice_keys = [*keys, "_slice"]
@@ -135,7 +150,8 @@ def _scan_in_slices(
         return F.col(f"_carried_{name}")
 
     scanned = _scan(sliced, slice_keys, ["_row"], so_far, {}, previous)
-    completed = join_null_safe(scanned, F.broadcast(carried), slice_keys, "inner").withColumns(
+    carried = F.broadcast(carried) if few_keys else carried
+    completed = join_null_safe(scanned, carried, slice_keys, "inner").withColumns(
         {n: F.coalesce(carried_into(n) + F.col(n), carried_into(n), n) for n in so_far}
         | {name: carried_into(name) for name in overall}
         | {name: F.coalesce(name, carried_into(name)) for name in previous}

@@ -36,13 +36,14 @@ def stretches(spans: DataFrame, key: str, gap: timedelta = IDLE_GAP) -> DataFram
     A hot key is first reduced to one row per gap-long clock period. The calendar bounds the
     number of those, so they can be scanned in order, and its hits are then labelled by a join.
     """
-    is_hot = find_hot_keys(spans, [key])
-    if is_hot is None:
+    hot_keys = find_hot_keys(spans, [key])
+    if not hot_keys:
         return _summarise(_with_start(spans, key, gap), key)
-    hot = spans.where(is_hot).withColumn("_period", period_start("first_at", gap))
+    usual, hot = hot_keys.split(spans)
+    hot = hot.withColumn("_period", period_start("first_at", gap))
     periods = _with_start(_merge(hot, key, "_period"), key, gap)
     starts = materialize(periods.select(key, "_period", "started_at"))
-    ordinary = _summarise(_with_start(spans.where(~is_hot), key, gap), key)
+    ordinary = _summarise(_with_start(usual, key, gap), key)
     return ordinary.unionByName(_summarise(salted_join(hot, starts, [key, "_period"]), key))
 
 

@@ -5,48 +5,74 @@ Whether a key counts as hot only decides how its rows are spread, never what is
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import ExitStack, contextmanager
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.sources.workspace import materialize_counted
+
 HOT_KEY_SETTING = "spark.tillworks.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 250_000
 
-# A key outside the largest 2,000 holds under 1/2,000 of the rows, which is an ordinary task.
-MAX_HOT_KEYS = 2_000
+# A table of more hot keys than this, at twelve bytes each, is joined by a salted shuffle.
+MAX_BROADCAST_KEYS = 4_000_000
 
 _PROBES_PER_HOT_KEY = 50
-_SALTS_PER_PARTITION = 4
-_MAX_SALTS = 4_096
-
-# Even well compressed, a stored row takes about this many bytes.
-_MIN_ROW_BYTES = 4
+_SALTS_PER_THRESHOLD = 8
+_LOOKUP_SALTS = 1_024
 
 # A smaller table is cheaper to read again than to partition and cache.
 _WORTH_CACHING_BYTES = 128 * 2**20
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
-    """A condition that holds for the rows of hot keys, or None if there are none.
+@dataclass(frozen=True)
+class HotKeys:
+    """A stored table of all hot keys' fingerprints, each with salts in proportion to its rows."""
+
+    keys: Sequence[str]
+    table: DataFrame
+    count: int
+
+    @property
+    def are_few(self) -> bool:
+        """Whether a table with a row or two per hot key may be broadcast."""
+        return self.count <= MAX_BROADCAST_KEYS
+
+    def with_salts(self, rows: DataFrame) -> DataFrame:
+        """Add ``_salts``: over how many tasks the row's key is spread, or null if it is not hot."""
+        marked = rows.withColumn("_fingerprint", F.xxhash64(*self.keys))
+        if self.are_few:
+            return marked.join(F.broadcast(self.table), "_fingerprint", "left").drop("_fingerprint")
+        salted = marked.withColumn("_copy", _salt(rows, F.lit(_LOOKUP_SALTS)))
+        copies = self.table.withColumn("_copy", _every_salt(F.lit(_LOOKUP_SALTS)))
+        return salted.join(copies, ["_fingerprint", "_copy"], "left").drop("_fingerprint", "_copy")
+
+    def split(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of ordinary keys, and those of hot ones."""
+        marked = self.with_salts(rows)
+        ordinary, hot = (marked.where(test("_salts")) for test in (F.isnull, F.isnotnull))
+        return ordinary.drop("_salts"), hot.drop("_salts")
+
+
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The keys with more rows than the threshold, or None if there are none.
 
-    Key sizes are estimated from a thin sample, so next to nothing is shuffled. A table that is
-    too small to hold a hot key is not read at all.
+    Key sizes are estimated from a thin sample, so next to nothing is shuffled.
     """
     threshold = int(rows.sparkSession.conf.get(HOT_KEY_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
-    if _estimated_bytes(rows) < threshold * _MIN_ROW_BYTES:
-        return None
     fraction = min(1.0, _PROBES_PER_HOT_KEY / threshold)
-    fingerprint = F.xxhash64(*keys)
-    largest = (
+    load = F.col("count") / (threshold * fraction)
+    hot = (
         rows.select(*keys)
         .sample(fraction, seed=0)
-        .groupBy(fingerprint.alias("fingerprint"))
+        .groupBy(F.xxhash64(*keys).alias("_fingerprint"))
         .count()
-        .where(F.col("count") > threshold * fraction)
-        .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .where(load > 1)
+        .select("_fingerprint", F.ceil(load * _SALTS_PER_THRESHOLD).cast("int").alias("_salts"))
     )
-    return fingerprint.isin([row.fingerprint for row in largest]) if largest else None
+    table, count = materialize_counted(hot)
+    return HotKeys(keys, table, count) if count else None
 
 
 def salted_join(
@@ -63,11 +89,11 @@ def join_spread(
     facts: DataFrame,
     lookup: DataFrame,
     keys: Sequence[str],
-    is_hot: Column | None,
+    hot: HotKeys | None,
     how: str = "inner",
 ) -> DataFrame:
     """:func:`salted_join` for hot keys that are already known."""
-    return _SaltedFacts(facts, keys, is_hot).join(lookup, how)
+    return _SaltedFacts(facts, keys, hot).join(lookup, how)
 
 
 @contextmanager
@@ -89,19 +115,13 @@ def repeated_join(
 
 
 class _SaltedFacts:
-    """Facts made ready for a join, ``on`` their keys and, if any of those is hot, a salt.
+    """Facts made ready for a join, ``on`` their keys and, if any of those is hot, a salt."""
 
-    The salt parts copies too, but does not depend on row order, so a retried task repeats it.
-    """
-
-    def __init__(self, facts: DataFrame, keys: Sequence[str], is_hot: Column | None):
+    def __init__(self, facts: DataFrame, keys: Sequence[str], hot: HotKeys | None):
         self.rows, self.on = facts, list(keys)
-        self._keys, self._is_hot = list(keys), is_hot
-        partitions = int(facts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        self._salts = min(_SALTS_PER_PARTITION * partitions, _MAX_SALTS)
-        if is_hot is not None:
-            salt = F.pmod(F.hash(*facts.columns, F.spark_partition_id()), self._salts)
-            self.rows = facts.withColumn("_salt", F.when(is_hot, salt).otherwise(0))
+        self._keys, self._hot = list(keys), hot
+        if hot:
+            self.rows = self._salted(facts, lambda salts: _salt(facts, salts))
             self.on.append("_salt")
 
     def join(self, lookup: DataFrame, how: str = "inner") -> DataFrame:
@@ -109,11 +129,23 @@ class _SaltedFacts:
         # Equal values of different types hash apart, so the sides would disagree on what is hot.
         if self.rows.select(*self._keys).dtypes != lookup.select(*self._keys).dtypes:
             raise TypeError(f"Both sides of a salted join need the same types for {self._keys}")
-        if self._is_hot is not None:
-            salts = F.sequence(F.lit(0), F.when(self._is_hot, self._salts - 1).otherwise(0))
-            lookup = lookup.withColumn("_salt", F.explode(salts))
+        if self._hot:
+            lookup = self._salted(lookup, _every_salt)
         return self.rows.join(lookup, self.on, how).drop("_salt")
 
+    def _salted(self, rows: DataFrame, salt: Callable[[Column], Column]) -> DataFrame:
+        marked = self._hot.with_salts(rows)
+        return marked.withColumn("_salt", salt(F.coalesce("_salts", F.lit(1)))).drop("_salts")
+
+
+def _salt(rows: DataFrame, salts: Column) -> Column:
+    """Parts copies too, but does not depend on row order, so a retried task repeats it."""
+    return F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts)
+
+
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
 
 def _estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's estimate, as ``explain("cost")`` shows it. It takes no job."""

@@ -21,11 +21,11 @@ def thin(
     read more than once, so store it first if it is costly to compute.
     """
     order = [time, *ties]
-    is_hot = find_hot_keys(events, keys)
-    if is_hot is None:
+    hot_keys = find_hot_keys(events, keys)
+    if not hot_keys:
         return _walk(events, keys, order, horizon)
-    ordinary = _walk(events.where(~is_hot), keys, order, horizon)
-    return ordinary.unionByName(_leap(events.where(is_hot), keys, order, horizon))
+    ordinary, hot = hot_keys.split(events)
+    return _walk(ordinary, keys, order, horizon).unionByName(_leap(hot, keys, order, horizon))
 
 
 def _walk(
