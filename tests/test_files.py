@@ -107,6 +107,47 @@ def test_inferred_csv_types_fall_back_to_text(spark, tmp_path):
     ]
 
 
+def test_each_file_is_inferred_by_its_own_header_also_in_parts(spark, tmp_path):
+    files = {
+        "a 5%": ["quantity,unit_price", "1,2.5"],
+        "b[1]": ["unit_price,quantity,coupon,,Coupon", *["7.5,3,x.y"] * 5],
+    }
+    archive = [row for name, lines in files.items() for row in upload(TRANSACTIONS, name, lines)]
+    unpack(frame(spark, UPLOAD_LINE_COLUMNS, archive), str(tmp_path), [TRANSACTIONS], 2)
+    found = filled(read_uploads_inferred(spark, str(tmp_path), TRANSACTIONS).orderBy("quantity"))
+    drifted = {"quantity": 3, "unit_price": 7.5, "coupon": "x.y"}
+    assert found == [{"quantity": 1, "unit_price": 2.5}, *[drifted] * 5]
+    assert not any(path.is_dir() for path in tmp_path.glob("transactions/*/*"))
+
+
+def test_a_stray_return_or_a_million_cells_spoil_nothing(spark, tmp_path):
+    lines = ["header", 'T1,"a\rb"', 'T2,"x,""y"' + "," * 13 + "Oslo" + ",z" * 1_100_000, "T3\r"]
+    assert filled(scan(spark, tmp_path, TRANSACTIONS, lines).orderBy("transaction_id")) == [
+        {"transaction_id": "T1", "customer_id": "a\rb"},
+        {"transaction_id": "T2", "customer_id": 'x,"y', "shipping_city": "Oslo"},
+        {"transaction_id": "T3"},
+    ]
+
+
+def test_other_values_in_a_text_column_read_as_they_were_written(spark, tmp_path):
+    written = ["12345678901234567890.12", "1e999", "1.50", "-0", '[1.0, {"page": "],\\""}]']
+    lines = [f' {{"x": {{"page": 2}}, "p\\u0061ge" : {text} , "device": "7"}}' for text in written]
+    found = filled(scan(spark, tmp_path, WEBLOGS, lines))
+    assert found == [{"page": text, "device": "7"} for text in written]
+
+
+def test_a_name_repeated_in_a_nested_object_does_not_hide_its_line(spark):
+    lines = ['{"x":{"a":1,"a":2},"customer_id":"b","n":1.0,"z":null,"y":[{"a":1,"a":2}]}', "{}"]
+    fields = infer_fields(frame(spark, UPLOAD_LINE_COLUMNS, upload(WEBLOGS, "a", lines)))
+    assert {row[1]: tuple(row[2:]) for row in fields.collect()} == {
+        "x": ("struct", 1, 1),
+        "customer_id": ("string", 1, 1),
+        "n": ("double", 1, 1),
+        "z": ("string", 1, 0),
+        "y": ("array", 1, 1),
+    }
+
+
 def test_one_odd_value_decides_a_fields_type(spark):
     lines = [
         '{"a": 1, "b": 1, "c": 1, "d": null, "e": [], "f": {}, "g": true, "h": 1}',

@@ -9,7 +9,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnOrName
+from tillworks.functions.columns import ColumnOrName, column, let
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -20,6 +20,11 @@ _STRICT = {
 # How a list, object, boolean or number reads when it is parsed into a text field.
 _NOT_TEXT = r'\n(?:[\[{"]|(?:true|false|-?\d++(?:\.\d++)?(?:[Ee][-+]?\d++)?)\n)'
 
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+
+# Valid JSON falls into strings, single brackets or commas, and the stretches between those.
+_TOKEN = _STRING + r'|[\[\]{},]|[^"\[\]{},]++'
+
 # The JSON type behind each Spark type that a variant can have.
 _JSON_KINDS = {
     "VOID": "null",
@@ -69,6 +74,37 @@ def may_not_be_text(values: Iterable[ColumnOrName]) -> Column:
     return F.concat_ws("\n", F.lit(""), *values, F.lit("")).rlike(_NOT_TEXT)
 
 
+def raw_fields(text: ColumnOrName) -> Column:
+    """The ``key`` and ``value`` of each top-level field of a valid object, the value as written."""
+    text = column(text)
+
+    def step(state: Column, token: Column) -> Column:
+        end = state["end"] + F.length(token)
+        depth = state["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        is_border = ((depth == 1) & token.isin("{", ",")) | ((depth == 0) & (token == "}"))
+        borders = F.when(is_border, F.array_append(state["borders"], end))
+        return scan_state(end, depth, borders.otherwise(state["borders"]))
+
+    def scan_state(end: Column, depth: Column, borders: Column) -> Column:
+        return F.struct(end.alias("end"), depth.alias("depth"), borders.alias("borders"))
+
+    def field(member: Column) -> Column:
+        parts = rf"(?s)\A\s*({_STRING})\s*:\s*(.*\S)"
+        name, value = (F.regexp_extract(member, parts, group) for group in (1, 2))
+        return F.struct(F.try_parse_json(name).cast("string").alias("key"), value.alias("value"))
+
+    def between(borders: Column) -> Column:
+        return F.transform(
+            F.slice(borders, 2, F.size(borders)),
+            lambda end, at: let(F.substring(text, borders[at] + 1, end - borders[at] - 1), field),
+        )
+
+    start = scan_state(F.lit(0), F.lit(0), F.array().cast("array<int>"))
+    tokens = F.regexp_extract_all(text, F.lit(_TOKEN), 0)
+    fields = F.aggregate(tokens, start, step, lambda state: between(state["borders"]))
+    return F.filter(fields, lambda found: found["key"].isNotNull())
+
+
 def json_kind(spark_type: Column) -> Column:
     """The JSON type behind a result of ``schema_of_variant``, such as ``DECIMAL(3,2)``."""
     kinds = [F.when(spark_type.startswith(name), kind) for name, kind in _JSON_KINDS.items()]

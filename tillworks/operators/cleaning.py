@@ -3,7 +3,7 @@
 Cleaning drops rows that fail a rule and repairs a few columns. It never removes repeats.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,11 +60,11 @@ def clean_columns(feed: Feed) -> dict[str, str]:
     return {**feed.columns, **({"timestamp": "timestamp_ntz"} if feed is WEBLOGS else {})}
 
 
-def clean(raw: DataFrame, feed: Feed) -> DataFrame:
+def clean(raw: DataFrame, feed: Feed, extras: Sequence[str] = ()) -> DataFrame:
     """The valid rows of a raw feed, with spaces taken off the customer id.
 
     A hit whose time is unreadable stays, with a null time; an order without a status gets
-    ``unknown``.
+    ``unknown``. ``extras`` are further columns to pass on.
     """
     repairs = {"customer_id": F.trim("customer_id")}
     if feed is WEBLOGS:
@@ -72,7 +72,7 @@ def clean(raw: DataFrame, feed: Feed) -> DataFrame:
     if feed is TRANSACTIONS:
         repairs["status"] = F.coalesce("status", F.lit(UNKNOWN_STATUS))
     valid = all_of(rule(F.col(name)) for name, rule in RULES[feed].items())
-    return raw.select(*feed.columns).where(valid).withColumns(repairs)
+    return raw.select(*feed.columns, *extras).where(valid).withColumns(repairs)
 
 
 def audit(raw: DataFrame, feed: Feed) -> DataFrame:
@@ -89,9 +89,12 @@ def with_feed_totals(outcomes: DataFrame) -> DataFrame:
     return outcomes.withColumn("raw_rows", F.sum("row_count").over(Window.partitionBy("feed")))
 
 
+def event_time(feed: Feed) -> Column:
+    """When a clean row happened; null if it does not say so readably."""
+    time = F.col(feed.time_column)
+    return parse_time(time) if clean_columns(feed)[feed.time_column] == "string" else time
+
+
 def timed(rows: DataFrame, feed: Feed) -> DataFrame:
     """The clean rows that say when they happened, with that time as ``event_time``."""
-    time = F.col(feed.time_column)
-    if clean_columns(feed)[feed.time_column] == "string":
-        time = parse_time(time)
-    return with_column_once(rows, "event_time", time).where("event_time IS NOT NULL")
+    return with_column_once(rows, "event_time", event_time(feed)).where("event_time IS NOT NULL")

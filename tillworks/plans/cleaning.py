@@ -1,4 +1,8 @@
-"""The cleaning job: raw feeds in, one Parquet folder of valid rows per feed out."""
+"""The cleaning job: raw feeds in, one Parquet folder of valid rows per feed out.
+
+Between two rebuilds, new files can be landed beside those folders. Every stored row names the
+file that it came from, so a file that has been both landed and rebuilt from is read once.
+"""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -11,6 +15,7 @@ from tillworks.operators.cleaning import audit, clean, clean_columns, with_feed_
 from tillworks.operators.keyed import stack
 from tillworks.schemas import FEEDS, REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Feed
 from tillworks.session import concurrently
+from tillworks.sources.folders import Folder
 from tillworks.sources.tables import RowCounter, raw_feed, read_parquet, upload_lines, write_parquet
 from tillworks.sources.uploads import read_uploads, unpack
 from tillworks.sources.workspace import new_folder
@@ -27,8 +32,10 @@ class FeedCounts(NamedTuple):
 
 def store_clean(raw: DataFrame, feed: Feed, clean_dir: str) -> FeedCounts:
     """Replace a feed's clean table. Both counts come from the one pass that writes it."""
+    if "file_name" not in raw.columns:
+        raw = raw.withColumn("file_name", F.lit(None).cast("string"))
     counter = RowCounter(raw)
-    clean_rows = write_parquet(clean(counter.rows, feed), f"{clean_dir}/{feed.name}")
+    clean_rows = write_parquet(clean(counter.rows, feed, ["file_name"]), f"{clean_dir}/{feed.name}")
     log.info("%s: %d raw rows, %d clean rows", feed.name, counter.count, clean_rows)
     return FeedCounts(counter.count, clean_rows)
 
@@ -50,8 +57,27 @@ def cleaning_job(spark: SparkSession, upload_dir: str, clean_dir: str) -> dict[F
 
 
 def read_clean(spark: SparkSession, clean_dir: str, feed: Feed) -> DataFrame:
-    """A clean table as the cleaning job stored it."""
-    return read_parquet(spark, f"{clean_dir}/{feed.name}", clean_columns(feed))
+    """A clean table as the cleaning job stored it, plus the files that have landed since."""
+    return read_clean_by_file(spark, clean_dir, feed).drop("file_name")
+
+
+def read_clean_by_file(spark: SparkSession, clean_dir: str, feed: Feed) -> DataFrame:
+    """:func:`read_clean` with each row's ``file_name``, which is null for the history."""
+    columns = clean_columns(feed) | {"file_name": "string"}
+    rebuilt, landed = f"{clean_dir}/{feed.name}", landing_folder(clean_dir, feed)
+    if not Folder(spark, landed).has("*"):
+        return read_parquet(spark, rebuilt, columns)
+    arrivals = read_parquet(spark, landed, columns)
+    if not Folder(spark, rebuilt).has("*"):
+        return arrivals
+    table = read_parquet(spark, rebuilt, columns)
+    held = table.select("file_name").dropna().distinct()
+    return table.unionByName(arrivals.join(held, "file_name", "left_anti"))
+
+
+def landing_folder(clean_dir: str, feed: Feed) -> str:
+    """Where new files are landed. A stream's folder shows nothing but that stream's files."""
+    return f"{clean_dir}/landed/{feed.name}"
 
 
 def clean_history(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

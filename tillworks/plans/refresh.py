@@ -39,8 +39,7 @@ def refresh_job(
     clean_dir = f"{output_dir}/clean"
 
     def all_records(feed: Feed) -> DataFrame:
-        uploaded = read_uploads(spark, upload_dir, feed).drop("file_name")
-        return raw_feed(spark, data_dir, feed).unionByName(uploaded)
+        return stack([raw_feed(spark, data_dir, feed), read_uploads(spark, upload_dir, feed)])
 
     def clean_stage() -> dict[str, int]:
         counts = store_clean_feeds(spark, all_records, clean_dir)

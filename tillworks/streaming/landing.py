@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.operators.cleaning import clean
 from tillworks.operators.keyed import stack
-from tillworks.plans.cleaning import read_clean, unpack_uploads
+from tillworks.plans.cleaning import landing_folder, read_clean, unpack_uploads
 from tillworks.schemas import FEEDS, Feed
 from tillworks.session import concurrently
 from tillworks.sources.uploads import stream_uploads
@@ -25,12 +25,13 @@ def cleaning_writer(
 ) -> DataStreamWriter:
     """Append the valid rows of each new file to the feed's clean table, exactly once.
 
-    The table has the place and columns of the cleaning job's, so the profile and mart jobs can
-    read it at any time; they see only finished batches.
+    They are stored beside what the cleaning job wrote, and the profile and mart jobs can read
+    both together at any time; they see only finished batches.
     """
-    valid = clean(stream_uploads(spark, upload_dir, feed, max_files), feed)
+    valid = clean(stream_uploads(spark, upload_dir, feed, max_files), feed, ["file_name"])
     return valid.writeStream.format("parquet").options(
-        path=f"{clean_dir}/{feed.name}", checkpointLocation=f"{clean_dir}/checkpoints/{feed.name}"
+        path=landing_folder(clean_dir, feed),
+        checkpointLocation=f"{clean_dir}/checkpoints/{feed.name}",
     )
 
 
