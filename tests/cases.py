@@ -24,6 +24,7 @@ from tillworks.models import (
     topics,
 )
 from tillworks.plans import (
+    archive_replay,
     backfill,
     cleaning,
     daily_sales,
@@ -33,6 +34,8 @@ from tillworks.plans import (
     profiles,
     refresh,
     reports,
+    retention,
+    star_schema,
     warehouse,
     weblog_lake,
 )
@@ -50,7 +53,6 @@ from tillworks.streaming import (
     orders,
     publish,
     screening,
-    stateful_ingest,
     subscription,
     traffic,
 )
@@ -98,12 +100,14 @@ STATED_IN_SQL = {
     incremental_profiles.run_customer_360_incremental: plans_sql.PROFILES_WITH_UPLOADS,
     daily_sales.run_daily_sales_restatement: plans_sql.RESTATED_DAILY_SALES,
     weblog_lake.run_weblog_lake_append: plans_sql.WEBLOG_LAKE_DAYS,
+    retention.run_purge_inactive_customers: plans_sql.PURGE_AUDIT,
+    archive_replay.run_replay_archive: streaming_sql.FEEDS_AFTER_REPLAY,
     ingest.run_ingest_all_topics: streaming_sql.INGEST_TOTALS,
     ingest.run_ingest_transactions: streaming_sql.LIVE_TRANSACTIONS,
     ingest.run_ingest_weblogs: streaming_sql.LIVE_WEBLOGS,
     ingest.run_ingest_reviews: streaming_sql.LIVE_REVIEWS,
     ingest.run_ingest_social: streaming_sql.LIVE_SOCIAL,
-    stateful_ingest.run_ingest_with_state: streaming_sql.LIVE_TABLE_SUMMARY,
+    ingest.run_ingest_with_state: streaming_sql.LIVE_TABLE_SUMMARY,
     screening.run_rejected_events: streaming_sql.REJECTED_MESSAGES,
     live_reports.run_live_transaction_feed: streaming_sql.LIVE_TRANSACTION_FEED,
     live_reports.run_live_category_revenue: streaming_sql.LIVE_CATEGORY_REVENUE,
@@ -158,6 +162,7 @@ STATED_IN_SQL = {
 
 JUDGED_OTHERWISE = (
     files.run_scan_transactions_inferred,
+    star_schema.run_build_star_schema,
     publish.run_publish_events,
     products.run_product_rank,
     products.run_adjusted_product_ratings,

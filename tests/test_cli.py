@@ -97,6 +97,16 @@ def test_marts_can_be_built_from_files_that_were_cleaned_as_they_landed(command)
     assert "60000.5" in command("report category-revenue --output ~/out")
 
 
+def test_archived_events_are_replayed_and_inactive_customers_purged(command, tmp_path):
+    command("refresh --data ~/data --uploads ~/uploads --output ~/out")
+    command("publish --data ~/data --topics ~/topics")
+    command("archive --topics ~/topics --store ~/lake")
+    assert "rows_added" in command("replay --archive ~/lake --clean ~/out/clean")
+    tables = "--clean ~/out/clean --output ~/out --store ~/live"
+    printed = command(f"purge {tables} --target ~/purged --cutoff 2025-04-01")
+    assert "rows_erased" in printed and f"{tmp_path}/out/profiles" in printed
+
+
 def test_any_job_runs_on_a_data_folder_and_leaves_only_its_result(spark, command, tmp_path):
     workspace = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(workspace.iterdir())

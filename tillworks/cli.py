@@ -13,11 +13,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 import tillworks
 from tillworks import schemas
+from tillworks.plans.archive_replay import replay_archive
 from tillworks.plans.backfill import backfill_orders
 from tillworks.plans.cleaning import cleaning_job, read_clean
 from tillworks.plans.marts import marts_job, read_mart
 from tillworks.plans.profiles import profile_job, read_profiles
 from tillworks.plans.refresh import STAGES, refresh_job
+from tillworks.plans.retention import CustomerTables, purge_inactive
 from tillworks.plans.warehouse import Warehouse, load_job
 from tillworks.registry import (
     INCREMENTAL_JOBS,
@@ -48,6 +50,8 @@ _FOLDERS = {
     "clean": "folder of clean tables",
     "output": "folder of the profiles and the CSV exports",
     "store": "folder of the job's tables and progress",
+    "archive": "folder of the archived messages",
+    "target": "new folder for the rewritten tables and the audit",
 }
 
 Arguments = argparse.Namespace
@@ -121,11 +125,11 @@ def publish(spark: SparkSession, args: Arguments) -> None:
 
 def consume(spark: SparkSession, args: Arguments) -> None:
     """Fill the four live tables and the quarantine from the topics."""
-    store = Store(spark, args.store)
+    job, store = ingest.consumer(), Store(spark, args.store)
     if args.from_latest and args.topics:
-        subscription.skip_backlog(FolderTopics(spark, args.topics), store)
+        subscription.skip_backlog(FolderTopics(spark, args.topics), store, job)
     messages = _messages(spark, args, schemas.FEEDS, args.from_latest)
-    _follow(spark, [ingest.consumer().writer(messages, store)], args.every)
+    _follow(spark, [job.writer(messages, store)], args.every)
     ingest.ingest_totals(store).show()
 
 
@@ -160,6 +164,19 @@ def backfill(spark: SparkSession, args: Arguments) -> None:
     backfill_orders(Store(spark, args.store), read_clean(spark, args.clean, schemas.TRANSACTIONS))
 
 
+def replay(spark: SparkSession, args: Arguments) -> None:
+    """Add the archived live events that no file brought to the clean tables."""
+    _deliver(replay_archive(spark, args.archive, args.clean), args)
+
+
+def purge(spark: SparkSession, args: Arguments) -> None:
+    """Rewrite the tables without inactive customers, and list the folders that this supersedes."""
+    tables = CustomerTables(args.clean, args.output, args.store)
+    purge_inactive(spark, tables, args.cutoff, args.target).show()
+    for folder in tables.folders():
+        print(folder)
+
+
 def live_report(spark: SparkSession, args: Arguments) -> None:
     """Show a report on the live tables, also while the consumer runs."""
     answer, table = LIVE_REPORTS[args.name]
@@ -259,6 +276,10 @@ def _parser() -> argparse.ArgumentParser:
     add(archive, "store", parents=[live])
     add(screen, "store", parents=[live])
     add(backfill, "clean", "store")
+    add(replay, "archive", "clean", parents=[result])
+    add(purge, "clean", "output", "store", "target").add_argument(
+        "--cutoff", type=datetime.fromisoformat, required=True, help="first moment that counts"
+    )
     add(live_report, "store", names=list(LIVE_REPORTS), parents=[result])
     add(show, "store", names=list(STORED_RESULTS), parents=[result])
     add(unused, "store")

@@ -34,6 +34,11 @@ def day_of(time: ColumnOrName) -> Column:
     return column(time).cast("date")
 
 
+def day_number(time: ColumnOrName) -> Column:
+    """Whole days since the start of 1970."""
+    return F.unix_date(day_of(time))
+
+
 def period_start(time: ColumnOrName, length: timedelta) -> Column:
     """The start of the clock period that holds a time. Selecting it drops rows without one."""
     return F.window(time, f"{int(length.total_seconds())} seconds")["start"]

@@ -14,6 +14,7 @@ from tillworks.schemas import TRANSACTIONS
 from tillworks.sources.store import Store
 from tillworks.sources.tables import stored_transactions
 from tillworks.sources.workspace import new_folder
+from tillworks.streaming.ingest import note_outside_write
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,7 @@ LIVE_ORDERS = TRANSACTIONS.live
 def adopt_live_orders(store: Store, rows: DataFrame) -> DataFrame:
     """Copy an existing live order table into a store; return the rows that were new to it."""
     with store.change() as change:
+        note_outside_write(change)
         unknown = absent_from(rows, change.read(LIVE_ORDERS), LIVE_ORDERS.key)
         return change.append(LIVE_ORDERS, unknown)
 
@@ -39,6 +41,7 @@ def backfill_orders(store: Store, orders: DataFrame) -> DataFrame:
     winners = first_per_key(incoming, LIVE_ORDERS.key, nulls_last("timestamp", *details))
     now = time_literal(datetime.now(timezone.utc).replace(tzinfo=None))
     with store.change() as change:
+        note_outside_write(change)
         unknown = winners.join(change.read(LIVE_ORDERS), list(LIVE_ORDERS.key), "left_anti")
         inserted = change.append(LIVE_ORDERS, unknown.withColumn("ingested_at", now))
     log.info("%d orders backfilled", change.rows_written[LIVE_ORDERS.name])

@@ -423,3 +423,39 @@ SELECT "timestamp"::DATE AS hit_day, count(*) FILTER (NOT uploaded) AS rows_befo
     sum(bytes_transferred)::BIGINT AS total_bytes
 FROM ({_history_and_uploads(CLEAN_WEBLOGS)}) GROUP BY hit_day
 """
+
+PURGE_AUDIT = f"""
+WITH held (dataset, customer, seen_at) AS (
+    SELECT 'clean_weblogs', customer_id, "timestamp" FROM ({CLEAN_WEBLOGS})
+    UNION ALL SELECT 'clean_transactions', customer_id, order_date FROM ({CLEAN_TRANSACTIONS})
+    UNION ALL SELECT 'clean_reviews', customer_id, {time("review_date")} FROM ({CLEAN_REVIEWS})
+    UNION ALL SELECT 'clean_social', customer_id, {time("posted_at")} FROM ({CLEAN_SOCIAL})
+    UNION ALL SELECT DISTINCT 'customer_360', customer_id, NULL FROM ({CLEAN_WEBLOGS})
+    UNION ALL
+    SELECT 'stored_transactions', trim(customer_id, ' '), "timestamp" FROM stored_transactions
+), judged AS (
+    SELECT dataset, customer IS NOT NULL AND coalesce(
+        max(seen_at) OVER (PARTITION BY customer) < TIMESTAMP '2025-03-01', true
+    ) AS erased, customer
+    FROM held
+), datasets AS (
+    SELECT unnest(['clean_weblogs', 'clean_transactions', 'clean_reviews', 'clean_social',
+        'customer_360', 'stored_transactions']) AS dataset
+)
+SELECT dataset, count(erased) AS rows_before, count(*) FILTER (erased) AS rows_erased,
+    count(DISTINCT customer) FILTER (erased) AS customers_erased,
+    count(*) FILTER (NOT erased) AS rows_after
+FROM datasets LEFT JOIN judged USING (dataset) GROUP BY dataset
+"""
+
+STAR_SCHEMA_VALUES = f"""
+SELECT load_no, transaction_id, status, quantity, total_amount, customer_id, product_id,
+    product_name, category, payment_method, shipping_country, shipping_city,
+    order_date::DATE AS order_day
+FROM (
+    SELECT 1 AS load_no, * FROM ({CLEAN_TRANSACTIONS})
+    UNION ALL BY NAME
+    SELECT 2 AS load_no, *
+    FROM (WITH raw_transactions AS ({UPLOADED_TRANSACTIONS}) {CLEAN_TRANSACTIONS})
+)
+"""

@@ -12,6 +12,7 @@ from tillworks import analytics, models, plans, schemas, streaming
 from tillworks.plans import reports
 from tillworks.plans.daily_sales import RESTATED_SALES, daily_sales
 from tillworks.plans.incremental_profiles import INCREMENTAL_PROFILES, current_profiles
+from tillworks.plans.star_schema import STAR_SCHEMA, sales_with_dimensions
 from tillworks.plans.weblog_lake import GROWING_LAKE, lake_days
 from tillworks.sources.store import Store
 from tillworks.streaming import (
@@ -23,7 +24,6 @@ from tillworks.streaming import (
     live_reports,
     monitoring,
     orders,
-    stateful_ingest,
     subscription,
     traffic,
 )
@@ -49,10 +49,10 @@ INCREMENTAL_JOBS = {
     "profiles": INCREMENTAL_PROFILES,
     "daily-sales": RESTATED_SALES,
     "weblog-lake": GROWING_LAKE,
+    "star-schema": STAR_SCHEMA,
 }
 
 LIVE_JOBS = {
-    "live-tables": stateful_ingest.STATEFUL_CONSUMER,
     "positions": subscription.TRACKING,
     "routes": monitoring.ROUTING,
     "intake": monitoring.INTAKE,
@@ -71,6 +71,7 @@ STORED_RESULTS: dict[str, Callable[[Store], DataFrame]] = {
     "profiles": current_profiles,
     "daily-sales": daily_sales,
     "weblog-lake": lake_days,
+    "star-schema": sales_with_dimensions,
     "live-profiles": live_profiles.live_profiles,
     "hourly-revenue": orders.hourly_revenue,
     "quarantine": partial(Store.read, table=ingest.QUARANTINE),
@@ -81,7 +82,7 @@ STORED_RESULTS: dict[str, Callable[[Store], DataFrame]] = {
     "order-status": partial(Store.read, table=orders.ORDER_STATUS),
     "enriched-orders": partial(Store.read, table=orders.ENRICHED_ORDERS),
     "sessions": partial(Store.read, table=traffic.SESSION_STRETCHES),
-    "error-alerts": partial(Store.read, table=traffic.ALERTS),
+    "error-alerts": traffic.raised_alerts,
     "checkouts": partial(Store.read, table=checkouts.CHECKOUT_MATCHES),
     "hashtags": partial(Store.read, table=hashtags.TAG_RANKING),
 }

@@ -17,12 +17,17 @@ def ddl(columns: Mapping[str, str]) -> str:
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A named table: its columns with their SQL types, its key and its folder layout."""
+    """A named table: its columns with their SQL types, its key and its folder layout.
+
+    A store keeps a table in folders by the day of its ``by_day`` column, so that single days can
+    be read. All versions of a key must then lie on days that are read together.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
+    by_day: str | None = None
 
     @property
     def max_lengths(self) -> dict[str, int]:

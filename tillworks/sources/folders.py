@@ -22,6 +22,11 @@ class Folder:
     def uri(self) -> str:
         return self._files.makeQualified(self._path).toString()
 
+    @property
+    def moves_at_once(self) -> bool:
+        """Whether the file system is one that renames a whole folder in a single step."""
+        return self._files.getUri().getScheme() in ("file", "hdfs")
+
     def create(self) -> None:
         self._files.mkdirs(self._path)
 

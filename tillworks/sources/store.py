@@ -9,12 +9,13 @@ writer at a time, and nothing in it is ever modified or removed.
 
 import itertools
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import day_number
 from tillworks.operators.keyed import matching, stack
 from tillworks.schemas import Table, ddl
 from tillworks.sources.folders import Folder, Journal
@@ -25,6 +26,15 @@ from tillworks.sources.tables import RowCounter, no_rows
 FOLDERS_PER_MERGE = 16
 
 VERSION_COLUMN = "stored_as"
+DAY_COLUMN = "day_no"
+
+Days = Collection[int] | None
+
+
+def days_touched(rows: DataFrame, *times: Column | str) -> list[int]:
+    """The numbers of the days on which some times of a batch fall. The calendar bounds them."""
+    days = rows.select(F.explode(F.array(*map(day_number, times)))).dropna().distinct()
+    return [row[0] for row in days.collect()]
 
 
 class Snapshot:
@@ -36,13 +46,13 @@ class Snapshot:
         self.notes: dict = record.get("notes", {})
         self._tables: dict[str, list[dict]] = record.get("tables", {})
 
-    def read(self, table: Table) -> DataFrame:
-        """The rows of a table, without those that an upsert has superseded."""
-        return self._current(table, self._folders(table))
+    def read(self, table: Table, days: Days = None) -> DataFrame:
+        """The rows of a table, or of some days, without those that an upsert has superseded."""
+        return self._current(table, self._folders(table), days=days)
 
-    def lookup(self, table: Table, wanted: DataFrame) -> DataFrame:
+    def lookup(self, table: Table, wanted: DataFrame, days: Days = None) -> DataFrame:
         """The rows whose key occurs in ``wanted``. A null key matches itself."""
-        return self._current(table, self._folders(table), wanted)
+        return self._current(table, self._folders(table), wanted, days)
 
     def locations(self, table: Table) -> dict[str, str]:
         """The table's folders by version."""
@@ -56,15 +66,18 @@ class Snapshot:
         return f"{self.root}/{table.name}/{VERSION_COLUMN}={version}"
 
     def _current(
-        self, table: Table, folders: list[dict], wanted: DataFrame | None = None
+        self, table: Table, folders: list[dict], wanted: DataFrame | None = None, days: Days = None
     ) -> DataFrame:
         if not folders:
             return no_rows(self.spark, table.types)
+        layout = {VERSION_COLUMN: "string"} | ({DAY_COLUMN: "int"} if table.by_day else {})
         rows = (
-            self.spark.read.schema(ddl({**table.types, VERSION_COLUMN: "string"}))
+            self.spark.read.schema(ddl(table.types | layout))
             .option("basePath", f"{self.root}/{table.name}")
             .parquet(*[self._path(table, folder["version"]) for folder in folders])
         )
+        if days is not None:
+            rows = rows.where(F.col(DAY_COLUMN).isin(list(days)))
         if wanted is not None:
             rows = matching(rows, wanted, table.key)
         if any(folder["supersedes"] for folder in folders[1:]):
@@ -93,14 +106,16 @@ class Change(Snapshot):
         """Let rows take the place of all earlier ones with their key; return them as stored."""
         return self._add(table, rows, supersedes=True)
 
-    def accumulate(self, table: Table, rows: DataFrame, **aggregates: Callable) -> DataFrame:
+    def accumulate(
+        self, table: Table, rows: DataFrame, days: Days = None, **aggregates: Callable
+    ) -> DataFrame:
         """Upsert the sums of rows and the stored rows of their keys; return those totals.
 
         ``aggregates`` gives columns another way to combine, as in ``last_seen=F.max``.
         """
         values = [name for name in table.columns if name not in table.key]
         combined = [aggregates.get(name, F.sum)(name).alias(name) for name in values]
-        both = stack([self.lookup(table, rows), rows])
+        both = stack([self.lookup(table, rows, days), rows])
         return self.upsert(table, both.groupBy(*table.key).agg(*combined))
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
@@ -142,8 +157,12 @@ class Change(Snapshot):
         # Versions sort in the order of writing; the random end keeps failed attempts apart.
         version = f"{self.number:010d}-{next(self._writes):06d}-{uuid.uuid4().hex[:8]}"
         declared = [f"CAST(`{name}` AS {t}) AS `{name}`" for name, t in table.types.items()]
-        counter = RowCounter(rows.selectExpr(*declared))
-        counter.rows.write.partitionBy(*table.partition_by).parquet(self._path(table, version))
+        rows, layout = rows.selectExpr(*declared), table.partition_by
+        if table.by_day:
+            dated = rows.withColumn(DAY_COLUMN, day_number(table.by_day))
+            rows, layout = dated.hint("rebalance", DAY_COLUMN), [DAY_COLUMN]
+        counter = RowCounter(rows)
+        counter.rows.write.partitionBy(*layout).parquet(self._path(table, version))
         folder = {"version": version, "supersedes": supersedes, "generation": generation}
         return folder, counter.count
 

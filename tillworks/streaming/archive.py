@@ -42,8 +42,13 @@ def archive_inventory(archive: DataFrame) -> DataFrame:
     )
 
 
-def run_stream_archive_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the messages of every topic into the archive, and take its inventory."""
+def archive_log(spark: SparkSession, data_dir: str) -> str:
+    """Stream the recorded messages of every topic into a new archive, and return its folder."""
     lake_dir = new_folder(spark, "archive")
     replay_log(message_log(spark, data_dir), lambda stream: archive_writer(stream, lake_dir))
-    return archive_inventory(read_archive(spark, lake_dir))
+    return lake_dir
+
+
+def run_stream_archive_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the messages of every topic into the archive, and take its inventory."""
+    return archive_inventory(read_archive(spark, archive_log(spark, data_dir)))

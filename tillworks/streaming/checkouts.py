@@ -9,7 +9,7 @@ from tillworks.functions.times import period_start
 from tillworks.operators.keyed import matching, stack
 from tillworks.operators.ordered import running
 from tillworks.schemas import CHECKOUT_PAGE, TRANSACTIONS, WEBLOGS, Table
-from tillworks.sources.store import Change
+from tillworks.sources.store import Change, days_touched
 from tillworks.sources.workspace import materialize
 from tillworks.streaming.messages import accepted
 from tillworks.streaming.replay import replay
@@ -19,7 +19,9 @@ from tillworks.streaming.state import first_arrivals
 MATCH_WINDOW = timedelta(minutes=15)
 
 ORDER_TIMES = Table(
-    "order_times", {"customer_id": "string", "ordered_at": "timestamp_ntz", "orders": "bigint"}
+    "order_times",
+    {"customer_id": "string", "ordered_at": "timestamp_ntz", "orders": "bigint"},
+    by_day="ordered_at",
 )
 
 CHECKOUT_MATCHES = Table(
@@ -32,6 +34,7 @@ CHECKOUT_MATCHES = Table(
         "first_order_at": "timestamp_ntz",
     },
     key=("session_id", "customer_id", "checkout_at"),
+    by_day="checkout_at",
 )
 
 _CHECKOUT = CHECKOUT_MATCHES.key
@@ -98,10 +101,13 @@ def update_matches(change: Change, events: DataFrame) -> None:
     """Match the new checkouts, and again the stored ones that a new order falls near."""
     placed = events.dropna(subset="ordered_at").groupBy("customer_id", "ordered_at")
     added = change.append(ORDER_TIMES, placed.agg(F.count("*").alias("orders")))
-    stored = change.read(CHECKOUT_MATCHES).select(*_CHECKOUT)
+    time, reach = F.coalesce("checkout_at", "ordered_at"), F.lit(2 * MATCH_WINDOW)
+    days = days_touched(events, time - reach, time + reach)
+    stored = change.read(CHECKOUT_MATCHES, days).select(*_CHECKOUT)
     reopened = _near(stored, "checkout_at", added, "ordered_at", -MATCH_WINDOW)
     checkouts = events.dropna(subset="checkout_at").select(*_CHECKOUT).unionByName(reopened)
-    orders = _near(change.read(ORDER_TIMES), "ordered_at", checkouts, "checkout_at", MATCH_WINDOW)
+    order_times = change.read(ORDER_TIMES, days)
+    orders = _near(order_times, "ordered_at", checkouts, "checkout_at", MATCH_WINDOW)
     change.upsert(CHECKOUT_MATCHES, match_orders(checkouts, orders))
 
 

@@ -1,25 +1,31 @@
 """The consumer: topics in, insert-only live tables and a quarantine out.
 
-The first accepted message of a key wins for ever. The live tables themselves say which keys are
-taken, so the rule also holds against backfilled rows and if the stream's checkpoint is lost. A
-bad message costs only itself: it is set aside with its reason, and the stream goes on.
+The first accepted message of a key wins for ever. Spark's state store knows which keys are taken,
+so a batch reads no table and costs the same however long the stream has run. Keys that reached
+the tables another way, or whose checkpoint was lost, are fed into that state once, at the next
+start. A bad message costs only itself: it is set aside with its reason, and the stream goes on.
 """
 
 import logging
+import uuid
 from collections import Counter
 from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.operators.keyed import absent_from, stack
 from tillworks.schemas import FEEDS, REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Feed, Table
 from tillworks.session import concurrently
+from tillworks.sources.folders import Folder
 from tillworks.sources.store import Change, Store
-from tillworks.streaming.messages import decode, live_rows, on_topics
+from tillworks.sources.topics import ARRIVAL_ORDER
+from tillworks.streaming.messages import decode, on_topics
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
+from tillworks.streaming.state import first_arrivals
 
 log = logging.getLogger(__name__)
 
@@ -35,29 +41,55 @@ QUARANTINE = Table(
 )
 
 
-def consumer(feeds: Sequence[Feed] = FEEDS) -> LiveJob:
+class Consumer(LiveJob):
+    """A live job whose stream also brings the keys that the live tables hold already."""
+
+    def writer(self, messages: DataFrame, store: Store) -> DataStreamWriter:
+        decoded = decode(on_topics(messages, self.feeds), self.feeds)
+        return super().writer(stack([decoded, _stored_keys(store, self.feeds)]), store)
+
+
+def consumer(feeds: Sequence[Feed] = FEEDS) -> Consumer:
     """The job that fills the live tables of the given feeds."""
 
-    def per_topic(condition: str) -> Column:
-        counts = [f"'{f.name}', count_if(topic = '{f.name}' AND {condition})" for f in feeds]
-        return F.expr(f"map({', '.join(counts)})")
+    def per_topic(entry: str) -> Column:
+        tallies = [
+            f"'{feed.name}', sum(IF(entry = '{entry}' AND topic = '{feed.name}', messages, 0))"
+            for feed in feeds
+        ]
+        return F.expr(f"map({', '.join(tallies)})")
+
+    measures = {name: per_topic(name) for name in ("accepted", "rejected")}
+    measures["seeded"] = F.expr("max(IF(entry = 'seeded', int(name), 0))")
+    return Consumer(tuple(feeds), partial(_new_entries, feeds=feeds), store_batch, measures)
 
-    counts = {"accepted": per_topic("reason IS NULL"), "rejected": per_topic("reason IS NOT NULL")}
-    return LiveJob(tuple(feeds), partial(_decode_for_storing, feeds=feeds), store_batch, counts)
+
+def note_outside_write(change: Change) -> None:
+    """Record that a change adds keys to a live table that the consumer's state lacks."""
+    change.notes["outside_writes"] = change.notes.get("outside_writes", 0) + 1
 
 
 def store_batch(
-    change: Change, decoded: DataFrame, accepted: Mapping[str, int], rejected: Mapping[str, int]
+    change: Change,
+    entries: DataFrame,
+    accepted: Mapping[str, int],
+    rejected: Mapping[str, int],
+    seeded: int,
 ) -> None:
-    """Route a micro-batch to the live tables and the quarantine, and add its counts per topic."""
-    valid = decoded.where(F.isnull("reason"))
-    additions = {
-        feed.live: absent_from(live_rows(valid, feed), change.read(feed.live), feed.live.key)
-        for feed in FEEDS
-        if accepted.get(feed.name)
-    }
+    """Route a micro-batch to the live tables and the quarantine, and add its counts per topic.
+
+    Only between an outside write and the next start are the tables searched as well.
+    """
+    change.notes["seeded"] = max(seeded, change.notes.get("seeded", 0))
+    state_is_behind = change.notes["seeded"] < change.notes.get("outside_writes", 0)
+
+    def new_rows(feed: Feed) -> DataFrame:
+        rows = on_topics(entries, [feed]).where("entry = 'record'").select(*feed.live.columns)
+        return absent_from(rows, change.read(feed.live), feed.live.key) if state_is_behind else rows
+
+    additions = {feed.live: new_rows(feed) for feed in FEEDS if accepted.get(feed.name)}
     if any(rejected.values()):
-        additions[QUARANTINE] = decoded.where(F.isnotnull("reason")).hint("rebalance")
+        additions[QUARANTINE] = entries.where("entry = 'reject'").hint("rebalance")
     concurrently(change.spark, lambda addition: change.append(*addition), additions.items())
 
     for name, counts in (("accepted", accepted), ("rejected", rejected)):
@@ -115,7 +147,61 @@ def run_ingest_social(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_live_table(spark, data_dir, SOCIAL)
 
 
-def _decode_for_storing(messages: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
-    """Decoded messages, of which only the rejected ones still carry their payload."""
-    decoded = decode(on_topics(messages, feeds), feeds).drop("record_id")
-    return decoded.withColumn("payload", F.when(F.isnotnull("reason"), F.col("payload")))
+def run_ingest_with_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fill the four live tables without ever searching them, and describe what each holds."""
+    tables = replay(spark, data_dir, consumer()).snapshot()
+    return stack(
+        tables.read(feed.live).agg(
+            F.lit(feed.name).alias("topic"),
+            F.count("*").alias("stored_rows"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.max("ingested_at").alias("last_ingested_at"),
+        )
+        for feed in FEEDS
+    )
+
+
+def _stored_keys(store: Store, feeds: Sequence[Feed]) -> DataFrame:
+    """A stream of ``topic, record_id, seed_no`` that lists the stored keys if the state lacks any.
+
+    The lists lie inside the checkpoint, so losing that makes a new one due as well.
+    """
+    snapshot, path = store.snapshot(), f"{store.root}/checkpoint/stored-keys"
+    folder, number = Folder(store.spark, path), snapshot.notes.get("outside_writes", 0)
+    if not folder.has(f"ready/{number}"):
+        draft = f"draft-{uuid.uuid4().hex}"
+        for name in (draft, "ready"):
+            Folder(store.spark, f"{path}/{name}").create()
+        for feed in (feed for feed in feeds if snapshot.locations(feed.live)):
+            columns = (F.lit(feed.name), feed.id_column, F.lit(number))
+            keys = snapshot.read(feed.live).select(*columns).toDF("topic", "record_id", "seed_no")
+            keys.write.parquet(f"{path}/{draft}/{feed.name}")
+        folder.move(draft, f"ready/{number}")
+    reader = store.spark.readStream.schema("topic string, record_id string, seed_no int")
+    return reader.options(recursiveFileLookup=True, maxFileAge="36500d").parquet(f"{path}/ready")
+
+
+def _new_entries(decoded: DataFrame, feeds: Sequence[Feed]) -> DataFrame:
+    """What a batch adds: each new ``record``, each ``reject``, and a few tallies of ``messages``.
+
+    Every message enters one aggregate twice, as itself and as a bare mark on its batch's tally,
+    so it is parsed once and resent messages are still counted. A stored key has no arrival time,
+    which puts it ahead of all its messages.
+    """
+    fields = sorted({name for feed in feeds for name in feed.message_fields})
+    details = [*fields, "arrived_at AS ingested_at", "partition_no", "offset_no", "reason"]
+    marks = f"""stack(
+        2,
+        nvl2(reason, 'reject', 'record'),
+        nvl2(reason, concat_ws(':', partition_no, offset_no), record_id),
+        struct({", ".join(details)}, nvl2(reason, payload, NULL) AS payload),
+        nvl2(seed_no, 'seeded', nvl2(reason, 'rejected', 'accepted')),
+        string(coalesce(seed_no, unix_micros(current_timestamp()))),
+        NULL
+    ) AS (entry, name, details)"""
+    # The state's key must be equally nullable whichever of the two sources a batch has rows of.
+    entries = decoded.fillna("", ["topic"]).selectExpr("topic", *ARRIVAL_ORDER, marks)
+    new = first_arrivals(entries, ["topic", "entry", "name"], ["details"], messages=F.count("*"))
+    return new.select("topic", "entry", "name", "messages", "details.*").where(
+        "entry != 'record' OR ingested_at IS NOT NULL"
+    )

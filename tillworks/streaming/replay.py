@@ -1,8 +1,10 @@
 """Feeding a recorded message log through a live job, to rebuild its tables from history."""
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,12 +12,13 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillworks.functions.times import time_literal
 from tillworks.schemas import Feed, ddl
+from tillworks.session import SHARED_CODE
 from tillworks.sources.folders import Folder
 from tillworks.sources.store import Store
 from tillworks.sources.tables import MESSAGE_COLUMNS, message_log
 from tillworks.sources.workspace import new_folder, temporary_folder
 from tillworks.streaming.messages import on_topics
-from tillworks.streaming.runner import LiveJob, catch_up
+from tillworks.streaming.runner import LiveJob, catch_up, start
 
 BATCH_SIZE_SETTING = "spark.tillworks.replayBatchMessages"
 DEFAULT_BATCH_MESSAGES = 500_000_000
@@ -44,8 +47,7 @@ def replay_log(log: DataFrame, consumer: Callable[[DataFrame], DataStreamWriter]
     """Stream a log to a consumer in arrival order, in micro-batches of about equal, limited size.
 
     A file stream has no order among the files that it finds at once. So one pass lays the log
-    out as a folder per batch, and these are moved into the stream's view in turn. The consumer
-    stops after each and resumes from its checkpoint, and so never sees a batch in part.
+    out as a folder per batch, and these are moved into the stream's view in turn.
     """
     spark = log.sparkSession
     messages, cuts = _plan_batches(log)
@@ -56,10 +58,12 @@ def replay_log(log: DataFrame, consumer: Callable[[DataFrame], DataStreamWriter]
         _write_batches(log, messages, cuts, f"{path}/waiting")
         Folder(spark, f"{path}/arrived").create()
         writer, folder = consumer(reader.parquet(f"{path}/arrived")), Folder(spark, path)
-        for number in range(len(cuts) + 1):
-            if folder.has(f"waiting/batch={number}"):
-                folder.move(f"waiting/batch={number}", f"arrived/{number}")
-            catch_up(spark, writer, partitions)
+        settings = {**SHARED_CODE, "spark.sql.shuffle.partitions": str(partitions)}
+        with _following(spark, writer, settings, folder.moves_at_once) as process:
+            for number in range(len(cuts) + 1):
+                if folder.has(f"waiting/batch={number}"):
+                    folder.move(f"waiting/batch={number}", f"arrived/{number}")
+                process()
 
 
 def replay_job(log: DataFrame, job: LiveJob) -> Store:
@@ -74,6 +78,31 @@ def replay(spark: SparkSession, data_dir: str, job: LiveJob) -> Store:
     return replay_job(recorded_messages(spark, data_dir, job.feeds), job)
 
 
+@contextmanager
+def _following(
+    spark: SparkSession, writer: DataStreamWriter, settings: dict[str, str], keep_running: bool
+) -> Iterator[Callable[[], None]]:
+    """A function that processes what has arrived.
+
+    Where a folder moves file by file, as on object stores, a running stream could see a batch in
+    part. There it is stopped after each batch, and resumes from its checkpoint.
+    """
+    if not keep_running:
+        yield partial(catch_up, spark, writer, settings)
+        return
+    query = start(spark, writer, "0 seconds", settings)
+
+    def process() -> None:
+        # The first wait can be ended by a listing that began just before the batch was moved.
+        query.processAllAvailable()
+        query.processAllAvailable()
+
+    try:
+        yield process
+    finally:
+        query.stop()
+
+
 def _plan_batches(log: DataFrame) -> tuple[int, list[datetime]]:
     """The number of messages, and the arrival times that cut them into batches."""
 

@@ -3,8 +3,8 @@
 The statements know nothing of batches or state. The tests compare the jobs' tables with them.
 """
 
-from tillworks.functions.sql import json_field, json_object, money, quotient
-from tillworks.plans.sql import CUSTOMER_PROFILES, UPLOAD_CLEANING_COUNTS
+from tillworks.functions.sql import json_field, json_object, money, quotient, time
+from tillworks.plans.sql import CLEAN_FEEDS, CUSTOMER_PROFILES, UPLOAD_CLEANING_COUNTS
 from tillworks.schemas import FEEDS, REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Feed
 
 _ARRIVAL = "arrived_at, partition_no, offset_no"
@@ -243,3 +243,33 @@ WHERE customer_id IS NOT NULL GROUP BY 1
 """
 
 LANDED_UPLOADS = f"SELECT feed, clean_rows, customers FROM ({UPLOAD_CLEANING_COUNTS})"
+
+
+def _replayed(feed: Feed, is_clean: str) -> str:
+    event = '(customer_id, session_id, "timestamp", page)' if feed is WEBLOGS else feed.id_column
+    stored_time = time(f'"{feed.time_column}"::VARCHAR')
+    return f"""(
+    WITH stored AS (
+        SELECT to_json({event}) AS event, customer_id, {stored_time} AS moment, false AS added
+        FROM ({CLEAN_FEEDS[feed]})
+    ), offered AS (
+        SELECT to_json({event}) AS event, customer_id, "timestamp", true
+        FROM (SELECT * REPLACE (trim(customer_id, ' ') AS customer_id) FROM ({_accepted(feed)}))
+        WHERE customer_id IS NOT NULL AND {is_clean}
+        QUALIFY row_number() OVER (PARTITION BY event ORDER BY {_ARRIVAL}) = 1
+    )
+    SELECT '{feed.name}' AS feed, moment::DATE AS event_day,
+        count(*) FILTER (NOT added) AS rows_before, count(*) FILTER (added) AS rows_added,
+        count(DISTINCT customer_id) AS customers
+    FROM (FROM stored UNION ALL FROM offered ANTI JOIN stored USING (event)) GROUP BY event_day
+    )"""
+
+
+FEEDS_AFTER_REPLAY = " UNION ALL ".join(
+    [
+        _replayed(WEBLOGS, "page IS NOT NULL AND status_code IS NOT NULL AND response_time_ms > 0"),
+        _replayed(TRANSACTIONS, "total_amount > 0 AND quantity > 0"),
+        _replayed(REVIEWS, "rating BETWEEN 1 AND 5 AND review_text IS NOT NULL"),
+        _replayed(SOCIAL, "platform IS NOT NULL AND content IS NOT NULL"),
+    ]
+)

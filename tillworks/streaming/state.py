@@ -1,29 +1,45 @@
-"""De-duplicating a stream in Spark's state store."""
+"""What live jobs remember per key in Spark's state store."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.times import day_of
+from tillworks.operators.keyed import stack
 from tillworks.schemas import TRANSACTIONS, WEBLOGS
 from tillworks.sources.topics import ARRIVAL_ORDER
 from tillworks.streaming.messages import accepted
 
 
-def first_arrivals(stream: DataFrame, keys: Sequence[str], values: Sequence[str] = ()) -> DataFrame:
-    """Emit each key once, with the values of its first message. Keys never expire.
+def first_arrivals(
+    stream: DataFrame, keys: Sequence[str], values: Sequence[str] = (), **measures: Column
+) -> DataFrame:
+    """Emit each key once, with its first message's values and its first batch's ``measures``.
 
     ``dropDuplicates`` would keep an arbitrary message of a micro-batch and send all copies of
     a key to one task. An aggregate picks the true first and shrinks copies before the shuffle.
     In update mode it emits every key that a batch touched; the new ones are those whose first
-    and last batch are the same. A batch costs only its own keys, however many are remembered.
+    and last batch are the same. A batch costs only its own keys, however many are remembered,
+    and keys never expire.
     """
     aggregates = [(F.min("_batch_time") == F.max("_batch_time")).alias("_is_new")]
+    aggregates += [measure.alias(name) for name, measure in measures.items()]
     if values:
         aggregates.append(F.min_by(F.struct(*values), F.struct(*ARRIVAL_ORDER)).alias("_first"))
     stamped = stream.withColumn("_batch_time", F.current_timestamp())
     new = stamped.groupBy(*keys).agg(*aggregates).where("_is_new")
-    return new.select(*keys, *[F.col("_first")[name].alias(name) for name in values])
+    return new.select(*keys, *[F.col("_first")[name].alias(name) for name in values], *measures)
+
+
+def with_days_seen(rows: DataFrame, events: DataFrame, key: str, time: str) -> DataFrame:
+    """The stream ``rows``, plus rows of ``key, seen_on`` for each key that a batch's events have.
+
+    Those name all days on which the key has ever had an event. They come from Spark's state, so
+    a batch knows which days of a stored table it needs without searching the others.
+    """
+    days = events.groupBy(key).agg(F.collect_set(day_of(time)).alias("days"))
+    return stack([rows, days.select(key, F.explode("days").alias("seen_on"))])
 
 
 def new_orders(messages: DataFrame, values: Sequence[str]) -> DataFrame:

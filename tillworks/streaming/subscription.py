@@ -1,5 +1,6 @@
 """A consumer's place in each partition, and joining a topic folder at its end."""
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -47,16 +48,19 @@ def advance(change: Change, messages: DataFrame, consumed: bool = True) -> None:
 TRACKING = LiveJob(FEEDS, positions_only, advance)
 
 
-def skip_backlog(topics: FolderTopics, store: Store) -> None:
+def skip_backlog(topics: FolderTopics, store: Store, job: LiveJob = TRACKING) -> None:
     """Make a new consumer start at the end of the folder. One with a position keeps it.
 
-    The backlog goes through the consumer's own checkpoint without its payloads being read.
-    That suits jobs without a state store, such as the one that fills the live tables.
+    The backlog goes through the job's own checkpoint, but no payload of it is read.
     """
     if store.snapshot().notes.keys() & {"subscribed", "last_batch"}:
         return
-    skipping = LiveJob(FEEDS, positions_only, partial(advance, consumed=False))
-    catch_up(store.spark, skipping.writer(topics.stream(), store))
+    backlog = topics.stream()
+    if job is TRACKING:
+        job = replace(job, apply=partial(advance, consumed=False))
+    else:
+        backlog = backlog.where(F.isnull("offset_no"))
+    catch_up(store.spark, job.writer(backlog, store))
     with store.change() as change:
         change.notes["subscribed"] = True
 

@@ -1,7 +1,7 @@
 """Live jobs on the web-log topic: sessions and error alerts.
 
 Both accept hits however late they are, so neither uses a watermark. They keep condensed totals
-in their store and correct the results that a batch touches.
+in their store, by day, and read and correct only the days that a batch touches.
 """
 
 import logging
@@ -14,10 +14,11 @@ from tillworks.functions.times import period_start
 from tillworks.operators.keyed import absent_from, matching, stack
 from tillworks.operators.sessions import as_spans, condense, stretches
 from tillworks.schemas import WEBLOGS, Table
-from tillworks.sources.store import Change
+from tillworks.sources.store import Change, Store, days_touched
+from tillworks.streaming.messages import accepted
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
-from tillworks.streaming.state import new_hits
+from tillworks.streaming.state import new_hits, with_days_seen
 
 log = logging.getLogger(__name__)
 
@@ -35,6 +36,7 @@ SESSION_SPANS = Table(
         "last_at": "timestamp_ntz",
         "hits": "bigint",
     },
+    by_day="first_at",
 )
 
 SESSION_STRETCHES = Table(
@@ -59,10 +61,13 @@ PERIOD_TOTALS = Table(
         "customers_affected": "bigint",
     },
     key=("period_start",),
+    by_day="period_start",
 )
 
 AFFECTED_CUSTOMERS = Table(
-    "affected_customers", {"period_start": "timestamp_ntz", "customer_id": "string"}
+    "affected_customers",
+    {"period_start": "timestamp_ntz", "customer_id": "string"},
+    by_day="period_start",
 )
 
 ALERTS = Table(
@@ -73,15 +78,24 @@ ALERTS = Table(
         "server_errors": "bigint",
         "error_share": "double",
         "customers_affected": "bigint",
+        "raised": "boolean",
     },
+    key=("period_start",),
 )
 
 
-def update_sessions(change: Change, hits: DataFrame) -> None:
+def session_hits(messages: DataFrame) -> DataFrame:
+    """The new hits, and the days on which their sessions were active."""
+    hits = new_hits(messages).select("session_id", "page", "timestamp")
+    return with_days_seen(hits, accepted(messages, [WEBLOGS]), "session_id", "timestamp")
+
+
+def update_sessions(change: Change, batch: DataFrame) -> None:
     """Cut the sessions that have new hits afresh; a late hit may extend or unite stretches."""
+    hits, days = batch.where(F.isnull("seen_on")), days_touched(batch, "seen_on")
     spans = condense(as_spans(hits, "session_id", "timestamp"), "session_id")
     added = change.append(SESSION_SPANS, spans)
-    touched = matching(change.read(SESSION_SPANS), added, ["session_id"])
+    touched = matching(change.read(SESSION_SPANS, days), added, ["session_id"])
     change.upsert(SESSION_STRETCHES, stretches(touched, "session_id"))
 
 
@@ -93,21 +107,25 @@ def update_alerts(change: Change, hits: DataFrame) -> None:
         F.count("*").alias("hits"), F.count_if(is_error).alias("server_errors")
     )
     affected = _in_periods(steps.where(is_error).select("step", "customer_id").dropna()).distinct()
-    unseen = absent_from(affected, change.read(AFFECTED_CUSTOMERS), affected.columns)
+    days = days_touched(hits, "timestamp", F.col("timestamp") - F.lit(ALERT_PERIOD))
+    unseen = absent_from(affected, change.read(AFFECTED_CUSTOMERS, days), affected.columns)
     newly_affected = change.append(AFFECTED_CUSTOMERS, unseen).select(
         "period_start", F.lit(1).alias("customers_affected")
     )
-    change.accumulate(PERIOD_TOTALS, stack([_in_periods(counts), newly_affected]))
+    totals = change.accumulate(PERIOD_TOTALS, stack([_in_periods(counts), newly_affected]), days)
 
     errors, all_hits = F.col("server_errors"), F.col("hits")
-    alerts = (
-        change.read(PERIOD_TOTALS)
-        .where((errors >= MIN_ERRORS) & (errors * 100 >= all_hits * MIN_ERROR_PERCENT))
-        .withColumn("error_share", errors / all_hits)
-        .fillna(0, ["customers_affected"])
+    # Errors never become fewer, so any period whose alert must be withdrawn is among these.
+    judged = totals.where(errors >= MIN_ERRORS).withColumns(
+        {"error_share": errors / all_hits, "raised": errors * 100 >= all_hits * MIN_ERROR_PERCENT}
     )
-    change.replace(ALERTS, alerts)
-    log.info("%d periods are in alert", change.rows_written[ALERTS.name])
+    change.upsert(ALERTS, judged.fillna(0, ["customers_affected"]))
+    log.info("%d periods with errors were judged anew", change.rows_written[ALERTS.name])
+
+
+def raised_alerts(store: Store) -> DataFrame:
+    """The stored alerts that stand."""
+    return store.read(ALERTS).where("raised").drop("raised")
 
 
 def _in_periods(steps: DataFrame) -> DataFrame:
@@ -118,7 +136,7 @@ def _in_periods(steps: DataFrame) -> DataFrame:
     return steps.withColumn("period_start", F.explode(F.array(*starts))).drop("step")
 
 
-LIVE_SESSIONS = LiveJob((WEBLOGS,), new_hits, update_sessions)
+LIVE_SESSIONS = LiveJob((WEBLOGS,), session_hits, update_sessions)
 ERROR_ALERTS = LiveJob((WEBLOGS,), new_hits, update_alerts)
 
 
@@ -129,4 +147,4 @@ def run_stream_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def run_stream_error_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream web hits and alert on each sliding hour in which a tenth are server errors."""
-    return replay(spark, data_dir, ERROR_ALERTS).read(ALERTS)
+    return raised_alerts(replay(spark, data_dir, ERROR_ALERTS))
