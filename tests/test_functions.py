@@ -35,7 +35,7 @@ def test_sums_and_means_are_exact_in_any_partitioning(spark, partitions):
     amounts = frame(spark, {"group": "int", "amount": "double"}, rows).repartition(partitions)
     total = money.exact_sum("amount")
     found = amounts.groupBy("group").agg(
-        total, money.rounded(total), money.mean(total, F.count("amount"))
+        money.as_decimal(total), money.rounded(total), money.mean_amount(total, F.count("amount"))
     )
     for group, exact, rounded, mean in found.collect():
         expected = sum(map(as_printed, groups[group]))
@@ -46,16 +46,16 @@ def test_sums_and_means_are_exact_in_any_partitioning(spark, partitions):
 def test_a_sum_without_finite_values_is_null(spark):
     rows = [{"amount": amount} for amount in (None, NAN, float("inf"))]
     amounts = frame(spark, {"amount": "double"}, rows)
-    assert amounts.agg(money.exact_sum("amount")).first()[0] is None
+    assert amounts.agg(money.rounded(money.exact_sum("amount"))).first()[0] is None
 
 
 def test_a_percentage_just_short_of_a_tie_is_not_rounded_twice(spark):
     cases = [(1.0, 3.0, 33.33), (1.0, 32.0, 3.13), (-1.0, 32.0, -3.13), (1.0, 0.0, None)]
     cases.append((31_249_999.99, 1e9, 3.12))
     rows = [{"part": part, "whole": whole} for part, whole, _ in cases]
-    part, whole = (money.exact(name).cast(money.EXACT_SUM) for name in ("part", "whole"))
+    part, whole = (money.total_of(*money.in_parts(name).values()) for name in ("part", "whole"))
     shares = frame(spark, {"part": "double", "whole": "double"}, rows).select(
-        money.percent(part, whole)
+        money.percent_of_total(part, whole)
     )
     assert [row[0] for row in shares.collect()] == [share for _, _, share in cases]
 
@@ -67,13 +67,23 @@ def test_order_totals_keep_every_digit_until_they_are_rounded(spark):
         (1, 49.9999, 0.9999),
         (3, 2.5, 15.0),
         (2**31 - 1, 1e12, 0.5),
+        (1, 1.0049999999999, 0.0),
+        (1, 1.005, 1e-30),
+        (1, -1.005, -1e-30),
+        (7, 0.1 + 0.2, 1 / 3),
+        (2**31 - 1, 123456.78901234567, 0.12345678901234568),
+        (1, 1e20, 0.0),
+        (3, 1.1e33, 0.1),
+        (5, 1e300, 1.0),
+        (10**9, 1e-20, -1e17),
+        (2, 3.0, 1e40),
     ]
     unknown = [(1, None, 0.0), (1, 1.0, NAN), (1, float("inf"), 0.0)]
     columns = {"quantity": "int", "price": "double", "discount": "double"}
     orders = frame(spark, columns, [dict(zip(columns, case)) for case in finite + unknown])
     expected = [half_away(q * as_printed(p) * (1 - as_printed(d))) for q, p, d in finite]
-    found = [row[0] for row in orders.select(money.order_total(*columns).cast("double")).collect()]
-    assert found == expected + [None] * len(unknown)
+    totals = orders.select(money.check_total(*columns, charged="price")["expected"])
+    assert [row[0] for row in totals.collect()] == expected + [None] * len(unknown)
 
 
 def test_only_iso_text_that_names_a_real_time_is_read(spark):

@@ -1,26 +1,45 @@
 """Live jobs under failures, restarts, redelivery and late messages."""
 
 import os
+import shutil
 import time
 from contextlib import contextmanager
 from datetime import timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.comparing import assert_same_rows
-from tests.shop import START, OddShop, at, frame, hit, message, order, payload, post, write_upload
+from tests.shop import (
+    START,
+    OddShop,
+    at,
+    cleaned,
+    frame,
+    hit,
+    message,
+    order,
+    payload,
+    post,
+    write_shop,
+    write_upload,
+)
+from tillworks.plans.backfill import backfill_orders
 from tillworks.plans.cleaning import read_clean
+from tillworks.plans.refresh import refresh_job
+from tillworks.registry import LIVE_JOBS, STORED_RESULTS
 from tillworks.schemas import FEEDS, SOCIAL, TRANSACTIONS, WEBLOGS
+from tillworks.sources.folders import Folder
 from tillworks.sources.store import Store
 from tillworks.sources.tables import MESSAGE_COLUMNS
 from tillworks.sources.topics import FolderTopics
 from tillworks.streaming import archive, checkouts, dedup, hashtags, ingest, orders, traffic
 from tillworks.streaming.landing import cleaning_writer
 from tillworks.streaming.live_reports import live_category_revenue
+from tillworks.streaming.messages import accepted, live_rows
 from tillworks.streaming.replay import BATCH_SIZE_SETTING, replay_job, replay_log
 from tillworks.streaming.runner import catch_up, start
-from tillworks.streaming.stateful_ingest import STATEFUL_CONSUMER
 from tillworks.streaming.subscription import skip_backlog
 
 
@@ -71,6 +90,18 @@ def content(store, table, *columns):
     return sorted(map(tuple, store.read(table).select(*columns).collect()))
 
 
+@contextmanager
+def unreadable(store, folders):
+    """Fail any read of the files that some of the store's folders hold by now."""
+    files = {path: path.read_bytes() for path in Path(store.root).glob(f"{folders}/**/*.parquet")}
+    assert files
+    for path in files:
+        path.write_text("made-up damage")
+    yield
+    for path, original in files.items():
+        path.write_bytes(original)
+
+
 def run_with_a_death(broker, job, store, moment):
     with pytest.raises(StreamingQueryException):
         broker.run(job, DyingStore(store, moment))
@@ -114,16 +145,69 @@ def test_a_batch_of_only_other_topics_is_passed_over(broker, store):
     assert store.read(WEBLOGS.live).isEmpty()
 
 
-def test_both_consumers_store_the_same_rows(spark):
+def test_the_consumer_stores_what_one_pass_over_the_whole_log_would(spark):
     log = frame(spark, MESSAGE_COLUMNS, OddShop(seed=4).messages(100))
-    searched, stateful = (replay_job(log, job) for job in (ingest.consumer(), STATEFUL_CONSUMER))
+    store = replay_job(log, ingest.consumer())
     for feed in FEEDS:
-        assert_same_rows(stateful.read(feed.live).toArrow(), searched.read(feed.live).toArrow())
+        expected = live_rows(accepted(log, [feed]), feed)
+        assert_same_rows(store.read(feed.live).toArrow(), expected.toArrow())
+
+
+def test_backfilled_keys_are_learned_once_and_no_batch_reads_the_table(spark, broker, store):
+    job = ingest.consumer([TRANSACTIONS])
+    broker.send(TRANSACTIONS, order())
+    broker.run(job, store)
+    backfill_orders(store, cleaned(spark, TRANSACTIONS, [order(transaction_id="filled")]))
+    writer = job.writer(broker.topics.stream(), store)
+    with unreadable(store, f"{TRANSACTIONS.live.name}/*"):
+        for name in ("filled", "T1", "new"):
+            broker.send(TRANSACTIONS, order(transaction_id=name, status="sent later"))
+        catch_up(spark, writer)
+        broker.send(TRANSACTIONS, order(transaction_id="filled", status="sent again"))
+        broker.run(job, store)
+    statuses = content(store, TRANSACTIONS.live, "transaction_id", "status")
+    assert statuses == [("T1", "completed"), ("filled", "completed"), ("new", "sent later")]
+
+
+def test_first_writes_survive_a_lost_checkpoint_and_a_backfill_after_the_start(
+    spark, broker, store, tmp_path
+):
+    job = ingest.consumer([TRANSACTIONS])
+    broker.send(TRANSACTIONS, order())
+    broker.run(job, store)
+    shutil.copytree(store.root, tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint"))
+    restored = Store(spark, f"{tmp_path}/restored")
+    writer = job.writer(broker.topics.stream(), restored)
+    backfill_orders(restored, cleaned(spark, TRANSACTIONS, [order(transaction_id="filled")]))
+    broker.send(TRANSACTIONS, order(transaction_id="filled", status="sent later"))
+    catch_up(spark, writer)
+    statuses = content(restored, TRANSACTIONS.live, "transaction_id", "status")
+    assert statuses == [("T1", "completed"), ("filled", "completed")]
+
+
+@pytest.mark.parametrize(
+    "name", ["sessions", "error-alerts", "checkouts", "order-status", "live-profiles"]
+)
+def test_a_batch_reads_nothing_of_days_that_it_does_not_touch(broker, store, name):
+    def live_through(day):
+        moment = at(days=day)
+        visit = {"session_id": f"S{day}", "page": "/checkout", "status_code": 500}
+        hits = [hit(at(days=day, seconds=n), **visit) for n in range(3)]
+        broker.send(WEBLOGS, *hits, arrived=moment)
+        placed = order(transaction_id=f"T{day}", order_date=moment)
+        broker.send(TRANSACTIONS, placed, arrived=moment)
+        broker.run(LIVE_JOBS[name], store)
+
+    live_through(0)
+    before = set(STORED_RESULTS[name](store).collect())
+    with unreadable(store, "*/stored_as=*"):
+        live_through(30)
+    assert before and set(STORED_RESULTS[name](store).collect()) - before
 
 
 def test_starting_a_stream_leaves_the_sessions_settings_as_they_were(spark, broker, store):
-    before = spark.conf.getAll
-    catch_up(spark, STATEFUL_CONSUMER.writer(broker.topics.stream(), store), partitions=1)
+    before, writer = spark.conf.getAll, ingest.consumer().writer(broker.topics.stream(), store)
+    catch_up(spark, writer, {"spark.sql.shuffle.partitions": "1"})
     assert spark.conf.getAll == before
 
 
@@ -145,9 +229,9 @@ def test_reports_follow_a_consumer_that_keeps_running(spark, broker, store):
 @pytest.mark.parametrize("backlog", [0, 2])
 def test_a_new_consumer_skips_the_backlog_only_on_its_first_start(broker, store, backlog):
     broker.send(SOCIAL, *[post(post_id="old")] * backlog)
-    skip_backlog(broker.topics, store)
+    skip_backlog(broker.topics, store, ingest.consumer())
     broker.send(SOCIAL, post(post_id="while stopped"))
-    skip_backlog(broker.topics, store)
+    skip_backlog(broker.topics, store, ingest.consumer())
     broker.run(ingest.consumer(), store)
     assert content(store, SOCIAL.live, "post_id") == [("while stopped",)]
 
@@ -185,10 +269,10 @@ def test_a_late_hit_withdraws_an_alert(broker, store):
     broker.send(WEBLOGS, *hits[:30])
     broker.run(traffic.ERROR_ALERTS, store)
     alerts = [(at(minutes=-15 * back), 30, 3, 0.1, 1) for back in (3, 2, 1, 0)]
-    assert content(store, traffic.ALERTS, "*") == alerts
+    assert sorted(traffic.raised_alerts(store).collect()) == alerts
     broker.send(WEBLOGS, *hits)
     broker.run(traffic.ERROR_ALERTS, store)
-    assert store.read(traffic.ALERTS).isEmpty()
+    assert traffic.raised_alerts(store).isEmpty()
 
 
 def test_checkouts_match_orders_that_arrive_before_or_after_them(broker, store):
@@ -232,7 +316,11 @@ def test_the_archive_hides_files_of_unfinished_batches(spark, broker, tmp_path):
     assert inventory.collect() == [("social", START.date(), 0, 2, 1, 0, 1, 2)]
 
 
-def test_a_replay_delivers_every_message_once_in_batches_that_follow_arrival(spark, tmp_path):
+@pytest.mark.parametrize("moves_at_once", [True, False], ids=["file system", "object store"])
+def test_a_replay_delivers_every_message_once_in_batches_that_follow_arrival(
+    spark, tmp_path, monkeypatch, moves_at_once
+):
+    monkeypatch.setattr(Folder, "moves_at_once", moves_at_once)
     session, batches = spark.newSession(), []
     session.conf.set(BATCH_SIZE_SETTING, "10")
     log = [message("", n, None, at(minutes=n // 2)) for n in reversed(range(40))]
@@ -256,3 +344,20 @@ def test_each_landed_file_is_cleaned_once_however_old_it_is(spark, tmp_path):
         catch_up(spark, cleaning_writer(spark, str(uploads), clean_dir, TRANSACTIONS))
     stored = read_clean(spark, clean_dir, TRANSACTIONS)
     assert sorted(row.transaction_id for row in stored.collect()) == ["fresh", "restored"]
+
+
+def test_landing_and_refreshing_in_turn_show_every_row_once(spark, tmp_path):
+    data_dir = write_shop(tmp_path / "data", raw_transactions=[order(transaction_id="history")])
+    uploads, output_dir, expected = tmp_path / "uploads", f"{tmp_path}/out", ["history"]
+    for feed in FEEDS:
+        write_upload(uploads, feed, "empty", [])
+    for step in ("refresh 1", "land 1", "refresh 2", "land 2"):
+        write_upload(uploads, TRANSACTIONS, step, [order(transaction_id=step)])
+        if step.startswith("land"):
+            writer = cleaning_writer(spark, str(uploads), f"{output_dir}/clean", TRANSACTIONS)
+            catch_up(spark, writer)
+        else:
+            refresh_job(spark, data_dir, str(uploads), output_dir)
+        expected.append(step)
+        stored = read_clean(spark, f"{output_dir}/clean", TRANSACTIONS).collect()
+        assert sorted(row.transaction_id for row in stored) == sorted(expected)

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import exact_sum, percent, rounded
+from tillworks.functions.money import exact_sum, percent, rounded, sum_totals
 from tillworks.functions.times import day_of, seconds_between
 from tillworks.operators.cleaning import timed
 from tillworks.operators.keyed import stack, top_per_key
@@ -16,7 +16,7 @@ from tillworks.plans.cleaning import all_clean_history, clean_history
 from tillworks.plans.reports import HIGH_VALUE_SPEND
 from tillworks.schemas import REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Feed
 from tillworks.sources.tables import replace_table
-from tillworks.sources.workspace import materialize_measured, new_folder
+from tillworks.sources.workspace import materialize, materialize_measured, new_folder
 
 _PRESENCE = {
     WEBLOGS: "in_web",
@@ -45,7 +45,7 @@ def spend_history(orders: DataFrame) -> DataFrame:
     is_day = F.isnotnull("day")
     days = groups.groupBy("customer_id", "valid_from").agg(
         F.sum(F.when(is_day, F.col("orders"))).alias("orders"),
-        F.sum(F.when(is_day, F.col("spent"))).alias("spent"),
+        sum_totals(F.when(is_day, F.col("spent"))).alias("spent"),
         F.count("category").alias("new_categories"),
     )
     to_date = Window.partitionBy("customer_id").orderBy("valid_from")
@@ -54,7 +54,7 @@ def spend_history(orders: DataFrame) -> DataFrame:
         "valid_from",
         F.lead("valid_from").over(to_date).alias("valid_to"),
         F.sum("orders").over(to_date).alias("total_orders"),
-        rounded(F.sum("spent").over(to_date)).alias("total_spent"),
+        rounded(sum_totals("spent", to_date)).alias("total_spent"),
         F.sum("new_categories").over(to_date).alias("categories_purchased"),
     ).withColumn("high_value", F.col("total_spent") > HIGH_VALUE_SPEND)
 
@@ -80,7 +80,7 @@ def feed_coverage(clean: Mapping[Feed, DataFrame]) -> DataFrame:
     return customers.groupBy(*_PRESENCE.values()).agg(
         F.count("*").alias("customers"),
         F.sum("orders").alias("total_orders"),
-        F.zeroifnull(rounded(F.sum("spent"))).alias("total_spent"),
+        F.zeroifnull(rounded(sum_totals("spent"))).alias("total_spent"),
     )
 
 
@@ -96,7 +96,7 @@ def timeline(clean: Mapping[Feed, DataFrame]) -> DataFrame:
         for feed, rows in clean.items()
     )
     numbered = running(
-        events,
+        materialize(events),
         ["customer_id"],
         ["event_time", "feed", F.asc_nulls_last("record_id")],
         so_far={"seq": F.lit(1)},
@@ -154,7 +154,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
     )
     week_no = (F.datediff("week", "cohort_week") / 7).cast("int")
     cells = weeks.groupBy("cohort_week", week_no.alias("week_no")).agg(
-        F.count("*").alias("active_customers"), rounded(F.sum("spent")).alias("revenue")
+        F.count("*").alias("active_customers"), rounded(sum_totals("spent")).alias("revenue")
     )
     everyone = F.max("active_customers").over(Window.partitionBy("cohort_week"))
     return cells.withColumn("cohort_size", everyone).select(

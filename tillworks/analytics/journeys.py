@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import first_label
-from tillworks.functions.money import exact, exact_sum
+from tillworks.functions.money import TOTAL_PARTS, as_double, exact_sum, in_parts, total_of
 from tillworks.functions.times import parse_time
 from tillworks.operators.cleaning import timed
 from tillworks.operators.keyed import stack
-from tillworks.operators.ordered import asof_join, running
+from tillworks.operators.ordered import asof_join, running_spread
+from tillworks.operators.skew import find_hot_keys
 from tillworks.plans.cleaning import all_clean_history
 from tillworks.schemas import CART_PAGE, REVIEWS, TRANSACTIONS, WEBLOGS
 from tillworks.sources.workspace import materialize
@@ -68,14 +69,14 @@ def share_revenue(
     sum at a hit is all that the hit has earned. Purchases without such hits are credited to none.
     """
     purchase = ["customer_id", "order_date"]
-    touches = timed(hits, WEBLOGS).selectExpr(
-        "customer_id", "event_time AS at", "0 AS edge", "device", "page"
-    )
+    touched = ["customer_id", "event_time AS at", "0 AS edge", "device", "page"]
+    touches = materialize(timed(hits, WEBLOGS).selectExpr(*touched))
     purchases = materialize(
         orders.dropna(subset="order_date")
         .groupBy(*purchase)
-        .agg(exact_sum("total_amount").cast("double").alias("amount"))
+        .agg(as_double(exact_sum("total_amount")).alias("amount"))
     )
+    hot = find_hot_keys(stack([touches, purchases, purchases]), ["customer_id"])
     edge, closing = F.col("edge"), F.col("order_date")
     edges = F.array(
         F.struct((closing - F.lit(window)).alias("at"), F.lit(-1).alias("edge")),
@@ -84,23 +85,24 @@ def share_revenue(
 
     def scan(windows: DataFrame, **so_far: Column) -> DataFrame:
         merged = stack([touches, windows.select("*", F.inline(edges))])
-        return running(merged, ["customer_id"], ["at", "edge"], so_far=so_far)
+        return running_spread(merged, ["customer_id"], ["at", "edge"], hot, so_far=so_far)
 
     shares = materialize(
         scan(purchases, seen=(edge == 0).cast("bigint"))
         .where(edge != 0)
         .groupBy(*purchase)
-        .agg(exact(F.try_divide(F.max("amount"), F.sum(edge * F.col("seen")))).alias("share"))
+        .agg(F.try_divide(F.max("amount"), F.sum(edge * F.col("seen"))).alias("share"))
         .dropna()
     )
+    earned = F.when(F.col("open_windows") > 0, as_double(total_of(*TOTAL_PARTS)))
     return (
-        scan(shares, earned=F.expr("IF(edge < 0, share, -share)"), open_windows=-edge)
+        scan(shares, open_windows=-edge, **in_parts(-edge * F.col("share")))
         .where(edge == 0)
         .groupBy("device", "page")
         .agg(
             F.count("*").alias("hits"),
             F.count_if(F.col("open_windows") > 0).alias("assisting_hits"),
-            F.zeroifnull(F.sum(F.col("earned").cast("double"))).alias("credited_revenue"),
+            F.zeroifnull(F.sum(earned)).alias("credited_revenue"),
         )
     )
 

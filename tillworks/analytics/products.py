@@ -2,11 +2,20 @@
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import first_label
-from tillworks.functions.money import exact_sum, percent, rounded
+from tillworks.functions.money import (
+    TOTAL_PARTS,
+    as_decimal,
+    as_double,
+    exact_sum,
+    percent_of_total,
+    rounded,
+    sum_totals,
+    total_of,
+)
 from tillworks.operators.baskets import find_baskets, neighbour_counts, repeated_pairs
 from tillworks.operators.keyed import join_null_safe, top_per_key
 from tillworks.operators.linear import solve
@@ -34,8 +43,8 @@ def top_products_per_category(
         .groupBy("category", "product_id")
         .agg(exact_sum("total_amount").alias("amount"))
     )
-    leaders = top_per_key(sales, ["category"], [F.round("amount", 2).desc(), "product_id"], size)
-    totals = sales.groupBy("category").agg(F.sum("amount").alias("category_amount"))
+    leaders = top_per_key(sales, ["category"], _best_first("amount"), size)
+    totals = sales.groupBy("category").agg(sum_totals("amount").alias("category_amount"))
     return (
         join_null_safe(leaders, totals, ["category"], "inner")
         .join(product_ratings(reviews), "product_id", "left")
@@ -44,7 +53,7 @@ def top_products_per_category(
             "place",
             "product_id",
             rounded("amount").alias("revenue"),
-            percent("amount", "category_amount").alias("category_pct"),
+            percent_of_total("amount", "category_amount").alias("category_pct"),
             "avg_rating",
         )
     )
@@ -55,23 +64,30 @@ def revenue_concentration(orders: DataFrame) -> DataFrame:
     products = materialize(
         orders.dropna(subset="product_id")
         .groupBy("product_id")
-        .agg(F.round(exact_sum("total_amount"), 2).alias("amount"))
+        .agg(exact_sum("total_amount").alias("amount"))
+        .withColumn("amount", F.col("amount").withField("small", F.round("amount.small", 2)))
+    )
+    reached, whole = (
+        {f"{name}_{part}": f"amount.{part}" for part in TOTAL_PARTS} for name in ("reached", "all")
     )
     ranking = running(
         products,
         [],
-        [F.desc("amount"), "product_id"],
-        so_far={"place": F.lit(1), "reached": "amount"},
-        overall={"whole": "amount"},
-    )
-    reached, whole = F.col("reached"), F.col("whole")
-    ahead = reached - F.col("amount")
-    classes = {name: ahead * 100 < whole * limit for name, limit in ABC_LIMITS.items()}
+        _best_first("amount"),
+        so_far={"place": F.lit(1), **reached},
+        overall=whole,
+    ).withColumns({"reached": total_of(*reached), "whole": total_of(*whole)})
+
+    def is_short_of(limit: int) -> Column:
+        ahead = ((value("reached") - value("amount"), value) for value in (as_decimal, as_double))
+        return F.coalesce(*[share * 100 < value("whole") * limit for share, value in ahead])
+
+    classes = {name: is_short_of(limit) for name, limit in ABC_LIMITS.items()}
     return ranking.select(
         "product_id",
-        F.col("amount").cast("double").alias("total_revenue"),
+        rounded("amount").alias("total_revenue"),
         "place",
-        F.try_divide(reached.cast("double"), whole.cast("double")).alias("cumulative_share"),
+        F.try_divide(as_double("reached"), as_double("whole")).alias("cumulative_share"),
         first_label(classes, "C").alias("abc_class"),
     )
 
@@ -178,3 +194,8 @@ def run_product_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def run_adjusted_product_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Correct product ratings for who gave them and for how few there are."""
     return adjusted_ratings(clean_history(spark, data_dir, REVIEWS))
+
+
+def _best_first(total: str) -> list[Column | str]:
+    """By rounded revenue; the decimal parts totals that are too large for a double to."""
+    return [rounded(total).desc(), F.round(as_decimal(total), 2).desc(), "product_id"]

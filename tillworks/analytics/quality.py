@@ -1,13 +1,12 @@
 """Checks on the data itself: order totals, repeated ids, and batch against live."""
 
 from collections.abc import Mapping
-from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import first_label
-from tillworks.functions.money import exact, exact_sum, order_total, rounded
+from tillworks.functions.columns import first_label, with_column_once
+from tillworks.functions.money import as_double, check_total, exact_sum, rounded
 from tillworks.operators.cleaning import UNKNOWN_STATUS
 from tillworks.operators.keyed import stack
 from tillworks.plans.cleaning import clean_history
@@ -15,18 +14,15 @@ from tillworks.schemas import COMPLETED, REVIEWS, SOCIAL, TRANSACTIONS, Feed
 from tillworks.sources.tables import message_log
 from tillworks.streaming.messages import accepted, live_rows
 
-TOTAL_TOLERANCE = Decimal("0.01")
-
 
 def check_order_totals(orders: DataFrame) -> DataFrame:
     """Each order's amount beside the one that its quantity, price and discount give."""
-    expected = F.col("expected")
-    agrees = F.abs(exact("total_amount") - exact(expected)) <= F.lit(TOTAL_TOLERANCE)
-    priced = orders.withColumn("expected", order_total("quantity", "unit_price", "discount_pct"))
-    return priced.select(
+    checked = check_total("quantity", "unit_price", "discount_pct", "total_amount")
+    expected, agrees = F.col("checked.expected"), F.col("checked.agrees")
+    return with_column_once(orders, "checked", checked).select(
         "transaction_id",
         "total_amount",
-        expected.cast("double").alias("expected_total"),
+        expected.alias("expected_total"),
         first_label({"unknown": expected.isNull(), "match": agrees}, "mismatch").alias("verdict"),
     )
 
@@ -52,7 +48,7 @@ def reconcile(batch_orders: DataFrame, live_orders: DataFrame) -> DataFrame:
     """One verdict per order id on either path. Batch rows are summed per id before the join."""
     batch = batch_orders.groupBy("transaction_id").agg(
         F.count("*").alias("batch_rows"),
-        exact_sum("total_amount").cast("double").alias("summed"),
+        as_double(exact_sum("total_amount")).alias("summed"),
         F.max("total_amount").alias("largest"),
         F.max("status").alias("batch_status"),
     )

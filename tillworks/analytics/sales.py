@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import exact, exact_sum, mean, percent, rounded
+from tillworks.functions.money import exact_sum, mean, percent_change, rounded, sum_totals
 from tillworks.functions.times import day_of
 from tillworks.operators.keyed import stack
 from tillworks.operators.percentiles import cumulated, percentile
@@ -26,18 +26,22 @@ def revenue_trend(orders: DataFrame) -> DataFrame:
         .groupBy("category", day_of("order_date").alias("order_day"))
         .agg(F.count("*").alias("total_orders"), exact_sum("total_amount").alias("amount"))
     )
-    amount, day_number = F.sum("amount"), F.unix_date("order_day")
+    day_number = F.unix_date("order_day")
     calendar = Window.partitionBy("category").orderBy(day_number)
     month = Window.partitionBy("category", F.trunc("order_day", "month")).orderBy(day_number)
-    change = percent(exact("amount") - exact("week_before"), "week_before")
-    return days.withColumn("week_before", amount.over(calendar.rangeBetween(-7, -7))).select(
+    totals = {
+        "week_before": sum_totals("amount", calendar.rangeBetween(-7, -7)),
+        "last_week": sum_totals("amount", calendar.rangeBetween(-6, 0)),
+        "this_month": sum_totals("amount", month),
+    }
+    return days.withColumns(totals).select(
         "category",
         "order_day",
         "total_orders",
         rounded("amount").alias("revenue"),
-        rounded(amount.over(calendar.rangeBetween(-6, 0))).alias("revenue_7d"),
-        rounded(amount.over(month)).alias("revenue_mtd"),
-        change.alias("week_change_pct"),
+        rounded("last_week").alias("revenue_7d"),
+        rounded("this_month").alias("revenue_mtd"),
+        percent_change("amount", "week_before").alias("week_change_pct"),
     )
 
 
@@ -65,8 +69,8 @@ def sales_cube(orders: DataFrame) -> DataFrame:
         .groupBy(*cell)
         .agg(
             *[F.sum(name).alias(name) for name in ("total_orders", "buyers", "lost_orders")],
-            rounded(F.sum("gross")).alias("gross_revenue"),
-            F.zeroifnull(rounded(F.sum("completed"))).alias("completed_revenue"),
+            rounded(sum_totals("gross")).alias("gross_revenue"),
+            F.zeroifnull(rounded(sum_totals("completed"))).alias("completed_revenue"),
         )
     )
 

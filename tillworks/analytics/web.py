@@ -21,7 +21,7 @@ from tillworks.sources.workspace import materialize
 
 def visits(hits: DataFrame) -> DataFrame:
     """Each customer's hits cut into visits at pauses of more than 30 minutes."""
-    spans = as_spans(timed(hits, WEBLOGS), "customer_id", "event_time")
+    spans = materialize(as_spans(timed(hits, WEBLOGS), "customer_id", "event_time"))
     return stretches(spans, "customer_id").withColumnsRenamed(
         {"started_at": "visit_start", "ended_at": "visit_end"}
     )
@@ -102,7 +102,7 @@ def page_transitions(hits: DataFrame) -> DataFrame:
     """
     hits = timed(hits.dropna(subset="session_id"), WEBLOGS)
     steps = running(
-        hits.select("session_id", "event_time", "page"),
+        materialize(hits.select("session_id", "event_time", "page")),
         ["session_id"],
         ["event_time", "page"],
         previous={"from_page": "page", "left_at": "event_time"},

@@ -4,77 +4,208 @@ Amounts arrive as doubles that stand for the decimals they print as. Adding doub
 totals that depend on row order and rounds ties such as 1.005 the wrong way, so sums, means and
 shares are worked out in decimal and only the final, rounded figure becomes a double again.
 Rounding is half away from zero throughout.
+
+No decimal type holds every finite double, so a *total* is a struct of three sums, none of which
+can overflow within 10^12 rows: ``small`` has the amounts below 1e9 and the fractions of larger
+ones, ``whole`` the rest of those below 1e25, and ``vast`` all others. They are combined last.
 """
 
 from decimal import Decimal
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import ColumnOrName, column
+from tillworks.functions.columns import ColumnOrName, column, finite, let
+
+TOTAL_PARTS = {"small": "decimal(38,16)", "whole": "decimal(38,0)", "vast": "double"}
+TOTAL = "struct<" + ", ".join(f"{name}: {t}" for name, t in TOTAL_PARTS.items()) + ">"
+
+# How far a charged amount may be from the expected one.
+TOLERANCE = Decimal("0.01")
 
-EXACT_VALUE = "decimal(36,16)"
-EXACT_SUM = "decimal(38,16)"
+_WHOLE_FROM, _VAST_FROM = 1e9, 1e25
+_NARROW = "decimal(36,16)"
+_FINE = "decimal(36,18)"
 
 _TICKS_PER_UNIT = 10_000
 _LOW_BITS = 17
 
 
-def exact(amount: ColumnOrName) -> Column:
-    """The decimal that a double prints as; null for NaN, infinity and values from 1e20 up."""
-    return column(amount).try_cast(EXACT_VALUE)
+def in_parts(amount: ColumnOrName) -> dict[str, Column]:
+    """What one amount adds to each part of a total. NaN and infinity add to none."""
+    amount = column(amount)
+    size, large = F.abs(amount), amount.try_cast("decimal(35,9)")
+    is_large = (size >= _WHOLE_FROM) & (size < _VAST_FROM)
+    fraction = F.when(is_large, (large - F.floor(large)).cast(_NARROW))
+    return {
+        "small": F.when(size < _WHOLE_FROM, amount.cast(_NARROW)).otherwise(fraction),
+        "whole": F.when(is_large, F.floor(large).cast(TOTAL_PARTS["whole"])),
+        "vast": F.when(size >= _VAST_FROM, finite(amount)),
+    }
+
+
+def total_of(*parts: ColumnOrName) -> Column:
+    """The total that has these three parts."""
+    named = zip(map(column, parts), TOTAL_PARTS.items())
+    return F.struct(*[part.cast(sql_type).alias(name) for part, (name, sql_type) in named])
 
 
 def exact_sum(amount: ColumnOrName) -> Column:
-    """Aggregate: the sum of :func:`exact` values, null if there are none.
+    """Aggregate: the total of the finite amounts. Without any, all its figures are null.
 
     Converting every double to a wide decimal would dominate a scan. Everyday amounts, below a
     million with at most four places, are instead summed as whole ten-thousandths, in two halves
-    so that a 64-bit total holds some 10^13 rows. Only the other amounts are converted.
+    so that 64 bits hold them. Only the other amounts are converted.
     """
-    amount = column(amount)
-    scaled = F.rint(amount * _TICKS_PER_UNIT)
-    everyday = (F.abs(amount) < 1e6) & (scaled / _TICKS_PER_UNIT == amount)
-    ticks = F.when(everyday, scaled.try_cast("bigint"))
+    ticks = _ticks(column(amount))
     high = F.sum(F.shiftright(ticks, _LOW_BITS)).cast("decimal(20,0)")
     low = F.sum(ticks.bitwiseAND(2**_LOW_BITS - 1))
-    usual = exact((high * 2**_LOW_BITS + low) / _TICKS_PER_UNIT)
-    unusual = exact(F.try_sum(F.when(~everyday, exact(amount))))
-    return F.coalesce(usual + unusual, usual, unusual).cast(EXACT_SUM)
+    usual = ((high * 2**_LOW_BITS + low) / _TICKS_PER_UNIT).cast("decimal(37,16)")
+    parts = in_parts(amount)
+    unusual = F.sum(F.when(ticks.isNull(), parts["small"])).cast("decimal(37,16)")
+    small = F.coalesce(usual + unusual, usual, unusual)
+    return total_of(small, F.sum(parts["whole"]), F.sum(parts["vast"]))
+
+
+def sum_totals(total: ColumnOrName, window: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the total of totals."""
+    sums = [F.sum(column(total)[name]) for name in TOTAL_PARTS]
+    return total_of(*[part.over(window) if window else part for part in sums])
+
+
+def as_decimal(total: ColumnOrName) -> Column:
+    """A total as one decimal; null from 1e20 up, where :func:`as_double` loses no cent anyway."""
+    small, whole, vast = (column(total)[name] for name in TOTAL_PARTS)
+    both = F.zeroifnull(whole).try_cast(_NARROW) + small.try_cast(_NARROW)
+    return F.when(F.zeroifnull(vast) == 0, both.try_cast(_NARROW))
+
+
+def as_double(total: ColumnOrName) -> Column:
+    """A total, unrounded."""
+    return F.coalesce(as_decimal(total).cast("double"), _beyond_cents(column(total)))
+
+
+def rounded(total: ColumnOrName, places: int = 2) -> Column:
+    """A total as a report figure."""
+    exact = F.round(as_decimal(total), places).cast("double")
+    return F.coalesce(exact, _beyond_cents(column(total)))
+
 
+def mean_amount(total: ColumnOrName, count: ColumnOrName, places: int = 2) -> Column:
+    """A total divided by a count, as a report figure; null for a count of zero."""
+    large = F.round(F.try_divide(_beyond_cents(column(total)), count), places)
+    return F.coalesce(mean(as_decimal(total), count, places), large)
 
-def rounded(value: ColumnOrName, places: int = 2) -> Column:
-    """A decimal as a report figure."""
-    return F.round(value, places).cast("double")
+
+def percent_of_total(part: ColumnOrName, whole: ColumnOrName) -> Column:
+    """:func:`percent` for two totals."""
+    large = F.round(F.try_divide(as_double(part), as_double(whole)) * 100, 2)
+    return F.coalesce(percent(as_decimal(part), as_decimal(whole)), large)
+
+
+def percent_change(new: ColumnOrName, old: ColumnOrName) -> Column:
+    """By how many percent one total exceeds another."""
+    large = F.round((F.try_divide(as_double(new), as_double(old)) - 1) * 100, 2)
+    return F.coalesce(percent(as_decimal(new) - as_decimal(old), as_decimal(old)), large)
 
 
 def mean(total: ColumnOrName, count: ColumnOrName, places: int = 2) -> Column:
-    """An exact total divided by a count, as a report figure; null for a count of zero."""
+    """An integer or decimal divided by a count, as a report figure; null for a count of zero."""
     return _quotient(column(total), column(count), places).cast("double")
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName) -> Column:
     """``100 * part / whole`` to two places, for integers or decimals; null if whole is zero."""
-    return (_quotient(column(part), column(whole), 4) * 100).cast("double")
+    return F.try_multiply(_quotient(column(part), column(whole), 4), F.lit(100)).cast("double")
 
 
-def order_total(quantity: ColumnOrName, unit_price: ColumnOrName, discount: ColumnOrName) -> Column:
-    """``quantity * unit_price * (1 - discount)`` as a decimal of two places.
-
-    Spark cuts a product of wide decimals to six places, so the factors are narrowed until the
-    whole product fits. Only factors too large for that take the wide route.
+def check_total(quantity: str, unit_price: str, discount: str, charged: str) -> Column:
+    """``expected``, which is ``quantity * unit_price * (1 - discount)`` rounded once to cents,
+    and whether the charged amount ``agrees`` with it. Null if a factor is null or not finite.
     """
+    count, price, share, paid = map(F.col, (quantity, unit_price, discount, charged))
+    gross = F.try_multiply(count, _ticks(price))
+    everyday = F.try_multiply(gross, _TICKS_PER_UNIT - _ticks(share)) * F.lit(Decimal("1e-8"))
+
+    def verdict(exact: Column) -> Column:
+        cents = F.round(exact, 2)
+        agrees = F.abs(paid.try_cast(_NARROW) - cents) <= F.lit(TOLERANCE)
+        return F.when(exact.isNotNull(), _checked(cents.cast("double"), agrees))
+
+    def rescaled(exponent: Column) -> Column:
+        """The same product with the price's decimal point moved, for sizes beyond any decimal."""
+
+        def moved_back(exact: Column) -> Column:
+            value = F.concat(exact.cast("string"), F.lit("E"), exponent).try_cast("double")
+            expected = F.round(F.coalesce(value, count * price * (1 - share)), 2)
+            gap = F.abs(_shifted(paid, exponent) - exact) * F.pow(10, exponent)
+            is_close = F.round(F.abs(paid - expected), 6) <= float(TOLERANCE)
+            is_exact = F.when(F.abs(expected) >= 1e18, gap <= float(TOLERANCE))
+            return _checked(expected, F.coalesce(is_exact, is_close))
+
+        return let(_discounted(count, _shifted(price, exponent), share), moved_back)
+
+    unrounded_price = F.when(price.try_cast(_FINE).cast("double") == price, price.try_cast(_FINE))
+    return F.when(
+        (count * finite(price) * finite(share)).isNotNull(),
+        F.coalesce(
+            verdict(everyday),
+            let(_discounted(count, unrounded_price, share), verdict),
+            let(F.zeroifnull(F.floor(F.log10(F.abs(price)))), rescaled),
+        ),
+    )
 
-    def product(gross_type: str, factor_type: str) -> Column:
-        gross = F.try_multiply(column(quantity), column(unit_price).try_cast(gross_type))
-        total = F.try_multiply(
-            gross.try_cast(gross_type), (1 - exact(discount)).try_cast(factor_type)
-        )
-        return F.round(total, 2)
 
-    return F.coalesce(
-        product("decimal(22,12)", "decimal(15,12)"), product("decimal(38,6)", "decimal(38,12)")
-    )
+def _ticks(amount: Column) -> Column:
+    """An everyday amount in ten-thousandths; null for any other."""
+    scaled = F.rint(amount * _TICKS_PER_UNIT)
+    everyday = (F.abs(amount) < 1e6) & (scaled / _TICKS_PER_UNIT == amount)
+    return F.when(everyday, scaled.try_cast("bigint"))
+
+
+def _beyond_cents(total: Column) -> Column:
+    small, whole, vast = (total[name] for name in TOTAL_PARTS)
+    units = (F.round(small) + F.zeroifnull(whole)).cast("double")
+    return F.coalesce(units + vast, units, vast)
+
+
+def _checked(expected: Column, agrees: Column) -> Column:
+    return F.struct(expected.alias("expected"), agrees.alias("agrees"))
+
+
+def _shifted(amount: Column, exponent: Column) -> Column:
+    """The decimal that an amount prints as, divided by ten to the power of the exponent."""
+    printed = F.split(amount.cast("string"), "E")
+    power = F.zeroifnull(F.get(printed, 1).cast("int")) - exponent
+    return F.concat(printed[0], F.lit("E"), power).try_cast(_FINE)
+
+
+def _discounted(count: Column, price: Column, discount: Column) -> Column:
+    """``count * price * (1 - discount)`` cut off after 18 places; null from 1e18 up.
+
+    Spark would round a product of wide decimals to six places, so whole parts and fractions are
+    multiplied separately. A discount too small for 18 places still decides a tie.
+    """
+    least = F.signum(discount).cast("int") * F.lit(Decimal("1e-18"))
+    factor = 1 - F.when(F.abs(discount) < 1e-18, least).otherwise(discount.try_cast(_FINE))
+    units, fraction = _whole_and_fraction(price)
+    gross = (count * units).try_cast(_FINE) + count * fraction
+
+    def product(factors: Column) -> Column:
+        left, right = (_whole_and_fraction(factors[side]) for side in (0, 1))
+        finest = left[1] * right[1]
+        total = F.when(finest < 0, F.ceil(finest, 18)).otherwise(F.floor(finest, 18))
+        for term in (left[0] * right[0], left[0] * right[1], left[1] * right[0]):
+            total = (total + term.try_cast(_FINE)).try_cast(_FINE)
+        return total
+
+    return let(F.array(gross.try_cast(_FINE), factor.try_cast(_FINE)), product)
+
+
+def _whole_and_fraction(value: Column) -> tuple[Column, Column]:
+    """Both with the value's sign."""
+    whole = F.when(value < 0, F.ceil(value)).otherwise(F.floor(value)).cast("decimal(18,0)")
+    return whole, (value - whole).cast("decimal(18,18)")
 
 
 def _quotient(dividend: Column, divisor: Column, places: int) -> Column:

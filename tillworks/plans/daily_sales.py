@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import first_label
-from tillworks.functions.money import EXACT_SUM, exact_sum, rounded
+from tillworks.functions.money import TOTAL, exact_sum, rounded, sum_totals
 from tillworks.functions.times import day_of
 from tillworks.plans.increments import IncrementalJob
 from tillworks.schemas import TRANSACTIONS, Feed, Table
@@ -21,7 +21,7 @@ DAILY_SALES = Table(
         "category": "string",
         "total_orders": "bigint",
         "uploaded_orders": "bigint",
-        "revenue": EXACT_SUM,
+        "revenue": TOTAL,
     },
     key=("order_day", "category"),
 )
@@ -35,7 +35,7 @@ def merge_daily_sales(change: Change, clean: Mapping[Feed, DataFrame], uploaded:
         F.count_if(F.lit(uploaded)).alias("uploaded_orders"),
         exact_sum("total_amount").alias("revenue"),
     )
-    change.accumulate(DAILY_SALES, materialize(sales) if uploaded else sales)
+    change.accumulate(DAILY_SALES, materialize(sales) if uploaded else sales, revenue=sum_totals)
 
 
 RESTATED_SALES = IncrementalJob((TRANSACTIONS,), merge_daily_sales)

@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import EXACT_SUM, exact_sum, mean, rounded
+from tillworks.functions.money import TOTAL, exact_sum, mean, mean_amount, rounded, sum_totals
 from tillworks.operators.keyed import absent_from, stack
 from tillworks.plans.increments import IncrementalJob
 from tillworks.plans.profiles import PROFILE_COLUMNS
@@ -26,7 +26,7 @@ CUSTOMER_TOTALS = Table(
         "total_sessions": "bigint",
         "response_time": "double",
         "total_orders": "bigint",
-        "spent": EXACT_SUM,
+        "spent": TOTAL,
         "max_order_value": "double",
         "total_reviews": "bigint",
         "stars": "bigint",
@@ -63,7 +63,7 @@ def merge_profiles(change: Change, clean: Mapping[Feed, DataFrame], uploaded: bo
         unseen = absent_from(values, change.read(SEEN_VALUES), list(SEEN_VALUES.columns))
         ones = [(F.col("trait") == t).cast("bigint").alias(f"distinct_{t}") for t in traits]
         additions.append(change.append(SEEN_VALUES, unseen).select("customer_id", *ones))
-    change.accumulate(CUSTOMER_TOTALS, stack(additions), max_order_value=F.max)
+    change.accumulate(CUSTOMER_TOTALS, stack(additions), max_order_value=F.max, spent=sum_totals)
 
 
 INCREMENTAL_PROFILES = IncrementalJob(FEEDS, merge_profiles)
@@ -80,7 +80,7 @@ def current_profiles(store: Store) -> DataFrame:
         "avg_response_time": F.col("response_time") / F.col("hits"),
         "device_count": distinct("device", "hits"),
         "total_spent": rounded("spent"),
-        "avg_order_value": mean("spent", "total_orders"),
+        "avg_order_value": mean_amount("spent", "total_orders"),
         "categories_purchased": distinct("category", "total_orders"),
         "avg_rating_given": mean("stars", "total_reviews"),
         "platforms_used": distinct("platform", "total_posts"),

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import exact_sum, mean, rounded
+from tillworks.functions.money import as_double, exact_sum, mean, mean_amount, rounded
 from tillworks.operators.keyed import stack
 from tillworks.plans.cleaning import clean_history, read_clean, store_clean_history
 from tillworks.schemas import (
@@ -41,12 +41,12 @@ def sales_by_category(orders: DataFrame) -> DataFrame:
         F.count("discount_pct").alias("discounted"),
         F.bool_or(F.isnan("discount_pct")).alias("any_nan"),
     )
-    avg_discount = mean("discounts", "discounted", places=4)
+    avg_discount = mean_amount("discounts", "discounted", places=4)
     return totals.select(
         "category",
         "total_orders",
         rounded("revenue").alias("total_revenue"),
-        mean("revenue", "total_orders").alias("avg_order_value"),
+        mean_amount("revenue", "total_orders").alias("avg_order_value"),
         F.when(F.col("any_nan"), float("nan")).otherwise(avg_discount).alias("avg_discount"),
     )
 
@@ -166,7 +166,7 @@ def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per export, as read back: its rows, the source rows they stand for, and their amount."""
 
     def totals(mart: Mart) -> DataFrame:
-        amount = exact_sum(mart.amount_column) if mart.amount_column else F.lit(None)
+        amount = as_double(exact_sum(mart.amount_column)) if mart.amount_column else F.lit(None)
         return read_mart(spark, output_dir, mart.table).agg(
             F.lit(mart.table.name).alias("mart"),
             F.count("*").alias("rows_written"),

@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import exact_sum, mean, rounded
+from tillworks.functions.money import exact_sum, mean, mean_amount, rounded
 from tillworks.plans.cleaning import clean_history, read_clean, store_clean_history
 from tillworks.schemas import DIM_CUSTOMERS, FEEDS, REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Feed
 from tillworks.sources.exports import export_columns, write_export
@@ -25,11 +25,19 @@ PREVIEW_ROWS = 5
 
 
 def web_activity(hits: DataFrame) -> DataFrame:
-    """Web figures per customer. ``total_sessions`` counts hits that carry a session id."""
-    return hits.groupBy("customer_id").agg(
-        F.count("session_id").alias("total_sessions"),
+    """Web figures per customer. ``total_sessions`` counts hits that carry a session id.
+
+    Two distinct counts make Spark triple their input, so the hits are condensed before that.
+    """
+    condensed = hits.groupBy("customer_id", "page", "device").agg(
+        F.count("session_id").alias("sessions"),
+        F.sum(F.col("response_time_ms").cast("double")).alias("response_time"),
+        F.count("response_time_ms").alias("responses"),
+    )
+    return condensed.groupBy("customer_id").agg(
+        F.sum("sessions").alias("total_sessions"),
         F.count_distinct("page").alias("unique_pages_visited"),
-        F.avg("response_time_ms").alias("avg_response_time"),
+        F.try_divide(F.sum("response_time"), F.sum("responses")).alias("avg_response_time"),
         F.count_distinct("device").alias("device_count"),
     )
 
@@ -46,7 +54,7 @@ def order_activity(orders: DataFrame) -> DataFrame:
         "customer_id",
         "total_orders",
         rounded("spent").alias("total_spent"),
-        mean("spent", "total_orders").alias("avg_order_value"),
+        mean_amount("spent", "total_orders").alias("avg_order_value"),
         "max_order_value",
         "categories_purchased",
     )

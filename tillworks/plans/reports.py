@@ -7,7 +7,7 @@ Descending orders put nulls first, as SQL warehouses do, and ties go to the smal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import exact, percent, rounded
+from tillworks.functions.money import percent
 from tillworks.plans.cleaning import clean_history
 from tillworks.plans.marts import DEVICES, PAYMENTS, PRODUCTS, SALES, mart_from_history
 from tillworks.plans.profiles import customer_profiles
@@ -103,7 +103,7 @@ def device_share(devices: DataFrame) -> DataFrame:
     shares = devices.select(
         "device",
         "total_sessions",
-        rounded(exact("avg_response_time")).alias("avg_ms"),
+        F.round("avg_response_time", 2).alias("avg_ms"),
         share_of_total(devices, "total_sessions").alias("pct_share"),
     )
     return ranked(shares, "total_sessions", "device")

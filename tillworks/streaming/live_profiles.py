@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import EXACT_SUM, exact_sum, mean, rounded
+from tillworks.functions.money import TOTAL, exact_sum, mean, rounded
 from tillworks.schemas import FEEDS, REVIEWS, SOCIAL, TRANSACTIONS, WEBLOGS, Table
 from tillworks.sources.store import Change, Store
 from tillworks.streaming.messages import accepted
@@ -17,7 +17,7 @@ LIVE_CUSTOMERS = Table(
         "customer_id": "string",
         "sessions": "bigint",
         "total_orders": "bigint",
-        "spent": EXACT_SUM,
+        "spent": TOTAL,
         "total_reviews": "bigint",
         "ratings": "bigint",
         "stars": "bigint",
@@ -35,26 +35,29 @@ _RECORD_COUNTS = {
 }
 
 
-def new_records(messages: DataFrame) -> DataFrame:
-    """Each session, order, review and post once, with what a profile needs of it."""
-    values = ["customer_id", "total_amount", "rating", "timestamp"]
-    return first_arrivals(accepted(messages, FEEDS), ["topic", "record_id"], values)
-
+def changed_customers(messages: DataFrame) -> DataFrame:
+    """The totals of the customers who have new records, kept running in Spark's state store.
 
-def update_customers(change: Change, records: DataFrame) -> None:
-    """Upsert the customers who have new records."""
+    Each session, order, review and post counts once.
+    """
+    values = ["customer_id", "total_amount", "rating", "timestamp"]
+    records = first_arrivals(accepted(messages, FEEDS), ["topic", "record_id"], values)
     identified = records.dropna(subset="customer_id")
-    activity = identified.groupBy(F.trim("customer_id").alias("customer_id")).agg(
+    return identified.groupBy(F.trim("customer_id").alias("customer_id")).agg(
         *[F.count_if(F.col("topic") == f.name).alias(n) for n, f in _RECORD_COUNTS.items()],
         exact_sum("total_amount").alias("spent"),
         F.count("rating").alias("ratings"),
         F.sum("rating").alias("stars"),
         F.max("timestamp").alias("last_seen"),
     )
-    change.accumulate(LIVE_CUSTOMERS, activity, last_seen=F.max)
 
 
-LIVE_PROFILES = LiveJob(FEEDS, new_records, update_customers)
+def store_customers(change: Change, totals: DataFrame) -> None:
+    """Upsert the changed customers, without reading the table."""
+    change.upsert(LIVE_CUSTOMERS, totals.hint("rebalance"))
+
+
+LIVE_PROFILES = LiveJob(FEEDS, changed_customers, store_customers)
 
 
 def live_profiles(store: Store) -> DataFrame:

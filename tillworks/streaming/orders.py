@@ -6,22 +6,22 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import EXACT_SUM, exact_sum, rounded
+from tillworks.functions.money import TOTAL, exact_sum, rounded, sum_totals
 from tillworks.functions.times import period_start
-from tillworks.operators.keyed import stack
+from tillworks.operators.keyed import matching, stack
 from tillworks.operators.ordered import running
 from tillworks.operators.skew import salted_join
 from tillworks.plans.cleaning import clean_history
 from tillworks.plans.profiles import customer_profiles
 from tillworks.plans.reports import HIGH_VALUE_SPEND
 from tillworks.schemas import COMPLETED, TRANSACTIONS, WEBLOGS, Table
-from tillworks.sources.store import Change, Store
+from tillworks.sources.store import Change, Store, days_touched
 from tillworks.sources.topics import ARRIVAL_ORDER
 from tillworks.sources.workspace import materialize
 from tillworks.streaming.messages import accepted
 from tillworks.streaming.replay import replay
 from tillworks.streaming.runner import LiveJob
-from tillworks.streaming.state import new_orders
+from tillworks.streaming.state import new_orders, with_days_seen
 
 LATE_AFTER = timedelta(hours=2)
 
@@ -32,7 +32,7 @@ HOURLY_TOTALS = Table(
         "category": "string",
         "on_time_orders": "bigint",
         "late_orders": "bigint",
-        "revenue": EXACT_SUM,
+        "revenue": TOTAL,
     },
     key=("hour_start", "category"),
 )
@@ -61,6 +61,7 @@ ORDER_STATUS = Table(
         "status_changes": "bigint",
     },
     key=("transaction_id",),
+    by_day="first_arrived_at",
 )
 
 ENRICHED_ORDERS = Table(
@@ -97,7 +98,7 @@ def add_to_hours(change: Change, orders: DataFrame) -> None:
         F.count_if(late).alias("late_orders"),
         exact_sum(F.when(~late, F.col("total_amount"))).alias("revenue"),
     )
-    change.accumulate(HOURLY_TOTALS, totals)
+    change.accumulate(HOURLY_TOTALS, totals, revenue=sum_totals)
     change.append(LATE_ORDERS, orders.where(late).hint("rebalance"))
 
 
@@ -112,10 +113,11 @@ def hourly_revenue(store: Store) -> DataFrame:
 def status_messages(messages: DataFrame) -> DataFrame:
     """The status and amount in every accepted order message, later ones included."""
     orders = accepted(messages, [TRANSACTIONS])
-    return orders.select("transaction_id", "status", "total_amount", *ARRIVAL_ORDER)
+    statuses = orders.select("transaction_id", "status", "total_amount", *ARRIVAL_ORDER)
+    return with_days_seen(statuses, statuses, "transaction_id", "arrived_at")
 
 
-def update_statuses(change: Change, messages: DataFrame) -> None:
+def update_statuses(change: Change, batch: DataFrame) -> None:
     """Upsert each order's newest status, counting its messages and changes of status.
 
     A message is the history of an order that was told of once. The stored history has no
@@ -128,7 +130,9 @@ def update_statuses(change: Change, messages: DataFrame) -> None:
         "messages": F.lit(1),
         "status_changes": F.lit(0),
     }
-    histories = stack([change.lookup(ORDER_STATUS, messages), messages.withColumns(single)])
+    messages = batch.where(F.isnull("seen_on")).drop("seen_on")
+    stored = change.lookup(ORDER_STATUS, messages, days_touched(batch, "seen_on"))
+    histories = materialize(stack([stored, messages.withColumns(single)]))
     linked = running(
         histories, ORDER_STATUS.key, ARRIVAL_ORDER, previous={"before": F.struct("status")}
     )
@@ -152,6 +156,8 @@ def enrich(orders: DataFrame, profiles: DataFrame) -> DataFrame:
         "customer_id", "total_spent", "max_order_value", F.lit(True).alias("has_profile")
     )
     orders = orders.withColumn("customer_id", F.trim("customer_id"))
+    # Narrowed to a small batch's customers while they are scanned, few profiles are shuffled.
+    known = matching(known, orders, ["customer_id"])
     flags = {
         "high_value": F.col("total_spent") > HIGH_VALUE_SPEND,
         "record_order": F.col("total_amount") > F.col("max_order_value"),
