@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from tests.llm.corpus import by_id, smallest_in_cluster, table
+from tillworks.llm import embeddings
 from tillworks.llm.embeddings import Search, near_duplicate_vectors
 
 VECTORS = "vec_id bigint, embedding array<double>, label int"
@@ -25,7 +26,7 @@ def found_for(spark, vectors, labels, search):
 def test_links_and_clusters_equal_brute_force(spark, no_broadcasts, block_size):
     chance = np.random.default_rng(7)
     vectors = list(chance.normal(size=(900, 32)))
-    vectors += [at_cosine(chance, vectors[0], 0.995) for _ in range(120)]
+    vectors += [at_cosine(chance, vectors[0], cosine) for cosine in [0.995, 0.995, 0.96] * 40]
     vectors += [3 * vectors[1], *[vectors[1]] * 30, at_cosine(chance, vectors[2], 0.9299)]
     for _ in range(12):
         vectors.append(at_cosine(chance, vectors[-1], 0.95))
@@ -40,6 +41,20 @@ def test_links_and_clusters_equal_brute_force(spark, no_broadcasts, block_size):
     assert list(map(tuple, found_for(spark, vectors, labels, search))) == expected
 
 
+def test_a_huge_group_of_near_copies_is_counted_without_being_paired(spark, monkeypatch):
+    chance, sent, tiles = np.random.default_rng(9), [], embeddings._tiles
+    vectors = list(chance.normal(size=(100, 16)))
+    vectors += [at_cosine(chance, vectors[0], 0.995) for _ in range(5_000)]
+
+    def counting(cells, search):
+        sent.append(tiles(cells, search).count() / cells.count())
+        return tiles(cells, search)
+
+    monkeypatch.setattr(embeddings, "_tiles", counting)
+    found = found_for(spark, vectors, [0] * len(vectors), Search(block_size=500))
+    assert {row[1:3] for row in found[100:]} == {(5_000, 0)} and sent[0] < 1.5
+
+
 def test_recall_at_the_threshold_is_as_calibrated(spark):
     chance = np.random.default_rng(8)
     vectors = list(chance.normal(size=(1_000, 64)))

@@ -6,7 +6,9 @@ wanted recall have their cosine computed (Huang and others, "Query-aware localit
 hashing for approximate nearest neighbor search").
 
 A large label is first cut into cells by random hyperplanes, several times over, and a crowded
-cell into blocks. A task sees two blocks and reports links per vector, never the pairs.
+cell into blocks. A task sees two blocks and reports links per vector, never the pairs. A large
+group of near copies needs no comparing at all: vectors within half the threshold's angle of its
+centre form a *core*, whose members are all linked with each other.
 
 Odd input: a vector that is null, empty or zero, has a null or non-finite component or has a null
 label links with nothing, and neither do vectors of different lengths. Rows without an id take no
@@ -20,9 +22,10 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.functions.columns import let
 from tillworks.llm.clusters import relabel, smallest_reachable
 from tillworks.llm.frames import one_row_per_id, per_key, scratch_steps
 from tillworks.sources.workspace import materialize
@@ -30,6 +33,11 @@ from tillworks.sources.workspace import materialize
 # Half a window, in standard deviations of the projected gap between two barely linked vectors.
 _HALF_WINDOW = 1.7
 
+# A crowded label's cores are looked for among about this many of its vectors.
+_SCOUTS = 512
+_MIN_SCOUTS_PER_CORE = 4
+_MAX_CORES = 15
+
 _QUERIES_AT_ONCE = 128
 _MAX_BITS = 40
 
@@ -86,10 +94,12 @@ def near_duplicate_vectors(vectors: DataFrame, search: Search = Search()) -> Dat
         vectors = one_row_per_id(vectors, "vec_id", "embedding", "label")
         members = materialize(_with_first_copy(vectors))
         points = members.where("vec_id = first").select("vec_id", "embedding", "space", "copies")
+        cells = materialize(_cells(_with_cores(points, search), search))
         tallies = materialize(
-            _tiles(materialize(_cells(points, search)), search)
+            _tiles(cells, search)
             .groupBy("cell", "low", "high")
             .applyInArrow(link, "vec_id bigint, links bigint, leader bigint")
+            .unionByName(_links_within_cores(cells))
         )
         roots = smallest_reachable(tallies.select("vec_id", "leader"))
         totals = per_key(tallies, "vec_id", F.sum("links")).toDF("first", "links")
@@ -122,6 +132,57 @@ def _with_first_copy(vectors: DataFrame) -> DataFrame:
     return usable.join(groups, "key").drop("key")
 
 
+def _with_cores(points: DataFrame, search: Search) -> DataFrame:
+    """Add the ``population`` of each point's label, and its ``core``, which is 0 if it has none.
+
+    Which centres are found decides only how much comparing is saved, never which links exist.
+    """
+
+    @F.arrow_udf("array<array<double>>")
+    def centres_among(scouts: pa.Array) -> pa.Array:
+        found = [_dense_centres(_unit_rows(group.values), search.threshold) for group in scouts]
+        return pa.array(found, pa.list_(pa.list_(pa.float64())))
+
+    def dot(other: Column) -> Column:
+        products = F.zip_with("embedding", other, lambda a, b: a.cast("double") * b)
+        return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
+
+    def first_near_centre(length: Column) -> Column:
+        reach = math.cos(math.acos(search.threshold) / 2) + 1e-9
+        is_near = F.transform("centres", lambda centre: dot(centre) >= reach * length)
+        return F.when(length.between(1e-100, 1e100), F.array_position(is_near, True))
+
+    spaces = materialize(points.groupBy("space").agg(F.count("*").alias("population")))
+    in_order = F.array_sort(F.collect_list(F.struct("vec_id", "embedding")))["embedding"]
+    centres = (
+        points.join(spaces.where(F.col("population") > search.block_size), "space")
+        .where(F.pmod(F.xxhash64("vec_id"), F.col("population")) < _SCOUTS)
+        .groupBy("space")
+        .agg(centres_among(in_order).alias("centres"))
+    )
+    core = F.when(F.size("centres") > 0, let(F.sqrt(dot(F.col("embedding"))), first_near_centre))
+    described = points.join(materialize(spaces.join(centres, "space", "left")), "space")
+    return described.withColumn("core", F.zeroifnull(core)).drop("centres")
+
+
+def _dense_centres(units: np.ndarray, threshold: float) -> list[np.ndarray]:
+    near, centres = units @ units.T >= threshold, []
+    while len(centres) < _MAX_CORES and near.sum(axis=1).max() >= _MIN_SCOUTS_PER_CORE:
+        group = np.flatnonzero(near[near.sum(axis=1).argmax()])
+        direction = units[group].sum(axis=0)
+        centres.append(direction / np.linalg.norm(direction))
+        near[:, group] = False
+    return centres
+
+
+def _links_within_cores(cells: DataFrame) -> DataFrame:
+    members = cells.where("core > 0 AND cell.table = 0").select(
+        "vec_id", "copies", F.struct("cell.space", "core").alias("core")
+    )
+    cores = per_key(members, "core", F.sum("copies").alias("size"), F.min("vec_id").alias("leader"))
+    return members.join(cores, "core").selectExpr("vec_id", "size - copies AS links", "leader")
+
+
 def _cells(points: DataFrame, search: Search) -> DataFrame:
     """Each point once per table, with its ``cell`` there and its codes in the ``earlier`` ones."""
 
@@ -139,26 +200,38 @@ def _cells(points: DataFrame, search: Search) -> DataFrame:
                 found[row] = code
         return pa.array(found, pa.list_(pa.int64()))
 
-    sized = points.join(per_key(points, "space", F.count("*").alias("population")), "space")
-    coded = sized.withColumn("codes", codes.asNondeterministic()("embedding", "population"))
+    coded = points.withColumn("codes", codes.asNondeterministic()("embedding", "population"))
     return coded.select("*", F.posexplode("codes").alias("table", "code")).select(
         "vec_id",
         "embedding",
         "copies",
+        "core",
         F.struct("space", "table", "code").alias("cell"),
         F.slice("codes", 1, F.col("table")).alias("earlier"),
     )
 
 
 def _tiles(cells: DataFrame, search: Search) -> DataFrame:
-    """Each point of a cell once for every block ``low`` to ``high`` that its own block meets."""
-    blocks = per_key(cells, "cell", F.ceil(F.count("*") / search.block_size).alias("blocks"))
-    block, other = F.col("block"), F.col("other")
+    """Each point of a cell once for every pair of blocks, ``low`` and ``high``, that it is in.
+
+    A block has points of one core only, or of none, and two blocks of one core never meet.
+    """
+
+    def block(core: Column, number: Column) -> Column:
+        return number * (_MAX_CORES + 1) + core
+
+    sizes = cells.groupBy("cell", "core").count()
+    entry = F.struct("core", F.ceil(F.col("count") / search.block_size))
+    layouts = per_key(sizes, "cell", F.map_from_entries(F.collect_list(entry)).alias("blocks"))
+    own = block(F.col("core"), F.pmod(F.xxhash64("vec_id"), F.col("blocks")[F.col("core")]))
+    other = block(F.col("other_core"), F.col("number"))
     return (
-        cells.join(blocks, "cell")
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .withColumns({"low": F.least(block, other), "high": F.greatest(block, other)})
+        cells.join(layouts, "cell")
+        .select("*", own.alias("block"), F.explode("blocks").alias("other_core", "other_blocks"))
+        .where("core = 0 OR core != other_core")
+        .withColumn("number", F.explode(F.sequence(F.lit(0), F.col("other_blocks") - 1)))
+        .withColumns({"low": F.least("block", other), "high": F.greatest("block", other)})
+        .select("cell", "low", "high", "block", "vec_id", "embedding", "copies", "earlier")
     )
 
 
