@@ -11,7 +11,7 @@ COLUMNS = "doc_id bigint, text string, source string"
 
 # Names that the operators use for their own working columns and results.
 CLASHING = (
-    "key row copy copies document score matches slot found made pattern size count queue part "
+    "key row copy copies document score matches slot found made names size count queue part "
     "before ids shard_id runs content Cluster dotted.name"
 ).split()
 

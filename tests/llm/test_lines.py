@@ -1,8 +1,9 @@
 import random
+from collections import Counter
 
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, by_id, numbered, odd_table, table
+from tests.llm.corpus import ODD_ROWS, by_id, extras_are_intact, numbered, odd_table, table
 from tillworks.llm.lines import drop_repeated_runs
 
 
@@ -40,7 +41,13 @@ def test_a_match_extends_both_ways_to_the_whole_run(spark):
 
 def test_odd_rows(spark):
     found = drop_repeated_runs(odd_table(spark), min_lines=1).collect()
-    assert len(found) == 9 and {row[:2] for row in found} == dict(r[:2] for r in ODD_ROWS).items()
+    assert Counter(row[:3] for row in found) == Counter(ODD_ROWS) and extras_are_intact(found)
+
+
+def test_rows_without_an_id_of_their_own_are_shortened_too(spark):
+    rows = [(None, "a\nb"), (1, "a\nc"), (1, "a\nc"), (1, "d\nb")]
+    found = drop_repeated_runs(table(spark, rows), min_lines=1).collect()
+    assert sorted(row.text for row in found) == ["a\nb", "c", "c", "d"]
 
 
 def test_empty_table(spark):

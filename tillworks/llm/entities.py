@@ -5,7 +5,7 @@ from typing import NamedTuple
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillworks.llm.frames import let
+from tillworks.functions.columns import let
 
 # Common given names by script and gender.
 GIVEN_NAMES = {
@@ -66,21 +66,25 @@ _STRUCTURED = "|".join(kind.pattern for kind in KINDS.values())
 _OPEN, _CLOSE = r"(?<![\p{L}\p{N}])(?:", r")(?![\p{L}\p{N}])"
 
 
-def mention_pattern(text: Column) -> Column:
-    """The pattern of all mentions in a text, or null if it has none.
+def name_parts(text: Column) -> Column:
+    """The given names and surnames in a text; null if it has no personal data of any kind.
 
     A person is recognised by a title or a known given name. The parts of that name then count
     as mentions wherever else they stand in the text.
     """
 
-    def with_name_parts(found: Column) -> Column:
+    def of_persons(found: Column) -> Column:
         persons = F.array_join(F.filter(found, lambda x: x.rlike(rf"\A(?:{_PERSON})\z")), " ")
         parts = F.regexp_extract_all(persons, F.lit(rf"(?!(?:{_TITLE}) ){_SURNAME}"), 0)
-        choices = F.concat_ws("|", F.lit(_STRUCTURED), F.array_distinct(parts))
-        return F.when(F.size(found) > 0, F.concat(F.lit(_OPEN), choices, F.lit(_CLOSE)))
+        return F.when(F.size(found) > 0, F.array_distinct(parts))
 
     anything = F.lit(f"{_OPEN}{_STRUCTURED}|{_PERSON}{_CLOSE}")
-    return let(F.regexp_extract_all(text, anything, 0), with_name_parts)
+    return let(F.regexp_extract_all(text, anything, 0), of_persons)
+
+
+def mention_pattern(names: Column) -> Column:
+    """The pattern of all mentions in a text that has these :func:`name_parts`."""
+    return F.concat(F.lit(_OPEN), F.concat_ws("|", F.lit(_STRUCTURED), names), F.lit(_CLOSE))
 
 
 def describe(mention: Column) -> Column:

@@ -11,7 +11,7 @@ from tillworks.sources.workspace import materialize, materialize_counted, tempor
 
 # The most rows of a few numbers each that are broadcast. A larger table is joined by a shuffle.
 BROADCAST_SETTING = "spark.tillworks.broadcastRows"
-DEFAULT_BROADCAST_ROWS = 500_000
+DEFAULT_BROADCAST_ROWS = 250_000
 
 _STEP_SETTINGS = {
     # A step's result is in shared storage, so nothing will ask for its shuffle files again.
@@ -102,8 +102,3 @@ def one_row_per_id(rows: DataFrame, id_column: str, *values: str) -> DataFrame:
     )
     single = having(rows, F.col(id_column), repeated, "anti")
     return single.unionByName(materialize(greatest.select(id_column, "row.*")))
-
-
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, even where a lambda refers to it."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]

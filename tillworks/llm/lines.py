@@ -9,21 +9,23 @@ a passage in a million documents costs a million rows, not their pairs.
 Lines are compared without outer white space. Blank lines are skipped in matching, and go if they
 lie inside a match. "Earlier" is by id and then by line, also within one document.
 
-Odd input: a null text stays null. Rows without an id come back unchanged. Rows that share an id
-come back as one, with the greatest of their texts. An empty table gives an empty result.
+Odd input: a null text stays null. Every row comes back: a null id is the earliest, rows that share
+an id go by a hash of their text, and wholly repeated rows are one place, so they are treated
+alike. Other columns are passed on, and an empty table gives an empty result.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.frames import let, one_row_per_id, per_key, scratch_steps
+from tillworks.functions.columns import let
+from tillworks.llm.frames import per_key, row_key, scratch_steps, unused_name
 from tillworks.sources.workspace import materialize
 
 _BLANKS = " \t\v\f\r"
 
 
 def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """``doc_id, runs`` for the documents that repeat earlier lines; ids must be unique.
+    """The ``row`` key and the ``runs`` of each document that repeats earlier lines.
 
     A run has the zero-based numbers of its ``first`` and ``last`` line.
     """
@@ -33,35 +35,30 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         anchors = materialize(_fingerprints(docs, min_lines))
         repeated = per_key(anchors, "fingerprint", F.count("*").alias("n")).where("n > 1")
         windows = materialize(_extend(anchors.join(repeated, "fingerprint", "semi"), min_lines))
-        place = F.struct("doc_id", "first")
+        place = F.struct("row", "first")
         earliest = per_key(windows, "content", F.min(place).alias("earliest"))
         later = windows.join(earliest, "content").where(place != F.col("earliest"))
         lines = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
-        return keep(later.groupBy("doc_id").agg(let(F.sort_array(lines), _as_runs).alias("runs")))
+        return keep(later.groupBy("row").agg(let(F.sort_array(lines), _as_runs).alias("runs")))
 
 
 def drop_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """``doc_id, text, removed_runs``: each text without the runs that occurred earlier."""
-    named = one_row_per_id(docs, "doc_id", "text")
-    unnamed = docs.select("doc_id", "text").where(F.isnull("doc_id"))
-    marked = named.join(repeated_runs(named, min_lines), "doc_id", "left")
-    marked = marked.unionByName(unnamed, allowMissingColumns=True)
+    """The rows without the runs that occurred earlier, which ``removed_runs`` lists."""
+    row, runs = unused_name(docs, "row"), unused_name(docs, "runs")
 
     def without_runs(lines: Column) -> Column:
-        gone = F.flatten(F.transform("runs", lambda run: F.sequence(run["first"], run["last"])))
+        gone = F.flatten(F.transform(runs, lambda run: F.sequence(run["first"], run["last"])))
         staying = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
         return F.array_join(F.transform(staying, lambda number: lines[number]), "\n")
 
-    shortened = F.when(F.isnotnull("runs"), let(F.split("text", "\n"), without_runs))
-    return marked.select(
-        "doc_id",
-        F.coalesce(shortened, "text").alias("text"),
-        F.coalesce("runs", F.array()).alias("removed_runs"),
-    )
+    shortened = F.when(F.isnotnull(runs), let(F.split("text", "\n"), without_runs))
+    results = {"text": F.coalesce(shortened, "text"), "removed_runs": F.coalesce(runs, F.array())}
+    found = repeated_runs(docs, min_lines).toDF(row, runs)
+    return docs.join(found, row_key() == F.col(row), "left").withColumns(results).drop(row, runs)
 
 
 def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
-    """``doc_id, fingerprint, around``: each window minimum, with the lines within its reach."""
+    """``row, fingerprint, around``: each window minimum, with the lines within its reach."""
 
     def described(line: Column, number: Column) -> Column:
         trimmed = F.btrim(line, F.lit(_BLANKS))
@@ -82,7 +79,7 @@ def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
         return F.transform(F.array_distinct(F.transform(starts, minimum_from)), anchor)
 
     lines = F.array_compact(F.transform(F.split("text", "\n"), described))
-    return docs.select("doc_id", F.inline(let(lines, anchors)))
+    return docs.select(row_key().alias("row"), F.inline(let(lines, anchors)))
 
 
 def _extend(anchors: DataFrame, width: int) -> DataFrame:
@@ -90,7 +87,7 @@ def _extend(anchors: DataFrame, width: int) -> DataFrame:
     starts = F.explode(F.sequence(F.lit(1), F.size("around") - width + 1))
     window = F.slice("around", F.col("start"), width)
     return anchors.withColumn("start", starts).select(
-        "doc_id",
+        "row",
         window["hash"].alias("content"),
         window[0]["no"].alias("first"),
         window[width - 1]["no"].alias("last"),

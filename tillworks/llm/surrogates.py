@@ -4,7 +4,7 @@ A surrogate is drawn from a keyed hash of the entity. It has the entity's type,
 case and punctuation, and the same state of any check digit; a name also keeps its gender. All
 mentions of an entity, however they are written, get one surrogate throughout the corpus. A draw
 that equals a real entity or another's surrogate is repeated, so different entities stay different.
-Given names are the exception to the first: they are permuted among those of their gender.
+Given names are too few for that, so they are permuted among those of their gender and script.
 
 Odd input: a null text stays null, and a text without personal data is unchanged. Every row is
 treated on its own, also where ids are null or repeated. An empty table gives an empty result.
@@ -17,8 +17,9 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.entities import GIVEN_NAMES, canonical, describe, mention_pattern
-from tillworks.llm.frames import let, row_key, scratch_steps, unused_name
+from tillworks.functions.columns import let, with_column_once
+from tillworks.llm.entities import GIVEN_NAMES, canonical, describe, mention_pattern, name_parts
+from tillworks.llm.frames import row_key, scratch_steps, unused_name
 from tillworks.sources.workspace import materialize, materialize_counted
 
 # By script, the letters for even and for odd places. Alternating them keeps names pronounceable.
@@ -48,16 +49,12 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     plans, so keep the event logs of such a job as private as its input.
     """
     with scratch_steps(docs.sparkSession) as keep:
-        patterned = docs.select(
-            "doc_id", "text", F.explode(F.array(mention_pattern(F.col("text")))).alias("pattern")
-        )
+        texts = docs.select("doc_id", "text")
+        scanned = with_column_once(texts, "names", name_parts(F.col("text")))
+        in_text = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
         found = materialize(
-            patterned.where(F.isnotnull("pattern"))
-            .select(
-                row_key().alias("row"),
-                "pattern",
-                F.regexp_extract_all("text", "pattern", 0).alias("mentions"),
-            )
+            scanned.where(F.isnotnull("names"))
+            .select(row_key().alias("row"), "names", in_text.alias("mentions"))
             .distinct()
         )
         mentions = materialize(
@@ -70,20 +67,16 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
         replacement = F.struct("kind", written.alias("surrogate")).alias("replacement")
         in_order = F.array_sort(F.collect_list(F.struct("number", replacement)))["replacement"]
         replacements = mentions.join(chosen, ["kind", "entity"]).groupBy("row").agg(in_order)
-        edits = keep(replacements.join(found.select("row", "pattern"), "row"))
+        edits = keep(replacements.join(found.select("row", "names"), "row"))
 
-    row, made, pattern = (unused_name(docs, name) for name in ("row", "made", "pattern"))
-    gaps = F.split("text", F.col(pattern))
+    row, made, names = (unused_name(docs, name) for name in ("row", "made", "names"))
+    gaps = F.split("text", mention_pattern(F.col(names)))
     pieces = F.zip_with(gaps, made, lambda gap, new: F.concat_ws("", gap, new["surrogate"]))
+    rewritten = F.when(F.isnotnull(made), F.array_join(pieces, "")).otherwise(F.col("text"))
     return (
-        docs.join(edits.toDF(row, made, pattern), row_key() == F.col(row), "left")
-        .withColumns(
-            {
-                "text": F.coalesce(F.array_join(pieces, ""), "text"),
-                "replacements": F.coalesce(made, F.array()),
-            }
-        )
-        .drop(row, made, pattern)
+        docs.join(edits.toDF(row, made, names), row_key() == F.col(row), "left")
+        .withColumns({"text": rewritten, "replacements": F.coalesce(made, F.array())})
+        .drop(row, made, names)
     )
 
 
