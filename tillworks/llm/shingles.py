@@ -19,10 +19,9 @@ _BLOCK_BYTES = 4 * 2**20
 # A bucket gets the n-grams of this much text, so it fits a task at any size of corpus.
 _BUCKET_TEXT_BYTES = 8 * 2**20
 
-_PARCEL = (
-    "bucket bigint, once array<int>, owners array<bigint>, often array<int>, "
-    "docs array<bigint>, sizes array<bigint>"
-)
+_SIZES = "docs array<bigint>, sizes array<bigint>"
+_PARCEL = f"bucket bigint, once array<int>, owners array<bigint>, often array<int>, {_SIZES}"
+_TALLY = f"bucket bigint, holders array<bigint>, counts array<int>, {_SIZES}"
 
 
 def shingle_set(text: Column | str, width: int) -> Column:
@@ -43,19 +42,23 @@ def private_shingles(docs: DataFrame, width: int) -> DataFrame:
     """``doc_id, n_shingles, n_private``: at least ``n_private`` n-grams are in no other document.
 
     A lower bound is all that it takes to rule a document out, and it is cheap: the n-grams in
-    one half of the hash space travel as four-byte keys, packed in arrays. Within a block of
-    text an n-gram is sent once, however many documents have it.
+    one half of the hash space travel as four-byte keys. They and their counts are packed in
+    arrays, and within a block of text an n-gram is sent once, however many documents have it.
     """
     text_bytes = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     buckets = max(partitions, text_bytes // _BUCKET_TEXT_BYTES)
+
+    def count(parcels: pa.Table) -> pa.Table:
+        return pa.table(_count_private(parcels, buckets))
+
     return (
         docs.select("doc_id", "text")
         .mapInArrow(partial(_parcels, width=width, buckets=buckets), _PARCEL)
         .groupBy("bucket")
-        .applyInArrow(_count_private, "doc_id bigint, n_shingles bigint, n_private bigint")
-        .groupBy("doc_id")
-        .agg(F.sum("n_shingles").alias("n_shingles"), F.sum("n_private").alias("n_private"))
+        .applyInArrow(count, _TALLY)
+        .groupBy("bucket")
+        .applyInArrow(_add_up, "doc_id bigint, n_shingles bigint, n_private bigint")
     )
 
 
@@ -108,25 +111,54 @@ def _parcel(ids: np.ndarray, hashes: np.ndarray, sizes: np.ndarray, buckets: int
     hashes, owners = hashes.view(np.int64)[screened], np.repeat(ids, sizes)[screened]
     alone, repeated = _occurs_once(hashes)
     once = hashes[alone]
-    homes = [(once >> 32) % buckets, (repeated >> 32) % buckets, ids % buckets]
-    used = np.flatnonzero(np.bincount(np.concatenate(homes)))
+    return _deal(
+        buckets,
+        (once >> 32, {"once": once.astype(np.int32), "owners": owners[alone]}),
+        (repeated >> 32, {"often": repeated.astype(np.int32)}),
+        (_scattered(ids), {"docs": ids, "sizes": sizes}),
+    )
 
-    def dealt(home: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
-        order = np.argsort(home.astype(np.min_scalar_type(buckets)), kind="stable")
-        offsets = np.append(np.searchsorted(home[order], used), len(home))
-        return [pa.ListArray.from_arrays(offsets, column[order]) for column in columns]
-
-    return pa.record_batch(
-        [
-            used,
-            *dealt(homes[0], once.astype(np.int32), owners[alone]),
-            *dealt(homes[1], repeated.astype(np.int32)),
-            *dealt(homes[2], ids, sizes),
-        ],
-        names=["bucket", "once", "owners", "often", "docs", "sizes"],
+
+def _count_private(parcels: pa.Table, buckets: int) -> pa.RecordBatch:
+    """A bucket's count of private keys per document, dealt out again by document."""
+    once, owners, often, docs, sizes = _gather(parcels)
+    alone, _ = _occurs_once(np.concatenate([once, often]))
+    holders, counts = np.unique(owners[alone[: len(once)]], return_counts=True)
+    return _deal(
+        buckets,
+        (_scattered(holders), {"holders": holders, "counts": counts.astype(np.int32)}),
+        (_scattered(docs), {"docs": docs, "sizes": sizes}),
     )
 
 
+def _add_up(tallies: pa.Table) -> pa.Table:
+    holders, counts, docs, sizes = _gather(tallies)
+    order = np.argsort(docs)
+    private = np.bincount(np.searchsorted(docs[order], holders), counts, len(docs)).astype(np.int64)
+    return pa.table({"doc_id": docs[order], "n_shingles": sizes[order], "n_private": private})
+
+
+def _deal(buckets: int, *tables: tuple[np.ndarray, dict[str, np.ndarray]]) -> pa.RecordBatch:
+    """Pack the columns of some tables into one row of arrays per bucket, by each table's keys."""
+    homes = [keys % buckets for keys, _ in tables]
+    packed = {"bucket": np.flatnonzero(np.bincount(np.concatenate(homes)))}
+    for home, (_, columns) in zip(homes, tables):
+        order = np.argsort(home.astype(np.min_scalar_type(buckets)), kind="stable")
+        offsets = np.append(np.searchsorted(home[order], packed["bucket"]), len(home))
+        for name, values in columns.items():
+            packed[name] = pa.ListArray.from_arrays(offsets, values[order])
+    return pa.record_batch(packed)
+
+
+def _gather(rows: pa.Table) -> list[np.ndarray]:
+    return [pc.list_flatten(column).to_numpy() for column in rows.drop_columns("bucket").columns]
+
+
+def _scattered(ids: np.ndarray) -> np.ndarray:
+    """Keys that are evenly spread even if the ids have a pattern."""
+    return (ids.view(np.uint64) * _MULTIPLIER).view(np.int64) >> 32
+
+
 def _occurs_once(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which values occur once, and the distinct other values."""
     order = np.argsort(values)
@@ -135,19 +167,3 @@ def _occurs_once(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     alone = np.empty(len(values), bool)
     alone[order] = first & last
     return alone, values[order[first & ~last]]
-
-
-def _count_private(parcels: pa.Table) -> pa.Table:
-    once, owners, often, docs, sizes = (
-        pc.list_flatten(parcels[name]).to_numpy()
-        for name in ("once", "owners", "often", "docs", "sizes")
-    )
-    alone, _ = _occurs_once(np.concatenate([once, often]))
-    holders, counts = np.unique(owners[alone[: len(once)]], return_counts=True)
-    return pa.table(
-        {
-            "doc_id": np.concatenate([docs, holders]),
-            "n_shingles": np.concatenate([sizes, np.zeros_like(counts)]),
-            "n_private": np.concatenate([np.zeros_like(sizes), counts]),
-        }
-    )
