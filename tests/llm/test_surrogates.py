@@ -29,7 +29,8 @@ OTHER_TEXTS = [
     "JO.DOE-42@MAIL.EXAMPLE.ORG, 202.555.0143, 4111111111111111",
     "Maria Lindqvist met Mr. John Lindqvist. Later Maria left, and Dr. Okafor-Reyes rang.",
     "Анна Петрова, Иван Петров, Νίκος Παπαδόπουλος",
-    "Version 1.2.3.4.5 of 2024-01-31 costs 1,299.00 at 999.1.1.1; see GNU General Public License.",
+    "Version 1.2.3.4.5 of 2024-01-31 costs 1,299.00 at 999.1.1.1. The secret: patience, says GNU.",
+    f'DB_PASSWORD=Xy7!oops "pwd": "letmein" token = "{"0123456789abcdef" * 2}"',
 ]
 
 
@@ -89,6 +90,14 @@ def test_names_keep_gender_script_and_coreference(replaced):
     assert (shape(family), shape(surname)) == (shape("Петр"), shape("Παπαδόπουλ"))
 
 
+def test_assigned_values_are_replaced_but_not_their_names(replaced):
+    found = replaced[OTHER_TEXTS[4]]
+    assert [made.kind for made in found.replacements] == ["password", "password", "hex_key"]
+    key = surrogate_of(replaced, "0123456789abcdef" * 2)
+    form = rf'DB_PASSWORD=[A-Z][a-z]\d![a-z]{{4}} "pwd": "[a-z]{{7}}" token = "{key}"'
+    assert re.fullmatch(form, found.text) and not re.search("oops|letmein", found.text)
+
+
 def test_a_clean_text_is_left_alone(replaced):
     assert replaced[OTHER_TEXTS[3]][1::2] == (OTHER_TEXTS[3], [])
 

@@ -28,6 +28,17 @@ _PERSON = rf"(?=\p{{Lu}})(?:(?:{_TITLE}|{_GIVEN}) ){{1,4}}{_SURNAME}(?:-{_SURNAM
 _HEXTET = r"[\da-fA-F]{1,4}+"
 _OCTET = r"(?:25[0-5]|2[0-4]\d|[01]?\d?\d)"
 
+# How the access keys of common services begin.
+_KEY_PREFIX = r"AKIA|ASIA|AIza|gh[pousr]_|sk-|sk_live_|xox[abp]-"
+_SECRET = rf"(?:{_KEY_PREFIX})[\w-]{{15,200}}[^\W_]"
+_HEX_KEY = r"(?=[a-f]{0,31}\d)[\da-f]{32,128}|(?=[A-F]{0,31}\d)[\dA-F]{32,128}"
+
+# After a colon, which prose uses too, a value must be quoted or have a digit.
+_ASSIGNMENT = (
+    r"(?=[psatPSAT])(?i:password|passwd|pwd|secret|token|api[_-]?key)[\"']? ?"
+    r"(?:= ?[\"']?|: ?(?:[\"']|(?=\S{0,200}\d)))"
+)
+
 
 class Kind(NamedTuple):
     """A pattern, and the ``lead`` and ``tail`` of a match that identify nobody and so stay."""
@@ -42,11 +53,11 @@ KINDS = {
     "email": Kind(
         r"[\p{L}\p{N}][\p{L}\p{N}._%+-]{0,63}+@(?:[\p{L}\p{N}-]{1,63}+\.){1,8}\p{L}{2,24}"
     ),
-    "secret": Kind(
-        r"(?:AKIA|ASIA)[A-Z\d]{16}|(?:gh[pousr]_|sk-|xox[abp]-)[\w-]{20,200}",
-        lead=r"AKIA|ASIA|gh._|sk-|xox.-",
+    "secret": Kind(_SECRET, lead=_KEY_PREFIX),
+    "hex_key": Kind(_HEX_KEY),
+    "password": Kind(
+        rf"{_ASSIGNMENT}(?!{_SECRET}|{_HEX_KEY})[^\s\"']{{5,200}}[\p{{L}}\p{{N}}]", lead=_ASSIGNMENT
     ),
-    "hex_key": Kind(r"(?=[a-f]{0,31}\d)[\da-f]{32,128}|(?=[A-F]{0,31}\d)[\dA-F]{32,128}"),
     "iban": Kind(r"[A-Z]{2}\d{2}(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4})(?: \d{4}){1,6}(?: \d{1,3})?)"),
     "card": Kind(r"\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{5}"),
     "national_id": Kind(r"\d{3}-\d{2}-\d{4}"),
@@ -106,6 +117,6 @@ def canonical(kind: Column, body: Column) -> Column:
     is_number = kind.isin("iban", "card", "national_id", "phone")
     return (
         F.when(is_number, F.lower(F.regexp_replace(body, r"[^A-Z\d]", "")))
-        .when(kind == "secret", body)
+        .when(kind.isin("secret", "password"), body)
         .otherwise(F.lower(F.translate(body, "İ", "I")))
     )
