@@ -31,7 +31,8 @@ def mixed_rows():
     chance = random.Random(5)
     sources = ["web"] * 6 + ["books"] * 3 + [None]
     texts = (" ".join(prose(chance, chance.randint(0, 150))) for _ in range(300))
-    return [(i, text, chance.choice(sources)) for i, text in enumerate(texts)] + [(-1, "a b", "rare")]
+    rows = [(i, text, chance.choice(sources)) for i, text in enumerate(texts)]
+    return [*rows, (-1, "a b", "rare")]
 
 
 def assert_round_trip(pieces, rows, length):
@@ -101,8 +102,9 @@ def test_every_sequence_mirrors_the_corpus_whatever_the_partitioning(spark, no_b
     assert_round_trip(pieces, rows, 256)
     shares = shares_by_sequence(pieces)
     totals = sum(shares, Counter())
-    for held in shares[:-1]:
-        assert all(abs(held[s] - 256 * n / totals.total()) <= len(totals) for s, n in totals.items())
+    for source, tokens in totals.items():
+        target = 256 * tokens / totals.total()
+        assert all(abs(held[source] - target) <= len(totals) for held in shares[:-1])
     again = pack(table(spark, rows[::-1]).repartition(5), tokenizer_file(), END, length=256)
     assert set(again.collect()) == set(pieces)
 

@@ -12,7 +12,7 @@ def split_one_by_one(rows, limit, prefix=""):
     """The hash prefix of each ``(doc_id, bits, size)`` row's shard."""
     if sum(size for *_, size in rows) <= limit or len(rows) == 1:
         return {doc_id: prefix for doc_id, *_ in rows}
-    halves = {p: [row for row in rows if row[1].startswith(p)] for p in (prefix + "0", prefix + "1")}
+    halves = {p: [r for r in rows if r[1].startswith(p)] for p in (prefix + "0", prefix + "1")}
     return {k: v for p, half in halves.items() for k, v in split_one_by_one(half, limit, p).items()}
 
 
@@ -42,7 +42,9 @@ def test_odd_rows_come_back_from_one_file_per_shard(spark, tmp_path):
     assert {row.doc_id for row in rows if row.shard_id in oversized} == {5, 6, -7, 2**63 - 1}
 
 
-@pytest.mark.parametrize("rows, shards", [([], []), ([(1, "ab"), (2, "cd")], [(1, "", 2, 4, False)])])
+@pytest.mark.parametrize(
+    "rows, shards", [([], []), ([(1, "ab"), (2, "cd")], [(1, "", 2, 4, False)])]
+)
 def test_a_table_within_the_limit_is_not_split(spark, tmp_path, rows, shards):
     stored, listing = write_shards(table(spark, rows), str(tmp_path), max_bytes=4)
     assert stored.count() == len(rows) and list(map(tuple, listing.collect())) == shards

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.cuckoo import CuckooFilter
 from tillworks.llm.frames import broadcast_if_few, having, per_key, row_key, scratch_steps
+from tillworks.operators.keyed import absent_from
 from tillworks.sources.folders import Folder
 from tillworks.sources.tables import no_rows
 from tillworks.sources.workspace import materialize, materialize_counted
@@ -82,7 +83,7 @@ class CopyIndex:
         keys = self.keys.unionByName(added.drop("serial"))
 
         # A key that hit without being live needs its own fingerprint, or deleting would lose one.
-        unplaced = hits.where("was_hit").join(self.keys, "key", "anti")
+        unplaced = absent_from(hits.where("was_hit"), self.keys, ["key"])
         filters = self._update(offered.drop("hits"), unplaced, _add)
         grown = CopyIndex(
             self.shards,
@@ -99,7 +100,7 @@ class CopyIndex:
         """Forget the documents with these ids. A key leaves its filter with its last document."""
         ids = materialize(doc_ids.select("doc_id").distinct())
         keys = materialize(having(self.keys, F.col("doc_id"), ids, "anti"))
-        dead = having(self.keys, F.col("doc_id"), ids).join(keys, "key", "anti")
+        dead = absent_from(having(self.keys, F.col("doc_id"), ids), keys, ["key"])
         filters = materialize(self._update(self.filters, dead, _remove).drop("hits"))
         texts = having(self.texts, F.col("doc_id"), ids, "anti")
         return CopyIndex(self.shards, self.shard_capacity, filters, keys, texts)

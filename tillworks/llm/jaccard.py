@@ -126,7 +126,7 @@ class _Index:
     def links(self, seekers: DataFrame, partners: DataFrame) -> DataFrame:
         """``a, b, overlap`` for the similar pairs of holders that lie in different clusters."""
         pairs = materialize(_candidates(seekers, partners))
-        wanted = pairs.select(F.explode(F.array("a.doc_id", "b.doc_id")))
+        wanted = pairs.select(F.explode(F.array("a.doc_id", "b.doc_id"))).distinct()
         segments = having(self.segments, F.col("doc_id"), wanted)
         partial_overlaps = (
             pairs.withColumns({"first": F.col("a.doc_id"), "second": F.col("b.doc_id")})
