@@ -80,8 +80,8 @@ def test_a_replay_adds_the_first_clean_record_of_each_missing_event_once(spark,
 def test_a_stopped_purge_finishes_and_leaves_no_trace_of_the_erased(spark, tmp_path, monkeypatch):
     stale = at(microseconds=-1)
     live = [
-        order(transaction_id=name, customer_id=customer, timestamp=time)
-        for name, customer, time in (("a", " gone ", stale), ("b", None, stale), ("c", "C1 ", START))
+        order(transaction_id=f"T{number}", customer_id=customer, timestamp=time)
+        for number, customer, time in ((1, " gone ", stale), (2, None, stale), (3, "C1 ", START))
     ]
     data_dir = write_shop(
         tmp_path / "data",
