@@ -8,6 +8,7 @@ import math
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import chain
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -25,8 +26,10 @@ MISSPELLING_RATES = (1.0, 0.2, 0.05)
 # Forms of one word pool their evidence under their first letters.
 _STEM_LENGTHS = (4, 6)
 
-_MIN_DOCUMENTS = 3
-_NOMINATIONS = 3
+_MIN_USES = 3
+
+# One text counts this often at most for a stem, and proposes this many terms at most.
+_WORDS_PER_TEXT = 3
 
 # A stem is a candidate if it is in this many times as large a share of the abusive texts.
 _MIN_LIFT = 10
@@ -99,6 +102,13 @@ def _stems(word: str) -> list[str]:
     return [f"{word} ", *(word[:length] for length in _STEM_LENGTHS if len(word) >= length)]
 
 
+def _stem_uses(words: set[str]) -> list[str]:
+    """Each stem once per word of a text that has it, but only a few times."""
+    forms = Counter(stem for word in words for stem in _stems(word))
+    again = ([stem] * (min(n, _WORDS_PER_TEXT) - 1) for stem, n in forms.items() if n > 1)
+    return [*forms, *chain.from_iterable(again)]
+
+
 def _telling_stems(examples: DataFrame, sample: _Sample, limit: int) -> dict[str, float]:
     """The stems that lean to abuse more than chance would allow any, with their evidence."""
 
@@ -108,7 +118,7 @@ def _telling_stems(examples: DataFrame, sample: _Sample, limit: int) -> dict[str
                 total, toxic = Counter(), Counter()
                 vocabularies = Words(strings(batch["text"][chunk])).vocabularies()
                 for words, is_toxic in zip(vocabularies, batch["toxic"][chunk].to_pylist()):
-                    stems = {stem for word in words for stem in _stems(word)}
+                    stems = _stem_uses(words)
                     total.update(stems)
                     toxic.update(stems if is_toxic else ())
                 if total:
@@ -120,7 +130,7 @@ def _telling_stems(examples: DataFrame, sample: _Sample, limit: int) -> dict[str
         examples.mapInArrow(count, "stem string, total bigint, toxic bigint")
         .groupBy("stem")
         .agg(F.sum(total).alias("total"), F.sum(toxic).alias("toxic"))
-        .where(total >= _MIN_DOCUMENTS)
+        .where(total >= _MIN_USES)
     )
     overall_share = total / (sample.toxic + sample.clean)
     log_likelihood_ratio = sum(
@@ -143,7 +153,7 @@ def _nominated_terms(toxic: DataFrame, stems: Mapping[str, float], limit: int) -
 
     def nominate(words: set[str]) -> list[str]:
         rated = sorted((max(stems.get(stem, 0) for stem in _stems(word)), word) for word in words)
-        return [word for evidence, word in rated[-_NOMINATIONS:] if evidence]
+        return [word for evidence, word in rated[-_WORDS_PER_TEXT:] if evidence]
 
     def kernel(texts: pa.Array) -> pa.Array:
         return pa.array(map(nominate, Words(strings(texts)).vocabularies()), pa.list_(pa.string()))
@@ -181,8 +191,9 @@ def _near_spellings(examples: DataFrame, terms: Sequence[str], limit: int) -> li
 
 def _weigh(found: Sequence[Row], sample: _Sample) -> Lexicon:
     def added(row: Row) -> float:
-        """Uses per abusive text beyond chance, not counting the one that drew our attention."""
-        return max((row.toxic - 1) / sample.toxic - row.clean / sample.clean, 0.0)
+        """Uses per abusive text beyond chance. The use that drew our attention proves little."""
+        uses = row.toxic - (1 if row.edits else 0.5)
+        return max(uses / sample.toxic - row.clean / sample.clean, 0.0)
 
     def factor(uses_added: float, clean_examples: int) -> float:
         return uses_added * sample.clean / (clean_examples + _UNSEEN)
