@@ -38,7 +38,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         place = F.struct("row", "first")
         earliest = per_key(windows, "content", F.min(place).alias("earliest"))
         later = windows.join(earliest, "content").where(place != F.col("earliest"))
-        lines = F.array_distinct(F.flatten(F.collect_list(F.sequence("first", "last"))))
+        lines = F.array_distinct(F.flatten(F.collect_set(F.sequence("first", "last"))))
         return keep(later.groupBy("row").agg(let(F.sort_array(lines), _as_runs).alias("runs")))
 
 
