@@ -36,9 +36,9 @@ def in_parts(amount: ColumnOrName) -> dict[str, Column]:
     amount = column(amount)
     size, large = F.abs(amount), amount.try_cast("decimal(35,9)")
     is_large = (size >= _WHOLE_FROM) & (size < _VAST_FROM)
-    fraction = F.when(is_large, (large - F.floor(large)).cast(_NARROW))
+    fraction = F.when(is_large, F.pmod(large, F.lit(1)).cast(_NARROW))
     return {
-        "small": F.when(size < _WHOLE_FROM, amount.cast(_NARROW)).otherwise(fraction),
+        "small": F.when(size < _WHOLE_FROM, amount.try_cast(_NARROW)).otherwise(fraction),
         "whole": F.when(is_large, F.floor(large).cast(TOTAL_PARTS["whole"])),
         "vast": F.when(size >= _VAST_FROM, finite(amount)),
     }

@@ -51,11 +51,17 @@ def sales_by_category(orders: DataFrame) -> DataFrame:
     )
 
 
+def orders_and_revenue(orders: DataFrame, key: str, count_as: str, revenue_as: str) -> DataFrame:
+    """The number of orders per key, and their rounded amount."""
+    totals = orders.groupBy(key).agg(
+        F.count("*").alias(count_as), exact_sum("total_amount").alias(revenue_as)
+    )
+    return totals.withColumn(revenue_as, rounded(revenue_as))
+
+
 def product_sales(orders: DataFrame) -> DataFrame:
     """Revenue per product. ``total_sold`` counts orders, not units."""
-    return orders.groupBy("product_id").agg(
-        F.count("*").alias("total_sold"), rounded(exact_sum("total_amount")).alias("total_revenue")
-    )
+    return orders_and_revenue(orders, "product_id", "total_sold", "total_revenue")
 
 
 def product_ratings(reviews: DataFrame) -> DataFrame:
@@ -72,10 +78,7 @@ def product_performance(orders: DataFrame, reviews: DataFrame) -> DataFrame:
 
 def payment_methods(orders: DataFrame) -> DataFrame:
     """Number and value of orders per payment method."""
-    return orders.groupBy("payment_method").agg(
-        F.count("*").alias("total_transactions"),
-        rounded(exact_sum("total_amount")).alias("total_value"),
-    )
+    return orders_and_revenue(orders, "payment_method", "total_transactions", "total_value")
 
 
 def traffic_by_device(hits: DataFrame) -> DataFrame:
@@ -166,15 +169,15 @@ def control_totals(spark: SparkSession, output_dir: str) -> DataFrame:
     """Per export, as read back: its rows, the source rows they stand for, and their amount."""
 
     def totals(mart: Mart) -> DataFrame:
-        amount = as_double(exact_sum(mart.amount_column)) if mart.amount_column else F.lit(None)
+        amounts = [exact_sum(mart.amount_column).alias("amount")] if mart.amount_column else []
         return read_mart(spark, output_dir, mart.table).agg(
             F.lit(mart.table.name).alias("mart"),
             F.count("*").alias("rows_written"),
             F.coalesce(F.sum(mart.count_column), F.lit(0)).alias("source_rows"),
-            amount.cast("double").alias("amount"),
+            *amounts,
         )
 
-    return stack(map(totals, MARTS))
+    return stack(map(totals, MARTS)).withColumn("amount", as_double("amount"))
 
 
 def mart_from_history(spark: SparkSession, data_dir: str, mart: Mart) -> DataFrame:

@@ -78,14 +78,11 @@ def describe_outputs(spark: SparkSession, output_dir: str) -> DataFrame:
     }
 
     def describe(name: str, rows: DataFrame) -> DataFrame:
-        amounts = [rounded(exact_sum(c)) for c in rows.columns if c in _AMOUNT_COLUMNS]
-        return rows.agg(
-            F.lit(name).alias("dataset"),
-            F.count("*").alias("row_count"),
-            F.coalesce(*amounts, F.lit(None).cast("double")).alias("amount"),
-        )
-
-    return stack(describe(name, rows) for name, rows in outputs.items())
+        amounts = [exact_sum(c).alias("amount") for c in rows.columns if c in _AMOUNT_COLUMNS]
+        return rows.agg(F.lit(name).alias("dataset"), F.count("*").alias("row_count"), *amounts)
+
+    described = stack(describe(name, rows) for name, rows in outputs.items())
+    return described.withColumn("amount", rounded("amount"))
 
 
 def run_batch_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

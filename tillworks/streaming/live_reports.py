@@ -6,7 +6,7 @@ They read a store's committed rows, so they can be run at any time while the con
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.money import exact_sum, rounded
+from tillworks.plans.marts import orders_and_revenue
 from tillworks.plans.reports import REPORT_SIZE, ranked, share_of_total
 from tillworks.schemas import COMPLETED, SOCIAL, TRANSACTIONS
 from tillworks.streaming.ingest import replay_live_table
@@ -32,9 +32,7 @@ def live_transaction_feed(orders: DataFrame, size: int = REPORT_SIZE) -> DataFra
 def live_category_revenue(orders: DataFrame) -> DataFrame:
     """Number and revenue of the orders stored as completed, per category."""
     completed = orders.where(F.col("status") == COMPLETED)
-    totals = completed.groupBy("category").agg(
-        F.count("*").alias("live_orders"), rounded(exact_sum("total_amount")).alias("live_revenue")
-    )
+    totals = orders_and_revenue(completed, "category", "live_orders", "live_revenue")
     return ranked(totals, "live_revenue", "category")
 
 
