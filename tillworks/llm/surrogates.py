@@ -17,7 +17,7 @@ import itertools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.functions.columns import let, with_column_once
+from tillworks.functions.columns import let
 from tillworks.llm.entities import GIVEN_NAMES, canonical, describe, mention_pattern, name_parts
 from tillworks.llm.frames import row_key, scratch_steps, unused_name
 from tillworks.sources.workspace import materialize, materialize_counted
@@ -48,36 +48,22 @@ def replace_personal_data(docs: DataFrame, key: bytes) -> DataFrame:
     The same key and corpus give the same result. Values derived from the key show in query
     plans, so keep the event logs of such a job as private as its input.
     """
+    names, row, made = (unused_name(docs, name) for name in ("names", "row", "made"))
+    pattern = mention_pattern(F.col(names))
     with scratch_steps(docs.sparkSession) as keep:
-        texts = docs.select("doc_id", "text")
-        scanned = with_column_once(texts, "names", name_parts(F.col("text")))
-        in_text = F.regexp_extract_all("text", mention_pattern(F.col("names")), 0)
-        found = materialize(
-            scanned.where(F.isnotnull("names"))
-            .select(row_key().alias("row"), "names", in_text.alias("mentions"))
-            .distinct()
-        )
-        mentions = materialize(
-            found.select("row", F.posexplode("mentions").alias("number", "mention"))
-            .select("row", "number", F.inline(F.array(describe(F.col("mention")))))
-            .withColumn("entity", canonical(F.col("kind"), F.col("body")))
-        )
-        chosen = choose_surrogates(mentions.select("kind", "entity").distinct(), key)
-        written = F.concat("lead", _in_style_of(F.col("body"), F.col("surrogate")), "tail")
-        replacement = F.struct("kind", written.alias("surrogate")).alias("replacement")
-        in_order = F.array_sort(F.collect_list(F.struct("number", replacement)))["replacement"]
-        replacements = mentions.join(chosen, ["kind", "entity"]).groupBy("row").agg(in_order)
-        edits = keep(replacements.join(found.select("row", "names"), "row"))
-
-    row, made, names = (unused_name(docs, name) for name in ("row", "made", "names"))
-    gaps = F.split("text", mention_pattern(F.col(names)))
+        # Storing the costly scan with the rows lets the clean ones, which are most, skip the join.
+        scanned = keep(docs.withColumn(names, name_parts(F.col("text"))))
+        clean, affected = scanned.where(F.isnull(names)), scanned.where(F.isnotnull(names))
+        found = affected.select(row_key(), F.regexp_extract_all("text", pattern, 0))
+        edits = keep(_replacements(found.toDF("row", "mentions").distinct(), key))
+
+    gaps = F.split("text", pattern)
     pieces = F.zip_with(gaps, made, lambda gap, new: F.concat_ws("", gap, new["surrogate"]))
-    rewritten = F.when(F.isnotnull(made), F.array_join(pieces, "")).otherwise(F.col("text"))
-    return (
-        docs.join(edits.toDF(row, made, names), row_key() == F.col(row), "left")
-        .withColumns({"text": rewritten, "replacements": F.coalesce(made, F.array())})
-        .drop(row, made, names)
+    rewritten = affected.join(edits.toDF(row, made), row_key() == F.col(row)).withColumns(
+        {"text": F.array_join(pieces, ""), "replacements": F.col(made)}
     )
+    unchanged = clean.withColumn("replacements", F.array())
+    return rewritten.drop(row, made).union(unchanged).drop(names)
 
 
 def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
@@ -106,6 +92,20 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
             waiting = materialize(waiting.join(won, ["kind", "entity"], "anti"))
 
 
+def _replacements(found: DataFrame, key: bytes) -> DataFrame:
+    """For each ``row``, the kinds and surrogates of its ``mentions`` in their order."""
+    mentions = materialize(
+        found.select("row", F.posexplode("mentions").alias("number", "mention"))
+        .select("row", "number", F.inline(F.array(describe(F.col("mention")))))
+        .withColumn("entity", canonical(F.col("kind"), F.col("body")))
+    )
+    chosen = choose_surrogates(mentions.select("kind", "entity").distinct(), key)
+    written = F.concat("lead", _in_style_of(F.col("body"), F.col("surrogate")), "tail")
+    replacement = F.struct("kind", written.alias("surrogate")).alias("replacement")
+    in_order = F.array_sort(F.collect_list(F.struct("number", replacement)))["replacement"]
+    return mentions.join(chosen, ["kind", "entity"]).groupBy("row").agg(in_order.alias("made"))
+
+
 def _given_name_map(key: bytes) -> Column:
     """Each given name leads to the next of its script and gender, in an order set by the key."""
     successors = []
