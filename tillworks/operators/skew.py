@@ -18,6 +18,9 @@ DEFAULT_HOT_KEY_ROWS = 250_000
 # A table of more hot keys than this, at twelve bytes each, is joined by a salted shuffle.
 MAX_BROADCAST_KEYS = 4_000_000
 
+# Up to this many hot keys are written into the plan; more are stored.
+_KEYS_IN_PLAN = 1_000
+
 _PROBES_PER_HOT_KEY = 50
 _SALTS_PER_THRESHOLD = 8
 _LOOKUP_SALTS = 1_024
@@ -28,7 +31,7 @@ _WORTH_CACHING_BYTES = 128 * 2**20
 
 @dataclass(frozen=True)
 class HotKeys:
-    """A stored table of all hot keys' fingerprints, each with salts in proportion to its rows."""
+    """A table of all hot keys' fingerprints, each with salts in proportion to its rows."""
 
     keys: Sequence[str]
     table: DataFrame
@@ -71,8 +74,13 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
         .where(load > 1)
         .select("_fingerprint", F.ceil(load * _SALTS_PER_THRESHOLD).cast("int").alias("_salts"))
     )
-    table, count = materialize_counted(hot)
-    return HotKeys(keys, table, count) if count else None
+    found = hot.take(_KEYS_IN_PLAN + 1)
+    if not found:
+        return None
+    if len(found) > _KEYS_IN_PLAN:
+        return HotKeys(keys, *materialize_counted(hot))
+    values = ", ".join(f"({fingerprint}L, {salts})" for fingerprint, salts in found)
+    return HotKeys(keys, rows.sparkSession.sql(f"VALUES {values}").toDF(*hot.columns), len(found))
 
 
 def salted_join(
