@@ -11,8 +11,8 @@ from tokenizers import Tokenizer
 
 from tillworks.llm.batches import blobs, flat_bytes, offsets_of, strings, text_function
 
-_CHUNK_BYTES = 4 * 2**20
-_CACHE_BYTES = 32 * 2**20
+_CHUNK_BYTES = 2 * 2**20
+_CACHE_BYTES = 16 * 2**20
 _WORDS_PER_CALL = 10_000
 
 # The first bytes of all UTF-8 sequences that may be white space.
@@ -70,6 +70,8 @@ class CachingEncoder:
             # Frequent words were met early, so the older half is the one worth keeping.
             half = len(self._words) // 2
             self._words, self._ids = self._words[:half], self._ids[:half]
+        # Arrow would hold on to the memory of the word table, which is as large as the cache.
+        pa.default_memory_pool().release_unused()
         id_offsets = ids.offsets.to_numpy()[np.searchsorted(word_offsets, text_offsets)]
         return blobs(ids.values.to_numpy(), id_offsets)
 
