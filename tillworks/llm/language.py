@@ -14,10 +14,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.batches import expand, flat_bytes, offsets_of, text_function
+from tillworks.llm.frames import broadcast_if_few
+from tillworks.sources.workspace import materialize_counted
 
 UNDETERMINED = "und"
 
@@ -31,8 +33,8 @@ _WINDOWS_PER_EXCERPT = 8
 class Training:
     """The network's shape, and the bounds of the labelled sample that it is fitted on.
 
-    The sample has at most ``rows_per_language`` rows of a language and ``max_rows`` in all, each
-    giving one excerpt of eight windows from a random place in its text.
+    The sample has about ``rows_per_language`` rows of a language and at most ``max_rows`` in all,
+    each giving one excerpt of eight windows from a random place in its text.
     """
 
     window: int = 128
@@ -150,16 +152,20 @@ def identify_language(docs: DataFrame, network: ByteNetwork) -> DataFrame:
 
 
 def _excerpts(labelled: DataFrame, training: Training) -> DataFrame:
+    """Each row draws a place among its language's rows, so no language is ranked in one task."""
+    usable = labelled.select("doc_id", "text", "lang").dropna(subset="lang")
+    usable = usable.where(F.col("text").rlike(_LETTER))
+    languages, count = materialize_counted(usable.groupBy("lang").count())
     size = _WINDOWS_PER_EXCERPT * training.window
     draw = F.xxhash64(F.lit(training.seed), "doc_id", "text")
-    start = F.pmod(draw, F.greatest(F.octet_length("text") - size + 1, F.lit(1))).cast("int")
+    place = F.pmod(draw, F.col("count"))
+    start = F.pmod(F.hash(draw), F.greatest(F.octet_length("text") - size + 1, F.lit(1)))
     excerpt = F.substring(F.col("text").cast("binary"), start + 1, size)
     return (
-        labelled.where(F.isnotnull("lang") & F.col("text").rlike(_LETTER))
-        .select("lang", draw.alias("draw"), excerpt.alias("excerpt"))
-        .withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy("draw")))
-        .where(F.col("place") <= training.rows_per_language)
-        .orderBy("place", "lang")
+        usable.join(broadcast_if_few(languages, count), "lang")
+        .where(place < training.rows_per_language)
+        .select("lang", place.alias("place"), excerpt.alias("excerpt"))
+        .orderBy("place", "lang", "excerpt")
         .limit(training.max_rows)
     )
 
