@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import let
-from tillworks.llm.frames import per_key, row_key, scratch_steps, unused_name
+from tillworks.llm.frames import broadcast_if_few, per_key, row_key, scratch_steps, unused_name
 from tillworks.sources.workspace import materialize
 
 _BLANKS = " \t\v\f\r"
@@ -54,6 +54,7 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     shortened = F.when(F.isnotnull(runs), let(F.split("text", "\n"), without_runs))
     results = {"text": F.coalesce(shortened, "text"), "removed_runs": F.coalesce(runs, F.array())}
     found = repeated_runs(docs, min_lines).toDF(row, runs)
+    found = broadcast_if_few(found, found.agg(F.zeroifnull(F.sum(F.size(runs)))).first()[0])
     return docs.join(found, row_key() == F.col(row), "left").withColumns(results).drop(row, runs)
 
 
