@@ -11,9 +11,10 @@ from tokenizers import Tokenizer
 
 from tillworks.llm.batches import blobs, flat_bytes, offsets_of, strings, text_function
 
-_CHUNK_BYTES = 2 * 2**20
+_CHUNK_BYTES = 3 * 2**20
 _CACHE_BYTES = 16 * 2**20
-_WORDS_PER_CALL = 10_000
+_WORDS_PER_CALL = 5_000
+_WORDS_IN_A_ROW = 64
 
 # The first bytes of all UTF-8 sequences that may be white space.
 _MAY_BE_SPACE = [*range(0x21), 0xC2, 0xE1, 0xE2, 0xE3]
@@ -53,6 +54,8 @@ class CachingEncoder:
         self._tokenizer.no_padding()
         self._id_type, self._cache_bytes = id_type, cache_bytes
         self._cuts = _certain_splits(json.loads(definition))
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount([*vocabulary.values()], [*map(len, vocabulary)]).astype(int)
         self._words = pa.array([], pa.binary())
         self._ids = pa.array([], pa.list_(pa.from_numpy_dtype(id_type)))
 
@@ -86,7 +89,20 @@ class CachingEncoder:
         return np.flatnonzero(is_cut)
 
     def _tokenize(self, words: pa.Array) -> pa.Array:
-        encodings = self._tokenizer.encode_batch_fast(strings(words), add_special_tokens=False)
+        """A text costs the tokenizer as much as a word, so words that it will part go in a row."""
+        data, offsets = flat_bytes(words)
+        follows = np.isin(offsets[:-1], self._word_offsets(data, offsets[[0, -1]]))
+        follows &= np.diff(offsets) > 1
+        follows[::_WORDS_IN_A_ROW] = False
+        if follows.any():
+            ids = self._encode(blobs(data, np.append(offsets[:-1][~follows], len(data)))).values
+            token_offsets = offsets_of(self._token_bytes[ids.to_numpy()])
+            if token_offsets[-1] == len(data):
+                return pa.ListArray.from_arrays(np.searchsorted(token_offsets, offsets), ids)
+        return self._encode(words)
+
+    def _encode(self, texts: pa.Array) -> pa.Array:
+        encodings = self._tokenizer.encode_batch_fast(strings(texts), add_special_tokens=False)
         ids = [encoding.ids for encoding in encodings]
         flat = np.fromiter(chain.from_iterable(ids), self._id_type)
         return pa.ListArray.from_arrays(offsets_of(list(map(len, ids))), flat)
