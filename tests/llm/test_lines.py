@@ -1,20 +1,22 @@
 import random
 from collections import Counter
+from itertools import combinations
 
 import pytest
 
-from tests.llm.corpus import ODD_ROWS, by_id, extras_are_intact, numbered, odd_table, table
+from tests.llm.corpus import ODD_ROWS, by_id, extras_are_intact, numbered, odd_table, prose, table
 from tillworks.llm.lines import drop_repeated_runs
 
 
-def brute_force(texts, width):
+def brute_force(texts, width, words=50):
     seen, shortened = set(), []
     for text in texts:
         lines, gone = text.split("\n"), set()
         filled = [(number, line.strip()) for number, line in enumerate(lines) if line.strip()]
-        for start in range(len(filled) - width + 1):
-            numbers, run = zip(*filled[start : start + width])
-            if run in seen:
+        for start, end in combinations(range(len(filled) + 1), 2):
+            numbers, run = zip(*filled[start:end])
+            is_wordy = len(run) < width and len(" ".join(run).split()) >= words
+            if run in seen and (len(run) == width or is_wordy):
                 gone.update(range(numbers[0], numbers[-1] + 1))
             seen.add(run)
         shortened.append("\n".join(x for number, x in enumerate(lines) if number not in gone))
@@ -30,6 +32,23 @@ def test_winnowing_misses_no_run(spark, jvm_only, no_broadcasts, width):
     assert [row.text for row in found] == brute_force(texts, width) != texts
 
 
+@pytest.mark.parametrize("width, words", [(3, 4), (5, 7)])
+def test_winnowing_misses_no_run_of_few_lines_with_many_words(spark, width, words):
+    chance = random.Random(words)
+    lines = ["", *(" \t".join(prose(chance, chance.randint(1, 5))) for _ in range(25))]
+    texts = ["\n".join(chance.choices(lines, k=chance.randint(0, 12))) for _ in range(200)]
+    found = sorted(drop_repeated_runs(numbered(spark, texts), width, words).collect())
+    expected = brute_force(texts, width, words)
+    assert [row.text for row in found] == expected != brute_force(texts, width)
+
+
+def test_a_repeated_paragraph_goes_but_a_repeated_sentence_stays(spark):
+    paragraph, sentence = (" ".join(prose(random.Random(words), words)) for words in (50, 49))
+    texts = [f"{own}\n{paragraph}\nsigned\n{own}\n{sentence}" for own in ("first", "second")]
+    found = by_id(drop_repeated_runs(numbered(spark, [*texts, paragraph])))
+    assert [found[i].text for i in range(3)] == [texts[0], f"second\nsecond\n{sentence}", ""]
+
+
 def test_a_match_extends_both_ways_to_the_whole_run(spark):
     passage = [f"line {number}" for number in range(20_000)]
     texts = [passage, ["own", *passage[5:], "mine", *passage[:2], "end", *passage[7:10]]]

@@ -127,7 +127,7 @@ def run_exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Delete every run of three or more lines that has occurred before."""
+    """Delete every run of at least three lines, or fifty words, that has occurred before."""
     lines = F.aggregate("removed_runs", F.lit(0), lambda n, run: n + run["last"] - run["first"] + 1)
     return drop_repeated_runs(read_table(spark, data_dir)).select(
         "doc_id", "text", F.size("removed_runs").alias("removed_runs"), lines.alias("removed_lines")

@@ -1,10 +1,11 @@
 """Deleting repeated runs of lines, found by winnowing over line hashes.
 
-Of every window of ``min_lines`` line hashes the minimum is a fingerprint, so two places that
-share a run of that length are certain to share one (Schleimer, Wilkerson and Aiken, "Winnowing").
-Places with a repeated fingerprint are extended up and down to whole windows, and each is matched
-with the earliest place that extends alike. Overlapping matches add up to runs of any length, and
-a passage in a million documents costs a million rows, not their pairs.
+A run counts if it has ``min_lines`` lines or ``min_words`` words, so a repeated paragraph goes even
+where it stands on one line. Of the shortest such window from each line, the least line hash is a
+fingerprint, so two places that share a run are certain to share one (Schleimer, Wilkerson and
+Aiken, "Winnowing"). Places with a repeated fingerprint are extended up and down to whole windows,
+and each is matched with the earliest place that extends alike. Overlapping matches add up to runs
+of any length, and a passage in a million documents costs a million rows, not their pairs.
 
 Lines are compared without outer white space. Blank lines are skipped in matching, and go if they
 lie inside a match. "Earlier" is by id and then by line, also within one document.
@@ -14,6 +15,8 @@ an id go by a hash of their text, and wholly repeated rows are one place, so the
 alike. Other columns are passed on, and an empty table gives an empty result.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,17 +27,36 @@ from tillworks.sources.workspace import materialize
 _BLANKS = " \t\v\f\r"
 
 
-def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+@dataclass(frozen=True)
+class _LeastRun:
+    """A run is long enough to be deleted with this many lines, or with this many words."""
+
+    lines: int
+    words: int
+
+    def is_met_by(self, run: Column) -> Column:
+        words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
+        return (F.size(run) >= self.lines) | (words >= self.words)
+
+    def window_from(self, lines: Column, start: Column) -> Column:
+        """The shortest run from ``start`` that is long enough; null if the lines end before it."""
+        lengths = F.sequence(F.lit(1), F.lit(self.lines))
+        enough = F.filter(lengths, lambda length: self.is_met_by(F.slice(lines, start, length)))
+        return F.slice(lines, start, F.get(enough, 0))
+
+
+def repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """The ``row`` key and the ``runs`` of each document that repeats earlier lines.
 
     A run has the zero-based numbers of its ``first`` and ``last`` line.
     """
-    if min_lines < 1:
-        raise ValueError("A run has at least one line")
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("A run has at least one line and one word")
+    least = _LeastRun(min_lines, min_words)
     with scratch_steps(docs.sparkSession) as keep:
-        anchors = materialize(_fingerprints(docs, min_lines))
+        anchors = materialize(_fingerprints(docs, least))
         repeated = per_key(anchors, "fingerprint", F.count("*").alias("n")).where("n > 1")
-        windows = materialize(_extend(anchors.join(repeated, "fingerprint", "semi"), min_lines))
+        windows = materialize(_extend(anchors.join(repeated, "fingerprint", "semi"), least))
         place = F.struct("row", "first")
         earliest = per_key(windows, "content", F.min(place).alias("earliest"))
         later = windows.join(earliest, "content").where(place != F.col("earliest"))
@@ -42,7 +64,7 @@ def repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
         return keep(later.groupBy("row").agg(let(F.sort_array(lines), _as_runs).alias("runs")))
 
 
-def drop_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
     """The rows without the runs that occurred earlier, which ``removed_runs`` lists."""
     row, runs = unused_name(docs, "row"), unused_name(docs, "runs")
 
@@ -53,45 +75,53 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
 
     shortened = F.when(F.isnotnull(runs), let(F.split("text", "\n"), without_runs))
     results = {"text": F.coalesce(shortened, "text"), "removed_runs": F.coalesce(runs, F.array())}
-    found = repeated_runs(docs, min_lines).toDF(row, runs)
+    found = repeated_runs(docs, min_lines, min_words).toDF(row, runs)
     found = broadcast_if_few(found, found.agg(F.zeroifnull(F.sum(F.size(runs)))).first()[0])
     return docs.join(found, row_key() == F.col(row), "left").withColumns(results).drop(row, runs)
 
 
-def _fingerprints(docs: DataFrame, width: int) -> DataFrame:
+def _fingerprints(docs: DataFrame, least: _LeastRun) -> DataFrame:
     """``row, fingerprint, around``: each window minimum, with the lines within its reach."""
 
     def described(line: Column, number: Column) -> Column:
         trimmed = F.btrim(line, F.lit(_BLANKS))
-        hashed = F.struct(F.xxhash64(trimmed).alias("hash"), number.alias("no"))
+        words = F.regexp_count(line, F.lit(f"[^{_BLANKS}]+")).alias("words")
+        hashed = F.struct(F.xxhash64(trimmed).alias("hash"), number.alias("no"), words)
         return F.when(trimmed != "", hashed)
 
     def anchors(lines: Column) -> Column:
-        def minimum_from(start: Column) -> Column:
-            window = F.slice(lines, start, width)
-            return start + F.array_position(window, F.array_min(window)).cast("int") - 1
+        def minimum_from(_: Column, before: Column) -> Column:
+            window = least.window_from(lines, before + 1)
+            return before + let(window, lambda x: F.array_position(x, F.array_min(x))).cast("int")
 
         def anchor(at: Column) -> Column:
-            start = F.greatest(at - width + 1, F.lit(1))
-            around = F.slice(lines, start, at + width - start).alias("around")
+            start = F.greatest(at - least.lines + 1, F.lit(1))
+            around = F.slice(lines, start, at + least.lines - start).alias("around")
             return F.struct(F.element_at(lines, at)["hash"].alias("fingerprint"), around)
 
-        starts = F.when(F.size(lines) >= width, F.sequence(F.lit(1), F.size(lines) - width + 1))
-        return F.transform(F.array_distinct(F.transform(starts, minimum_from)), anchor)
+        minima = F.array_compact(F.transform(lines, minimum_from))
+        return F.transform(F.array_distinct(minima), anchor)
 
     lines = F.array_compact(F.transform(F.split("text", "\n"), described))
     return docs.select(row_key().alias("row"), F.inline(let(lines, anchors)))
 
 
-def _extend(anchors: DataFrame, width: int) -> DataFrame:
-    """Every way to extend a fingerprint up and down to ``width`` lines."""
-    starts = F.explode(F.sequence(F.lit(1), F.size("around") - width + 1))
-    window = F.slice("around", F.col("start"), width)
-    return anchors.withColumn("start", starts).select(
-        "row",
-        window["hash"].alias("content"),
-        window[0]["no"].alias("first"),
-        window[width - 1]["no"].alias("last"),
+def _extend(anchors: DataFrame, least: _LeastRun) -> DataFrame:
+    """Every long enough run of at most ``least.lines`` lines whose start chose the fingerprint."""
+    around, start, run = F.col("around"), F.col("start"), F.col("run")
+    longest = F.least(F.lit(least.lines), F.size(around) - start + 1)
+    return (
+        anchors.withColumn("start", F.explode(F.sequence(F.lit(1), F.size(around))))
+        .where(F.array_min(least.window_from(around, start))["hash"] == F.col("fingerprint"))
+        .withColumn("length", F.explode(F.sequence(F.lit(1), longest)))
+        .withColumn("run", F.slice(around, start, F.col("length")))
+        .where(least.is_met_by(run))
+        .select(
+            "row",
+            run["hash"].alias("content"),
+            run[0]["no"].alias("first"),
+            F.element_at(run, -1)["no"].alias("last"),
+        )
     )
 
 
