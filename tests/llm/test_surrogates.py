@@ -3,6 +3,7 @@
 import ipaddress
 import re
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,7 +12,16 @@ from tests.llm.corpus import by_id, extras_are_intact, numbered, odd_table, tabl
 from tillworks.llm.entities import GIVEN_NAMES
 from tillworks.llm.surrogates import choose_surrogates, replace_personal_data
 
+ADDRESSES = {
+    "221 Old Miller Street": r"[1-9]\d\d \w+ \w+ Street",
+    "12, rue de la Fontaine": r"[1-9]\d, rue de la \w+",
+    "Calle Mayor, 10": r"Calle \w+, [1-9]\d",
+    "Lindenstraße 5": r"\w+straße [1-9]",
+}
+
 ENTITIES = {
+    **dict.fromkeys(ADDRESSES, "address"),
+    "1 Elm St": "address",
     "Jo.Doe-42@mail.example.org": "email",
     "иван@почта.example": "email",
     "+1 (202) 555-0143": "phone",
@@ -98,6 +108,30 @@ def test_assigned_values_are_replaced_but_not_their_names(replaced):
     assert re.fullmatch(form, found.text) and not re.search("oops|letmein", found.text)
 
 
+@pytest.mark.parametrize("address, form", ADDRESSES.items())
+def test_an_address_keeps_only_its_kind_of_street(replaced, address, form):
+    surrogate = surrogate_of(replaced, address)
+    assert re.fullmatch(form, surrogate)
+    assert not re.search("Miller|Fontaine|Mayor|Linden", surrogate)
+
+
+def test_dates_of_birth_are_permuted_within_their_year(spark, jvm_only):
+    days = [str(date(1984, 1, 1) + timedelta(number)) for number in range(366)]
+    texts = [
+        " ".join(f"born on {day}" for day in days),
+        "DOB: 01/13/1984, geboren am 13.01.1984, née le 13/01/1984",
+        "Born 30.02.1984",
+        "Released on 1984-01-13, after 3 Long Days on Main Street.",
+    ]
+    found = by_id(replace_personal_data(numbered(spark, texts), b"key"))
+    moved = re.findall(r"born on (\S+)", found[0].text)
+    assert sorted(moved) == days and all(old != new for old, new in zip(days, moved))
+    day = date.fromisoformat(moved[12])
+    assert found[1].text == f"DOB: {day:%m/%d/%Y}, geboren am {day:%d.%m.%Y}, née le {day:%d/%m/%Y}"
+    assert shape(found[2].text) == shape(texts[2]) and found[2].text != texts[2]
+    assert found[3].text == texts[3]
+
+
 def test_a_clean_text_is_left_alone(replaced):
     assert replaced[OTHER_TEXTS[3]][1::2] == (OTHER_TEXTS[3], [])
 

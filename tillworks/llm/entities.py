@@ -39,6 +39,35 @@ _ASSIGNMENT = (
     r"(?:= ?[\"']?|: ?(?:[\"']|(?=\S{0,200}\d)))"
 )
 
+# Words for "street": English ones follow its name, French and Spanish ones precede it, and German
+# ones end it. Only a house number makes an address of them.
+_STREET_AFTER = "Street|Avenue|Boulevard|Road|Lane|Drive|Blvd|Ave|Rd|St"
+_STREET_BEFORE = "[Rr]ue|[Aa]venue|[Bb]oulevard|[Cc]hemin|[Cc]alle|[Aa]venida|[Pp]aseo"
+_STREET_ENDING = "straße|strasse|gasse|allee|platz"
+_ARTICLE = "(?: de la| del| des| de| du)?"
+_NAMED_STREET = rf"(?:{_STREET_BEFORE}){_ARTICLE}(?: {_SURNAME}){{1,3}}"
+_HOUSE = r"[1-9]\d{0,4}+"
+_ADDRESS = (
+    rf"{_HOUSE}(?:(?: {_SURNAME}){{1,3}} (?:{_STREET_AFTER})|,? {_NAMED_STREET})"
+    rf"|(?=[RABCPrabcp]){_NAMED_STREET},? {_HOUSE}"
+    rf"|{_SURNAME}(?= \d)(?<={_STREET_ENDING}) {_HOUSE}"
+)
+
+# The part of a lower-case address that only says what kind of street it is.
+STREET_WORD = (
+    rf"(?<= )(?:{_STREET_AFTER.lower()})\z|(?:{_STREET_ENDING})(?= \d)"
+    rf"|(?<!\p{{L}})(?:{_STREET_BEFORE}){_ARTICLE}(?= )"
+)
+
+# The ways of writing a date, as Spark's patterns, in the order in which they are tried.
+DATE_FORMATS = ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy", "dd/MM/yyyy")
+
+_BIRTH = (
+    r"(?=[bdgnBDGN])"
+    r"(?i:born(?: on)?|birthday|date of birth|dob|geboren am|née? le|nacid[oa] el):? "
+)
+_DATE = r"(?:19|20)\d\d-\d\d-\d\d|(?:\d\d\.\d\d\.|\d\d/\d\d/)(?:19|20)\d\d"
+
 
 class Kind(NamedTuple):
     """A pattern, and the ``lead`` and ``tail`` of a match that identify nobody and so stay."""
@@ -67,6 +96,8 @@ KINDS = {
         r"(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+\d(?:[ .-]?\d){7,14}",
         lead=r"\+\d{1,3}(?=[ .(-])|\+\d",
     ),
+    "address": Kind(_ADDRESS),
+    "birth_date": Kind(rf"{_BIRTH}(?:{_DATE})", lead=_BIRTH),
 }
 
 # Endings that tell a surname's gender or origin.
@@ -115,8 +146,10 @@ def describe(mention: Column) -> Column:
 def canonical(kind: Column, body: Column) -> Column:
     """What all ways of writing one entity have in common."""
     is_number = kind.isin("iban", "card", "national_id", "phone")
+    day = F.coalesce(*[F.try_to_date(body, written) for written in DATE_FORMATS])
     return (
         F.when(is_number, F.lower(F.regexp_replace(body, r"[^A-Z\d]", "")))
         .when(kind.isin("secret", "password"), body)
+        .when(kind == "birth_date", F.coalesce(day.cast("string"), body))
         .otherwise(F.lower(F.translate(body, "İ", "I")))
     )

@@ -4,7 +4,8 @@ A surrogate is drawn from a keyed hash of the entity. It has the entity's type,
 case and punctuation, and the same state of any check digit; a name also keeps its gender. All
 mentions of an entity, however they are written, get one surrogate throughout the corpus. A draw
 that equals a real entity or another's surrogate is repeated, so different entities stay different.
-Given names are too few for that, so they are permuted among those of their gender and script.
+Given names are too few for that, so they are permuted among those of their gender and script,
+and so are dates of birth among the days of their year. A date that names no day is drawn anew.
 
 Odd input: a null text stays null, and a text without personal data is unchanged. Every row is
 treated on its own, also where ids are null or repeated. An empty table gives an empty result.
@@ -18,7 +19,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.columns import let
-from tillworks.llm.entities import GIVEN_NAMES, canonical, describe, mention_pattern, name_parts
+from tillworks.llm.entities import (
+    DATE_FORMATS,
+    GIVEN_NAMES,
+    STREET_WORD,
+    canonical,
+    describe,
+    mention_pattern,
+    name_parts,
+)
 from tillworks.llm.frames import row_key, scratch_steps, unused_name
 from tillworks.sources.workspace import materialize, materialize_counted
 
@@ -71,11 +80,15 @@ def choose_surrogates(entities: DataFrame, key: bytes) -> DataFrame:
 
     Where several entities draw one free value, the smallest gets it and the others draw again.
     """
-    is_given_name = F.col("kind") == "given_name"
-    renamed = F.element_at(_given_name_map(key), F.col("entity")).alias("surrogate")
-    chosen = materialize(entities.where(is_given_name).select("kind", renamed, "entity"))
-    waiting, n_waiting = materialize_counted(entities.where(~is_given_name))
-    taken = waiting.select("kind", F.lower("entity").alias("surrogate"))
+    kind, entity = F.col("kind"), F.col("entity")
+    permuted = F.when(kind == "given_name", F.element_at(_given_name_map(key), entity)).when(
+        kind == "birth_date", _other_day(key, entity)
+    )
+    chosen = materialize(entities.select("kind", permuted.alias("surrogate"), "entity").dropna())
+    waiting, n_waiting = materialize_counted(entities.where(F.isnull(permuted)))
+    taken = waiting.select("kind", F.lower("entity").alias("surrogate")).union(
+        chosen.select("kind", F.explode(F.array("surrogate", "entity")))
+    )
     for attempt in itertools.count():
         if not n_waiting:
             return chosen
@@ -100,7 +113,9 @@ def _replacements(found: DataFrame, key: bytes) -> DataFrame:
         .withColumn("entity", canonical(F.col("kind"), F.col("body")))
     )
     chosen = choose_surrogates(mentions.select("kind", "entity").distinct(), key)
-    written = F.concat("lead", _in_style_of(F.col("body"), F.col("surrogate")), "tail")
+    body, surrogate = F.col("body"), F.col("surrogate")
+    date = F.when(F.col("kind") == "birth_date", _date_like(body, surrogate))
+    written = F.concat("lead", F.coalesce(date, _in_style_of(body, surrogate)), "tail")
     replacement = F.struct("kind", written.alias("surrogate")).alias("replacement")
     in_order = F.array_sort(F.collect_list(F.struct("number", replacement)))["replacement"]
     return mentions.join(chosen, ["kind", "entity"]).groupBy("row").agg(in_order.alias("made"))
@@ -115,6 +130,29 @@ def _given_name_map(key: bytes) -> Column:
     return F.create_map(*[F.lit(name) for pair in successors for name in pair])
 
 
+def _other_day(key: bytes, date: Column) -> Column:
+    """The days of a year, turned round by a keyed number; null if the date names no day."""
+
+    def turned(day: Column) -> Column:
+        new_year = F.trunc(day, "year")
+        days = F.date_diff(F.add_months(new_year, 12), new_year)
+        turn = F.pmod(F.hash(_hmac(key, F.year(day).cast("string"))), days - 1)
+        return F.date_add(new_year, (F.dayofyear(day) + turn) % days).cast("string")
+
+    return let(F.try_to_date(date, DATE_FORMATS[0]), turned)
+
+
+def _date_like(mention: Column, date: Column) -> Column:
+    """A date in the format of a mention; null if the mention names no day."""
+    day = date.try_cast("date")
+    return F.coalesce(
+        *[
+            F.when(F.isnotnull(F.try_to_date(mention, written)), F.date_format(day, written))
+            for written in DATE_FORMATS
+        ]
+    )
+
+
 def _hmac(key: bytes, message: Column) -> Column:
     block = hashlib.sha256(key).digest().ljust(64, b"\0")
     inner, outer = (F.lit(bytes(byte ^ pad for byte in block)) for pad in (0x36, 0x5C))
@@ -134,6 +172,7 @@ def _draw(key: bytes, attempt: int) -> Column:
                 .when(kind == "ipv4", F.concat(_ip_address(entity, seed), added))
                 .when(kind == "card", _card_number(entity, scrambled))
                 .when(kind == "iban", _account_number(entity, scrambled))
+                .when(kind == "address", _street_address(entity, scrambled))
                 .otherwise(scrambled)
             )
 
@@ -170,6 +209,13 @@ def _email_address(original: Column, scrambled: Column) -> Column:
     return F.concat(head, F.substring_index(original, ".", -1))
 
 
+def _street_address(original: Column, scrambled: Column) -> Column:
+    """Keeps the word for "street", and gives the house no leading zero."""
+    place = F.regexp_instr(original, F.lit(STREET_WORD))
+    address = F.overlay(scrambled, F.regexp_extract(original, STREET_WORD, 0), place)
+    return F.regexp_replace(address, r"(?<!\d)0", "1")
+
+
 def _ip_address(original: Column, seed: Column) -> Column:
     """A valid IPv4 address whose numbers have as many digits as the original's."""
 
