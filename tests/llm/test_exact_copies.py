@@ -60,12 +60,12 @@ def test_a_filter_forgets_only_what_is_removed_and_seldom_errs():
     assert all(key in rebuilt for key in live + strangers) and removed[0] not in rebuilt
 
 
-@pytest.mark.parametrize("weak_keys", [False, True], ids=["as built", "with colliding keys"])
-def test_verdicts_equal_brute_force(spark, no_broadcasts, monkeypatch, weak_keys):
+@pytest.mark.parametrize("keys", [None, 5, 400], ids=["as built", "all collide", "some collide"])
+def test_verdicts_equal_brute_force(spark, no_broadcasts, monkeypatch, keys):
     describe = exact_copies._describe
-    if weak_keys:
+    if keys:
         monkeypatch.setattr(
-            exact_copies, "_describe", lambda t: describe(t).withColumn("key", F.col("key") % 5)
+            exact_copies, "_describe", lambda t: describe(t).withColumn("key", F.col("key") % keys)
         )
     rows = spaced_rows(range(600), contents=400) + spaced_rows(range(600, 900), contents=1)
     assert listed(find_exact_copies(table(spark, rows))) == brute_force(rows, rows)

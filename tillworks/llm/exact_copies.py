@@ -171,20 +171,36 @@ def _describe(texts: DataFrame) -> DataFrame:
 
 
 def _compare_contents(suspects: DataFrame, texts: DataFrame) -> DataFrame:
-    """``row, best, group_size`` from the contents of the rows whose key hit."""
+    """``row, best, group_size`` from the contents of the rows whose key hit.
+
+    Equal contents are merged before the shuffle, so a task sends each only once. Where a key
+    proves to have one content, its rows learn their group by the key alone.
+    """
     merit = F.struct(-F.col("code_points"), F.isnull("doc_id"), "doc_id", "row", "serial")
     rows, count = materialize_counted(
         suspects.groupBy("row", "key").agg(F.min(merit).alias("merit"))
     )
-    contents = materialize(
+    contents = (
         texts.withColumn("row", row_key())
         .join(broadcast_if_few(rows, count), "row")
-        .select("row", "merit", F.struct("key", _content()).alias("content"))
+        .select("row", "merit", "key", _content().alias("content"))
     )
-    groups = per_key(
-        contents, "content", F.min("merit").alias("best"), F.count("*").alias("group_size")
+    summary = (F.min("merit").alias("best"), F.count("*").alias("group_size"))
+    groups = materialize(contents.groupBy("key", "content").agg(*summary).drop("content"))
+    clashing, n_clashing = materialize_counted(
+        groups.groupBy("key").count().where("count > 1").select("key")
+    )
+    verdict = ("row", "best", "group_size")
+    by_key = rows.join(groups, "key")
+    if not n_clashing:
+        return by_key.select(*verdict)
+
+    mixed = materialize(
+        having(contents, F.col("key"), clashing).withColumn("content", F.struct("key", "content"))
     )
-    return contents.join(groups, "content").select("row", "best", "group_size").distinct()
+    by_content = mixed.join(per_key(mixed, "content", *summary), "content")
+    settled = having(by_key, F.col("key"), clashing, "anti")
+    return settled.select(*verdict).union(by_content.select(*verdict).distinct())
 
 
 def _verdicts(added: DataFrame, groups: DataFrame) -> DataFrame:
