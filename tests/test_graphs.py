@@ -1,6 +1,7 @@
 """Clusters, baskets, PageRank and adjusted ratings against dense brute force."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -9,11 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.shop import OddShop, at, cleaned, hit, order
+from tillworks.analytics import products as product_analytics
 from tillworks.analytics.households import identity_clusters
 from tillworks.analytics.products import adjusted_ratings, bought_together, product_rank
 from tillworks.operators import baskets as basket_operators
 from tillworks.plans.cleaning import clean_history
 from tillworks.schemas import REVIEWS, TRANSACTIONS, WEBLOGS
+from tillworks.sources import workspace
 
 
 def orders_of(spark, baskets):
@@ -125,3 +128,21 @@ def test_adjusted_ratings_match_the_ridge_solution(spark, medium_shop, shop):
         stars @ reviewed / reviewed.sum(axis=0)
     )
     assert [row.adjusted_rating for row in found] == pytest.approx(stars.mean() + offsets, abs=5e-4)
+
+
+def test_adjusting_ratings_broadcasts_nothing_but_hot_keys(spark, any_skew, monkeypatch, capsys):
+    store = workspace.materialize
+
+    def explained(rows, session=None):
+        rows.explain()
+        return store(rows, session)
+
+    for module in (workspace, product_analytics):
+        monkeypatch.setattr(module, "materialize", explained)
+    reviews = spark.range(60).selectExpr(
+        "string(id % 7) AS product_id", "string(id % 9) AS customer_id", "id % 5 + 1 AS rating"
+    )
+    assert adjusted_ratings(reviews).count() == 7
+    plans = capsys.readouterr().out
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", plans)) <= {"_fingerprint"}
+    assert set(re.findall(r"SortMergeJoin \[(\w+)", plans)) == {"item", "group"}

@@ -20,7 +20,7 @@ from tillworks.operators.baskets import find_baskets, neighbour_counts, repeated
 from tillworks.operators.keyed import join_null_safe, top_per_key
 from tillworks.operators.linear import solve
 from tillworks.operators.ordered import running
-from tillworks.operators.skew import salted_join
+from tillworks.operators.skew import shuffled_join
 from tillworks.plans.cleaning import clean_history
 from tillworks.plans.marts import product_ratings
 from tillworks.plans.reports import REPORT_SIZE
@@ -152,7 +152,7 @@ def adjusted_ratings(reviews: DataFrame, max_error: float = 0.0005) -> DataFrame
         evidence.alias("evidence"), (F.sum(surplus) / evidence).alias("leniency")
     )
     links = materialize(
-        salted_join(pairs, customers, ["group"]).withColumn(
+        shuffled_join(pairs, customers, ["group"]).withColumn(
             "weight", F.col("reviews") / F.sqrt("evidence")
         )
     )

@@ -17,7 +17,8 @@ def solve(items: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
     ``items`` holds ``item``, its ``diagonal`` entry of D and its ``target`` in b. ``links`` is a
     stored table of the entries of M: ``item``, ``group`` and ``weight``. Values travel from
     items to groups and back, so a step costs one row per link and the item pairs of ``M M'``
-    are never formed. No residual of the result exceeds ``tolerance``.
+    are never formed. Links and values grow with the data, so neither is ever broadcast. No
+    residual of the result exceeds ``tolerance``.
     """
     links = links.select("item", "group", "weight")
     weighted = F.expr("sum(weight * value) AS value")
@@ -27,7 +28,8 @@ def solve(items: DataFrame, links: DataFrame, tolerance: float) -> DataFrame:
             sent = to_groups(state.selectExpr("item", "residual / diagonal AS value"))
             returned = to_items(sent.groupBy("group").agg(weighted)).groupBy("item").agg(weighted)
             response = F.expr("residual - zeroifnull(value) AS response")
-            return state.join(returned, "item", "left").select(*state.columns, response)
+            joined = state.join(returned.hint("merge"), "item", "left")
+            return joined.select(*state.columns, response)
 
         return _conjugate_gradients(items, with_response, tolerance)
 
